@@ -33,6 +33,10 @@ def frame(result: DataFrame) -> pd.DataFrame:
     return result.toArrow().to_pandas()
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     actual, expected = result.toArrow(), sql_result(data_dir, name)
     assert _columns(actual) == _columns(expected)

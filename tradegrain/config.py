@@ -79,6 +79,9 @@ class StudyConfig:
     risky_group: str = "risky"
 
     def __post_init__(self) -> None:
+        for setting in fields(self):
+            if isinstance(setting.default, tuple) and isinstance(getattr(self, setting.name), str):
+                raise ValueError(f"{setting.name} must be a list")
         if self.last_year < self.year_start:
             raise ValueError("year_stop must be at least two years after year_start")
         if self.placebo_group not in self.placebo_groups:
@@ -118,8 +121,14 @@ class StudyConfig:
         unknown = sorted(set(settings) - {setting.name for setting in fields(cls)})
         if unknown:
             raise ValueError(f"unknown settings in {path}: {unknown}")
-        lists = {name: tuple(value) for name, value in settings.items() if isinstance(value, list)}
-        return cls(**settings | lists)
+        return cls(**_frozen(settings))
+
+
+def _frozen(value: object) -> object:
+    """A parsed YAML value with its lists turned into tuples."""
+    if isinstance(value, dict):
+        return {key: _frozen(inner) for key, inner in value.items()}
+    return tuple(value) if isinstance(value, list) else value
 
 
 DEFAULT_CONFIG = StudyConfig()

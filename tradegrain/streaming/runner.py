@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import pairwise
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tradegrain.sources.schemas import SCHEMAS
 BYTES_PER_BATCH = 16 * 2**30
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_SETTINGS_LOCK = Lock()
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
@@ -27,7 +29,7 @@ def catch_up(spark: SparkSession, folder: str, **writers: DataStreamWriter) -> N
     """Run queries side by side, each from its own checkpoint, until they have processed all landed files."""
     queries = []
     try:
-        with _stream_defaults(spark):
+        with _SETTINGS_LOCK, _stream_defaults(spark):
             for name, writer in writers.items():
                 writer = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}")
                 queries.append(writer.trigger(availableNow=True).start())
