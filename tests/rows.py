@@ -12,6 +12,7 @@ from tradegrain.sources.literals import literal_table
 from tradegrain.sources.schemas import SCHEMAS
 
 FLOWS = "year int, exporter_iso string, importer_iso string, cmd_code string, trade_value double"
+SHIPMENTS = "year int, item_code string, exporter_iso string, importer_iso string, kg double"
 
 
 def day(number: float) -> datetime:

@@ -128,12 +128,18 @@ def test_a_failing_group_leaves_no_files(spark, own_data, tmp_path, caplog):
 
 
 def test_the_command_line_builds_one_target_with_what_it_needs(spark, small_dir, tmp_path, capsys):
-    (tmp_path / "study.yaml").write_text("year_start: 2000\nflows: [M]\n")
+    (tmp_path / "study.yaml").write_text("year_start: 1995\nflows: [M, X, RX]\n")
     folders = ["--data", small_dir, "--out", str(tmp_path / "out"), "--config", str(tmp_path / "study.yaml")]
     assert main(["build", *folders, "--target", "trade_ingest"]) == 0
     assert {path.name for path in (tmp_path / "out").iterdir()} == {"policy_coverage", "trade_ingest"}
     stored = spark.read.parquet(capsys.readouterr().out.split()[-1])
-    assert stored.selectExpr("min(period)", "max(flow_code)").first() == ("2000", "M")
+    assert stored.selectExpr("min(period)", "count(DISTINCT flow_code)").first() == ("1995", 3)
+
+
+def test_the_command_line_fails_when_a_check_does(spark, small_dir, tmp_path):
+    (tmp_path / "study.yaml").write_text("year_start: 1980\n")
+    folders = ["--data", small_dir, "--out", str(tmp_path / "out"), "--config", str(tmp_path / "study.yaml")]
+    assert main(["build", *folders, "--target", "trade_ingest"]) == 1
 
 
 def test_the_command_line_saves_a_jobs_result(spark, small_dir, tmp_path):

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import isos
+from tests.rows import SHIPMENTS, isos
 from tests.support import assert_same_rows, frame, sql_frame
 from tradegrain import DEFAULT_CONFIG
 from tradegrain.analyses import links
@@ -104,7 +104,8 @@ def test_poisson_is_null_without_a_unique_finite_maximum(spark):
     assert_same_rows(found.select("coefficient", "percent_effect"), [(None, None)] * 4)
 
 
-def test_gravity_equals_a_fit_with_dummies_and_finds_a_planted_effect(spark):
+def gravity_rows(spark, unreported=()):
+    """Five countries in which the laws of A and B cut their imports by 30%."""
     chance, starts = np.random.default_rng(13), {"A": 2003, "B": 2005}
     affinity = {pair: chance.lognormal(5, 1) for pair in product("ABCDR", repeat=2)}
     shipped, sold_at_home = [], []
@@ -112,27 +113,35 @@ def test_gravity_equals_a_fit_with_dummies_and_finds_a_planted_effect(spark):
         kg = affinity[exporter, importer] * chance.lognormal(0, 0.02)
         if exporter == importer:
             sold_at_home.append((exporter, "logs", year, 10 * kg))
-        elif (exporter, importer, year) != (*min(affinity, key=affinity.get), 2001):
+        elif (exporter, importer, year) not in unreported:
             shipped.append((year, "logs", exporter, importer, kg * (0.7 if year >= starts.get(importer, 9999) else 1)))
     matrix = gravity.trade_matrix(
-        literal_table(spark, shipped, "year int, item_code string, exporter_iso string, importer_iso string, kg double"),
+        literal_table(spark, shipped, SHIPMENTS),
         literal_table(spark, sold_at_home, "iso string, item_code string, year int, domestic_kg double"),
     )
     laws = [("logs", *start) for start in starts.items()]
     laws = literal_table(spark, laws, "item_code string, importer_iso string, start_year int")
-    prepared = gravity.with_terms(matrix, laws, isos(spark, "R"), YEARS[0])
-    found = frame(gravity.fit_gravity(prepared, tolerance=1e-6))
+    return gravity.with_terms(matrix, laws, isos(spark, "R"), YEARS[0])
+
+
+def test_gravity_finds_a_planted_effect(spark):
+    effects = dict(gravity.fit_gravity(gravity_rows(spark)).select("term", "percent_effect").collect())
+    assert effects["regulated_market"] == pytest.approx(-30, abs=3)
+    assert effects["regulated_market_risky_origin"] == pytest.approx(0, abs=3)
 
+
+def test_gravity_equals_a_fit_with_dummies(spark):
+    prepared = gravity_rows(spark, unreported=[("C", "A", 2001), ("R", "D", 2006)])
+    found = frame(gravity.fit_gravity(prepared, tolerance=1e-6))
     rows = frame(prepared)
     assert len(rows) == 25 * len(YEARS)
     pair = ["exporter_iso", "importer_iso"]
     effects = dummies(rows, ["exporter_iso", "year"], ["importer_iso", "year"], pair)
-    design, kg = np.hstack([rows[list(gravity.TERMS)], effects]), rows["kg"].to_numpy()
-    coefficients, expected = poisson_fit(design, kg)
-    errors = clustered_errors(design, expected, kg - expected, rows.groupby(pair).ngroup())
+    design, sales = np.hstack([rows[list(gravity.TERMS)], effects]), rows["sales"].to_numpy()
+    coefficients, expected = poisson_fit(design, sales)
+    errors = clustered_errors(design, expected, sales - expected, rows.groupby(pair).ngroup())
     assert list(found["coefficient"]) == pytest.approx(coefficients[:4], abs=1e-5)
     assert list(found["std_error"]) == pytest.approx(errors[:4], abs=1e-5)
-    assert found["percent_effect"][0] == pytest.approx(-30, abs=3)
 
 
 def ridge_biases(flows: pd.DataFrame) -> list[tuple]:

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.rows import FLOWS, isos, table
+from tests.rows import FLOWS, SHIPMENTS, isos, table
 from tests.support import assert_same_rows, frame, sql_frame
 from tradegrain.analyses import communities, networks
 from tradegrain.operators import graphs, hierarchy
@@ -63,11 +63,7 @@ def test_centrality_solves_the_pagerank_equations(spark, awkward_dir):
 def test_a_network_too_large_for_a_task_gives_the_same_shares(spark):
     chance = random.Random(4)
     pairs = [(year, *chance.sample("ABCDEFG", 2)) for year, size in ((2000, 25), (2001, 2)) for _ in range(size)]
-    shipments = literal_table(
-        spark,
-        [(year, "logs", exporter, importer, chance.uniform(1, 9)) for year, exporter, importer in pairs],
-        "year int, item_code string, exporter_iso string, importer_iso string, kg double",
-    )
+    shipments = literal_table(spark, [(year, "logs", *pair, chance.uniform(1, 9)) for year, *pair in pairs], SHIPMENTS)
     made = [("A", "logs", 2000, 5.0), ("B", "logs", 2000, 20.0), ("Z", "logs", 2000, 0.0)]
     production = literal_table(spark, made, "iso string, item_code string, year int, production_kg double")
     inputs = production, shipments, isos(spark, "A", "Z")
