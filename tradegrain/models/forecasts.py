@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tradegrain.functions.codes import heading_of
 from tradegrain.functions.measures import as_flag, or_zero, positive_exp
 from tradegrain.functions.series import in_year, years_of
-from tradegrain.models.estimation import sum_products
+from tradegrain.models.estimation import elements, sum_products
 from tradegrain.operators.joins import lookup
 from tradegrain.scratch import materialize, materialize_measuring
 
@@ -82,9 +82,9 @@ def forecast_imports(imports: DataFrame, year: int, horizon: int = 3) -> DataFra
         .select("*", F.posexplode("future").alias("step", "actual_value"))
         .withColumn("target_year", F.col("year") + F.col("step") + 1)
     )
-    regressors = [F.lit(1.0), *[F.col("features")[index] for index in range(len(features))]]
+    regressors = ["1", *elements("features", len(features))]
     training = examples.where((F.col("target_year") <= year) & F.col("actual_value").isNotNull())
-    sums = training.groupBy("step").agg(sum_products([*regressors, F.log("actual_value") - F.col("level")]))
+    sums = training.groupBy("step").agg(sum_products([*regressors, "(ln(actual_value) - level)"]))
     growth = F.lit(0.0)
     for step, products in sums.collect():
         products = np.array(products)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,9 +20,9 @@ from tradegrain.operators.grouping import keyed_schema
 from tradegrain.scratch import materialize
 
 
-def over_years(years: Sequence[int], value: Callable[[Column], Column]) -> Column:
+def over_years(years: range, value: Callable[[Column], Column]) -> Column:
     """An array with one element per year."""
-    return F.array(*[value(F.lit(year)) for year in years])
+    return F.transform(F.sequence(F.lit(years[0]), F.lit(years[-1])), value)
 
 
 def matrix(links: pd.DataFrame, column: str) -> np.ndarray:
@@ -45,24 +46,28 @@ def reduce_blocks(
 ) -> DataFrame:
     """One row per block: ``finish`` of the square matrices that ``summarise`` makes of its links, combined.
 
-    Each task sends one matrix per block it saw, so the last step receives at most one row per task.
+    Each task sends on one matrix per block it saw, so the shuffle does not grow with the number of links.
     """
 
-    def summarise_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def combined(batches: Iterator[pd.DataFrame], of_part: Callable, result: Callable) -> Iterator[pd.DataFrame]:
         totals = {}
         for batch in batches:
             for key, part in batch.groupby(list(block), sort=False):
-                summary = summarise(part).ravel()
+                summary = of_part(part)
                 totals[key] = combine(totals[key], summary) if key in totals else summary
         if totals:
-            yield pd.DataFrame([(*key, total) for key, total in totals.items()], columns=[*block, "summary"])
-
-    def finish_block(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        total = combine.reduce(matrix(parts, "summary"))
-        return pd.DataFrame([dict(zip(block, key)) | finish(total.reshape(math.isqrt(len(total)), -1))])
-
-    partial = links.mapInPandas(summarise_task, keyed_schema(links, block, "summary array<double>"))
-    return partial.groupBy(*block).applyInPandas(finish_block, keyed_schema(links, block, columns))
+            yield pd.DataFrame([dict(zip(block, key)) | result(total) for key, total in totals.items()])
+
+    def merge(part: pd.DataFrame) -> np.ndarray:
+        flat = combine.reduce(matrix(part, "summary"))
+        return flat.reshape(math.isqrt(len(flat)), -1)
+
+    per_task = partial(combined, of_part=summarise, result=lambda total: {"summary": total.ravel()})
+    return (
+        links.mapInPandas(per_task, keyed_schema(links, block, "summary array<double>"))
+        .repartition(*block)
+        .mapInPandas(partial(combined, of_part=merge, result=finish), keyed_schema(links, block, columns))
+    )
 
 
 def centre(weights: np.ndarray, variables: np.ndarray) -> np.ndarray:

@@ -8,7 +8,6 @@ estimate, and Newton's method runs on those sums, one distributed pass per step.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -18,21 +17,21 @@ from pyspark.sql import functions as F
 
 from tradegrain.analyses.links import in_force
 from tradegrain.concurrency import map_concurrently
-from tradegrain.functions.measures import or_zero
+from tradegrain.functions.measures import or_zero, sum_where
 from tradegrain.models import link_year
-from tradegrain.models.estimation import ConvergenceError
+from tradegrain.models.estimation import ConvergenceError, sum_each
 from tradegrain.operators.joins import lookup
-from tradegrain.scratch import materialize, store_iteration
+from tradegrain.scratch import materialize, store_table
 from tradegrain.sources.literals import literal_table
 
 _BLOCK = ("data_set", "exporter_iso")
 _SEPARATION = "year_group array<int>, caps boolean, floors boolean"
-_DIRECTION = "follow array<double>, move array<double>, reach double, information double, score double"
+_DIRECTION = "follow array<double>, move array<double>, information double, score double, misfit double"
 _SCHEMA = "data_set string, observations bigint, zero_rows bigint, coefficient double, percent_effect double"
 
 
 def poisson_policy_effect(
-    observable_links: DataFrame, years: Sequence[int], tolerance: float = 1e-6, max_steps: int = 100
+    observable_links: DataFrame, years: range, tolerance: float = 1e-6, max_steps: int = 100
 ) -> DataFrame:
     """Per data set: the coefficient of the policy flag, or null if the likelihood has no unique finite maximum.
 
@@ -42,6 +41,7 @@ def poisson_policy_effect(
     patterns = link_year.clustered(_patterns(observable_links, years), _BLOCK, ["observed", "policy"])
     separation = link_year.reduce_blocks(patterns, _BLOCK, _year_bounds, _separation, _SEPARATION, np.minimum)
     patterns = materialize(patterns.join(lookup(separation), list(_BLOCK)))
+    effects, _ = store_table(_first_effects(patterns))
     data_sets = patterns.groupBy("data_set").agg(
         F.sum("rows").alias("rows"),
         F.sum("zero_rows").alias("zero_rows"),
@@ -52,15 +52,15 @@ def poisson_policy_effect(
         sizes = data_set.data_set, data_set.rows, data_set.zero_rows
         if not data_set.has_maximum:
             return *sizes, None, None
-        coefficient = _newton(patterns.where(F.col("data_set") == data_set.data_set), tolerance, max_steps)
+        own = F.col("data_set") == data_set.data_set
+        coefficient = _newton(patterns.where(own), effects.where(own), tolerance, max_steps)
         return *sizes, coefficient, 100 * math.expm1(coefficient)
 
     return literal_table(spark, map_concurrently(spark, fit, data_sets.collect()), _SCHEMA)
 
 
-def _patterns(links: DataFrame, years: Sequence[int]) -> DataFrame:
-    values = link_year.over_years(years, lambda year: or_zero(F.sum(F.try_element_at("values", year))))
-    calendar = F.lit(list(years))
+def _patterns(links: DataFrame, years: range) -> DataFrame:
+    values = sum_each(f"coalesce(try_element_at(`values`, {year}), 0)" for year in years)
     return (
         links.groupBy(*_BLOCK, "years", "start_year")
         .agg(
@@ -68,8 +68,8 @@ def _patterns(links: DataFrame, years: Sequence[int]) -> DataFrame:
             F.sum(F.size("years")).alias("rows"),
             F.sum(F.size("years") - F.size("values")).alias("zero_rows"),
         )
-        .withColumn("observed", F.transform(calendar, lambda year: F.array_contains("years", year)))
-        .withColumn("policy", F.transform(calendar, in_force))
+        .withColumn("observed", link_year.over_years(years, lambda year: F.array_contains("years", year)))
+        .withColumn("policy", link_year.over_years(years, in_force))
         .drop("years", "start_year")
     )
 
@@ -104,27 +104,34 @@ def _separation(bounds: np.ndarray) -> dict:
     return {"year_group": (reaches & reaches.T).argmax(axis=1).tolist(), "caps": caps.any(), "floors": floors.any()}
 
 
-def _newton(patterns: DataFrame, tolerance: float, max_steps: int) -> float:
+def _first_effects(patterns: DataFrame) -> DataFrame:
+    """A starting point: the log of each exporter's yearly total over what its links would bring at their means."""
+    total = F.aggregate("values", F.lit(0.0), lambda so_far, value: so_far + value)
+    yearly = (
+        patterns.withColumn("mean", total / F.size(F.array_remove("observed", False)))
+        .select(*_BLOCK, "mean", F.posexplode(F.arrays_zip("values", "observed")))
+        .groupBy(*_BLOCK, "pos")
+        .agg(or_zero(F.log(F.try_divide(F.sum("col.values"), sum_where(F.col("col.observed"), "mean")))).alias("log"))
+    )
+    return yearly.groupBy(*_BLOCK).agg(F.sort_array(F.collect_list(F.struct("pos", "log")))["log"].alias("effects"))
+
+
+def _newton(patterns: DataFrame, effects: DataFrame, tolerance: float, max_steps: int) -> float:
     """The coefficient of one data set. The exporter-year effects stay in a table throughout."""
-    coefficient, effects = 0.0, None
-    for step in range(max_steps):
-        solved = link_year.reduce_blocks(
-            patterns.join(effects, list(_BLOCK)) if step else patterns,
-            _BLOCK,
-            partial(_working_products, coefficient=coefficient),
-            partial(_newton_direction, damped=step > 0),
-            _DIRECTION,
-        )
-        if step:
-            moved = F.zip_with("effects", "move", lambda effect, move: effect + move)
-            solved = solved.join(effects, list(_BLOCK)).withColumn("move", moved).drop("effects")
-        solved, sums = store_iteration(solved, change=F.sum("score") / F.sum("information"), reach=F.max("reach"))
-        change = sums["change"] * _damping(abs(sums["change"]))
+    coefficient = 0.0
+    moved = F.zip_with("effects", "move", lambda effect, move: effect + move)
+    totals = {name: F.sum(name) for name in ("score", "information", "misfit")}
+    for _ in range(max_steps):
+        products = partial(_working_products, coefficient=coefficient)
+        solved = link_year.reduce_blocks(patterns.join(effects, list(_BLOCK)), _BLOCK, products, _direction, _DIRECTION)
+        solved, sums = store_table(solved.join(effects, list(_BLOCK)), **totals)
+        change = sums["score"] / sums["information"]
+        change *= _damping(abs(change))
         coefficient += change
-        # Near the maximum, the error left after a Newton step is about the square of that step.
-        if step and max(abs(change), sums["reach"]) ** 2 <= tolerance:
+        # Near the maximum, the error left after a Newton step is about the squared length of that step.
+        if change**2 + sums["misfit"] / sums["information"] <= tolerance:
             return coefficient
-        adjusted = F.zip_with("move", "follow", lambda effect, follow: effect - change * follow)
+        adjusted = F.zip_with(moved, "follow", lambda effect, follow: effect - change * follow)
         effects = solved.select(*_BLOCK, adjusted.alias("effects"))
     raise ConvergenceError(f"the Poisson fit did not settle in {max_steps} steps")
 
@@ -134,24 +141,17 @@ def _working_products(patterns: pd.DataFrame, coefficient: float) -> np.ndarray:
     values, policy = link_year.matrix(patterns, "values"), link_year.matrix(patterns, "policy")
     groups = patterns["year_group"].iloc[0]
     informative = link_year.matrix(patterns, "observed") & (groups == groups[values.argmax(axis=1)][:, None])
-    totals = values.sum(axis=1, keepdims=True)
-    if "effects" in patterns:
-        odds = np.exp(np.where(informative, coefficient * policy + patterns["effects"].iloc[0], -np.inf))
-        expected, level = totals * odds / odds.sum(axis=1, keepdims=True), 0.0
-    else:
-        # Start halfway between the data and each link's mean, and solve for the effects themselves.
-        expected = informative * (values + totals / informative.sum(axis=1, keepdims=True)) / 2
-        level = np.log(np.where(informative, expected, 1.0))
-    working = level + (values - expected) / np.where(expected > 0, expected, 1.0)
+    odds = np.exp(np.where(informative, coefficient * policy + patterns["effects"].iloc[0], -np.inf))
+    expected = values.sum(axis=1, keepdims=True) * odds / odds.sum(axis=1, keepdims=True)
+    working = (values - expected) / np.where(expected > 0, expected, 1.0)
     return link_year.cross_products(expected, np.stack([policy, working], axis=2))
 
 
-def _newton_direction(products: np.ndarray, damped: bool) -> dict:
+def _direction(products: np.ndarray) -> dict:
     """How one exporter's effects ``move`` at a fixed coefficient and how they ``follow`` a change in it."""
     (follow, move), left = link_year.absorb_years(products, 2)
-    reach = np.ptp(move)
-    move = move * _damping(reach) if damped else move
-    return {"follow": follow, "move": move, "reach": reach, "information": left[0, 0], "score": left[0, 1]}
+    sums = {"information": left[0, 0], "score": left[0, 1], "misfit": move @ products[:-2, -1]}
+    return {"follow": follow, "move": move * _damping(np.ptp(move)), **sums}
 
 
 def _damping(reach: float) -> float:

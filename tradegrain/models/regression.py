@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,7 +20,7 @@ _VARIABLES = len(TERMS) + 1
 _SCHEMA = "data_set string, term string, observations bigint, coefficient double, std_error double"
 
 
-def policy_effects(links: DataFrame, risky: DataFrame, years: Sequence[int]) -> DataFrame:
+def policy_effects(links: DataFrame, risky: DataFrame, years: range) -> DataFrame:
     """Per data set and term: the coefficient and its standard error, clustered by importer.
 
     ``links`` comes from ``analyses.links.link_series``. The first pass over them finds the product-year
@@ -41,7 +41,7 @@ def policy_effects(links: DataFrame, risky: DataFrame, years: Sequence[int]) ->
         lambda products: {"effects": link_year.absorb_years(products, _VARIABLES)[0].ravel()},
         "effects array<double>",
     )
-    total = estimation.sum_arrays("sums", _VARIABLES**2).alias("sums")
+    total = estimation.sum_each(estimation.elements("sums", _VARIABLES**2)).alias("sums")
     by_importer = (
         links.join(lookup(effects), list(_BLOCK))
         .mapInPandas(partial(_importer_sums, years=years), "data_set string, importer_iso string, sums array<double>")
@@ -49,12 +49,12 @@ def policy_effects(links: DataFrame, risky: DataFrame, years: Sequence[int]) ->
         .agg(total)
     )
     # An importer's score is linear in its sums, so their cross-products give the scores' for any coefficients.
-    moments = [F.col("sums")[index] for index in range(len(TERMS) * _VARIABLES)]
+    moments = estimation.elements("sums", len(TERMS) * _VARIABLES)
     fits = by_importer.groupBy("data_set").agg(total, estimation.sum_products(moments).alias("moment_products"))
     return literal_table(links.sparkSession, [row for fit in fits.collect() for row in _estimates(*fit)], _SCHEMA)
 
 
-def _design(links: pd.DataFrame, years: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+def _design(links: pd.DataFrame, years: range) -> tuple[np.ndarray, np.ndarray]:
     """Which years each link trades in, and both terms and the outcome in those years."""
     outcome = np.log(link_year.matrix(links, "values"))
     policy = np.asarray(years) >= links["start_year"].to_numpy(float)[:, None]
@@ -62,7 +62,7 @@ def _design(links: pd.DataFrame, years: Sequence[int]) -> tuple[np.ndarray, np.n
     return np.isfinite(outcome).astype(float), variables
 
 
-def _importer_sums(batches: Iterator[pd.DataFrame], years: Sequence[int]) -> Iterator[pd.DataFrame]:
+def _importer_sums(batches: Iterator[pd.DataFrame], years: range) -> Iterator[pd.DataFrame]:
     """Per importer: each term's residual products with all variables, then each term's count and the row count."""
     for links in batches:
         weights, variables = _design(links, years)

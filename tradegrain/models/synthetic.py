@@ -7,7 +7,7 @@ bounds how far the fit is from the best possible one, which is what ends it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -67,7 +67,7 @@ class _Match:
 
 
 def synthetic_controls(
-    regulated_panel: DataFrame, years: Sequence[int], tolerance: float = 1e-6, batch: int = 128, max_searches: int = 200
+    regulated_panel: DataFrame, years: range, tolerance: float = 1e-6, batch: int = 128, max_searches: int = 200
 ) -> DataFrame:
     """Per regulating importer with a complete series: its donors, the fit before its law and the mean gap after."""
     series = materialize(_complete_series(regulated_panel, years))
@@ -88,7 +88,7 @@ def synthetic_controls(
     raise ConvergenceError(f"the donor search did not settle in {max_searches} passes")
 
 
-def _complete_series(panel: DataFrame, years: Sequence[int]) -> DataFrame:
+def _complete_series(panel: DataFrame, years: range) -> DataFrame:
     yearly = panel.groupBy("importer_iso", "year").agg(
         F.min("start_year").alias("start_year"), F.log(F.sum("primary_value")).alias("level")
     )

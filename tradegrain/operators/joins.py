@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradegrain.functions.hashing import hash_bucket, unit_hash
-from tradegrain.scratch import Measured, materialize_measuring
+from tradegrain.scratch import Measured, store_table
 
 # The largest table that is broadcast, measured as JSON text, which is longer than Spark's own row format.
 BROADCAST_BYTES = 64 * 2**20
@@ -32,7 +32,7 @@ def lookup(rows: DataFrame) -> DataFrame:
 def measured_lookup(rows: DataFrame, /, **aggregates: Column) -> Measured:
     """Like ``lookup``, and evaluate ``aggregates`` over the table in the same pass."""
     size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})))
-    stored, measured = materialize_measuring(rows, _bytes=size, **aggregates)
+    stored, measured = store_table(rows, _bytes=size, **aggregates)
     return (F.broadcast(stored) if (measured["_bytes"] or 0) <= BROADCAST_BYTES else stored), measured
 
 

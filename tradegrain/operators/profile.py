@@ -9,29 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from tradegrain.functions.measures import value_where
+from tradegrain.functions.names import quoted
 from tradegrain.operators.columns import union_labelled
 from tradegrain.operators.quantiles import exact_quantiles, measures_as_rows
 
+NUMBER_STATISTICS = {"mean": "avg", "std": "stddev_samp", "min_number": "min", "max_number": "max"}
+TEXT_STATISTICS = {"min_text": "min", "max_text": "max"}
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
-def column_statistics(rows: DataFrame) -> DataFrame:
-    """One row per column with its counts and extremes, and the mean and spread of numbers, from a single pass."""
-    return rows.agg(F.array(*map(_statistics, rows.schema)).alias("columns")).select(F.inline("columns"))
+def column_statistics(rows: DataFrame, of_text: Mapping[str, str] = TEXT_STATISTICS) -> DataFrame:
+    """One row per column with its counts and the statistics that apply to its type, from a single pass."""
 
+    def summary(column: StructField) -> Column:
+        name, is_number = quoted(column.name), isinstance(column.dataType, NumericType)
+        parts = [f"count({name}) AS value_count", f"count(*) - count({name}) AS null_count"]
+        for kind, statistics, applies in (("double", NUMBER_STATISTICS, is_number), ("string", of_text, not is_number)):
+            for label, function in statistics.items():
+                parts.append(f"{kind}({function}({name})) AS {label}" if applies else f"{kind}(NULL) AS {label}")
+        return F.struct(F.lit(column.name).alias("column_name"), *map(F.expr, parts))
 
-def _statistics(column: StructField) -> Column:
-    name, is_number = column.name, isinstance(column.dataType, NumericType)
-    of_numbers = {"mean": F.avg, "std": F.stddev_samp, "min_number": F.min, "max_number": F.max}
-    of_text = {"min_text": F.min, "max_text": F.max}
-    absent = F.lit(None)
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        F.count(name).alias("value_count"),
-        (F.count("*") - F.count(name)).alias("null_count"),
-        *[(of(name) if is_number else absent).cast("double").alias(label) for label, of in of_numbers.items()],
-        *[(absent if is_number else of(name)).cast("string").alias(label) for label, of in of_text.items()],
-    )
+    return rows.agg(F.array(*map(summary, rows.schema)).alias("columns")).select(F.inline("columns"))
 
 
 def describe(tables: Mapping[str, DataFrame], label: str = "target") -> DataFrame:
@@ -45,7 +43,7 @@ def describe(tables: Mapping[str, DataFrame], label: str = "target") -> DataFram
         .agg(*[value_where(F.col("quantile") == q, "value").alias(name) for name, q in QUARTILES.items()])
     )
     return statistics.join(quartiles, keys, "left").select(
-        *keys, "value_count", "null_count", "mean", "std", "min_number", *QUARTILES, "max_number", "min_text", "max_text"
+        *keys, "value_count", "null_count", "mean", "std", "min_number", *QUARTILES, "max_number", *TEXT_STATISTICS
     )
 
 

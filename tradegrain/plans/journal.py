@@ -45,7 +45,10 @@ class Journal:
             self.note(f"{shape.table}: {shape.row_count} rows, {shape.column_count} columns")
 
     def statistics(self, tables: Mapping[str, DataFrame]) -> None:
-        """Record a line of statistics per column of some tables, from one Spark query."""
-        profile = union_labelled({name: column_statistics(rows) for name, rows in tables.items()}, "table")
+        """Record a line of statistics per column of some tables, from one Spark query.
+
+        The extremes of text columns are left out, because they would take the query off Spark's fast path.
+        """
+        profile = union_labelled({name: column_statistics(rows, of_text={}) for name, rows in tables.items()}, "table")
         for name, columns in pd.DataFrame(profile.collect(), columns=profile.columns).groupby("table", sort=False):
             self.note(f"{name}:\n{columns.drop(columns='table').to_string(index=False)}")

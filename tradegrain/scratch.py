@@ -44,17 +44,17 @@ def materialize_measuring(rows: DataFrame, /, **aggregates: Column) -> Measured:
     return _measuring(materialize, rows, aggregates)
 
 
-def store_iteration(rows: DataFrame, /, **aggregates: Column) -> Measured:
-    """Store the state of a loop and evaluate ``aggregates`` over it in the same pass.
+def store_table(rows: DataFrame, /, **aggregates: Column) -> Measured:
+    """Like ``materialize_measuring``, but as a Parquet table, which tells Spark its true size.
 
-    This writes a table, because a checkpoint inherits the size estimate of its plan, and those
-    estimates multiply from one iteration to the next. A table has its true size.
+    A checkpoint inherits the size estimate of its plan. That misleads the choice of a join for a small table,
+    and in a loop the estimates multiply from one iteration to the next.
     """
     return _measuring(_as_table, rows, aggregates)
 
 
 def _as_table(rows: DataFrame) -> DataFrame:
-    path = scratch_path(rows.sparkSession, "iteration")
+    path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
