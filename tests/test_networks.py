@@ -7,7 +7,6 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from tests.rows import FLOWS, SHIPMENTS, isos, table
 from tests.support import assert_same_rows, frame, sql_frame

@@ -88,7 +88,8 @@ def test_every_profile_is_nearest_to_the_centre_of_its_own_segment(spark, awkwar
     centres = profiles.groupby(found["segment"]).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     assert list(centres.index) == [1, 2, 3, 4, 5]
-    assert np.allclose(found["total_value"], sales.sum(axis=1)) and np.allclose(found["distance"], distances.min(axis=1))
+    assert np.allclose(found["total_value"], sales.sum(axis=1))
+    assert np.allclose(found["distance"], distances.min(axis=1))
     assert_same_rows(segments.exporter_segments(Study(spark, awkward_dir).flows().repartition(3)), result)
 
 
@@ -134,7 +135,8 @@ def test_estimated_percentiles_are_input_values_near_their_rank(spark, request,
 
 def test_estimated_percentiles_order_nan_above_infinity(spark):
     values = [1.0] * 20 + [math.inf] * 40 + [math.nan] * 40 + [None]
-    rows = literal_table(spark, [(None, v, None) for v in values], "cmd_code string, net_wgt double, primary_value double")
+    schema = "cmd_code string, net_wgt double, primary_value double"
+    rows = literal_table(spark, [(None, value, None) for value in values], schema)
     found = sketches.approximate_percentiles(rows).select("percentile", "value_count", "estimate")
     assert_same_rows(found, [(5, 100, 1.0), (25, 100, math.inf), (50, 100, math.inf), (75, 100, math.nan)])
 

@@ -21,7 +21,8 @@ from tradegrain.sources.tables import read_table
 from tradegrain.sources.versioned import AppendTable, KeyedTable
 
 # Deliberately awkward text, made up for the test.
-TEXTS = ["", None, " a ", "a\rb", "a\r\nb", "a\nb", '"', '""', "\\", 'a\\"b', ";", ",", "#x", "007", "null", "é\U0001f332"]
+TEXTS = ["", None, " a ", "a\rb", "a\r\nb", "a\nb", '"', '""', "\\", 'a\\"b']
+TEXTS += [";", ",", "#x", "007", "null", "é\U0001f332"]
 NUMBERS = [None, 0.1 + 0.2, 12345678.9, 5e-324, math.nan, math.inf, -math.inf, -0.0]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import islice
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,12 +14,13 @@ from tradegrain import DEFAULT_CONFIG
 from tradegrain.plans.catalog import JOBS
 from tradegrain.sources.schemas import SCHEMAS
 from tradegrain.streaming import reports, revisions
+from tradegrain.streaming.backfill import Backfill
 from tradegrain.streaming.runner import read_inbox
 
 
 def forget_last_commit(out_dir: Path, batch: int) -> None:
     """Leave the checkpoints as a crash would that came after a batch's output and before its commit."""
-    markers = [path for name in (f"{batch}", f".{batch}.crc") for path in out_dir.glob(f"*/checkpoints/*/commits/{name}")]
+    markers = list(out_dir.glob(f"*/checkpoints/*/commits/*{batch}*"))
     assert markers
     for marker in markers:
         marker.unlink()
@@ -40,6 +42,16 @@ def test_unordered_files_and_a_crash_change_nothing(spark, awkward_dir, tmp_path
     assert_matches_sql(result, awkward_dir, name)
 
 
+def test_a_stopped_backfill_is_taken_up_where_it_ended(spark, small_dir, tmp_path, monkeypatch):
+    job, deliver_all = JOBS["stream_release_windows"], Backfill.deliver
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Backfill, "deliver", lambda backfill, inbox: islice(deliver_all(backfill, inbox), 1))
+        so_far = job(spark, small_dir, out_dir=str(tmp_path)).count()
+    result = job(spark, small_dir, out_dir=str(tmp_path))
+    assert 0 < so_far < result.count()
+    assert_matches_sql(result, small_dir, "stream_release_windows")
+
+
 def deliver(spark, tmp_path, name, rows):
     table(spark, name, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
     return read_inbox(spark, str(tmp_path / "inbox"), name)
@@ -51,8 +63,8 @@ def test_with_bounded_disorder_the_other_side_is_awaited_for_exactly_a_year(spar
         [report("BBB", "M", "AAA", 2.0, landed_at=day(365)), report("BBB", "M", "AAA", 3.0, landed_at=day(365.001))],
     ]
     for rows in deliveries:
-        stream = deliver(spark, tmp_path, "trade_reports", rows * 2)
-        matches = reports.append_mirror_matches(stream, str(tmp_path / "job"), DEFAULT_CONFIG, max_disorder="30 days")
+        stream = deliver(spark, tmp_path, "trade_reports", rows * 2).withWatermark("landed_at", "30 days")
+        matches = reports.append_mirror_matches(stream, str(tmp_path / "job"), DEFAULT_CONFIG)
     assert_same_rows(matches.select("primary_value_exp", "primary_value_imp"), [(1.0, 2.0)])
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradegrain.operators.grouping import apply_to_groups, greatest_per_key, keyed_schema
-from tradegrain.scratch import materialize, materialize_measuring, store_table
+from tradegrain.scratch import materialize, materialize_measuring
 
 # The most groups merged within one task, which holds a square matrix of them.
 TASK_GROUPS = 2000
@@ -31,8 +31,8 @@ def trade_communities(flows: DataFrame, task_groups: int = TASK_GROUPS) -> DataF
         moves, found = materialize_measuring(_absorptions(ties.where(F.col("year").isin(crowded))), moves=F.count("*"))
         if not found["moves"]:
             break
-        members, _ = store_table(_relabel(members, "group", moves))
-        ties, _ = store_table(_summed(_relabel(_relabel(ties, "group", moves), "other", moves)))
+        members = materialize(_relabel(members, "group", moves))
+        ties = materialize(_summed(_relabel(_relabel(ties, "group", moves), "other", moves)))
     # A year that is still crowded has no merge left that would raise its modularity.
     small = ties.where(~F.col("year").isin(crowded))
     moves = apply_to_groups(small, ["year"], _merge_greedily, keyed_schema(ties, ["year"], "mover string, host string"))

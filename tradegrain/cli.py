@@ -13,6 +13,7 @@ from tradegrain.config import DEFAULT_CONFIG, StudyConfig
 from tradegrain.plans import build
 from tradegrain.plans.catalog import JOBS, MODULES
 from tradegrain.plans.study import Study
+from tradegrain.scratch import scratch_scope
 from tradegrain.session import get_session
 from tradegrain.sources.formats import CSV, PARQUET
 
@@ -25,7 +26,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tradegrain").setLevel(logging.INFO)
     config = StudyConfig.from_yaml(options.config) if options.config else DEFAULT_CONFIG
-    return options.action(get_session(options.master), config, options)
+    spark = get_session(options.master)
+    with scratch_scope(spark):
+        return options.action(spark, config, options)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -7,7 +7,6 @@ unknown per year, whose matrix is a sum over links. Tasks add up their own links
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradegrain.operators.grouping import keyed_schema
-from tradegrain.scratch import materialize
+from tradegrain.scratch import checkpoint
 
 
 def over_years(years: range, value: Callable[[Column], Column]) -> Column:
@@ -33,7 +32,7 @@ def matrix(links: pd.DataFrame, column: str) -> np.ndarray:
 def clustered(links: DataFrame, block: Sequence[str], spread: Sequence[str]) -> DataFrame:
     """Store links so that a task sees few blocks while a large block still spans many tasks."""
     order = [*block, F.xxhash64(*spread)]
-    return materialize(links.repartitionByRange(*order).sortWithinPartitions(*block))
+    return checkpoint(links.repartitionByRange(*order).sortWithinPartitions(*block))
 
 
 def reduce_blocks(
@@ -44,9 +43,9 @@ def reduce_blocks(
     columns: str,
     combine: np.ufunc = np.add,
 ) -> DataFrame:
-    """One row per block: ``finish`` of the square matrices that ``summarise`` makes of its links, combined.
+    """One row per block: ``finish`` of the arrays that ``summarise`` makes of its links, combined.
 
-    Each task sends on one matrix per block it saw, so the shuffle does not grow with the number of links.
+    Each task sends on one array per block it saw, so the shuffle does not grow with the number of links.
     """
 
     def combined(batches: Iterator[pd.DataFrame], of_part: Callable, result: Callable) -> Iterator[pd.DataFrame]:
@@ -59,12 +58,11 @@ def reduce_blocks(
             yield pd.DataFrame([dict(zip(block, key)) | result(total) for key, total in totals.items()])
 
     def merge(part: pd.DataFrame) -> np.ndarray:
-        flat = combine.reduce(matrix(part, "summary"))
-        return flat.reshape(math.isqrt(len(flat)), -1)
+        return combine.reduce(matrix(part, "cells")).reshape(part["axes"].iloc[0])
 
-    per_task = partial(combined, of_part=summarise, result=lambda total: {"summary": total.ravel()})
+    per_task = partial(combined, of_part=summarise, result=lambda total: {"cells": total.ravel(), "axes": total.shape})
     return (
-        links.mapInPandas(per_task, keyed_schema(links, block, "summary array<double>"))
+        links.mapInPandas(per_task, keyed_schema(links, block, "cells array<double>, axes array<int>"))
         .repartition(*block)
         .mapInPandas(partial(combined, of_part=merge, result=finish), keyed_schema(links, block, columns))
     )

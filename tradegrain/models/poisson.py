@@ -21,7 +21,7 @@ from tradegrain.functions.measures import or_zero, sum_where
 from tradegrain.models import link_year
 from tradegrain.models.estimation import ConvergenceError, sum_each
 from tradegrain.operators.joins import lookup
-from tradegrain.scratch import materialize, store_table
+from tradegrain.scratch import checkpoint, materialize, materialize_measuring
 from tradegrain.sources.literals import literal_table
 
 _BLOCK = ("data_set", "exporter_iso")
@@ -40,8 +40,8 @@ def poisson_policy_effect(
     spark = observable_links.sparkSession
     patterns = link_year.clustered(_patterns(observable_links, years), _BLOCK, ["observed", "policy"])
     separation = link_year.reduce_blocks(patterns, _BLOCK, _year_bounds, _separation, _SEPARATION, np.minimum)
-    patterns = materialize(patterns.join(lookup(separation), list(_BLOCK)))
-    effects, _ = store_table(_first_effects(patterns))
+    patterns = checkpoint(patterns.join(lookup(separation), list(_BLOCK)))
+    effects = materialize(_first_effects(patterns))
     data_sets = patterns.groupBy("data_set").agg(
         F.sum("rows").alias("rows"),
         F.sum("zero_rows").alias("zero_rows"),
@@ -78,17 +78,15 @@ def _year_bounds(patterns: pd.DataFrame) -> np.ndarray:
     """How far year t's effect may outgrow year s's while the coefficient runs off by +1 or by -1.
 
     The likelihood never falls along a direction that keeps all positive flows fitted and lowers only zeros.
-    Every link that trades in s and is observed in t limits such a direction. The limits for the two signs
-    of the coefficient are the two diagonal blocks of the result.
+    Every link that trades in s and is observed in t limits such a direction. The axes are sign, s and t.
     """
     trades = link_year.matrix(patterns, "values") > 0
     observed, policy = link_year.matrix(patterns, "observed"), link_year.matrix(patterns, "policy")
     bounds = np.full((2, trades.shape[1], trades.shape[1]), np.inf)
     for in_s, in_t in ((0, 0), (0, 1), (1, 0), (1, 1)):
-        occurs = (trades & (policy == in_s)).T @ (observed & (policy == in_t))
+        occurs = (trades & (policy == in_s)).T.astype(float) @ (observed & (policy == in_t)).astype(float) > 0
         bounds = np.minimum(bounds, [np.where(occurs, sign * (in_s - in_t), np.inf) for sign in (1, -1)])
-    unrelated = np.full_like(bounds[0], np.inf)
-    return np.block([[bounds[0], unrelated], [unrelated, bounds[1]]])
+    return bounds
 
 
 def _separation(bounds: np.ndarray) -> dict:
@@ -97,11 +95,12 @@ def _separation(bounds: np.ndarray) -> dict:
     A cycle of limits with a negative sum rules a direction out. A zero in a year that is not tied both ways to
     the link's trading years is fitted perfectly in the limit and carries no information (Correia et al., 2019).
     """
-    for via in range(len(bounds)):
-        bounds = np.minimum(bounds, bounds[:, [via]] + bounds[[via], :])
-    caps, floors = (np.diag(bounds) < 0).reshape(2, -1)
-    reaches = np.isfinite(bounds[: len(caps), : len(caps)]) | np.eye(len(caps), dtype=bool)
-    return {"year_group": (reaches & reaches.T).argmax(axis=1).tolist(), "caps": caps.any(), "floors": floors.any()}
+    years = bounds.shape[1]
+    for via in range(years):
+        bounds = np.minimum(bounds, bounds[:, :, via, None] + bounds[:, None, via, :])
+    caps, floors = (np.diagonal(bounds, axis1=1, axis2=2) < 0).any(axis=1)
+    reaches = np.isfinite(bounds[0]) | np.eye(years, dtype=bool)
+    return {"year_group": (reaches & reaches.T).argmax(axis=1).tolist(), "caps": caps, "floors": floors}
 
 
 def _first_effects(patterns: DataFrame) -> DataFrame:
@@ -124,7 +123,7 @@ def _newton(patterns: DataFrame, effects: DataFrame, tolerance: float, max_steps
     for _ in range(max_steps):
         products = partial(_working_products, coefficient=coefficient)
         solved = link_year.reduce_blocks(patterns.join(effects, list(_BLOCK)), _BLOCK, products, _direction, _DIRECTION)
-        solved, sums = store_table(solved.join(effects, list(_BLOCK)), **totals)
+        solved, sums = materialize_measuring(solved.join(effects, list(_BLOCK)), **totals)
         change = sums["score"] / sums["information"]
         change *= _damping(abs(change))
         coefficient += change

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradegrain.functions.codes import heading_of
 from tradegrain.functions.measures import or_zero
 from tradegrain.models.estimation import ConvergenceError
-from tradegrain.scratch import materialize, materialize_measuring
+from tradegrain.scratch import checkpoint, materialize_measuring
 from tradegrain.sources.literals import literal_table
 
 _KEY = ("exporter_iso", "year")
@@ -51,7 +51,7 @@ def _profiles(flows: DataFrame) -> DataFrame:
     )
     partitions = 1 + size["rows"] * len(headings) // _SHARES_PER_PARTITION
     arranged = mixes.repartition(partitions, *_KEY).sortWithinPartitions(*_KEY)
-    return materialize(arranged.select(*_KEY, "total_value", profile.alias("profile")))
+    return checkpoint(arranged.select(*_KEY, "total_value", profile.alias("profile")))
 
 
 def _describe(assigned: DataFrame, sizes: list[int], centres: list[list[float]]) -> DataFrame:

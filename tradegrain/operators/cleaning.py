@@ -13,7 +13,7 @@ from tradegrain.config import DEFAULT_CONFIG, StudyConfig
 from tradegrain.functions.codes import is_country
 from tradegrain.functions.names import snake_case
 from tradegrain.operators.columns import keep_columns
-from tradegrain.operators.joins import lookup
+from tradegrain.operators.grouping import with_repeated_key
 from tradegrain.scratch import materialize
 from tradegrain.sources.literals import literal_table
 
@@ -51,13 +51,8 @@ def rejected_reports(reports: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -
     failures = [F.when(passes, None).otherwise(name) for name, passes in cleaning_rules(config).items()]
     judged = reports.withColumn("outcome", F.coalesce(*failures))
     columns = [snake_case(column) for column in config.kept_columns]
-
-    # Comparing hashes first leaves only the few repeated rows to be compared in full.
-    passing = judged.where(F.col("outcome").isNull()).withColumn("_hash", F.xxhash64(*columns))
-    repeated = lookup(passing.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
-    suspects = materialize(
-        passing.join(repeated, "_hash", "left_semi").withColumn("_row", F.monotonically_increasing_id())
-    )
+    repeated = with_repeated_key(judged.where(F.col("outcome").isNull()), columns)
+    suspects = materialize(repeated.withColumn("_row", F.monotonically_increasing_id()))
     originals = suspects.groupBy(*columns).agg(F.min(F.struct("landed_at", "_row"))["_row"].alias("_row"))
     duplicates = suspects.join(originals, "_row", "left_anti").withColumn("outcome", F.lit("duplicate"))
     return judged.where(F.col("outcome").isNotNull()).unionByName(duplicates.select(*judged.columns))

@@ -80,7 +80,8 @@ def lost_entries(codes: DataFrame, hierarchy: DataFrame, countries: DataFrame, d
     held = country_policies(regulated_subheadings(codes, hierarchy), countries, default_policy).select(POLICY)
     parents = hierarchy.select("classification", F.col("parent_code").alias("code"), F.lit(True).alias("is_parent"))
     entries = codes.groupBy(*codes.columns).agg(F.count("*").alias("copies"))
-    entries = with_membership(entries, POLICY, held, "held").join(parents.distinct(), ["classification", "code"], "left")
+    entries = with_membership(entries, POLICY, held, "held")
+    entries = entries.join(parents.distinct(), ["classification", "code"], "left")
     is_heading, is_subheading = F.col("level").eqNullSafe(HEADING), F.col("level").eqNullSafe(SUBHEADING)
     reason = (
         F.when(~is_heading & ~is_subheading, "unused_level")

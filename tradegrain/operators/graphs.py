@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradegrain.operators.grouping import TASK_ROWS, keyed_schema, solve_groups
-from tradegrain.scratch import materialize, store_table
+from tradegrain.scratch import materialize, materialize_measuring
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small_star = around.groupBy(F.when(stays, F.col("node")).otherwise(F.col("other")), "smallest").agg(
             F.bool_or(F.col("moved") | ~stays)
         )
-        edges, progress = store_table(small_star.toDF("node", "other", "moved"), moved=F.count_if("moved"))
+        edges, progress = materialize_measuring(small_star.toDF("node", "other", "moved"), moved=F.count_if("moved"))
         edges = edges.drop("moved")
         if not progress["moved"]:
             return edges.union(edges.select("other", "other").distinct()).toDF("node", "component")
@@ -57,7 +57,7 @@ def nearest_origins(links: DataFrame, origins: DataFrame, network: Sequence[str]
         frontier = reached.where(F.col("hops") == hops - 1).withColumnRenamed("node", "source")
         onward = frontier.join(links, [*network, "source"]).select(*network, "target", F.col("hops") + 1, "origin")
         nearest = reached.union(onward).groupBy(*network, "node").agg(F.min(F.struct("hops", "origin")).alias("best"))
-        reached, found = store_table(nearest.select(*network, "node", "best.*"), farthest=F.max("hops"))
+        reached, found = materialize_measuring(nearest.select(*network, "node", "best.*"), farthest=F.max("hops"))
         if found["farthest"] != hops:
             break
     return reached
@@ -73,7 +73,7 @@ def propagate(
     or earlier once no score moves by more than ``tolerance``.
     """
     return solve_groups(
-        terms.select(*network, "node", "source", "weight"),
+        materialize(terms.select(*network, "node", "source", "weight")),
         network,
         partial(_propagate_in_task, steps=steps, tolerance=tolerance),
         partial(_propagate_by_joins, network=network, steps=steps, tolerance=tolerance),
@@ -98,7 +98,7 @@ def _propagate_in_task(terms: pd.DataFrame, steps: int, tolerance: float) -> pd.
 
 def _propagate_by_joins(terms: DataFrame, network: Sequence[str], steps: int, tolerance: float) -> DataFrame:
     """Passes on only each step's ``gain``, which adds up to the same scores and shows how far they moved."""
-    links = materialize(terms.where(F.col("source").isNotNull()))
+    links = terms.where(F.col("source").isNotNull())
     constants = terms.where(F.col("source").isNull()).groupBy(*network, "node").agg(F.sum("weight").alias("score"))
     state = constants.withColumn("gain", F.col("score"))
     for _ in range(steps - 1):
@@ -106,7 +106,7 @@ def _propagate_by_joins(terms: DataFrame, network: Sequence[str], steps: int, to
         passed = F.col("weight") * F.col("gain")
         received = links.join(senders, [*network, "source"]).select(*network, "node", passed, passed)
         summed = state.withColumn("gain", F.lit(0.0)).union(received).groupBy(*network, "node").sum("score", "gain")
-        state, moved = store_table(summed.toDF(*state.columns), most=F.max(F.abs("gain")))
+        state, moved = materialize_measuring(summed.toDF(*state.columns), most=F.max(F.abs("gain")))
         if moved["most"] <= tolerance:
             break
     return state.drop("gain")

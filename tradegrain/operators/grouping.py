@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradegrain.operators.joins import measured_lookup
-from tradegrain.scratch import materialize_measuring
+from tradegrain.operators.joins import lookup, measured_lookup
 
 # The most rows that one task holds in memory as a pandas frame.
-TASK_ROWS = 1_000_000
+TASK_ROWS = 2_000_000
 
 
 def aggregate_by_long_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -69,13 +68,22 @@ def solve_groups(
     """Run an iterative method on each group: within a task up to ``task_rows`` rows, by joins beyond that.
 
     Both ways give the same result. The first saves a shuffle per iteration; the second has no size limit.
+    ``rows`` is read more than once and should be cheap to read.
     """
-    rows, size = materialize_measuring(rows, rows=F.count("*"))
-    tasks = size["rows"] // TASK_ROWS
-    if size["rows"] > task_rows:
-        oversized = rows.groupBy(*keys).count().where(F.col("count") > task_rows).select(*keys)
-        oversized, found = measured_lookup(oversized, groups=F.count("*"))
-        if found["groups"]:
-            small = apply_to_groups(rows.join(oversized, list(keys), "left_anti"), keys, in_task, schema, tasks)
-            return small.unionByName(distributed(rows.join(oversized, list(keys), "left_semi")))
-    return apply_to_groups(rows, keys, in_task, schema, tasks)
+    sizes, found = measured_lookup(rows.groupBy(*keys).count(), total=F.sum("count"), largest=F.max("count"))
+    tasks = (found["total"] or 0) // TASK_ROWS
+    if (found["largest"] or 0) <= task_rows:
+        return apply_to_groups(rows, keys, in_task, schema, tasks)
+    oversized = sizes.where(F.col("count") > task_rows)
+    small = apply_to_groups(rows.join(oversized, list(keys), "left_anti"), keys, in_task, schema, tasks)
+    return small.unionByName(distributed(rows.join(oversized, list(keys), "left_semi")))
+
+
+def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs more than once, and rarely one more whose key merely has the same hash.
+
+    Only hashes are counted, so where repeats are few the wide rows need not be shuffled.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeated = lookup(hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
+    return hashed.join(repeated, "_hash", "left_semi").drop("_hash")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradegrain.operators.columns import union_strict
 from tradegrain.operators.graphs import connected_components
-from tradegrain.scratch import store_table
+from tradegrain.scratch import materialize_measuring
 
 CHAPTER, HEADING, SUBHEADING = "2", "4", "6"
 
@@ -49,7 +49,7 @@ def ancestors(hierarchy: DataFrame) -> DataFrame:
     paths, reach = paths.withColumn("distance", F.lit(1)), 1
     while True:
         shortest = paths.where(F.col("code") != F.col("ancestor_code")).groupBy(*pair).min("distance")
-        paths, found = store_table(shortest.toDF(*pair, "distance"), longest=F.max("distance"))
+        paths, found = materialize_measuring(shortest.toDF(*pair, "distance"), longest=F.max("distance"))
         if found["longest"] != reach:
             break
         longest = paths.where(F.col("distance") == reach).toDF("classification", "code", "via", "walked")

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from tradegrain.functions.measures import or_zero
 from tradegrain.operators.joins import lookup
-from tradegrain.scratch import materialize
+from tradegrain.scratch import checkpoint
 
 SLICE = "_slice"
 
 
 def _range_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Materialised, because range bounds come from a sample and would differ between two evaluations."""
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    """Stored, because range bounds come from a sample and would differ between two evaluations."""
+    return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def with_place(rows: DataFrame, order: Sequence[Column | str], name: str = "place") -> DataFrame:

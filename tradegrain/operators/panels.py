@@ -74,7 +74,9 @@ def attach_parent_code(records: DataFrame, coverage: DataFrame, by: Sequence[str
     return move_after(joined, "parent_code", "cmd_code")
 
 
-def attach_policy_flag(records: DataFrame, coverage: DataFrame, rule: str = "listed", by: Sequence[str] = ()) -> DataFrame:
+def attach_policy_flag(
+    records: DataFrame, coverage: DataFrame, rule: str = "listed", by: Sequence[str] = ()
+) -> DataFrame:
     """Add ``policy``, 1 where the reporter regulates the product and otherwise 0, by one of three rules.
 
     ``listed`` flags the years that the coverage lists, and repeats a record for every coverage row that does.
@@ -88,7 +90,8 @@ def attach_policy_flag(records: DataFrame, coverage: DataFrame, rule: str = "lis
         starts = start_years(coverage, by).withColumnRenamed("importer_iso", "reporter_iso")
         policy = as_flag(year_of("period") >= F.col("start_year"))
         return records.join(starts, keys, "left").select(*records.columns, policy.alias("policy"))
-    listed = coverage.select(*by, "reporter_iso", "code", "year_implementation", F.lit(1)).toDF(*keys, "period", "policy")
+    listed = coverage.select(*by, "reporter_iso", "code", "year_implementation", F.lit(1))
+    listed = listed.toDF(*keys, "period", "policy")
     flagged = records.join(listed if rule == "listed" else listed.distinct(), [*keys, "period"], "left")
     return flagged.select(*records.columns, or_zero("policy").alias("policy"))
 

@@ -115,7 +115,9 @@ def version_history(revisions: DataFrame) -> DataFrame:
     )
 
 
-def totals_by_vintage(reports: DataFrame, revisions: DataFrame, vintages: Sequence[int], config: StudyConfig) -> DataFrame:
+def totals_by_vintage(
+    reports: DataFrame, revisions: DataFrame, vintages: Sequence[int], config: StudyConfig
+) -> DataFrame:
     """Yearly totals of the latest revised reports as they were known at the start of each vintage year, in UTC.
 
     Each record is resolved for all vintages in one aggregation, so the reports are shuffled once.

@@ -87,7 +87,7 @@ def cleaning_funnel(
 
 def conflicting_reports(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Find records that still have several rows after cleaning and would be counted twice."""
-    return quality.conflicting_reports(Study(spark, data_dir, config).cleaned)
+    return quality.conflicting_reports(cleaning.filter_reports(Study(spark, data_dir, config).reports, config))
 
 
 def mirror_name_mismatches(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -36,7 +36,6 @@ def publish_placebo_coverage(
 def _publish_coverage(
     codes: DataFrame, subheadings: DataFrame, countries: DataFrame, config: StudyConfig, path: str, journal: Journal
 ) -> DataFrame:
-    subheadings = materialize(subheadings)
     expanded = coverage.expand_to_countries(subheadings, countries, config.default_policy)
     stored = CSV.store(expanded.orderBy(*coverage.COVERAGE_ORDER), path)
     journal.shapes({"as listed": codes, "expanded to subheadings": subheadings, "expanded to countries": stored})

@@ -17,7 +17,8 @@ from tradegrain.operators.columns import keep_columns
 from tradegrain.plans.study import Study
 from tradegrain.sources import files
 from tradegrain.streaming import reports, revisions
-from tradegrain.streaming.runner import backfill, read_inbox
+from tradegrain.streaming.backfill import Backfill
+from tradegrain.streaming.runner import read_inbox
 
 
 def stream_clean_trade(
@@ -32,8 +33,9 @@ def stream_mirror_matches(
     spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
     """Pair export and import reports as they land, waiting up to a year for the other side."""
+    study = Study(spark, data_dir, config, out_dir)
     job = partial(reports.append_mirror_matches, config=config)
-    return _follow(Study(spark, data_dir, config, out_dir), "stream_mirror_matches", job, config.kept_columns)
+    return _follow(study, "stream_mirror_matches", job, config.kept_columns, watermark=True)
 
 
 def stream_discrepancy_index(
@@ -76,13 +78,22 @@ def _follow(
     job: Callable[[DataFrame, str], DataFrame],
     columns: Sequence[str] | None = None,
     table: str = "trade_reports",
+    watermark: bool = False,
 ) -> DataFrame:
-    """Run a streaming job until it has caught up. A backfill delivers only the ``columns`` that the job reads."""
+    """Run a streaming job until it has caught up. A backfill delivers only the ``columns`` that the job reads.
+
+    A job that can use a ``watermark`` gets one only where no row can fall behind it: in a backfill, whose order
+    is known, and in an inbox for which the configuration bounds the disorder.
+    """
     spark, folder = study.spark, study.output(name)
+
+    def resume(inbox: str, disorder: str | None) -> DataFrame:
+        stream = read_inbox(spark, inbox, table)
+        return job(stream.withWatermark("landed_at", disorder) if watermark and disorder else stream, folder)
+
     inbox = f"{study.data_dir}/{table}.inbox"
     if files.exists(spark, inbox):
-        return job(read_inbox(spark, inbox, table), folder)
+        return resume(inbox, study.config.max_landing_disorder)
     history, inbox = study.table(table), f"{folder}/backfill"
-    if columns:
-        history = keep_columns(history, [*columns, "landed_at"])
-    return backfill(history, inbox, lambda: job(read_inbox(spark, inbox, table), folder))
+    backfill = Backfill(keep_columns(history, [*columns, "landed_at"]) if columns else history)
+    return [resume(inbox, f"{backfill.span_seconds} seconds") for _ in backfill.deliver(inbox)][-1]

@@ -7,13 +7,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tradegrain.sources import files
+
 Measured = tuple[DataFrame, dict[str, Any]]
 
+# The tables that this process has written, each under a new random name. Nothing else is ever removed.
+_WRITTEN: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset."""
@@ -34,34 +40,38 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for a plan that reads them several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and cut their lineage, for a plan or a loop that reads them several times.
+
+    They are written as a Parquet table. Later reads then skip the columns they do not need, and Spark knows
+    the true size, whereas a checkpoint inherits an estimate that multiplies from one iteration to the next.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    _WRITTEN.append(path)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measuring(rows: DataFrame, /, **aggregates: Column) -> Measured:
     """Like ``materialize``, and evaluate ``aggregates`` over the rows in the same pass."""
-    return _measuring(materialize, rows, aggregates)
-
-
-def store_table(rows: DataFrame, /, **aggregates: Column) -> Measured:
-    """Like ``materialize_measuring``, but as a Parquet table, which tells Spark its true size.
-
-    A checkpoint inherits the size estimate of its plan. That misleads the choice of a join for a small table,
-    and in a loop the estimates multiply from one iteration to the next.
-    """
-    return _measuring(_as_table, rows, aggregates)
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return stored, observation.get
 
 
-def _as_table(rows: DataFrame) -> DataFrame:
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows whose partitions and order must stay as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
-def _measuring(store: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregates: dict[str, Column]) -> Measured:
-    if not aggregates:
-        return store(rows), {}
-    observation = Observation()
-    stored = store(rows.observe(observation, *[aggregate.alias(name) for name, aggregate in aggregates.items()]))
-    return stored, observation.get
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the tables that ``materialize`` wrote meanwhile. Results must be used up by then."""
+    first = len(_WRITTEN)
+    try:
+        yield
+    finally:
+        while len(_WRITTEN) > first:
+            system, location = files.locate(spark, _WRITTEN.pop())
+            system.delete(location, True)

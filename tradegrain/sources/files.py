@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -15,26 +16,27 @@ class FileInfo(NamedTuple):
     modified: int
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder is missing."""
-    system, location = _locate(spark, f"{folder}/{pattern}")
+    system, location = locate(spark, f"{folder}/{pattern}")
     return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
 
 
 def data_files(spark: SparkSession, path: str) -> list[FileInfo]:
     """Every file at or below ``path`` that Spark would read, sorted; none if the path is missing."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return []
     root = system.makeQualified(location).toString()
@@ -47,9 +49,17 @@ def data_files(spark: SparkSession, path: str) -> list[FileInfo]:
     return sorted(found)
 
 
+def move_into_place(spark: SparkSession, staged: str, path: str) -> None:
+    """Rename a finished folder to a path that does not exist yet, so that it appears all at once."""
+    system, location = locate(spark, path)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(locate(spark, staged)[1], location):
+        raise OSError(f"cannot move {staged} to {path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a text file. An existing file is never replaced."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(text.encode("utf-8"))
@@ -59,7 +69,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")

@@ -9,21 +9,12 @@ from tradegrain.functions.names import made_unique, snake_case
 from tradegrain.operators.columns import snake_case_columns
 from tradegrain.sources.literals import literal_table
 
-# The declared fields of a record, by how they are read.
-RECORD_FIELDS = {
-    "typeCode": "code",
-    "freqCode": "code",
-    "classificationSearchCode": "code",
-    "period": "code",
-    "reporterISO": "code",
-    "reporterDesc": "text",
-    "flowCode": "code",
-    "partnerISO": "code",
-    "partnerDesc": "text",
-    "cmdCode": "code",
-    "netWgt": "measure",
-    "primaryValue": "measure",
-}
+# The declared fields of a record. Measures stay JSON values, because quoted digits are not numbers.
+RECORD_TYPE = """struct<
+    typeCode: string, freqCode: string, classificationSearchCode: string, period: string,
+    reporterISO: string, reporterDesc: string, flowCode: string, partnerISO: string, partnerDesc: string,
+    cmdCode: string, netWgt: variant, primaryValue: variant
+>"""
 
 # What marks a record as yearly trade in goods, coded in the Harmonized System.
 ANNUAL_GOODS = {"type_code": "C", "freq_code": "A", "classification_search_code": "HS"}
@@ -67,12 +58,8 @@ def latest_usable(attempts: DataFrame) -> DataFrame:
 
 def typed_records(parsed: DataFrame) -> DataFrame:
     """Every record of the usable answers with the declared fields in snake case, next to what was ``asked``."""
-    readers = {"code": _code, "text": _text, "measure": _measure}
-    fields = [
-        readers[kind](F.try_variant_get("record", f"$.{name}", "variant")).alias(name)
-        for name, kind in RECORD_FIELDS.items()
-    ]
-    return snake_case_columns(parsed.withColumn("record", F.explode("records")).select("request_id", "asked", *fields))
+    typed = parsed.select("request_id", "asked", F.inline(F.col("records").try_cast(f"array<{RECORD_TYPE}>")))
+    return snake_case_columns(typed.withColumns({name: _number(F.col(name)) for name in ("netWgt", "primaryValue")}))
 
 
 def requested_records(parsed: DataFrame) -> DataFrame:
@@ -155,13 +142,5 @@ def _json_type(value: Column) -> Column:
     )
 
 
-def _text(value: Column) -> Column:
-    return value.try_cast("string")
-
-
-def _code(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), _text(value))
-
-
-def _measure(value: Column) -> Column:
+def _number(value: Column) -> Column:
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))

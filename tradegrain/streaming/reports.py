@@ -37,18 +37,13 @@ def append_clean_records(reports: DataFrame, folder: str, config: StudyConfig) -
     return _append(filter_reports(reports, config).dropDuplicates(), folder)
 
 
-def append_mirror_matches(
-    reports: DataFrame, folder: str, config: StudyConfig, wait_days: int = 365, max_disorder: str | None = None
-) -> DataFrame:
+def append_mirror_matches(reports: DataFrame, folder: str, config: StudyConfig, wait_days: int = 365) -> DataFrame:
     """Append each pair of an export and an import report that land within ``wait_days`` of each other.
 
-    ``max_disorder``, such as ``"30 days"``, promises that no file holds rows that landed that much earlier
-    than rows already read. Reports too old to find a partner are then forgotten. Without it nothing is
-    forgotten, and files may come in any order.
+    If the stream has a watermark on ``landed_at``, reports too old to find a partner are forgotten.
+    Without one nothing is forgotten, and files may come in any order.
     """
     records = filter_reports(reports, config, ["landed_at"])
-    if max_disorder:
-        records = records.withWatermark("landed_at", max_disorder)
     measures = [*MEASURES, "landed_at"]
     exports, imports = (mirror.one_side_flows(records, flow, measures).dropDuplicates() for flow in ("X", "M"))
     keys = [column for column in exports.columns if column in imports.columns]

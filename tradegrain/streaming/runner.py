@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import pairwise
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradegrain.sources.schemas import SCHEMAS
@@ -21,8 +19,9 @@ _SETTINGS_LOCK = Lock()
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the declared schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(inbox)
+    """The Parquet files that land in or below a folder, as a stream with the declared schema of ``table``."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.options(maxBytesPerTrigger=BYTES_PER_BATCH, recursiveFileLookup=True).parquet(inbox)
 
 
 def catch_up(spark: SparkSession, folder: str, **writers: DataStreamWriter) -> None:
@@ -59,19 +58,3 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     finally:
         for key in unset:
             spark.conf.unset(key)
-
-
-def backfill(history: DataFrame, inbox: str, follow: Callable[[], DataFrame], deliveries: int = 3) -> DataFrame:
-    """Bring a streaming job up to date with a stored table, and return the job's result.
-
-    The table's rows are delivered to the job's inbox unchanged, in consecutive spans of their landing time.
-    After each delivery ``follow`` resumes the job from its checkpoint.
-    """
-    landed = F.unix_micros("landed_at")
-    first, last = history.agg(F.min(landed), F.max(landed)).fillna(0).first()
-    edges = [F.lit(first + (last + 1 - first) * part // deliveries) for part in range(deliveries + 1)]
-    mode = "errorifexists"
-    for start, end in pairwise(map(F.timestamp_micros, edges)):
-        history.where((F.col("landed_at") >= start) & (F.col("landed_at") < end)).write.mode(mode).parquet(inbox)
-        result, mode = follow(), "append"
-    return result
