@@ -1,8 +1,8 @@
-"""Groups of countries that trade mostly among themselves, by greedy modularity merging.
+"""Groups of countries that trade mostly among themselves, by raising modularity.
 
-A year's network is merged within one task (Clauset, Newman and Moore, 2004) once it is small enough.
-A larger network is first shrunk by joins: its lightest groups are absorbed by their best neighbours.
-Only trading partners are ever merged, so every community is connected.
+A year's network is merged greedily within one task (Clauset, Newman and Moore, 2004) once it is small
+enough. A larger network is first shrunk by joins: its lightest groups are absorbed by their best
+neighbours, and groups that no merge can improve are set aside. Every community is connected.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradegrain.operators.grouping import apply_to_groups, greatest_per_key, keyed_schema
-from tradegrain.scratch import materialize, materialize_measuring
+from tradegrain.scratch import materialize
 
 # The most groups merged within one task, which holds a square matrix of them.
-TASK_GROUPS = 2000
+TASK_GROUPS = 1500
 
 # Gains are compared to this many decimals, so that the order of summation cannot decide a tie.
 _GAIN_DECIMALS = 14
@@ -25,76 +25,86 @@ _GAIN_DECIMALS = 14
 def trade_communities(flows: DataFrame, task_groups: int = TASK_GROUPS) -> DataFrame:
     """Each year's countries with the smallest ISO code of their ``community`` and its size."""
     both_ways = F.stack(F.lit(2), "exporter_iso", "importer_iso", "importer_iso", "exporter_iso")
-    ties = materialize(_summed(flows.select("year", both_ways, "trade_value").toDF("year", "group", "other", "weight")))
+    ties = _summed(flows.select("year", both_ways, "trade_value").toDF("year", "group", "other", "weight"))
     members = ties.select("year", F.col("group").alias("iso"), "group").distinct()
+    light = 1 / (16 * task_groups)
     while crowded := _crowded_years(ties, task_groups):
-        moves, found = materialize_measuring(_absorptions(ties.where(F.col("year").isin(crowded))), moves=F.count("*"))
-        if not found["moves"]:
-            break
+        best = _best_merges(ties.where(F.col("year").isin(crowded)))
+        moves = materialize(_absorptions(best.where(F.col("volume") < light)))
+        # The very lightest go first. In the end, no more than task_groups can be too heavy to move.
+        light = min(4 * light, 1 / task_groups)
         members = materialize(_relabel(members, "group", moves))
-        ties = materialize(_summed(_relabel(_relabel(ties, "group", moves), "other", moves)))
-    # A year that is still crowded has no merge left that would raise its modularity.
-    small = ties.where(~F.col("year").isin(crowded))
-    moves = apply_to_groups(small, ["year"], _merge_greedily, keyed_schema(ties, ["year"], "mover string, host string"))
-    members = materialize(_relabel(members, "group", moves))
-    named = members.groupBy("year", "group").agg(F.min("iso").alias("community"), F.count("*").alias("community_size"))
-    return members.join(named, ["year", "group"]).drop("group")
+        # Gains add up when groups merge, so a group without a positive gain will never have one.
+        settled = ties.where(F.col("year").isin(crowded)).join(best, ["year", "group"], "left_anti")
+        moves = moves.union(settled.select("year", "group", F.lit(None)).distinct())
+        ties = _summed(_relabel(_relabel(ties, "group", moves), "other", moves))
+    moves = apply_to_groups(ties, ["year"], _merge_greedily, keyed_schema(ties, ["year"], "mover string, host string"))
+    community = Window.partitionBy("year", "group")
+    return _relabel(members, "group", moves).select(
+        "year",
+        "iso",
+        F.min("iso").over(community).alias("community"),
+        F.count("*").over(community).alias("community_size"),
+    )
 
 
 def _summed(ties: DataFrame) -> DataFrame:
-    """A symmetric weight matrix in long form. Trade within a group lies on its diagonal."""
-    return ties.groupBy("year", "group", "other").agg(F.sum("weight").alias("weight"))
+    """A symmetric weight matrix in long form. The null group stands for all groups that were set aside."""
+    return materialize(ties.groupBy("year", "group", "other").agg(F.sum("weight").alias("weight")))
 
 
 def _crowded_years(ties: DataFrame, task_groups: int) -> list[int]:
-    sizes = ties.groupBy("year").agg(F.count_distinct("group").alias("groups"))
-    return [row.year for row in sizes.where(F.col("groups") > task_groups).collect()]
+    sizes = ties.groupBy("year").agg(F.count_distinct("group"))
+    return [year for year, groups in sizes.collect() if groups > task_groups]
 
 
 def _relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    moved = rows.join(moves.withColumnRenamed("mover", column), ["year", column], "left")
-    return moved.withColumn(column, F.coalesce("host", column)).select(*rows.columns)
-
+    moved = rows.join(moves.withColumn(column, F.col("mover")), ["year", column], "left")
+    label = F.when(F.col("mover").isNull(), F.col(column)).otherwise(F.col("host"))
+    return moved.withColumn(column, label).select(*rows.columns)
 
-def _absorptions(ties: DataFrame) -> DataFrame:
-    """Merges that can all be made at once: a ``mover`` joins the heavier ``host`` with which it gains most.
 
-    A group that is chosen as a host stays put, so light groups move first. Movers are admitted in order
-    of attachment while the merge still pays, counting the volume of those admitted before them.
-    """
+def _best_merges(ties: DataFrame) -> DataFrame:
+    """Each group's tie with the highest positive ``gain``. Weights and volumes become shares of the year's trade."""
     volumes = ties.groupBy("year", "group").agg(F.sum("weight").alias("volume"))
-    gain = (F.col("weight") - F.col("volume") * F.col("host_volume") / F.col("total")) / F.col("total")
     offers = (
         ties.where(F.col("group") != F.col("other"))
         .join(volumes, ["year", "group"])
-        .join(volumes.toDF("year", "other", "host_volume"), ["year", "other"])
-        .join(volumes.groupBy("year").agg(F.sum("volume").alias("total")), "year")
-        .withColumn("gain", F.round(gain, _GAIN_DECIMALS))
-        .where(F.col("gain") > 0)
+        .join(volumes.toDF("year", "other", "other_volume"), ["year", "other"])
+        .join(ties.groupBy("year").agg(F.sum("weight").alias("total")), "year")
+        .withColumns({name: F.col(name) / F.col("total") for name in ("weight", "volume", "other_volume")})
+        .withColumn("gain", F.round(F.col("weight") - F.col("volume") * F.col("other_volume"), _GAIN_DECIMALS))
     )
-    best = greatest_per_key(offers, ["year", "group"], ["gain", "other"])
-    best = materialize(best.where(F.struct("volume", "group") < F.struct("host_volume", "other")))
+    return materialize(greatest_per_key(offers.where(F.col("gain") > 0), ["year", "group"], ["gain", "other"]))
+
+
+def _absorptions(best: DataFrame) -> DataFrame:
+    """Merges that can all be made at once: a ``mover`` joins its best partner if that is the heavier ``host``.
+
+    A group that is chosen as a host stays put, so the lightest groups move first. Movers are admitted in
+    order of attachment while the merge still pays, counting the volume of those admitted before them.
+    """
+    best = best.where(F.struct("volume", "group") < F.struct("other_volume", "other"))
     movers = best.join(best.select("year", F.col("other").alias("group")).distinct(), ["year", "group"], "left_anti")
     attachment = F.col("weight") / F.col("volume")
     queue = Window.partitionBy("year", "other").orderBy(attachment.desc(), "group")
-    grown = F.col("host_volume") + F.sum("volume").over(queue) - F.col("volume")
-    admitted = movers.withColumn("pays", attachment > grown / F.col("total")).where("pays")
+    grown = F.col("other_volume") + (F.sum("volume").over(queue) - F.col("volume"))
+    admitted = movers.withColumn("pays", attachment > grown).where("pays")
     return admitted.select("year", F.col("group").alias("mover"), F.col("other").alias("host"))
 
 
 def _merge_greedily(ties: pd.DataFrame) -> pd.DataFrame:
     """Keep merging the two groups that raise modularity most, while any merge raises it."""
-    rows, groups = pd.factorize(ties["group"], sort=True)
-    shares = np.zeros((len(groups), len(groups)))
-    shares[rows, groups.get_indexer(ties["other"])] = ties["weight"] / ties["weight"].sum()
-    volumes = shares.sum(axis=1)
-    gains = (shares + shares.T - 2 * np.outer(volumes, volumes)).round(_GAIN_DECIMALS)
+    ties = ties.assign(weight=ties["weight"] / ties["weight"].sum())
+    volumes, ties = ties.groupby("group")["weight"].sum(), ties.dropna()
+    groups, hosts = volumes.index, np.arange(len(volumes))
+    gains = -np.outer(volumes, volumes)
+    gains[groups.get_indexer(ties["group"]), groups.get_indexer(ties["other"])] += ties["weight"].to_numpy()
+    gains = (gains + gains.T).round(_GAIN_DECIMALS)
     np.fill_diagonal(gains, -np.inf)
-    hosts = np.arange(len(groups))
-    while True:
+    while gains.max(initial=0) > 0:
         host, mover = np.unravel_index(gains.argmax(), gains.shape)
-        if not gains[host, mover] > 0:
-            return pd.DataFrame({"mover": groups, "host": groups[hosts]})
         gains[host] = gains[:, host] = gains[host] + gains[mover]
         gains[mover] = gains[:, mover] = -np.inf
         hosts[hosts == mover] = host
+    return pd.DataFrame({"mover": groups, "host": groups[hosts]})
