@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tests.awkward_data import write_awkward_copy, write_empty_copy
+from tradegrain.scratch import scratch_scope
 from tradegrain.session import get_session
 
 pytest.register_assert_rewrite("tests.support")
@@ -18,7 +19,8 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    return session
+    with scratch_scope(session):
+        yield session
 
 
 @pytest.fixture(scope="session")

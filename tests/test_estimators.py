@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, frame, sql_frame
 from tradegrain import DEFAULT_CONFIG
 from tradegrain.analyses import links
 from tradegrain.models import bias, bootstrap, gravity, poisson, regression, synthetic
+from tradegrain.models.crossed import CrossedEffects
 from tradegrain.plans import discrepancies
 from tradegrain.plans.study import Study
 from tradegrain.sources.literals import literal_table
@@ -144,6 +145,18 @@ def test_gravity_equals_a_fit_with_dummies(spark):
     assert list(found["std_error"]) == pytest.approx(errors[:4], abs=1e-5)
 
 
+def test_three_sets_of_effects_are_removed_in_a_task_and_by_joins(spark):
+    chance = np.random.default_rng(14)
+    cells = [("large", *cell) for cell in product(range(2), repeat=3)] + [("small", 0, 0, 0), ("small", 0, 0, 0)]
+    rows = [(*cell, chance.uniform(1, 3), chance.normal()) for cell in cells]
+    rows = literal_table(spark, rows, "block string, a int, b int, c int, weight double, y double")
+    model = CrossedEffects(["block"], {name: [name] for name in "abc"}, ["y"], "weight", tolerance=1e-8, task_rows=4)
+    found = frame(model.fit(rows).withColumn("explained", model.explained("y")))
+    design, root = dummies(found, *[["block", name] for name in "abc"]), np.sqrt(found["weight"].to_numpy())
+    expected = design @ np.linalg.lstsq(design * root[:, None], found["y"] * root, rcond=None)[0]
+    assert len(found) == len(cells) and list(found["explained"]) == pytest.approx(expected, abs=1e-7)
+
+
 def ridge_biases(flows: pd.DataFrame) -> list[tuple]:
     exports, imports = (pd.get_dummies(flows[side]) for side in ("exporter_iso", "importer_iso"))
     design = np.column_stack([np.ones(len(flows)), -exports.to_numpy(float), imports])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradegrain.functions.codes import year_of
 from tradegrain.operators.columns import union_strict
 from tradegrain.operators.hierarchy import HEADING, SUBHEADING, at_level, disaggregate
-from tradegrain.operators.joins import with_membership
+from tradegrain.operators.joins import lookup, with_membership
 
 POLICY = "due_diligence_policy"
 COVERAGE_ORDER = ("year_signature", "year_implementation", "code")
@@ -49,13 +49,13 @@ def expand_to_countries(codes: DataFrame, countries: DataFrame, default_policy:
 
 
 def covered_products(coverage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The distinct products of a coverage, as ``cmd_code``."""
-    return coverage.where(F.col("code").isNotNull()).select(*by, F.col("code").alias("cmd_code")).distinct()
+    """The distinct products of a coverage as ``cmd_code``, ready to be joined to reports."""
+    return lookup(coverage.where(F.col("code").isNotNull()).select(*by, F.col("code").alias("cmd_code")).distinct())
 
 
-def of_covered_products(records: DataFrame, coverage: DataFrame) -> DataFrame:
-    """The records whose product is in the coverage, each once."""
-    return records.join(coverage.select("code"), F.col("cmd_code") == F.col("code"), "left_semi")
+def of_products(records: DataFrame, products: DataFrame) -> DataFrame:
+    """The records whose ``cmd_code`` is among the products, each once."""
+    return records.join(products.select("cmd_code"), "cmd_code", "left_semi").select(*records.columns)
 
 
 def start_years(coverage: DataFrame, by: Sequence[str] = ()) -> DataFrame:

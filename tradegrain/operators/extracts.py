@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradegrain.config import StudyConfig
 from tradegrain.functions.measures import or_zero
-from tradegrain.operators.coverage import covered_products, of_covered_products
+from tradegrain.operators.coverage import of_products
 from tradegrain.sources.literals import literal_table
 
 TRADE_DIMENSIONS = ("period", "flow_code", "cmd_code")
@@ -33,22 +33,22 @@ def in_requested_periods_and_flows(reports: DataFrame, config: StudyConfig) -> D
     return reports.where(F.col("period").isin(config.requested_periods) & F.col("flow_code").isin(*config.flows))
 
 
-def select_trade(reports: DataFrame, coverage: DataFrame, config: StudyConfig) -> DataFrame:
-    """The reports of the requested years and flows for covered products, from all reporters about all partners."""
-    return of_covered_products(in_requested_periods_and_flows(reports, config), coverage)
+def select_trade(reports: DataFrame, products: DataFrame, config: StudyConfig) -> DataFrame:
+    """The reports on some products in the requested years and flows, from all reporters about all partners."""
+    return of_products(in_requested_periods_and_flows(reports, config), products)
 
 
-def select_trade_by(reports: DataFrame, coverages: DataFrame, config: StudyConfig, label: str) -> DataFrame:
-    """``select_trade`` for several stacked coverages in one scan. Each report carries its coverage's ``label``."""
-    return in_requested_periods_and_flows(reports, config).join(covered_products(coverages, [label]), "cmd_code")
+def select_trade_per_group(reports: DataFrame, products: DataFrame, config: StudyConfig) -> DataFrame:
+    """``select_trade`` for several groups of products in one scan. Each report gets its group's columns."""
+    return in_requested_periods_and_flows(reports, config).join(products, "cmd_code")
 
 
-def trade_request(coverage: DataFrame, config: StudyConfig) -> DataFrame:
+def trade_request(products: DataFrame, config: StudyConfig) -> DataFrame:
     """What ``select_trade`` asks for, as rows of ``dimension`` and ``dimension_value``."""
     configured = [("period", period) for period in config.requested_periods]
     configured += [("flow_code", flow) for flow in config.flows]
-    request = literal_table(coverage.sparkSession, configured, "dimension string, dimension_value string")
-    return request.union(covered_products(coverage).select(F.lit("cmd_code"), "cmd_code"))
+    request = literal_table(products.sparkSession, configured, "dimension string, dimension_value string")
+    return request.union(products.select(F.lit("cmd_code"), "cmd_code"))
 
 
 def trade_value_counts(reports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -57,9 +57,9 @@ def trade_value_counts(reports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.unpivot([*by, "row_count"], list(TRADE_DIMENSIONS), "dimension", "dimension_value")
 
 
-def check_trade(reports: DataFrame, coverage: DataFrame, config: StudyConfig) -> DataFrame:
+def check_trade(reports: DataFrame, products: DataFrame, config: StudyConfig) -> DataFrame:
     """Compare reports with the request, per dimension and not per combination of dimensions."""
-    return compare_with_request(trade_request(coverage, config), trade_value_counts(reports))
+    return compare_with_request(trade_request(products, config), trade_value_counts(reports))
 
 
 def leaf_items(codes: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def cutoff_table(records: DataFrame, data_sets: Sequence[str], percentiles: Sequ
 def attach_parent_code(records: DataFrame, coverage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``parent_code`` after ``cmd_code``: one row per distinct parent in the coverage, null if it has none."""
     parents = coverage.select(*by, F.col("code").alias("cmd_code"), "parent_code").distinct()
-    joined = records.join(parents, [*by, "cmd_code"], "left").select(*records.columns, "parent_code")
+    joined = records.join(lookup(parents), [*by, "cmd_code"], "left").select(*records.columns, "parent_code")
     return move_after(joined, "parent_code", "cmd_code")
 
 
@@ -89,11 +89,11 @@ def attach_policy_flag(
     if rule == "in_force":
         starts = start_years(coverage, by).withColumnRenamed("importer_iso", "reporter_iso")
         policy = as_flag(year_of("period") >= F.col("start_year"))
-        return records.join(starts, keys, "left").select(*records.columns, policy.alias("policy"))
-    listed = coverage.select(*by, "reporter_iso", "code", "year_implementation", F.lit(1))
-    listed = listed.toDF(*keys, "period", "policy")
-    flagged = records.join(listed if rule == "listed" else listed.distinct(), [*keys, "period"], "left")
-    return flagged.select(*records.columns, or_zero("policy").alias("policy"))
+        return records.join(lookup(starts), keys, "left").select(*records.columns, policy.alias("policy"))
+    listed = coverage.groupBy(*by, "reporter_iso", "code", "year_implementation").count().toDF(*keys, "period", "rows")
+    copies = F.coalesce("rows", F.lit(1)).cast("int") if rule == "listed" else 1
+    policy = F.explode(F.array_repeat(as_flag(F.col("rows") > 0), copies))
+    return records.join(lookup(listed), [*keys, "period"], "left").select(*records.columns, policy.alias("policy"))
 
 
 def label_records(trimmed: DataFrame, coverage: DataFrame, config: StudyConfig, by: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,6 @@ from tradegrain.concurrency import map_concurrently
 from tradegrain.config import DEFAULT_CONFIG, RECORD_COLUMNS, StudyConfig
 from tradegrain.operators import cleaning, coverage, extracts, groups, panels, profile
 from tradegrain.operators.hierarchy import HEADING, disaggregate
-from tradegrain.operators.joins import lookup
 from tradegrain.plans.study import DATA_SETS, Study
 from tradegrain.scratch import materialize
 from tradegrain.sources.formats import PARQUET
@@ -23,7 +22,8 @@ def trade_coverage_check(spark: SparkSession, data_dir: str, config: StudyConfig
     study = Study(spark, data_dir, config)
     comparison = disaggregate(study.table("placebo_codes"), study.hierarchy, HEADING)
     comparison = coverage.expand_to_countries(comparison, study.table("countries"), config.default_policy)
-    return extracts.check_trade(study.reports, study.coverage(REGULATED).union(comparison), config)
+    products = coverage.covered_products(study.coverage(REGULATED).union(comparison))
+    return extracts.check_trade(study.reports, products, config)
 
 
 def item_coverage_check(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -48,28 +48,24 @@ def coverage_losses(spark: SparkSession, data_dir: str, config: StudyConfig = DE
 def preview_head(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Show the first five rows of the regulated extract in a repeatable order, with its size."""
     study = Study(spark, data_dir, config)
-    extract = study.extract(study.regulated_coverage).select(*RECORD_COLUMNS)
+    extract = study.extract(study.products()).select(*RECORD_COLUMNS)
     return profile.preview(extract, [*panels.PANEL_ORDER, "flow_code", "net_wgt"])
 
 
 def outlier_cutoffs(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Show the exact cut-offs of both panels at several percentiles, and how many values each would remove."""
     study = Study(spark, data_dir, config)
-    both = extracts.select_trade_by(study.reports, lookup(study.coverages()), config, "data_set")
+    products = coverage.covered_products(study.coverages(), ["data_set"])
+    both = extracts.select_trade_per_group(study.reports, products, config)
     return panels.cutoff_table(panels.panel_records(both, config, ["data_set"]), DATA_SETS, CUTOFF_PERCENTILES)
 
 
 def describe_profile(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Profile every column of both panels and of the mirror flows, with exact quartiles."""
     study = Study(spark, data_dir, config)
-
-    def panel(data_set: str) -> DataFrame:
-        covered = lookup(study.coverage(data_set))
-        return panels.build_panel(study.extract(covered), covered, config)
-
     targets = {
-        "treatment_panel": lambda: panel(REGULATED),
-        "placebo_panel": lambda: panel(PLACEBO),
+        "treatment_panel": lambda: study.trimmed_panel(REGULATED),
+        "placebo_panel": lambda: study.trimmed_panel(PLACEBO),
         "mirror_flows": study.mirror_flows,
     }
     tables = map_concurrently(spark, lambda make: materialize(make()), targets.values())

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradegrain.analyses.links import PLACEBO
 from tradegrain.config import DEFAULT_CONFIG, StudyConfig
 from tradegrain.operators.joins import lookup
-from tradegrain.operators.panels import build_panel
 from tradegrain.plans.study import Study
 from tradegrain.scratch import materialize
 from tradegrain.sources import responses
@@ -60,5 +60,5 @@ def csv_type_inference(
     """Show what a tool that guesses types makes of the placebo panel's CSV, and which columns lose zeros."""
     study = Study(spark, data_dir, config, out_dir)
     path = study.output("placebo_panel_untyped")
-    CSV.write(build_panel(study.extract(study.placebo_coverage), study.placebo_coverage, config), path)
+    CSV.write(study.trimmed_panel(PLACEBO), path)
     return infer_column_kinds(read_csv_as_text(spark, path))

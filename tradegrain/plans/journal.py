@@ -51,4 +51,4 @@ class Journal:
         """
         profile = union_labelled({name: column_statistics(rows, of_text={}) for name, rows in tables.items()}, "table")
         for name, columns in pd.DataFrame(profile.collect(), columns=profile.columns).groupby("table", sort=False):
-            self.note(f"{name}:\n{columns.drop(columns='table').to_string(index=False)}")
+            self.note(f"{name}:\n{columns.drop(columns='table').to_string(index=False, na_rep='-')}")

@@ -21,7 +21,8 @@ def supplier_concentration(spark: SparkSession, data_dir: str, config: StudyConf
 
 def top_suppliers(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """List each importer's five largest suppliers of regulated products per year, with their earlier place."""
-    return markets.top_suppliers(Study(spark, data_dir, config).regulated_flows())
+    study = Study(spark, data_dir, config)
+    return markets.top_suppliers(study.flows(study.products()))
 
 
 def heavy_export_lines(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -52,7 +53,8 @@ def risky_origin_hops(spark: SparkSession, data_dir: str, config: StudyConfig =
 
 def trade_communities(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Find each year's groups of countries that trade regulated products mostly among themselves."""
-    return communities.trade_communities(Study(spark, data_dir, config).regulated_flows())
+    study = Study(spark, data_dir, config)
+    return communities.trade_communities(study.flows(study.products()))
 
 
 def approx_outlier_cutoffs(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:

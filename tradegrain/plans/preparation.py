@@ -13,10 +13,11 @@ from tradegrain.concurrency import map_concurrently
 from tradegrain.config import DEFAULT_CONFIG, StudyConfig
 from tradegrain.operators import extracts, mirror, panels
 from tradegrain.operators.columns import keep_columns, union_labelled
-from tradegrain.operators.joins import lookup
+from tradegrain.operators.coverage import covered_products
 from tradegrain.plans import build, publishing
 from tradegrain.plans.journal import Journal
 from tradegrain.plans.study import Study
+from tradegrain.scratch import materialize
 from tradegrain.sources.formats import CSV, GZIP_PARQUET
 from tradegrain.sources.literals import literal_table
 
@@ -45,7 +46,7 @@ def trade_ingest(
 ) -> DataFrame:
     """Publish the reports on regulated products if they cover the request; otherwise warn and return no rows."""
     study = Study(spark, data_dir, config, out_dir)
-    return _publish(study, "trade_ingest", publishing.publish_trade_extract, study.reports, study.regulated_coverage)
+    return _publish(study, "trade_ingest", publishing.publish_trade_extract, study.reports, study.coverage(REGULATED))
 
 
 def placebo_trade_ingest(
@@ -53,7 +54,7 @@ def placebo_trade_ingest(
 ) -> DataFrame:
     """Publish the reports on comparison products if they cover the request; otherwise warn and return no rows."""
     study = Study(spark, data_dir, config, out_dir)
-    inputs = study.reports, study.placebo_coverage
+    inputs = study.reports, study.coverage(PLACEBO)
     return _publish(study, "placebo_trade_ingest", publishing.publish_trade_extract, *inputs)
 
 
@@ -87,7 +88,7 @@ def mirror_flows(
 ) -> DataFrame:
     """Publish each regulated flow with the exporter's and the importer's report side by side."""
     study = Study(spark, data_dir, config, out_dir)
-    extract = _stored_extract(study, study.regulated_coverage, "mirror_flows")
+    extract = _stored_extract(study, study.products(), "mirror_flows")
     return _publish(study, "mirror_flows", publishing.publish_mirror_flows, extract)
 
 
@@ -112,24 +113,24 @@ def gated_group_publish(
 ) -> DataFrame:
     """Publish an extract per comparison group, holding back each group that fails its check, and report on all."""
     study = Study(spark, data_dir, config, out_dir)
-    coverages = _group_coverages(study)
-    own = {group: coverages.where(F.col(GROUP) == group) for group in config.placebo_groups}
+    products = covered_products(_group_coverages(study), [GROUP])
+    own = {group: products.where(F.col(GROUP) == group) for group in config.placebo_groups}
     requested = union_labelled({group: extracts.trade_request(rows, config) for group, rows in own.items()}, GROUP)
-    selected = extracts.select_trade_by(study.reports, coverages, config, GROUP)
+    selected = extracts.select_trade_per_group(study.reports, products, config)
     observed = extracts.trade_value_counts(selected, [GROUP])
     findings = extracts.compare_with_request(requested, observed).collect()
 
     def publish(group: str) -> tuple:
         found = [row for row in findings if row[GROUP] == group]
-        products = sum(row.dimension == "cmd_code" for row in found)
+        size = sum(row.dimension == "cmd_code" for row in found)
         try:
             publishing.require_complete(found)
         except extracts.CoverageError as error:
             Journal("gated_group_publish").warn(f"{group} is held back: {error}")
             missing = [len(error.missing.get(dimension, ())) for dimension in extracts.TRADE_DIMENSIONS]
-            return group, products, *missing, False, 0
+            return group, size, *missing, False, 0
         stored = GZIP_PARQUET.store(study.extract(own[group]), study.output(f"placebo_extracts/{group}"))
-        return group, products, 0, 0, 0, True, stored.count()
+        return group, size, 0, 0, 0, True, stored.count()
 
     schema = """
         product_group string, requested_products bigint, missing_periods bigint, missing_flows bigint,
@@ -143,8 +144,8 @@ def placebo_group_panels(
 ) -> DataFrame:
     """Publish the comparison panel of every product group from one scan, each with its own cut-offs and folder."""
     study = Study(spark, data_dir, config, out_dir)
-    coverages = _group_coverages(study)
-    selected = extracts.select_trade_by(study.reports, coverages, config, GROUP)
+    coverages = materialize(_group_coverages(study))
+    selected = extracts.select_trade_per_group(study.reports, covered_products(coverages, [GROUP]), config)
     panel = panels.build_panel(selected, coverages, config, [GROUP])
     return CSV.store(panel.orderBy(GROUP, *panels.PANEL_ORDER), study.output("placebo_group_panels"), [GROUP])
 
@@ -171,11 +172,11 @@ def _code_lists(study: Study, codes: str) -> list[DataFrame]:
 def _stored_inputs(study: Study, data_set: str) -> tuple[DataFrame, DataFrame]:
     """The extract and coverage of a panel, filed beside it. Unlike in a build, the extract is not checked."""
     coverage = CSV.store(study.coverage(data_set), study.output(f"inputs/{data_set}/coverage"))
-    return _stored_extract(study, coverage, data_set), coverage
+    return _stored_extract(study, covered_products(coverage), data_set), coverage
 
 
-def _stored_extract(study: Study, coverage: DataFrame, owner: str) -> DataFrame:
-    extract = keep_columns(study.extract(coverage), study.config.kept_columns)
+def _stored_extract(study: Study, products: DataFrame, owner: str) -> DataFrame:
+    extract = keep_columns(study.extract(products), study.config.kept_columns)
     return GZIP_PARQUET.store(extract, study.output(f"inputs/{owner}/extract"))
 
 
@@ -183,4 +184,4 @@ def _group_coverages(study: Study) -> DataFrame:
     def of_group(group: str) -> DataFrame:
         return replace(study, config=replace(study.config, placebo_group=group)).coverage(PLACEBO)
 
-    return lookup(union_labelled({group: of_group(group) for group in study.config.placebo_groups}, GROUP))
+    return union_labelled({group: of_group(group) for group in study.config.placebo_groups}, GROUP)

@@ -14,7 +14,6 @@ from tradegrain.config import StudyConfig
 from tradegrain.operators import coverage, extracts, mirror, panels
 from tradegrain.operators.cleaning import clean_reports
 from tradegrain.plans.journal import Journal
-from tradegrain.scratch import materialize
 from tradegrain.sources.formats import CSV, GZIP_PARQUET, SEMICOLON_CSV
 
 
@@ -47,9 +46,10 @@ def publish_trade_extract(
     reports: DataFrame, of_coverage: DataFrame, config: StudyConfig, path: str, journal: Journal
 ) -> DataFrame:
     """Store the requested reports as gzip Parquet, or raise ``CoverageError`` before anything is written."""
-    selected = extracts.select_trade(reports, of_coverage, config)
+    products = coverage.covered_products(of_coverage)
+    selected = extracts.select_trade(reports, products, config)
     # The selection holds only requested values, so this has one row per requested period, flow and product.
-    findings = extracts.check_trade(selected, of_coverage, config).collect()
+    findings = extracts.check_trade(selected, products, config).collect()
     require_complete(findings)
     journal.note(f"extract: {sum(row.row_count for row in findings if row.dimension == 'period')} rows")
     for dimension, title in (("cmd_code", "products"), ("period", "periods")):
@@ -91,9 +91,9 @@ def publish_panel(
 
 def publish_mirror_flows(extract: DataFrame, config: StudyConfig, path: str, journal: Journal) -> DataFrame:
     """Clean an extract and set each flow's two reports side by side, as CSV."""
-    flows = materialize(mirror.mirror_flows(clean_reports(extract, config)))
-    journal.statistics({"mirror flows": flows})
-    return CSV.store(flows, path)
+    stored = CSV.store(mirror.mirror_flows(clean_reports(extract, config)), path)
+    journal.statistics({"mirror flows": stored})
+    return stored
 
 
 def publish_ranking(flows: DataFrame, config: StudyConfig, path: str, journal: Journal) -> DataFrame:

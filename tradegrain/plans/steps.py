@@ -14,7 +14,7 @@ from tradegrain.functions import codes, measures
 from tradegrain.operators import cleaning, columns, coverage, extracts, groups, hierarchy, mirror, panels, profile
 from tradegrain.operators.quantiles import exact_quantiles, measures_as_rows
 from tradegrain.plans import build
-from tradegrain.plans.study import Study
+from tradegrain.plans.study import DATA_SETS, Study
 from tradegrain.sources import responses
 from tradegrain.sources.formats import CSV, GZIP_PARQUET, SEMICOLON_CSV, read_csv_as_text
 from tradegrain.sources.inference import read_csv_inferred
@@ -72,7 +72,7 @@ def country_table(spark: SparkSession, data_dir: str, config: StudyConfig = DEFA
 def trade_extract(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The requested reports on regulated products, before any check."""
     study = Study(spark, data_dir, config)
-    return study.extract(study.regulated_coverage)
+    return study.extract(study.products())
 
 
 def production_extract(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -225,13 +225,13 @@ def expand_to_countries(spark: SparkSession, data_dir: str, config: StudyConfig
 def attach_parent_code(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The cleaned reports with the heading of their product, where a law covers it."""
     study = Study(spark, data_dir, config)
-    return panels.attach_parent_code(study.cleaned, study.regulated_coverage)
+    return panels.attach_parent_code(study.cleaned, study.coverage(REGULATED))
 
 
 def attach_policy_flag(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The cleaned reports with the policy flag under the configured rule."""
     study = Study(spark, data_dir, config)
-    return panels.attach_policy_flag(study.cleaned, study.regulated_coverage, config.policy_flag)
+    return panels.attach_policy_flag(study.cleaned, study.coverage(REGULATED), config.policy_flag)
 
 
 def mirror_join(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -287,7 +287,7 @@ def rank_exporters(spark: SparkSession, data_dir: str, config: StudyConfig = DEF
 def union_strict(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The regulated and the comparison extract as one table."""
     study = Study(spark, data_dir, config)
-    both = columns.union_strict(map(study.extract, [study.regulated_coverage, study.placebo_coverage]))
+    both = columns.union_strict(study.extract(study.products(data_set)) for data_set in DATA_SETS)
     return columns.keep_columns(both, config.kept_columns)
 
 

@@ -43,7 +43,7 @@ def stream_discrepancy_index(
 ) -> DataFrame:
     """Keep each exporter's mean reporting gap current while reports arrive in any order."""
     study = Study(spark, data_dir, config, out_dir)
-    job = partial(reports.maintain_gap_totals, coverage=study.regulated_coverage, config=config)
+    job = partial(reports.maintain_gap_totals, products=study.products(), config=config)
     return _follow(study, "stream_discrepancy_index", job, config.kept_columns)
 
 

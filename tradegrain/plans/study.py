@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradegrain.analyses import forestry, links
 from tradegrain.analyses.links import PLACEBO, REGULATED
 from tradegrain.config import DEFAULT_CONFIG, StudyConfig
-from tradegrain.operators import cleaning, coverage, current, extracts, groups, mirror
+from tradegrain.operators import cleaning, coverage, current, extracts, groups, mirror, panels
 from tradegrain.operators.columns import union_labelled
 from tradegrain.operators.joins import lookup
 from tradegrain.scratch import materialize, scratch_path
@@ -77,19 +77,18 @@ class Study:
         """Several coverages stacked, told apart by ``data_set``."""
         return union_labelled({name: self.coverage(name) for name in data_sets}, "data_set")
 
-    @cached_property
-    def regulated_coverage(self) -> DataFrame:
-        """The laws' coverage, ready to be joined to reports."""
-        return lookup(self.coverage(REGULATED))
+    def products(self, data_set: str = REGULATED) -> DataFrame:
+        """The products of a data set, ready to be joined to reports."""
+        return coverage.covered_products(self.coverage(data_set))
 
-    @cached_property
-    def placebo_coverage(self) -> DataFrame:
-        """The comparison products' coverage, ready to be joined to reports."""
-        return lookup(self.coverage(PLACEBO))
+    def extract(self, products: DataFrame) -> DataFrame:
+        """The requested reports on some products, unchecked."""
+        return extracts.select_trade(self.reports, products, self.config)
 
-    def extract(self, of_coverage: DataFrame) -> DataFrame:
-        """The requested reports for a coverage's products, unchecked."""
-        return extracts.select_trade(self.reports, of_coverage, self.config)
+    def trimmed_panel(self, data_set: str) -> DataFrame:
+        """A data set's cleaned, trimmed and flagged imports."""
+        covered = materialize(self.coverage(data_set))
+        return panels.build_panel(self.extract(coverage.covered_products(covered)), covered, self.config)
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -98,7 +97,7 @@ class Study:
 
     def mirror_flows(self, prefix: str = "") -> DataFrame:
         """The mirror flows of the regulated products that start with ``prefix``."""
-        extract = mirror.of_product_family(self.extract(self.regulated_coverage), prefix)
+        extract = mirror.of_product_family(self.extract(self.products()), prefix)
         return mirror.mirror_flows(cleaning.clean_reports(extract, self.config))
 
     def latest(self, products: DataFrame | None = None) -> DataFrame:
@@ -113,10 +112,6 @@ class Study:
         """One reconciled figure per flow, optionally only for the ``cmd_code`` values of ``products``."""
         return current.reconciled_flows(self._reports_of(products), self.config)
 
-    def regulated_flows(self) -> DataFrame:
-        """The reconciled flows of regulated products."""
-        return self.flows(coverage.covered_products(self.regulated_coverage))
-
     def starts(self, data_sets: Sequence[str] = DATA_SETS) -> DataFrame:
         """The first year of a law per data set, importer and product, ready to be joined to reports."""
         return lookup(coverage.start_years(self.coverages(data_sets), ["data_set"]))
@@ -155,6 +150,4 @@ class Study:
 
     def _reports_of(self, products: DataFrame | None) -> DataFrame:
         """Dropping other products here keeps them out of the shuffle that picks the newest reports."""
-        if products is None:
-            return self.reports
-        return self.reports.join(products.select("cmd_code"), "cmd_code", "left_semi")
+        return self.reports if products is None else coverage.of_products(self.reports, products)

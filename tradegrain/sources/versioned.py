@@ -37,7 +37,7 @@ class _CommitFolder:
     schema: StructType
 
     def commits(self, before: int | None = None) -> list[Commit]:
-        """Complete commits in order. A number that was written twice counts once, a snapshot by preference."""
+        """Complete commits in order. A number that was written twice counts once, as a snapshot if one is."""
         by_number = {}
         for marker in files.matching_names(self.spark, self.path, f"*{_MARKER}"):
             name = marker.removesuffix(_MARKER)

@@ -25,16 +25,20 @@ _GAP_TOTALS = f"exporter_iso string, flow_rows bigint, undefined_rows bigint, ga
 _READINESS = "year int, reporters bigint, expected_reporters bigint, returning_reporters bigint, ready_at timestamp_ltz"
 
 
-def _append(rows: DataFrame, folder: str) -> DataFrame:
-    """Append a stream to Parquet through Spark's file sink, whose log makes every batch count once."""
-    spark, path = rows.sparkSession, f"{folder}/table"
-    catch_up(spark, folder, table=rows.writeStream.format("parquet").option("path", path))
-    return PARQUET.read(spark, path, rows.schema)
-
-
 def append_clean_records(reports: DataFrame, folder: str, config: StudyConfig) -> DataFrame:
-    """Append each distinct cleaned record once. There is no watermark, since a copy may come years later."""
-    return _append(filter_reports(reports, config).dropDuplicates(), folder)
+    """Append each distinct cleaned record once. There is no watermark, since a copy may come years later.
+
+    A record is new if the first and the last batch that held it are the same. Unlike ``dropDuplicates``,
+    this aggregation lets every task collapse its copies of a record before they are shuffled.
+    """
+    records = filter_reports(reports, config)
+    # In a stream this is the time of the batch, which Spark keeps when it runs a batch again.
+    stamped = records.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*records.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    table = AppendTable(reports.sparkSession, f"{folder}/table", records.schema)
+    writer = seen.where("is_new").writeStream.outputMode("update").foreachBatch(table.append)
+    catch_up(reports.sparkSession, folder, table=writer)
+    return table.read()
 
 
 def append_mirror_matches(reports: DataFrame, folder: str, config: StudyConfig, wait_days: int = 365) -> DataFrame:
@@ -53,17 +57,19 @@ def append_mirror_matches(reports: DataFrame, folder: str, config: StudyConfig,
     in_time = F.abs(F.unix_micros(imported) - F.unix_micros(exported)) <= wait_days * 24 * _HOUR_MICROS
     pairs = exports.join(imports, keys).where(imported.between(exported - roughly, exported + roughly) & in_time)
     figures = [f"{measure}{suffix}" for suffix in ("_exp", "_imp") for measure in MEASURES]
-    return _append(pairs.select(*keys, *figures, exported, imported), folder)
+    matches, path = pairs.select(*keys, *figures, exported, imported), f"{folder}/table"
+    catch_up(reports.sparkSession, folder, table=matches.writeStream.format("parquet").option("path", path))
+    return PARQUET.read(reports.sparkSession, path, matches.schema)
 
 
-def maintain_gap_totals(reports: DataFrame, folder: str, coverage: DataFrame, config: StudyConfig) -> DataFrame:
+def maintain_gap_totals(reports: DataFrame, folder: str, products: DataFrame, config: StudyConfig) -> DataFrame:
     """Keep each exporter's mean mirror gap for the configured product family current.
 
     A batch looks up the stored records of the flows it touches, takes back what those flows contributed so
     far, and adds what they contribute now. So a one-sided report is replaced by its pair however late that comes.
     """
     spark = reports.sparkSession
-    requested = select_trade(mirror.of_product_family(reports, config.product_prefix), coverage, config)
+    requested = select_trade(mirror.of_product_family(reports, config.product_prefix), products, config)
     records = filter_reports(requested, config)
     seen = AppendTable(spark, f"{folder}/records", records.schema)
     totals = KeyedTable(spark, f"{folder}/table", StructType.fromDDL(_GAP_TOTALS), ["exporter_iso"])
