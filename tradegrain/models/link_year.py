@@ -15,8 +15,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradegrain.operators.grouping import keyed_schema
-from tradegrain.scratch import checkpoint
+from tradegrain.operators.grouping import keyed_schema, task_count
+from tradegrain.scratch import checkpoint, materialize_measuring
+
+_LINKS_PER_TASK = 500_000
 
 
 def over_years(years: range, value: Callable[[Column], Column]) -> Column:
@@ -31,8 +33,9 @@ def matrix(links: pd.DataFrame, column: str) -> np.ndarray:
 
 def clustered(links: DataFrame, block: Sequence[str], spread: Sequence[str]) -> DataFrame:
     """Store links so that a task sees few blocks while a large block still spans many tasks."""
-    order = [*block, F.xxhash64(*spread)]
-    return checkpoint(links.repartitionByRange(*order).sortWithinPartitions(*block))
+    links, size = materialize_measuring(links, rows=F.count("*"))
+    tasks = task_count(links.sparkSession, size["rows"], _LINKS_PER_TASK)
+    return checkpoint(links.repartitionByRange(tasks, *block, F.xxhash64(*spread)).sortWithinPartitions(*block))
 
 
 def reduce_blocks(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,22 +38,24 @@ def keyed_schema(rows: DataFrame, keys: Sequence[str], columns: str) -> StructTy
     return StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(columns)])
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int = TASK_ROWS) -> int:
+    """How many tasks to use for numpy work. Left alone, Spark merges partitions that are small but slow to solve."""
+    return max(rows // rows_per_task, spark.sparkContext.defaultParallelism)
+
+
 def apply_to_groups(
     rows: DataFrame,
     keys: Sequence[str],
     solve: Callable[[pd.DataFrame], pd.DataFrame],
     schema: StructType,
-    tasks: int = 1,
+    total_rows: int = 0,
 ) -> DataFrame:
-    """``applyInPandas`` for groups of a checked size, adding the keys to what ``solve`` returns.
-
-    The number of tasks is explicit, because Spark would merge partitions that are small but slow to solve.
-    """
+    """``applyInPandas`` for groups of a checked size, adding the keys to what ``solve`` returns."""
 
-    def solve_group(key, group):
+    def solve_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         return solve(group).assign(**dict(zip(keys, key)))
 
-    tasks = max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = task_count(rows.sparkSession, total_rows)
     return rows.repartition(tasks, *keys).groupBy(*keys).applyInPandas(solve_group, schema)
 
 
@@ -71,11 +73,11 @@ def solve_groups(
     ``rows`` is read more than once and should be cheap to read.
     """
     sizes, found = measured_lookup(rows.groupBy(*keys).count(), total=F.sum("count"), largest=F.max("count"))
-    tasks = (found["total"] or 0) // TASK_ROWS
+    total = found["total"] or 0
     if (found["largest"] or 0) <= task_rows:
-        return apply_to_groups(rows, keys, in_task, schema, tasks)
+        return apply_to_groups(rows, keys, in_task, schema, total)
     oversized = sizes.where(F.col("count") > task_rows)
-    small = apply_to_groups(rows.join(oversized, list(keys), "left_anti"), keys, in_task, schema, tasks)
+    small = apply_to_groups(rows.join(oversized, list(keys), "left_anti"), keys, in_task, schema, total)
     return small.unionByName(distributed(rows.join(oversized, list(keys), "left_semi")))
 
 

@@ -41,7 +41,8 @@ def refresh_reconciled_flows(
 ) -> DataFrame:
     """Recompute the stored reconciled flows that revisions touch, and return what changed.
 
-    The first run in a folder stores the unrevised flows. A second run with the same feed changes nothing.
+    The first run in a folder stores the unrevised flows. The feed must hold all revisions so far, and a
+    second run with the same feed changes nothing.
     """
     study = Study(spark, data_dir, config, out_dir)
     table = _open(study, "reconciled_flows", study.flows(), FLOW_KEY)

@@ -1,6 +1,7 @@
 -- uses: cleaned_extracts, panel_measures, all_coverage
 WITH cutoffs AS (
-    SELECT product_group, measure, ordered[1 + floor((n - 1) * 0.05::DOUBLE + 0.5)::BIGINT] AS cutoff FROM panel_measures
+    SELECT product_group, measure, ordered[1 + floor((n - 1) * 0.05::DOUBLE + 0.5)::BIGINT] AS cutoff
+    FROM panel_measures
 )
 SELECT r.* EXCLUDE (net_wgt, primary_value), parents.parent_code, net_wgt, primary_value,
        (law.code IS NOT NULL)::INT AS policy
@@ -12,4 +13,5 @@ JOIN (SELECT DISTINCT product_group, code, parent_code FROM all_coverage) parent
 LEFT JOIN all_coverage law
     ON law.product_group = r.product_group AND law.reporter_iso = r.reporter_iso
     AND law.year_implementation = period AND law.code = cmd_code
-WHERE flow_code = 'M' AND (net_wgt IS NULL OR net_wgt > w.cutoff) AND (primary_value IS NULL OR primary_value > v.cutoff)
+WHERE flow_code = 'M' AND (net_wgt IS NULL OR net_wgt > w.cutoff)
+    AND (primary_value IS NULL OR primary_value > v.cutoff)

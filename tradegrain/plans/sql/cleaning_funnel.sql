@@ -8,7 +8,8 @@ WITH judged AS (
                 ELSE 'kept' END AS outcome
     FROM cleaning_verdicts
     WINDOW copies AS (
-        PARTITION BY period, reporter_iso, reporter_desc, flow_code, partner_iso, partner_desc, cmd_code, net_wgt, primary_value
+        PARTITION BY period, reporter_iso, reporter_desc, flow_code, partner_iso, partner_desc, cmd_code, net_wgt,
+        primary_value
     )
 )
 SELECT outcome, count(judged.outcome) AS row_count

@@ -1,5 +1,6 @@
 -- uses: reconciled_flows
-SELECT year, row_number() OVER (PARTITION BY year ORDER BY round(undeclared_value, 3) DESC, exporter_iso, importer_iso)::INT
+SELECT year,
+       row_number() OVER (PARTITION BY year ORDER BY round(undeclared_value, 3) DESC, exporter_iso, importer_iso)::INT
            AS place,
        * EXCLUDE (year)
 FROM (

@@ -15,7 +15,8 @@ typed AS (
 ),
 summary AS (
     SELECT target, column_name, count(field) AS n, count(*) - count(field) AS null_count, avg(number) AS mean,
-           list(number ORDER BY number) FILTER (number IS NOT NULL) AS ordered, min(text) AS min_text, max(text) AS max_text
+           list(number ORDER BY number) FILTER (number IS NOT NULL) AS ordered, min(text) AS min_text,
+           max(text) AS max_text
     FROM typed GROUP BY ALL
 )
 SELECT target, column_name, n AS value_count, null_count, mean,

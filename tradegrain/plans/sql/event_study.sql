@@ -5,7 +5,10 @@ WITH changes AS (
     FROM panel_in_force base JOIN panel_in_force other USING (data_set, importer_iso, exporter_iso, cmd_code)
     WHERE event_year BETWEEN -5 AND 5 AND event_year <> -1
 ),
-controls AS (SELECT data_set, cmd_code, s, event_year, avg(change) AS usual FROM changes WHERE start_year IS NULL GROUP BY ALL)
+controls AS (
+    SELECT data_set, cmd_code, s, event_year, avg(change) AS usual FROM changes
+    WHERE start_year IS NULL GROUP BY ALL
+)
 SELECT data_set, exporter_iso IN (FROM risky_origins) AS risky_origin, event_year, count(*) AS links,
        avg(change - usual) AS effect
 FROM changes JOIN controls USING (data_set, cmd_code, s, event_year)

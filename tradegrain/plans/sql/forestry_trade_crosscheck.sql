@@ -7,7 +7,8 @@ declared AS (
     SELECT reporter_iso AS iso, item_code, year, sum(primary_value * item_share) AS customs_usd
     FROM latest_reports JOIN item_correspondence USING (cmd_code) WHERE flow_code = 'X' GROUP BY ALL
 )
-SELECT *, CASE WHEN customs_usd IS NULL THEN 'forestry' WHEN forestry_usd IS NULL THEN 'customs' ELSE 'both' END AS found_in,
+SELECT *, CASE WHEN customs_usd IS NULL THEN 'forestry' WHEN forestry_usd IS NULL THEN 'customs'
+    ELSE 'both' END AS found_in,
        round((coalesce(customs_usd, 0) - coalesce(forestry_usd, 0))
              / nullif(coalesce(customs_usd, 0) + coalesce(forestry_usd, 0), 0), 9) AS gap_index
 FROM stated FULL JOIN declared USING (iso, item_code, year)

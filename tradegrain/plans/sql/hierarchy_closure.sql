@@ -1,4 +1,7 @@
-WITH RECURSIVE links AS (SELECT DISTINCT classification, code, parent_code FROM hs_classification WHERE parent_code <> code),
+WITH RECURSIVE links AS (
+    SELECT DISTINCT classification, code, parent_code FROM hs_classification
+    WHERE parent_code <> code
+),
 walks AS (
     SELECT classification, code, parent_code AS ancestor_code, [code, parent_code] AS visited FROM links
     UNION ALL

@@ -1,5 +1,8 @@
 -- uses: latest_reports
-WITH e AS (SELECT *, reporter_iso AS exporter_iso, partner_iso AS importer_iso FROM latest_reports WHERE flow_code = 'X'),
+WITH e AS (
+    SELECT *, reporter_iso AS exporter_iso, partner_iso AS importer_iso FROM latest_reports
+    WHERE flow_code = 'X'
+),
 i AS (SELECT *, partner_iso AS exporter_iso, reporter_iso AS importer_iso FROM latest_reports WHERE flow_code = 'M')
 SELECT year, exporter_iso, importer_iso, cmd_code, e.primary_value AS value_exp, i.primary_value AS value_imp,
        coalesce(value_imp, value_exp) AS trade_value, coalesce(i.net_wgt, e.net_wgt) AS net_wgt,

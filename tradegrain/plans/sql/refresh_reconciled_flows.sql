@@ -2,7 +2,8 @@
 WITH revised AS (
     SELECT year, if(flow_code = 'X', reporter_iso, partner_iso) AS exporter_iso,
            if(flow_code = 'X', partner_iso, reporter_iso) AS importer_iso, cmd_code,
-           max(primary_value) FILTER (flow_code = 'X') AS value_exp, max(primary_value) FILTER (flow_code = 'M') AS value_imp,
+           max(primary_value) FILTER (flow_code = 'X') AS value_exp,
+           max(primary_value) FILTER (flow_code = 'M') AS value_imp,
            coalesce(max(net_wgt) FILTER (flow_code = 'M'), max(net_wgt)) AS net_wgt
     FROM latest_by_vintage WHERE vintage = 9999 GROUP BY ALL
 )

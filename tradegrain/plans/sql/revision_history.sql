@@ -5,5 +5,6 @@ WITH releases AS (
 ),
 versions AS (FROM releases QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY record ORDER BY released_at))
 SELECT period, reporter_iso, flow_code, partner_iso, cmd_code, (row_number() OVER in_order)::INT AS version_number,
-       revision_id, net_wgt, primary_value, withdrawn, released_at AS valid_from, lead(released_at) OVER in_order AS valid_to
+       revision_id, net_wgt, primary_value, withdrawn, released_at AS valid_from,
+       lead(released_at) OVER in_order AS valid_to
 FROM versions WINDOW in_order AS (PARTITION BY record ORDER BY released_at)

@@ -1,5 +1,8 @@
 -- uses: heading_flows, risky_origins
-WITH RECURSIVE traders AS (SELECT DISTINCT year, heading, unnest([exporter_iso, importer_iso]) AS iso FROM heading_flows),
+WITH RECURSIVE traders AS (
+    SELECT DISTINCT year, heading, unnest([exporter_iso, importer_iso]) AS iso
+    FROM heading_flows
+),
 reached(year, heading, iso, hops, nearest_origin) USING KEY (year, heading, iso) AS (
     SELECT year, heading, iso, 0, iso FROM traders WHERE iso IN (FROM risky_origins)
     UNION ALL

@@ -10,6 +10,8 @@ SELECT e.period, e.reporter_iso AS exporter_iso, e.reporter_desc AS exporter_des
        e.landed_at AS landed_at_exp, i.landed_at AS landed_at_imp
 FROM arrivals e
 JOIN arrivals i
-    ON i.period = e.period AND i.cmd_code = e.cmd_code AND i.reporter_iso = e.partner_iso AND i.partner_iso = e.reporter_iso
+    ON i.period = e.period AND i.cmd_code = e.cmd_code AND i.reporter_iso = e.partner_iso
+        AND i.partner_iso = e.reporter_iso
     AND i.reporter_desc = e.partner_desc AND i.partner_desc = e.reporter_desc
-WHERE e.flow_code = 'X' AND i.flow_code = 'M' AND abs(epoch_us(e.landed_at) - epoch_us(i.landed_at)) <= 365 * 86400000000
+WHERE e.flow_code = 'X' AND i.flow_code = 'M'
+    AND abs(epoch_us(e.landed_at) - epoch_us(i.landed_at)) <= 365 * 86400000000

@@ -11,7 +11,8 @@ requested(dimension, dimension_value) AS (
 ),
 observed AS (
     SELECT dimension, coalesce(value, '(null)') AS dimension_value, count(*) AS n
-    FROM (SELECT unnest(['period', 'flow_code', 'cmd_code']) AS dimension, unnest([period, flow_code, cmd_code]) AS value
+    FROM (SELECT unnest(['period', 'flow_code', 'cmd_code']) AS dimension,
+        unnest([period, flow_code, cmd_code]) AS value
           FROM trade_reports)
     GROUP BY ALL
 )

@@ -7,7 +7,8 @@ SELECT inward.year, inward.exporter_iso AS origin_iso, inward.importer_iso AS hu
        onward.importer_iso AS destination_iso, count(*) AS headings,
        sum(least(inward.value, onward.value)) AS possible_value
 FROM heading_flows inward
-JOIN onward ON onward.year = inward.year AND onward.heading = inward.heading AND onward.exporter_iso = inward.importer_iso
+JOIN onward ON onward.year = inward.year AND onward.heading = inward.heading
+    AND onward.exporter_iso = inward.importer_iso
 WHERE origin_iso IN (FROM risky_origins) AND destination_iso <> origin_iso
   AND hub_iso NOT IN (FROM risky_origins UNION SELECT reporter_iso FROM countries)
 GROUP BY ALL

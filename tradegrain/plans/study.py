@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ class Study:
     data_dir: str
     config: StudyConfig = DEFAULT_CONFIG
     out_dir: str | None = None
+    run_id: uuid.UUID = field(default_factory=uuid.uuid4)
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
@@ -37,10 +39,10 @@ class Study:
         """Where the job's output of that name goes."""
         return f"{self.folder}/{name}"
 
-    @cached_property
+    @property
     def folder(self) -> str:
         """The job's output folder."""
-        return self.out_dir or scratch_path(self.spark, "output")
+        return self.out_dir or scratch_path(self.spark, "output", self.run_id)
 
     @cached_property
     def reports(self) -> DataFrame:

@@ -24,19 +24,17 @@ _WRITTEN: list[str] = []
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tradegrain-")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not configured and context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tradegrain-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/tradegrain-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+def scratch_path(spark: SparkSession, label: str, token: uuid.UUID | None = None) -> str:
+    """A path in this application's part of the shared folder: a new one, or always the same for one ``token``."""
+    return f"{shared_folder(spark)}/tradegrain-{spark.sparkContext.applicationId}/{label}-{token or uuid.uuid4()}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
