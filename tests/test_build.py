@@ -123,7 +123,7 @@ def test_a_failing_group_leaves_no_files(spark, own_data, tmp_path, caplog):
         groups = preparation.gated_group_publish(spark, str(own_data), out_dir=str(tmp_path / "out")).collect()
     published = {group.product_group for group in groups if group.published}
     assert published and "vegetable" not in published
-    assert {path.name for path in (tmp_path / "out" / "placebo_extracts").iterdir()} == published
+    assert {path.name.split("=")[1] for path in (tmp_path / "out" / "placebo_extracts").glob("*/")} == published
     assert "vegetable is held back" in caplog.text
 
 

@@ -75,6 +75,16 @@ def test_a_lookup_is_broadcast_only_below_the_size_limit(spark, monkeypatch):
     assert "Broadcast" not in physical_plan(facts.join(joins.lookup(dimension), "id"))
 
 
+@pytest.mark.parametrize("limit", [2000, 1])
+def test_listed_rows_are_the_same_by_filter_and_by_join(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "FILTER_VALUES", limit)
+    rows = literal_table(spark, [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, None)], "id int, code string")
+    listed = literal_table(spark, [("a",), ("a",), ("c",), ("z",), (None,)], "code string")
+    kept = joins.keep_listed(rows, "code", listed)
+    assert ("Join" in physical_plan(kept)) == (limit == 1)
+    assert_same_rows(kept, [(1, "a"), (1, "a"), (3, "c")])
+
+
 def test_greatest_per_key_puts_nulls_lowest_and_nan_highest(spark):
     rows = [("a", None, 9.0), ("a", 1, None), ("a", 1, 2.0), ("b", 1, math.inf), ("b", 1, math.nan), (None, None, None)]
     found = greatest_per_key(literal_table(spark, rows, "key string, time int, value double"), ["key"], ["time"])

@@ -25,7 +25,8 @@ def test_the_extract_never_shuffles_the_reports(spark, small_dir):
     assert shuffles(physical_plan(steps.trade_extract(spark, small_dir))) == 0
 
 
-def test_a_product_filter_reaches_the_scan(spark, small_dir):
+def test_product_filters_reach_the_scan(spark, small_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "10000")
     assert "StringStartsWith(cmd_code,4403)" in physical_plan(discrepancies.corridor_gaps(session, small_dir))
+    assert "In(cmd_code, [" in physical_plan(steps.trade_extract(session, small_dir))

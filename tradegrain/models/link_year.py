@@ -66,7 +66,7 @@ def reduce_blocks(
     per_task = partial(combined, of_part=summarise, result=lambda total: {"cells": total.ravel(), "axes": total.shape})
     return (
         links.mapInPandas(per_task, keyed_schema(links, block, "cells array<double>, axes array<int>"))
-        .repartition(*block)
+        .repartition(task_count(links.sparkSession), *block)
         .mapInPandas(partial(combined, of_part=merge, result=finish), keyed_schema(links, block, columns))
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradegrain.config import StudyConfig
 from tradegrain.functions.measures import or_zero
-from tradegrain.operators.coverage import of_products
+from tradegrain.operators.joins import keep_listed, lookup
 from tradegrain.sources.literals import literal_table
 
 TRADE_DIMENSIONS = ("period", "flow_code", "cmd_code")
@@ -35,12 +35,13 @@ def in_requested_periods_and_flows(reports: DataFrame, config: StudyConfig) -> D
 
 def select_trade(reports: DataFrame, products: DataFrame, config: StudyConfig) -> DataFrame:
     """The reports on some products in the requested years and flows, from all reporters about all partners."""
-    return of_products(in_requested_periods_and_flows(reports, config), products)
+    return keep_listed(in_requested_periods_and_flows(reports, config), "cmd_code", products)
 
 
 def select_trade_per_group(reports: DataFrame, products: DataFrame, config: StudyConfig) -> DataFrame:
     """``select_trade`` for several groups of products in one scan. Each report gets its group's columns."""
-    return in_requested_periods_and_flows(reports, config).join(products, "cmd_code")
+    products = lookup(products)
+    return select_trade(reports, products, config).join(products, "cmd_code")
 
 
 def trade_request(products: DataFrame, config: StudyConfig) -> DataFrame:
@@ -62,6 +63,16 @@ def check_trade(reports: DataFrame, products: DataFrame, config: StudyConfig) ->
     return compare_with_request(trade_request(products, config), trade_value_counts(reports))
 
 
+def count_missing(findings: DataFrame, by: str) -> DataFrame:
+    """For each group of trade findings: the products requested, and the periods, flows and products missing."""
+    dimension, missing = F.col("dimension"), F.col("status") == "missing"
+    labels = zip(TRADE_DIMENSIONS, ("missing_periods", "missing_flows", "missing_products"))
+    return findings.groupBy(by).agg(
+        F.count_if((dimension == "cmd_code") & (F.col("status") != "unexpected")).alias("requested_products"),
+        *[F.count_if(missing & (dimension == name)).alias(label) for name, label in labels],
+    )
+
+
 def leaf_items(codes: DataFrame) -> DataFrame:
     """``domain_code`` and ``item_code`` of the listed items that are not groups of other items."""
     items = codes.where((F.col("dimension") == "item") & ~F.col("code").contains(ITEM_GROUP_MARK))

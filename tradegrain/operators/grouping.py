@@ -38,7 +38,7 @@ def keyed_schema(rows: DataFrame, keys: Sequence[str], columns: str) -> StructTy
     return StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(columns)])
 
 
-def task_count(spark: SparkSession, rows: int, rows_per_task: int = TASK_ROWS) -> int:
+def task_count(spark: SparkSession, rows: int = 0, rows_per_task: int = TASK_ROWS) -> int:
     """How many tasks to use for numpy work. Left alone, Spark merges partitions that are small but slow to solve."""
     return max(rows // rows_per_task, spark.sparkContext.defaultParallelism)
 

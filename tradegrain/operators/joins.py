@@ -13,6 +13,9 @@ from tradegrain.scratch import Measured, materialize_measuring
 # The largest table that is broadcast, measured as JSON text, which is longer than Spark's own row format.
 BROADCAST_BYTES = 64 * 2**20
 
+# The most values that are written into a filter.
+FILTER_VALUES = 2000
+
 # A join key with more rows than this on one side is spread over several tasks.
 HOT_KEY_ROWS = 50_000
 
@@ -36,6 +39,18 @@ def measured_lookup(rows: DataFrame, /, **aggregates: Column) -> Measured:
     return (F.broadcast(stored) if (measured["_bytes"] or 0) <= BROADCAST_BYTES else stored), measured
 
 
+def keep_listed(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:
+    """The rows whose value of ``column`` occurs in the same column of ``listed``, each once.
+
+    A short list becomes a filter, which reaches the scan and skips whole row groups. A long one is joined.
+    """
+    listed = listed.select(column).dropna().distinct()
+    values = [value for (value,) in listed.take(FILTER_VALUES + 1)]
+    if len(values) <= FILTER_VALUES:
+        return rows.where(F.col(column).isin(sorted(values)))
+    return rows.join(lookup(listed), column, "left_semi").select(*rows.columns)
+
+
 def with_membership(rows: DataFrame, column: str, members: DataFrame, flag: str) -> DataFrame:
     """Add a boolean ``flag``: whether ``column`` is found in the one-column table ``members``."""
     marked = members.toDF(column).distinct().withColumn(flag, F.lit(True))

@@ -16,12 +16,10 @@ from tradegrain.operators.columns import keep_columns, union_labelled
 from tradegrain.operators.coverage import covered_products
 from tradegrain.plans import build, publishing
 from tradegrain.plans.journal import Journal
+from tradegrain.plans.publishing import GROUP
 from tradegrain.plans.study import Study
 from tradegrain.scratch import materialize
 from tradegrain.sources.formats import CSV, GZIP_PARQUET
-from tradegrain.sources.literals import literal_table
-
-GROUP = "product_group"
 
 
 def policy_coverage(
@@ -113,30 +111,8 @@ def gated_group_publish(
 ) -> DataFrame:
     """Publish an extract per comparison group, holding back each group that fails its check, and report on all."""
     study = Study(spark, data_dir, config, out_dir)
-    products = covered_products(_group_coverages(study), [GROUP])
-    own = {group: products.where(F.col(GROUP) == group) for group in config.placebo_groups}
-    requested = union_labelled({group: extracts.trade_request(rows, config) for group, rows in own.items()}, GROUP)
-    selected = extracts.select_trade_per_group(study.reports, products, config)
-    observed = extracts.trade_value_counts(selected, [GROUP])
-    findings = extracts.compare_with_request(requested, observed).collect()
-
-    def publish(group: str) -> tuple:
-        found = [row for row in findings if row[GROUP] == group]
-        size = sum(row.dimension == "cmd_code" for row in found)
-        try:
-            publishing.require_complete(found)
-        except extracts.CoverageError as error:
-            Journal("gated_group_publish").warn(f"{group} is held back: {error}")
-            missing = [len(error.missing.get(dimension, ())) for dimension in extracts.TRADE_DIMENSIONS]
-            return group, size, *missing, False, 0
-        stored = GZIP_PARQUET.store(study.extract(own[group]), study.output(f"placebo_extracts/{group}"))
-        return group, size, 0, 0, 0, True, stored.count()
-
-    schema = """
-        product_group string, requested_products bigint, missing_periods bigint, missing_flows bigint,
-        missing_products bigint, published boolean, stored_rows bigint
-    """
-    return literal_table(spark, map_concurrently(spark, publish, config.placebo_groups), schema)
+    inputs = study.reports, _group_coverages(study)
+    return _publish(study, "placebo_extracts", publishing.publish_group_extracts, *inputs)
 
 
 def placebo_group_panels(

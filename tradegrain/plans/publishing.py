@@ -1,6 +1,7 @@
 """The steps that turn tables into the study's published files, shared by single jobs and the build.
 
-Each takes its inputs, the ``config``, a new ``path`` and a ``journal``, and returns its output as read back.
+Each takes its inputs, the ``config``, a new ``path`` and a ``journal``, and returns a DataFrame: its output
+as read back, unless it says otherwise.
 """
 
 from __future__ import annotations
@@ -11,11 +12,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tradegrain.config import StudyConfig
+from tradegrain.functions.measures import or_zero
 from tradegrain.operators import coverage, extracts, mirror, panels
 from tradegrain.operators.cleaning import clean_reports
+from tradegrain.operators.columns import union_labelled
 from tradegrain.plans.journal import Journal
+from tradegrain.scratch import materialize
 from tradegrain.sources.formats import CSV, GZIP_PARQUET, SEMICOLON_CSV
 
+GROUP = "product_group"
+
 
 def publish_policy_coverage(
     codes: DataFrame, hierarchy: DataFrame, countries: DataFrame, config: StudyConfig, path: str, journal: Journal
@@ -57,6 +63,30 @@ def publish_trade_extract(
     return GZIP_PARQUET.store(selected, path)
 
 
+def publish_group_extracts(
+    reports: DataFrame, coverages: DataFrame, config: StudyConfig, path: str, journal: Journal
+) -> DataFrame:
+    """Store, in one pass and a folder each, the comparison groups that pass their check. Returns a row per group."""
+    products = materialize(coverage.covered_products(coverages, [GROUP]))
+    selected = extracts.select_trade_per_group(reports, products, config)
+    requests = {
+        group: extracts.trade_request(products.where(F.col(GROUP) == group), config) for group in config.placebo_groups
+    }
+    observed = extracts.trade_value_counts(selected, [GROUP])
+    findings = materialize(extracts.compare_with_request(union_labelled(requests, GROUP), observed))
+    missing, passing = findings.where(F.col("status") == "missing").collect(), []
+    for group in config.placebo_groups:
+        try:
+            require_complete(row for row in missing if row[GROUP] == group)
+            passing.append(group)
+        except extracts.CoverageError as error:
+            journal.warn(f"{group} is held back: {error}")
+    stored = GZIP_PARQUET.store(selected.where(F.col(GROUP).isin(passing)), path, [GROUP])
+    report = extracts.count_missing(findings, GROUP).withColumn("published", F.col(GROUP).isin(passing))
+    counted = report.join(stored.groupBy(GROUP).count(), GROUP, "left")
+    return counted.select(*report.columns, or_zero("count").alias("stored_rows"))
+
+
 def publish_production_extract(
     stats: DataFrame, codes: DataFrame, config: StudyConfig, path: str, journal: Journal
 ) -> DataFrame:

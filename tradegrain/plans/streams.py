@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradegrain.config import DEFAULT_CONFIG, StudyConfig
 from tradegrain.operators.columns import keep_columns
 from tradegrain.plans.study import Study
+from tradegrain.scratch import materialize
 from tradegrain.sources import files
 from tradegrain.streaming import reports, revisions
 from tradegrain.streaming.backfill import Backfill
@@ -43,7 +44,7 @@ def stream_discrepancy_index(
 ) -> DataFrame:
     """Keep each exporter's mean reporting gap current while reports arrive in any order."""
     study = Study(spark, data_dir, config, out_dir)
-    job = partial(reports.maintain_gap_totals, products=study.products(), config=config)
+    job = partial(reports.maintain_gap_totals, products=materialize(study.products()), config=config)
     return _follow(study, "stream_discrepancy_index", job, config.kept_columns)
 
 

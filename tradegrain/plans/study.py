@@ -14,7 +14,7 @@ from tradegrain.analyses.links import PLACEBO, REGULATED
 from tradegrain.config import DEFAULT_CONFIG, StudyConfig
 from tradegrain.operators import cleaning, coverage, current, extracts, groups, mirror, panels
 from tradegrain.operators.columns import union_labelled
-from tradegrain.operators.joins import lookup
+from tradegrain.operators.joins import keep_listed, lookup
 from tradegrain.scratch import materialize, scratch_path
 from tradegrain.sources.tables import read_table
 
@@ -80,7 +80,7 @@ class Study:
         return union_labelled({name: self.coverage(name) for name in data_sets}, "data_set")
 
     def products(self, data_set: str = REGULATED) -> DataFrame:
-        """The products of a data set, ready to be joined to reports."""
+        """The products of a data set."""
         return coverage.covered_products(self.coverage(data_set))
 
     def extract(self, products: DataFrame) -> DataFrame:
@@ -152,4 +152,4 @@ class Study:
 
     def _reports_of(self, products: DataFrame | None) -> DataFrame:
         """Dropping other products here keeps them out of the shuffle that picks the newest reports."""
-        return self.reports if products is None else coverage.of_products(self.reports, products)
+        return self.reports if products is None else keep_listed(self.reports, "cmd_code", products)
