@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
@@ -21,15 +21,17 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 def column_statistics(rows: DataFrame, of_text: Mapping[str, str] = TEXT_STATISTICS) -> DataFrame:
     """One row per column with its counts and the statistics that apply to its type, from a single pass."""
 
-    def summary(column: StructField) -> Column:
+    def summary(column: StructField) -> str:
         name, is_number = quoted(column.name), isinstance(column.dataType, NumericType)
         parts = [f"count({name}) AS value_count", f"count(*) - count({name}) AS null_count"]
         for kind, statistics, applies in (("double", NUMBER_STATISTICS, is_number), ("string", of_text, not is_number)):
             for label, function in statistics.items():
                 parts.append(f"{kind}({function}({name})) AS {label}" if applies else f"{kind}(NULL) AS {label}")
-        return F.struct(F.lit(column.name).alias("column_name"), *map(F.expr, parts))
+        return f"struct({', '.join(parts)})"
 
-    return rows.agg(F.array(*map(summary, rows.schema)).alias("columns")).select(F.inline("columns"))
+    summaries = F.expr(f"array({', '.join(map(summary, rows.schema))})")
+    by_name = rows.agg(F.map_from_arrays(F.lit(rows.columns), summaries).alias("columns"))
+    return by_name.select(F.explode("columns").alias("column_name", "summary")).select("column_name", "summary.*")
 
 
 def describe(tables: Mapping[str, DataFrame], label: str = "target") -> DataFrame:

@@ -97,4 +97,6 @@ def _follow(
         return resume(inbox, study.config.max_landing_disorder)
     history, inbox = study.table(table), f"{folder}/backfill"
     backfill = Backfill(keep_columns(history, [*columns, "landed_at"]) if columns else history)
-    return [resume(inbox, f"{backfill.span_seconds} seconds") for _ in backfill.deliver(inbox)][-1]
+    for _ in backfill.deliver(inbox):
+        result = resume(inbox, f"{backfill.span_seconds} seconds")
+    return result
