@@ -57,13 +57,13 @@ def deliver(spark, tmp_path, name, rows):
     return read_inbox(spark, str(tmp_path / "inbox"), name)
 
 
-def test_with_bounded_disorder_the_other_side_is_awaited_for_exactly_a_year(spark, tmp_path):
+def test_the_other_side_is_awaited_for_exactly_a_year(spark, tmp_path):
     deliveries = [
         [report("AAA", "X", "BBB", 1.0, landed_at=day(0)), report("CCC", "M", "DDD", 9.0, landed_at=day(0))],
         [report("BBB", "M", "AAA", 2.0, landed_at=day(365)), report("BBB", "M", "AAA", 3.0, landed_at=day(365.001))],
     ]
     for rows in deliveries:
-        stream = deliver(spark, tmp_path, "trade_reports", rows * 2).withWatermark("landed_at", "30 days")
+        stream = deliver(spark, tmp_path, "trade_reports", rows * 2)
         matches = reports.append_mirror_matches(stream, str(tmp_path / "job"), DEFAULT_CONFIG)
     assert_same_rows(matches.select("primary_value_exp", "primary_value_imp"), [(1.0, 2.0)])
 

@@ -58,8 +58,6 @@ class StudyConfig:
         laws: The country groups that stand for laws.
         bloc_group: The country group that is a trading bloc.
         risky_group: The country group of origins with a risk of illegal logging.
-        max_landing_disorder: A promise, such as "30 days", that no file in an inbox holds rows that landed
-            that much earlier than rows before it. It lets the streaming mirror join forget old reports.
     """
 
     year_start: int = 1996
@@ -79,7 +77,6 @@ class StudyConfig:
     laws: tuple[str, ...] = ("act_a", "act_b", "act_c", "act_d", "act_e")
     bloc_group: str = "bloc"
     risky_group: str = "risky"
-    max_landing_disorder: str | None = None
 
     def __post_init__(self) -> None:
         for setting in fields(self):

@@ -66,8 +66,11 @@ def mean_gap_by_exporter(mirror: DataFrame, skip_undefined: bool = False) -> Dat
 
 
 def rank_order() -> list[Column]:
-    """Undefined exporters first, then by descending index, ties by ISO code."""
-    return [F.desc("discrepancies_index"), F.asc("exporter_iso")]
+    """Undefined exporters first, then by descending index, ties by ISO code.
+
+    Indexes are compared to twelve decimals, so that the order of summation cannot decide a tie.
+    """
+    return [F.round("discrepancies_index", 12).desc(), F.asc("exporter_iso")]
 
 
 def rank_exporters(means: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
 -- uses: mean_by_exporter
-SELECT *, false AS is_undefined, row_number() OVER (ORDER BY discrepancies_index DESC, exporter_iso)::INT AS place
+SELECT *, false AS is_undefined,
+       row_number() OVER (ORDER BY round(discrepancies_index, 12) DESC, exporter_iso)::INT AS place
 FROM mean_by_exporter

@@ -36,7 +36,7 @@ def stream_mirror_matches(
     """Pair export and import reports as they land, waiting up to a year for the other side."""
     study = Study(spark, data_dir, config, out_dir)
     job = partial(reports.append_mirror_matches, config=config)
-    return _follow(study, "stream_mirror_matches", job, config.kept_columns, watermark=True)
+    return _follow(study, "stream_mirror_matches", job, config.kept_columns)
 
 
 def stream_discrepancy_index(
@@ -79,24 +79,14 @@ def _follow(
     job: Callable[[DataFrame, str], DataFrame],
     columns: Sequence[str] | None = None,
     table: str = "trade_reports",
-    watermark: bool = False,
 ) -> DataFrame:
-    """Run a streaming job until it has caught up. A backfill delivers only the ``columns`` that the job reads.
-
-    A job that can use a ``watermark`` gets one only where no row can fall behind it: in a backfill, whose order
-    is known, and in an inbox for which the configuration bounds the disorder.
-    """
+    """Run a streaming job until it has caught up. A backfill delivers only the ``columns`` that the job reads."""
     spark, folder = study.spark, study.output(name)
-
-    def resume(inbox: str, disorder: str | None) -> DataFrame:
-        stream = read_inbox(spark, inbox, table)
-        return job(stream.withWatermark("landed_at", disorder) if watermark and disorder else stream, folder)
-
     inbox = f"{study.data_dir}/{table}.inbox"
     if files.exists(spark, inbox):
-        return resume(inbox, study.config.max_landing_disorder)
+        return job(read_inbox(spark, inbox, table), folder)
     history, inbox = study.table(table), f"{folder}/backfill"
     backfill = Backfill(keep_columns(history, [*columns, "landed_at"]) if columns else history)
     for _ in backfill.deliver(inbox):
-        result = resume(inbox, f"{backfill.span_seconds} seconds")
+        result = job(read_inbox(spark, inbox, table), folder)
     return result

@@ -18,14 +18,14 @@ class Backfill:
         landed = F.unix_seconds("landed_at")
         first, last = history.agg(F.min(landed), F.max(landed)).fillna(0).first()
         self.history = history
-        self.span_seconds = (last - first) // deliveries + 1
-        self._starts = range(first, first + deliveries * self.span_seconds, self.span_seconds)
+        self._span = (last - first) // deliveries + 1
+        self._starts = range(first, first + deliveries * self._span, self._span)
 
     def deliver(self, inbox: str) -> Iterator[None]:
         """Put one delivery after another into ``inbox``, pausing after each. Those already there are skipped."""
         spark = self.history.sparkSession
         for start in self._starts:
-            end = start + self.span_seconds
+            end = start + self._span
             path = f"{inbox}/landed-{start}-{end}"
             if not files.exists(spark, path):
                 since, until = (F.col("landed_at") >= F.timestamp_seconds(F.lit(edge)) for edge in (start, end))

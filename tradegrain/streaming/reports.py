@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,6 @@ from tradegrain.operators.cleaning import filter_reports
 from tradegrain.operators.extracts import in_requested_periods_and_flows, select_trade
 from tradegrain.operators.panels import MEASURES
 from tradegrain.scratch import materialize
-from tradegrain.sources.formats import PARQUET
 from tradegrain.sources.versioned import AppendTable, KeyedTable
 from tradegrain.streaming.runner import catch_up
 
@@ -44,22 +43,38 @@ def append_clean_records(reports: DataFrame, folder: str, config: StudyConfig) -
 def append_mirror_matches(reports: DataFrame, folder: str, config: StudyConfig, wait_days: int = 365) -> DataFrame:
     """Append each pair of an export and an import report that land within ``wait_days`` of each other.
 
-    If the stream has a watermark on ``landed_at``, reports too old to find a partner are forgotten.
-    Without one nothing is forgotten, and files may come in any order.
+    A batch is joined to the stored reports that landed within reach of it, and the scan skips all others.
+    Unlike a join of two streams, this needs no watermark, so it drops no late file, and Spark can split a hot key.
     """
+    spark, wait = reports.sparkSession, wait_days * 24 * _HOUR_MICROS
     records = filter_reports(reports, config, ["landed_at"])
+    seen = AppendTable(spark, f"{folder}/records", records.schema)
+    matches = AppendTable(spark, f"{folder}/table", _pairs(records, records, wait).schema)
+
+    def update(batch: DataFrame, number: int) -> None:
+        batch, landed = materialize(batch.distinct()), F.unix_micros("landed_at")
+        reach = batch.agg(F.min(landed) - wait, F.max(landed) + wait).fillna(0).first()
+        earlier = seen.read(before=number).where(F.col("landed_at").between(*map(_moment, reach)))
+        new = materialize(batch.join(earlier, [batch[c].eqNullSafe(earlier[c]) for c in batch.columns], "left_anti"))
+        matches.append(_pairs(new, earlier.union(new), wait).union(_pairs(earlier, new, wait)), number)
+        seen.append(new, number)
+
+    catch_up(spark, folder, table=records.writeStream.foreachBatch(update))
+    return matches.read()
+
+
+def _moment(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
+
+
+def _pairs(exporting: DataFrame, importing: DataFrame, wait_micros: int) -> DataFrame:
+    """The exports among the first records with their mirror imports among the second, if they landed in time."""
     measures = [*MEASURES, "landed_at"]
-    exports, imports = (mirror.one_side_flows(records, flow, measures).dropDuplicates() for flow in ("X", "M"))
+    exports, imports = mirror.one_side_flows(exporting, "X", measures), mirror.one_side_flows(importing, "M", measures)
     keys = [column for column in exports.columns if column in imports.columns]
-    exported, imported = F.col("landed_at_exp"), F.col("landed_at_imp")
-    # The interval tells Spark when to forget. It follows the session's calendar, so the exact test is separate.
-    roughly = F.expr(f"INTERVAL {wait_days + 1} DAYS")
-    in_time = F.abs(F.unix_micros(imported) - F.unix_micros(exported)) <= wait_days * 24 * _HOUR_MICROS
-    pairs = exports.join(imports, keys).where(imported.between(exported - roughly, exported + roughly) & in_time)
+    in_time = F.abs(F.unix_micros("landed_at_exp") - F.unix_micros("landed_at_imp")) <= wait_micros
     figures = [f"{measure}{suffix}" for suffix in ("_exp", "_imp") for measure in MEASURES]
-    matches, path = pairs.select(*keys, *figures, exported, imported), f"{folder}/table"
-    catch_up(reports.sparkSession, folder, table=matches.writeStream.format("parquet").option("path", path))
-    return PARQUET.read(reports.sparkSession, path, matches.schema)
+    return exports.join(imports, keys).where(in_time).select(*keys, *figures, "landed_at_exp", "landed_at_imp")
 
 
 def maintain_gap_totals(reports: DataFrame, folder: str, products: DataFrame, config: StudyConfig) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tradegrain.sources.schemas import SCHEMAS
 
-# The most input in one micro-batch. It also bounds what one hot key can send to one task.
+# The most input in one micro-batch.
 BYTES_PER_BATCH = 16 * 2**30
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -47,7 +47,6 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
