@@ -146,6 +146,12 @@ def test_one_undefined_flow_puts_its_exporter_first(reports):
     assert_same_rows(mirror.rank_exporters(means), ranking)
 
 
+def test_equal_means_are_ranked_by_code_however_they_were_summed(spark):
+    means = [("BBB", 0.1 + 0.2 + 0.3), ("AAA", 0.3 + 0.2 + 0.1), ("CCC", math.inf)]
+    ranked = mirror.rank_exporters(literal_table(spark, means, "exporter_iso string, discrepancies_index double"))
+    assert dict(ranked.select("exporter_iso", "place").collect()) == {"CCC": 1, "AAA": 2, "BBB": 3}
+
+
 def test_undefined_flows_can_be_skipped(reports):
     flows = mirror.of_product_family(mirror.mirror_flows(cleaning.clean_reports(reports)), "4403")
     assert dict(mirror.mean_gap_by_exporter(flows, skip_undefined=True).collect())["GHA"] == 1.0
