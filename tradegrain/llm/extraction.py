@@ -60,19 +60,26 @@ def main_text(html: Column | str, threshold: float = 0.6) -> Column:
 def extract(html: str, threshold: float = 0.6) -> str:
     """``main_text`` of one page."""
     blocks = _without_furniture(text_blocks(html))
-    paths = defaultdict(list)
-    for block in blocks:
-        paths[block.chain[-1].path].append(block)
+    paths = _by_tag_path(blocks)
     title = next((block for block in blocks if block.chain[-1].tag == "h1" and block.linked < len(block.text)), None)
-    ratios = _ratios(list(paths.values()), title)
-    containers = [_container(members) for members in paths.values()]
-    scores = [_fused(smoothed, members) for smoothed, members in zip(_smoothed(ratios, containers), paths.values())]
+    containers = list(map(_container, paths))
+    scores = list(map(_fused, _smoothed(_ratios(paths, title), containers), paths))
     least = threshold * max(scores, default=0)
-    selected = {path for path, score in zip(paths, scores) if score >= least > 0}
+    selected = {block for members, score in zip(paths, scores) if score >= least > 0 for block in members}
     # A title often stands in a wrapper of its own just above the text.
     if title and selected and set(title.chain[1:-1][-2:]) & set(containers[scores.index(max(scores))][-3:]):
-        selected.add(title.chain[-1].path)
-    return "\n".join(block.text for block in blocks if block.chain[-1].path in selected)
+        selected.add(title)
+    return "\n".join(block.text for block in blocks if block in selected)
+
+
+def _by_tag_path(blocks: list[Block]) -> list[list[Block]]:
+    """The blocks of each path. An item that is mostly a link has that link as its leaf."""
+    steps = {element: element.step() for element in {element for block in blocks for element in block.chain}}
+    paths = defaultdict(list)
+    for block in blocks:
+        is_link = block.chain[-1].tag != "p" and 2 * block.linked > len(block.text)
+        paths[(*map(steps.get, block.chain), is_link)].append(block)
+    return list(paths.values())
 
 
 def _ratios(paths: list[list[Block]], title: Block | None) -> list[Ratios]:
@@ -93,11 +100,12 @@ def _ratios(paths: list[list[Block]], title: Block | None) -> list[Ratios]:
 
 
 def _container(members: list[Block]) -> tuple[Element, ...]:
-    """The chain down to the deepest element that holds all blocks of a path and may hold others beside them."""
+    """The chain down to the ``article`` that holds all blocks of a path, or else to the deepest box that does."""
     first, last = members[0].chain, members[-1].chain
     if first[-1].tag not in ("html", "article", "main") and (len(members) == 1 or first[-1].tag == "p"):
         first = first[:-1]
-    return tuple(element for element, other in zip(first, last) if element is other)
+    shared = tuple(element for element, other in zip(first, last) if element is other)
+    return shared[: max((depth + 1 for depth, box in enumerate(shared) if box.tag == "article"), default=None)]
 
 
 def _smoothed(ratios: list[Ratios], containers: list[tuple[Element, ...]]) -> list[Ratios]:
@@ -112,7 +120,8 @@ def _smoothed(ratios: list[Ratios], containers: list[tuple[Element, ...]]) -> li
 def _fused(ratios: Ratios, members: list[Block]) -> float:
     """The geometric mean of the ratios, falling to zero as links grow from half of the path's text to all of it."""
     link_share = sum(block.linked for block in members) / sum(len(block.text) for block in members)
-    return math.prod(ratios) ** (1 / len(ratios)) * min(2 * (1 - link_share), 1)
+    is_title = members[0].chain[-1].tag == "h1"
+    return math.prod(ratios) ** (1 / len(ratios)) * (1 if is_title else min(2 * (1 - link_share), 1))
 
 
 def _without_furniture(blocks: list[Block]) -> list[Block]:

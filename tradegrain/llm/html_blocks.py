@@ -38,12 +38,18 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """A block element. ``path`` holds its own and its ancestors' tags and classes, without digits."""
+    """A block element."""
 
     tag: str
+    classes: str = ""
     names: list[str] = field(default_factory=list)  # its classes, id and role
-    path: tuple[str, ...] = ()
     hidden: bool = False
+    child_tags: set[str] = field(default_factory=set)
+
+    def step(self) -> tuple[str, ...]:
+        """Its part of a tag path: tag and classes. Boxes without a class are told apart by what they hold."""
+        shape = sorted(self.child_tags) if self.tag in ("div", "td") and not self.classes else []
+        return self.tag, re.sub("[0-9]+", "", self.classes), *shape
 
 
 class Block(NamedTuple):
@@ -114,8 +120,8 @@ class _BlockReader(HTMLParser):
         if tag in _CLOSES:
             self._close(*_CLOSES[tag])
         names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-        parent, step = self._open[-1], f"{tag} {re.sub('[0-9]+', '', values.get('class', ''))}"
-        self._open.append(Element(tag, names, (*parent.path, step), hidden or parent.hidden))
+        self._open[-1].child_tags.add(tag)
+        self._open.append(Element(tag, values.get("class", ""), names, hidden or self._open[-1].hidden))
 
     def _close(self, tags: set[str] | frozenset[str], shields: set[str] | tuple = ()) -> None:
         self.end_block()
