@@ -39,8 +39,8 @@ def rarity_ranks(docs: DataFrame) -> np.ndarray:
     scores, such as all of an empty table, rank from high to low. Null texts have no windows; repeated rows count.
     """
     counts = np.zeros(TOP_SCORE + 1)
-    histogram = docs.select("text").mapInArrow(_count_scores, "score long, windows long").groupBy("score").sum("windows")
-    for score, windows in histogram.collect():
+    histograms = docs.select("text").mapInArrow(_count_scores, "score long, windows long")
+    for score, windows in histograms.groupBy("score").sum("windows").collect():
         counts[score] = windows
     scores = np.arange(TOP_SCORE + 1)
     return np.argsort(np.lexsort([-scores, counts, scores < WEAK_SCORE]))

@@ -66,7 +66,7 @@ CUE_WORDS = {
         "national_id": "insurance security ssn taxpayer",
         "birth_date": "birth birthday born dob geboren nacido naissance",
         "address": "address home live lives resides",
-        "name": "contact dear dr frau herr madame monsieur mr mrs ms name patient prof regards señor señora sincerely",
+        "name": "contact dear dr frau herr madame monsieur mr mrs ms name patient prof regards señor señora",
     }.items()
     for kind in kinds.split()
 }
@@ -173,8 +173,8 @@ def impersonal_name(span: Candidate) -> int:
 
 
 def announced(span: Candidate) -> int:
-    """Context: one of the preceding words announces this kind."""
-    return int(not CUE_WORDS[span.kind].isdisjoint(span.preceding_words()))
+    """Context: one of the preceding words announces this kind, and more than a placeholder follows."""
+    return int(not CUE_WORDS[span.kind].isdisjoint(span.preceding_words()) and not filler(span))
 
 
 def harmless_number(span: Candidate) -> int:
