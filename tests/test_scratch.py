@@ -21,6 +21,14 @@ def test_tables_go_to_the_configured_folder_and_are_removed_with_their_scope(spa
     assert earlier.count() == 3 and (tmp_path / "foreign.txt").exists()
 
 
+def test_a_loop_keeps_only_its_latest_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda session: str(tmp_path))
+    loop, state = scratch.LoopState(), spark.range(3)
+    for _ in range(3):
+        state, _ = loop.advance(state.selectExpr("2 * id AS id"))
+    assert sorted(row.id for row in state.collect()) == [0, 8, 16] and len(list(tmp_path.glob("*/table-*"))) == 1
+
+
 def cluster_session(settings):
     """A stand-in for a session on a cluster that has no checkpoint folder yet."""
     chosen = []

@@ -21,7 +21,7 @@ from tradegrain.functions.measures import or_zero, sum_where
 from tradegrain.models import link_year
 from tradegrain.models.estimation import ConvergenceError, sum_each
 from tradegrain.operators.joins import lookup
-from tradegrain.scratch import checkpoint, materialize, materialize_measuring
+from tradegrain.scratch import LoopState, checkpoint, materialize
 from tradegrain.sources.literals import literal_table
 
 _BLOCK = ("data_set", "exporter_iso")
@@ -117,13 +117,13 @@ def _first_effects(patterns: DataFrame) -> DataFrame:
 
 def _newton(patterns: DataFrame, effects: DataFrame, tolerance: float, max_steps: int) -> float:
     """The coefficient of one data set. The exporter-year effects stay in a table throughout."""
-    coefficient = 0.0
+    coefficient, loop = 0.0, LoopState()
     moved = F.zip_with("effects", "move", lambda effect, move: effect + move)
     totals = {name: F.sum(name) for name in ("score", "information", "misfit")}
     for _ in range(max_steps):
         products = partial(_working_products, coefficient=coefficient)
         solved = link_year.reduce_blocks(patterns.join(effects, list(_BLOCK)), _BLOCK, products, _direction, _DIRECTION)
-        solved, sums = materialize_measuring(solved.join(effects, list(_BLOCK)), **totals)
+        solved, sums = loop.advance(solved.join(effects, list(_BLOCK)), **totals)
         change = sums["score"] / sums["information"]
         change *= _damping(abs(change))
         coefficient += change

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradegrain.operators.grouping import TASK_ROWS, keyed_schema, solve_groups
-from tradegrain.scratch import materialize, materialize_measuring
+from tradegrain.scratch import LoopState, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,6 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     edges = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
+    loop = LoopState()
     while True:
         around = _with_smallest_neighbour(edges.union(edges.select("other", "node")))
         large_star = around.where(F.col("other") > F.col("node")).select(
@@ -35,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small_star = around.groupBy(F.when(stays, F.col("node")).otherwise(F.col("other")), "smallest").agg(
             F.bool_or(F.col("moved") | ~stays)
         )
-        edges, progress = materialize_measuring(small_star.toDF("node", "other", "moved"), moved=F.count_if("moved"))
+        edges, progress = loop.advance(small_star.toDF("node", "other", "moved"), moved=F.count_if("moved"))
         edges = edges.drop("moved")
         if not progress["moved"]:
             return edges.union(edges.select("other", "other").distinct()).toDF("node", "component")
@@ -53,11 +54,12 @@ def nearest_origins(links: DataFrame, origins: DataFrame, network: Sequence[str]
     ``links`` is read once per hop and should be cheap to read.
     """
     reached = origins.select(*network, "node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
+    loop = LoopState()
     for hops in count(1):
         frontier = reached.where(F.col("hops") == hops - 1).withColumnRenamed("node", "source")
         onward = frontier.join(links, [*network, "source"]).select(*network, "target", F.col("hops") + 1, "origin")
         nearest = reached.union(onward).groupBy(*network, "node").agg(F.min(F.struct("hops", "origin")).alias("best"))
-        reached, found = materialize_measuring(nearest.select(*network, "node", "best.*"), farthest=F.max("hops"))
+        reached, found = loop.advance(nearest.select(*network, "node", "best.*"), farthest=F.max("hops"))
         if found["farthest"] != hops:
             break
     return reached
@@ -100,13 +102,13 @@ def _propagate_by_joins(terms: DataFrame, network: Sequence[str], steps: int, to
     """Passes on only each step's ``gain``, which adds up to the same scores and shows how far they moved."""
     links = terms.where(F.col("source").isNotNull())
     constants = terms.where(F.col("source").isNull()).groupBy(*network, "node").agg(F.sum("weight").alias("score"))
-    state = constants.withColumn("gain", F.col("score"))
+    state, loop = constants.withColumn("gain", F.col("score")), LoopState()
     for _ in range(steps - 1):
         senders = state.where(F.col("gain") != 0).withColumnRenamed("node", "source")
         passed = F.col("weight") * F.col("gain")
         received = links.join(senders, [*network, "source"]).select(*network, "node", passed, passed)
         summed = state.withColumn("gain", F.lit(0.0)).union(received).groupBy(*network, "node").sum("score", "gain")
-        state, moved = materialize_measuring(summed.toDF(*state.columns), most=F.max(F.abs("gain")))
+        state, moved = loop.advance(summed.toDF(*state.columns), most=F.max(F.abs("gain")))
         if moved["most"] <= tolerance:
             break
     return state.drop("gain")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradegrain.operators.columns import union_strict
 from tradegrain.operators.graphs import connected_components
-from tradegrain.scratch import materialize_measuring
+from tradegrain.scratch import LoopState
 
 CHAPTER, HEADING, SUBHEADING = "2", "4", "6"
 
@@ -46,10 +46,10 @@ def ancestors(hierarchy: DataFrame) -> DataFrame:
     """
     pair = ["classification", "code", "ancestor_code"]
     paths = hierarchy.select("classification", "code", F.col("parent_code").alias("ancestor_code"))
-    paths, reach = paths.withColumn("distance", F.lit(1)), 1
+    paths, reach, loop = paths.withColumn("distance", F.lit(1)), 1, LoopState()
     while True:
         shortest = paths.where(F.col("code") != F.col("ancestor_code")).groupBy(*pair).min("distance")
-        paths, found = materialize_measuring(shortest.toDF(*pair, "distance"), longest=F.max("distance"))
+        paths, found = loop.advance(shortest.toDF(*pair, "distance"), longest=F.max("distance"))
         if found["longest"] != reach:
             break
         longest = paths.where(F.col("distance") == reach).toDF("classification", "code", "via", "walked")

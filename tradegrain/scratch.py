@@ -43,18 +43,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are written as a Parquet table. Later reads then skip the columns they do not need, and Spark knows
     the true size, whereas a checkpoint inherits an estimate that multiplies from one iteration to the next.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    _WRITTEN.append(path)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return LoopState().advance(rows)[0]
 
 
 def materialize_measuring(rows: DataFrame, /, **aggregates: Column) -> Measured:
     """Like ``materialize``, and evaluate ``aggregates`` over the rows in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
-    return stored, observation.get
+    return LoopState().advance(rows, **aggregates)
+
+
+class LoopState:
+    """The table that a loop carries from step to step. Only the latest is kept, however long the loop runs."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def advance(self, rows: DataFrame, /, **aggregates: Column) -> Measured:
+        """Write the next state and evaluate ``aggregates`` over it. The state before it can no longer be read."""
+        spark, observation = rows.sparkSession, Observation()
+        if aggregates:
+            rows = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
+        previous, self._path = self._path, scratch_path(spark, "table")
+        _WRITTEN.append(self._path)
+        rows.write.parquet(self._path)
+        if previous:
+            _remove(spark, previous)
+        return spark.read.schema(rows.schema).parquet(self._path), observation.get if aggregates else {}
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -71,5 +84,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         while len(_WRITTEN) > first:
-            system, location = files.locate(spark, _WRITTEN.pop())
-            system.delete(location, True)
+            _remove(spark, _WRITTEN.pop())
+
+
+def _remove(spark: SparkSession, written: str) -> None:
+    system, location = files.locate(spark, written)
+    system.delete(location, True)
