@@ -16,7 +16,7 @@ from tradegrain.functions.names import made_unique, snake_case
 from tradegrain.operators import columns, joins
 from tradegrain.operators.grouping import greatest_per_key
 from tradegrain.operators.ordering import SLICE, Sequences, with_place
-from tradegrain.operators.quantiles import exact_quantiles
+from tradegrain.operators.quantiles import column_quantiles, exact_quantiles, quantile_hint
 from tradegrain.sources.literals import literal_table
 
 
@@ -47,23 +47,44 @@ def test_quantiles_equal_a_plain_sort(spark, sortable):
     assert_same_rows(exact_quantiles(values, ["name"], quantiles, sortable), expected, tolerance=0)
 
 
+@pytest.mark.parametrize("quantile", [0.05, 0.9])
+def test_hinted_quantiles_are_exact_even_if_the_hint_is_wrong(spark, quantile):
+    numbers = ["double(id * 7919 % 20011) AS spread", "if(id % 5 = 0, double('NaN'), double(id % 3)) AS odd"]
+    rows = spark.range(20_000).selectExpr(*numbers, "double(NULL) AS empty")
+    hints = rows.agg(*[quantile_hint(name, quantile).alias(name) for name in rows.columns]).first().asDict()
+    position, (spread, odd, _) = math.floor(19_999 * quantile + 0.5), zip(*rows.collect())
+    expected = {"spread": sorted(spread)[position], "odd": sorted(odd, key=nan_highest)[position], "empty": None}
+    for offered in (hints, hints | {"spread": [20_000.0, 3.0, 4.0]}):
+        assert_same_rows(column_quantiles(rows, offered, quantile).items(), expected.items(), tolerance=0)
+
+
 def test_fifth_percentile_is_the_nearest_rank(spark):
     rows = [(n, float(value)) for n in (11, 20, 31, 100) for value in range(1, n + 1)]
     found = exact_quantiles(literal_table(spark, rows, "n int, value double"), ["n"], [0.05])
     assert dict(found.select("n", "value").collect()) == {11: 2, 20: 2, 31: 3, 100: 6}
 
 
-@pytest.mark.parametrize("hot_key_rows", [1, 7])
-def test_spreading_hot_keys_leaves_a_full_join_unchanged(spark, hot_key_rows):
+@pytest.mark.parametrize("cell_side", [1, 7])
+def test_spreading_hot_keys_leaves_a_full_join_unchanged(spark, cell_side):
     sizes = {"both": (30, 20), "left": (40, 1), "right": (2, 40), "only left": (25, 0), "only right": (0, 25)}
     sizes |= {None: (15, 15), "cold": (1, 1), "lonely": (1, 0)}
     left, right = (
         literal_table(spark, [(key, n // 2) for key, size in sizes.items() for n in range(size[side])], schema)
         for side, schema in enumerate(["key string, a int", "key string, b int"])
     )
-    spread = joins.full_join(left, right, ["key"], hot_key_rows)
+    spread = joins.full_join(left, right, ["key"], cell_side)
     assert "_left_part" in physical_plan(spread)
     assert_same_rows(spread, left.join(right, "key", "full"))
+    assert_same_rows(joins.inner_join(left, right, ["key"], cell_side), left.join(right, "key"))
+    without_repeats = joins.full_join(left, right, ["key"], cell_side, distinct=True)
+    assert_same_rows(without_repeats, left.distinct().join(right.distinct(), "key", "full"))
+
+
+def test_a_key_is_hot_by_its_pairs_and_not_by_its_rows(spark):
+    left = spark.range(60_000).selectExpr("if(id < 30000, 'square', 'thin') AS key", "id AS a")
+    right = spark.range(30_003).selectExpr("if(id < 30000, 'square', 'thin') AS key", "id AS b")
+    ((key, left_parts, right_parts),) = joins.hot_keys(left, right, ["key"]).collect()
+    assert key == "square" and 30_000**2 / (left_parts * right_parts) <= 1.5 * joins.CELL_SIDE**2
 
 
 def test_a_lookup_is_broadcast_only_below_the_size_limit(spark, monkeypatch):

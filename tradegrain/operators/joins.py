@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradegrain.functions.hashing import hash_bucket, unit_hash
+from tradegrain.functions.hashing import hash_bucket
 from tradegrain.scratch import Measured, materialize_measuring
 
 # The largest table that is broadcast, measured as JSON text, which is longer than Spark's own row format.
@@ -16,11 +16,11 @@ BROADCAST_BYTES = 64 * 2**20
 # The most values that are written into a filter.
 FILTER_VALUES = 2000
 
-# A join key with more rows than this on one side is spread over several tasks.
-HOT_KEY_ROWS = 50_000
+# A join key with more pairs than the square of this is spread over several tasks.
+CELL_SIDE = 2_000
 
-# How many of those rows the search for hot keys expects to see.
-_PROBES_PER_PART = 20
+# How many of that many rows the search for hot keys expects to see.
+_PROBES_PER_SIDE = 20
 
 
 def lookup(rows: DataFrame) -> DataFrame:
@@ -57,40 +57,60 @@ def with_membership(rows: DataFrame, column: str, members: DataFrame, flag: str)
     return rows.join(marked, column, "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def full_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """A full outer join that spreads hot keys, which adaptive execution does not do for this join type.
+def full_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], cell_side: int = CELL_SIDE, distinct: bool = False
+) -> DataFrame:
+    """A full outer join that spreads the pairs of hot keys over tasks, optionally of each side's ``distinct`` rows.
 
-    A hot key's rows are divided into parts, and its rows on the other side are sent to every part.
-    Hot keys are found from a thin probe of both sides; the probe affects speed, never the result.
+    Adaptive execution does not split this join type, and sees only bytes, whereas the work is in the pairs.
     """
-    keys = list(keys)
-    hot, found = measured_lookup(_hot_keys(left, right, keys, hot_key_rows), keys=F.count("*"))
-    if not found["keys"]:
-        return left.join(right, keys, "full")
-    joined = _spread(left, hot, keys, "left", "right").join(
-        _spread(right, hot, keys, "right", "left"), [*keys, "_left_part", "_right_part"], "full"
-    )
-    # A row is only copied when the other side has its key, so a copy that met an empty part is not unmatched.
-    matched = F.col("_left_copied").isNotNull() & F.col("_right_copied").isNotNull()
-    kept = joined.where(matched | ~F.coalesce("_left_copied", "_right_copied"))
-    return kept.drop("_left_part", "_right_part", "_left_copied", "_right_copied")
+    keys, hot = list(keys), hot_keys(left, right, keys, cell_side)
+    is_even = hot.isEmpty()
+    if distinct:
+        # Without hot keys, removing repeats shares the join's shuffle. With them, copies must collapse before any.
+        left, right = ((rows.repartition(*keys) if is_even else rows).distinct() for rows in (left, right))
+    return left.join(right, keys, "full") if is_even else _join_in_cells(left, right, keys, lookup(hot), "full")
+
+
+def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str], cell_side: int = CELL_SIDE) -> DataFrame:
+    """An inner join that spreads the pairs of hot keys over tasks."""
+    keys, hot = list(keys), hot_keys(left, right, keys, cell_side)
+    return left.join(right, keys) if hot.isEmpty() else _join_in_cells(left, right, keys, lookup(hot), "inner")
+
 
+def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], cell_side: int = CELL_SIDE) -> DataFrame:
+    """Keys with over ``cell_side`` squared pairs, and into how many parts to divide each side so that no cell has.
 
-def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], hot_key_rows: int) -> DataFrame:
-    """Keys that need more than one part on either side, with both numbers of parts."""
+    Sizes are estimated from a thin probe of both sides, which affects speed but never a join's result.
+    """
+    rate = min(_PROBES_PER_SIDE / cell_side, 1.0)
 
     def probe(rows: DataFrame, side: str) -> DataFrame:
-        seen = rows.where(unit_hash(*rows.columns) < _PROBES_PER_PART / hot_key_rows)
-        return seen.select(*keys, F.lit(side).alias("_side"))
+        return rows.select(*keys, F.lit(side).alias("_side")).sample(rate, seed=0)
+
+    def size(side: str) -> Column:
+        return F.greatest(F.count_if(F.col("_side") == side), F.lit(1)) / rate
 
-    def parts(side: str) -> Column:
-        needed = F.ceil(F.count_if(F.col("_side") == side) / min(_PROBES_PER_PART, hot_key_rows))
-        return F.greatest(needed, F.lit(1)).cast("int").alias(f"_{side}_parts")
+    def parts(side: str, other: str) -> Column:
+        part_rows = F.greatest(F.lit(cell_side), cell_side**2 / size(other))
+        return F.ceil(size(side) / part_rows).cast("int").alias(f"_{side}_parts")
 
-    counted = probe(left, "left").union(probe(right, "right")).groupBy(*keys).agg(parts("left"), parts("right"))
+    probed = probe(left, "left").union(probe(right, "right"))
+    counted = probed.groupBy(*keys).agg(parts("left", "right"), parts("right", "left"))
     return counted.where(F.greatest("_left_parts", "_right_parts") > 1)
 
 
+def _join_in_cells(left: DataFrame, right: DataFrame, keys: list[str], hot: DataFrame, how: str) -> DataFrame:
+    """Every part of one side meets every part of the other. Spark must not merge such small but slow partitions."""
+    cell, tasks = [*keys, "_left_part", "_right_part"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = _spread(left, hot, keys, "left", "right").repartition(tasks, *cell)
+    right = _spread(right, hot, keys, "right", "left").repartition(tasks, *cell)
+    # A row is only copied when the other side has its key, so a copy that met an empty part is not unmatched.
+    matched = F.col("_left_copied").isNotNull() & F.col("_right_copied").isNotNull()
+    kept = left.join(right, cell, how).where(matched | ~F.coalesce("_left_copied", "_right_copied"))
+    return kept.drop("_left_part", "_right_part", "_left_copied", "_right_copied")
+
+
 def _spread(rows: DataFrame, hot: DataFrame, keys: list[str], side: str, other: str) -> DataFrame:
     """Give each row one part of its own side and every part of the other. Null keys match nothing and need no copy."""
     same_key = [rows[key].eqNullSafe(F.col(f"_hot_{key}")) for key in keys]

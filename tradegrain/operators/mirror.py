@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradegrain.config import DEFAULT_CONFIG, StudyConfig
 from tradegrain.functions.measures import gap_index, is_finite
+from tradegrain.operators.cleaning import filter_reports
 from tradegrain.operators.joins import full_join
 from tradegrain.operators.ordering import with_place
 
@@ -39,14 +41,19 @@ def one_side_flows(records: DataFrame, flow_code: str, measures: Sequence[str] |
     return kept.toDF(*map(oriented, kept.columns))
 
 
-def mirror_flows(cleaned: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
+def mirror_flows(cleaned: DataFrame, measures: Sequence[str] | None = None, distinct: bool = False) -> DataFrame:
     """Pair export and import records that agree in everything but their measures, and keep unpaired ones.
 
     Names are part of the key, so two spellings of a country do not pair. Repeated keys multiply.
     """
     exports, imports = one_side_flows(cleaned, "X", measures), one_side_flows(cleaned, "M", measures)
     keys = [column for column in exports.columns if column in imports.columns]
-    return full_join(exports, imports, keys)
+    return full_join(exports, imports, keys, distinct=distinct)
+
+
+def mirror_reports(reports: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``mirror_flows`` of the cleaned reports, with one shuffle for removing duplicates and pairing."""
+    return mirror_flows(filter_reports(reports, config), distinct=True)
 
 
 def of_product_family(records: DataFrame, prefix: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradegrain.config import POLICY_FLAG_RULES, StudyConfig
@@ -19,31 +19,42 @@ from tradegrain.operators.cleaning import clean_reports
 from tradegrain.operators.columns import move_after
 from tradegrain.operators.coverage import start_years
 from tradegrain.operators.joins import lookup
-from tradegrain.operators.quantiles import exact_quantiles, measures_as_rows
-from tradegrain.scratch import materialize
+from tradegrain.operators.quantiles import column_quantiles, exact_quantiles, measures_as_rows, quantile_hint
+from tradegrain.scratch import materialize, materialize_measuring
 from tradegrain.sources.literals import literal_table
 
 MEASURES = ("net_wgt", "primary_value")
 PANEL_ORDER = ("period", "reporter_iso", "partner_iso", "cmd_code", "primary_value")
 
+# Records may bring this boolean column to the labelling steps. Where those repeat a record, it stays true only once.
+IS_FIRST = "_is_first"
+
+
+def clean_panel_flows(extract: DataFrame, config: StudyConfig, by: Sequence[str] = ()) -> DataFrame:
+    """The cleaned records of the panel's flows."""
+    return clean_reports(extract, replace(config, flows=config.panel_flows), by)
+
 
 def panel_records(extract: DataFrame, config: StudyConfig, by: Sequence[str] = ()) -> DataFrame:
-    """The cleaned records of the panel's flows, materialised because trimming reads them several times."""
-    return materialize(clean_reports(extract, replace(config, flows=config.panel_flows), by))
+    """``clean_panel_flows``, materialised for steps that read them several times."""
+    return materialize(clean_panel_flows(extract, config, by))
 
 
 def trim_low_outliers(records: DataFrame, quantile: float, by: Sequence[str] = ()) -> DataFrame:
     """Keep records whose weight and value are each null or strictly above that measure's quantile.
 
-    Both cut-offs come from all of ``records``, so no filter may be moved ahead of this step.
+    Both cut-offs come from all of ``records``, so no filter may be moved ahead of this step. ``records`` is
+    computed once.
     """
-    quantiles = exact_quantiles(measures_as_rows(records, by, MEASURES), [*by, "measure"], [quantile])
-    per_measure = [value_where(F.col("measure") == name, "value").alias(f"_{name}") for name in MEASURES]
-    cutoffs = quantiles.groupBy(*by).agg(*per_measure)
     if by:
-        kept = records.join(lookup(cutoffs), list(by), "left")
+        records = materialize(records)
+        quantiles = exact_quantiles(measures_as_rows(records, by, MEASURES), [*by, "measure"], [quantile])
+        per_measure = [value_where(F.col("measure") == name, "value").alias(f"_{name}") for name in MEASURES]
+        kept = records.join(lookup(quantiles.groupBy(*by).agg(*per_measure)), list(by), "left")
     else:
-        kept = records.withColumns({name: F.lit(cutoff) for name, cutoff in cutoffs.first().asDict().items()})
+        records, hints = materialize_measuring(records, **{name: quantile_hint(name, quantile) for name in MEASURES})
+        cutoffs = column_quantiles(records, hints, quantile)
+        kept = records.withColumns({f"_{name}": F.lit(cutoff) for name, cutoff in cutoffs.items()})
     for name in MEASURES:
         kept = kept.where(F.col(name).isNull() | (F.col(name) > F.col(f"_{name}")))
     return kept.select(*records.columns)
@@ -69,8 +80,10 @@ def cutoff_table(records: DataFrame, data_sets: Sequence[str], percentiles: Sequ
 
 def attach_parent_code(records: DataFrame, coverage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``parent_code`` after ``cmd_code``: one row per distinct parent in the coverage, null if it has none."""
-    parents = coverage.select(*by, F.col("code").alias("cmd_code"), "parent_code").distinct()
-    joined = records.join(lookup(parents), [*by, "cmd_code"], "left").select(*records.columns, "parent_code")
+    parents = F.collect_set(F.struct("parent_code"))["parent_code"].alias("parents")
+    parents = coverage.groupBy(*by, F.col("code").alias("cmd_code")).agg(parents)
+    joined = records.join(lookup(parents), [*by, "cmd_code"], "left")
+    joined = _once_for_each(joined, records.columns, F.col("parents"), "parent_code")
     return move_after(joined, "parent_code", "cmd_code")
 
 
@@ -92,8 +105,15 @@ def attach_policy_flag(
         return records.join(lookup(starts), keys, "left").select(*records.columns, policy.alias("policy"))
     listed = coverage.groupBy(*by, "reporter_iso", "code", "year_implementation").count().toDF(*keys, "period", "rows")
     copies = F.coalesce("rows", F.lit(1)).cast("int") if rule == "listed" else 1
-    policy = F.explode(F.array_repeat(as_flag(F.col("rows") > 0), copies))
-    return records.join(lookup(listed), [*keys, "period"], "left").select(*records.columns, policy.alias("policy"))
+    joined = records.join(lookup(listed), [*keys, "period"], "left")
+    return _once_for_each(joined, records.columns, F.array_repeat(as_flag(F.col("rows") > 0), copies), "policy")
+
+
+def _once_for_each(rows: DataFrame, columns: Sequence[str], values: Column, name: str) -> DataFrame:
+    repeated = rows.select(*columns, F.posexplode_outer(values).alias("_place", name))
+    if IS_FIRST in columns:
+        repeated = repeated.withColumn(IS_FIRST, F.col(IS_FIRST) & (or_zero("_place") == 0))
+    return repeated.drop("_place")
 
 
 def label_records(trimmed: DataFrame, coverage: DataFrame, config: StudyConfig, by: Sequence[str] = ()) -> DataFrame:
@@ -103,5 +123,5 @@ def label_records(trimmed: DataFrame, coverage: DataFrame, config: StudyConfig,
 
 def build_panel(extract: DataFrame, coverage: DataFrame, config: StudyConfig, by: Sequence[str] = ()) -> DataFrame:
     """Clean, trim and label an extract."""
-    trimmed = trim_low_outliers(panel_records(extract, config, by), config.trim_quantile, by)
+    trimmed = trim_low_outliers(clean_panel_flows(extract, config, by), config.trim_quantile, by)
     return label_records(trimmed, coverage, config, by)

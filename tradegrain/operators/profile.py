@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from tradegrain.functions.measures import value_where
 from tradegrain.functions.names import quoted
@@ -20,18 +20,22 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 def column_statistics(rows: DataFrame, of_text: Mapping[str, str] = TEXT_STATISTICS) -> DataFrame:
     """One row per column with its counts and the statistics that apply to its type, from a single pass."""
+    by_name = rows.agg(column_summaries(rows.schema, of_text).alias("columns"))
+    return by_name.select(F.explode("columns").alias("column_name", "summary")).select("column_name", "summary.*")
+
+
+def column_summaries(columns: StructType, of_text: Mapping[str, str], where: str = "true") -> Column:
+    """Aggregate the rows that meet an SQL condition to a map from each of ``columns`` to its statistics."""
 
     def summary(column: StructField) -> str:
-        name, is_number = quoted(column.name), isinstance(column.dataType, NumericType)
-        parts = [f"count({name}) AS value_count", f"count(*) - count({name}) AS null_count"]
+        name, is_number = f"if({where}, {quoted(column.name)}, NULL)", isinstance(column.dataType, NumericType)
+        parts = [f"count({name}) AS value_count", f"count_if({where}) - count({name}) AS null_count"]
         for kind, statistics, applies in (("double", NUMBER_STATISTICS, is_number), ("string", of_text, not is_number)):
             for label, function in statistics.items():
                 parts.append(f"{kind}({function}({name})) AS {label}" if applies else f"{kind}(NULL) AS {label}")
         return f"struct({', '.join(parts)})"
 
-    summaries = F.expr(f"array({', '.join(map(summary, rows.schema))})")
-    by_name = rows.agg(F.map_from_arrays(F.lit(rows.columns), summaries).alias("columns"))
-    return by_name.select(F.explode("columns").alias("column_name", "summary")).select("column_name", "summary.*")
+    return F.map_from_arrays(F.lit(columns.names), F.expr(f"array({', '.join(map(summary, columns))})"))
 
 
 def describe(tables: Mapping[str, DataFrame], label: str = "target") -> DataFrame:

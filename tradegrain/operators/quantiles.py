@@ -9,7 +9,9 @@ holds it. That bucket is divided again until it is small, and only its distinct
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ SORTABLE_VALUES = 1_000_000
 _BUCKETS_PER_LOG_UNIT = 4
 _BUCKETS_PER_SPLIT = 4096
 
+# A hint's bounds are off by at most one in this many values.
+_HINT_ACCURACY = 10_000
+
 
 def measures_as_rows(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], name: str = "measure") -> DataFrame:
     """One row per input row and measure, with the measure's name in ``name`` and its number in ``value``."""
@@ -56,6 +61,41 @@ def exact_quantiles(
     )
 
 
+def quantile_hint(column: str, quantile: float) -> Column:
+    """Aggregate to the number of values and two of them between which a quantile should lie. It can be observed."""
+    around = [max(quantile - 3 / _HINT_ACCURACY, 0.0), min(quantile + 3 / _HINT_ACCURACY, 1.0)]
+    bounds = F.percentile_approx(F.nanvl(column, F.lit(math.inf)), around, _HINT_ACCURACY)
+    return F.array_prepend(bounds, F.count(column).cast("double"))
+
+
+def column_quantiles(
+    rows: DataFrame, hints: Mapping[str, Sequence[float] | None], quantile: float, sortable: int = SORTABLE_VALUES
+) -> dict[str, float | None]:
+    """The exact quantile of each column for which ``hints`` has the result of ``quantile_hint``.
+
+    One pass counts each value within the hinted bounds, and the values on either side together. Where that does not
+    settle it, or too many values lie within the bounds, ``exact_quantiles`` does.
+    """
+    found = {column: None for column, hint in hints.items() if hint is None}
+    narrow = {column: hint for column, hint in hints.items() if hint and hint[0] * 8 / _HINT_ACCURACY <= sortable}
+    if narrow:
+        hint = F.create_map(*[F.lit(part) for column in narrow for part in (column, list(narrow[column]))])
+        low, high, value = hint[F.col("measure")][1], hint[F.col("measure")][2], F.col("value")
+        buckets = measures_as_rows(rows, [], list(narrow)).where(value.isNotNull())
+        buckets = buckets.groupBy("measure", value >= low, value > high, F.when(value.between(low, high), value))
+        counted = sorted(buckets.agg(F.count("*"), F.min(value), F.max(value)).collect(), key=lambda row: row[:4])
+        for column, own in groupby(counted, lambda row: row.measure):
+            position = math.floor((narrow[column][0] - 1) * quantile + 0.5)
+            for *_, inside, least, greatest in own:
+                if position == 0 or position == inside - 1 or (0 < position < inside and least == greatest):
+                    found[column] = greatest if position else least
+                position -= inside
+    if missed := [column for column in hints if column not in found]:
+        exact = exact_quantiles(measures_as_rows(rows, [], missed), ["measure"], [quantile], sortable)
+        found |= dict(exact.select("measure", "value").collect())
+    return found
+
+
 def exact_medians(rows: DataFrame, keys: Sequence[str], column: str, name: str, count: str) -> DataFrame:
     """Each group's upper median of ``column`` as ``name``, with its number of values as ``count``."""
     medians = exact_quantiles(rows.select(*keys, F.col(column).alias("value")), keys, [0.5])

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradegrain.operators.columns import union_labelled
-from tradegrain.operators.profile import column_statistics, table_shape
+from tradegrain.operators.profile import column_summaries, table_shape
 
 
 class Journal:
@@ -44,11 +48,12 @@ class Journal:
         for shape in union_labelled({name: table_shape(rows) for name, rows in tables.items()}, "table").collect():
             self.note(f"{shape.table}: {shape.row_count} rows, {shape.column_count} columns")
 
-    def statistics(self, tables: Mapping[str, DataFrame]) -> None:
-        """Record a line of statistics per column of some tables, from one Spark query.
-
-        The extremes of text columns are left out, because they would take the query off Spark's fast path.
-        """
-        profile = union_labelled({name: column_statistics(rows, of_text={}) for name, rows in tables.items()}, "table")
-        for name, columns in pd.DataFrame(profile.collect(), columns=profile.columns).groupby("table", sort=False):
-            self.note(f"{name}:\n{columns.drop(columns='table').to_string(index=False, na_rep='-')}")
+    @contextmanager
+    def statistics(
+        self, name: str, rows: DataFrame, columns: StructType | None = None, where: str = "true"
+    ) -> Iterator[DataFrame]:
+        """Give ``rows`` to be written once, and record statistics of their ``columns`` from that very pass."""
+        observation = Observation()
+        yield rows.observe(observation, F.to_json(column_summaries(columns or rows.schema, {}, where)).alias("found"))
+        found = pd.DataFrame.from_dict(json.loads(observation.get["found"]), orient="index")
+        self.note(f"{name}:\n{found.to_string(na_rep='-')}")

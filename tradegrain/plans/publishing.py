@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tradegrain.config import StudyConfig
 from tradegrain.functions.measures import or_zero
 from tradegrain.operators import coverage, extracts, mirror, panels
-from tradegrain.operators.cleaning import clean_reports
 from tradegrain.operators.columns import union_labelled
+from tradegrain.operators.panels import IS_FIRST
 from tradegrain.plans.journal import Journal
 from tradegrain.scratch import materialize
 from tradegrain.sources.formats import CSV, GZIP_PARQUET, SEMICOLON_CSV
@@ -51,16 +51,16 @@ def _publish_coverage(
 def publish_trade_extract(
     reports: DataFrame, of_coverage: DataFrame, config: StudyConfig, path: str, journal: Journal
 ) -> DataFrame:
-    """Store the requested reports as gzip Parquet, or raise ``CoverageError`` before anything is written."""
-    products = coverage.covered_products(of_coverage)
+    """Store the requested reports as gzip Parquet by period, or raise ``CoverageError`` before anything is written."""
+    products = materialize(coverage.covered_products(of_coverage))
     selected = extracts.select_trade(reports, products, config)
     # The selection holds only requested values, so this has one row per requested period, flow and product.
     findings = extracts.check_trade(selected, products, config).collect()
-    require_complete(findings)
     journal.note(f"extract: {sum(row.row_count for row in findings if row.dimension == 'period')} rows")
-    for dimension, title in (("cmd_code", "products"), ("period", "periods")):
-        journal.listing(title, [row.dimension_value for row in findings if row.dimension == dimension])
-    return GZIP_PARQUET.store(selected, path)
+    for column, title in (("cmd_code", "products"), ("period", "periods")):
+        journal.listing(title, [row.dimension_value for row in findings if row.dimension == column and row.row_count])
+    require_complete(findings)
+    return GZIP_PARQUET.store(selected, path, ["period"])
 
 
 def publish_group_extracts(
@@ -112,18 +112,21 @@ def publish_panel(
     extract: DataFrame, of_coverage: DataFrame, config: StudyConfig, path: str, journal: Journal
 ) -> DataFrame:
     """Clean, trim and label an extract, as ordered CSV."""
-    cleaned = panels.panel_records(extract, config)
-    trimmed = panels.trim_low_outliers(cleaned, config.trim_quantile)
-    panel = panels.label_records(trimmed, of_coverage, config)
-    journal.statistics({"after cleaning": cleaned, "after trimming": trimmed, "panel": panel})
-    return CSV.store(panel.orderBy(*panels.PANEL_ORDER), path)
+    with journal.statistics("after cleaning", panels.clean_panel_flows(extract, config)) as cleaned:
+        trimmed = panels.trim_low_outliers(cleaned, config.trim_quantile)
+    labelled = panels.label_records(trimmed.withColumn(IS_FIRST, F.lit(True)), of_coverage, config)
+    # A sort reads its input twice, so the trimmed records are counted above it, as the first row that each gave.
+    with (
+        journal.statistics("panel", labelled.orderBy(*panels.PANEL_ORDER), labelled.drop(IS_FIRST).schema) as rows,
+        journal.statistics("after trimming", rows, trimmed.schema, IS_FIRST) as rows,
+    ):
+        return CSV.store(rows.drop(IS_FIRST), path)
 
 
 def publish_mirror_flows(extract: DataFrame, config: StudyConfig, path: str, journal: Journal) -> DataFrame:
     """Clean an extract and set each flow's two reports side by side, as CSV."""
-    stored = CSV.store(mirror.mirror_flows(clean_reports(extract, config)), path)
-    journal.statistics({"mirror flows": stored})
-    return stored
+    with journal.statistics("mirror flows", mirror.mirror_reports(extract, config)) as flows:
+        return CSV.store(flows, path)
 
 
 def publish_ranking(flows: DataFrame, config: StudyConfig, path: str, journal: Journal) -> DataFrame:

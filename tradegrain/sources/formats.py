@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tradegrain.functions.names import quoted
+
 # Standard quoting: inner quotes are doubled, backslashes are ordinary and outer spaces are data.
 _CSV_DIALECT = {
     "header": True,
@@ -35,15 +37,15 @@ class FileFormat:
         rows.write.format(self.source).options(**self.options).partitionBy(*partition_by).save(path)
 
     def read(self, spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-        """Read a folder that ``write`` made."""
+        """Read a folder that ``write`` made, with any partition columns back in their places."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         reader = spark.read.format(self.source).options(**self.options, **self.read_options)
-        return reader.schema(schema).load(path)
+        return reader.schema(schema).load(path).select(*map(quoted, schema.names))
 
     def store(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` and return them as read back from the files."""
         self.write(rows, path, partition_by)
-        stored = self.read(rows.sparkSession, path, rows.schema)
-        return stored.select(*rows.columns) if partition_by else stored
+        return self.read(rows.sparkSession, path, rows.schema)
 
 
 def csv_format(separator: str) -> FileFormat:
@@ -70,6 +72,9 @@ GZIP_PARQUET = FileFormat("parquet", {"compression": "gzip"})
 JSON_LINES = FileFormat("json", {"ignoreNullFields": False})
 
 
-def read_csv_as_text(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
-    """Read headed CSV from any producer with every column as text and empty fields as null."""
-    return spark.read.options(**_CSV_DIALECT, sep=separator).csv(path)
+def read_csv_as_text(spark: SparkSession, path: str, separator: str = ",", line_breaks: bool = True) -> DataFrame:
+    """Read headed CSV from any producer with every column as text and empty fields as null.
+
+    Several tasks can share a file only if no field holds ``line_breaks``.
+    """
+    return spark.read.options(**_CSV_DIALECT).csv(path, sep=separator, multiLine=line_breaks)
