@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _WORD_BREAK = re.compile(r"(?<=[a-z])(?=[A-Z])| ")
 
 
@@ -13,6 +16,11 @@ def snake_case(name: str) -> str:
     return _WORD_BREAK.sub("_", name).lower()
 
 
+def in_snake_case(names: Column | str) -> Column:
+    """``snake_case`` for a column of names."""
+    return F.lower(F.regexp_replace(names, _WORD_BREAK.pattern, "_"))
+
+
 def quoted(name: str) -> str:
     """A column name that Spark reads literally, even if it holds dots or backticks."""
     return "`" + name.replace("`", "``") + "`"

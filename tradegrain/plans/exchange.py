@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradegrain.analyses.links import PLACEBO
 from tradegrain.config import DEFAULT_CONFIG, StudyConfig
 from tradegrain.operators.joins import lookup
+from tradegrain.plans.gate import publish_extracts
 from tradegrain.plans.study import Study
 from tradegrain.scratch import materialize
 from tradegrain.sources import responses
@@ -28,16 +29,26 @@ def response_extract(
     )
 
 
+def response_ingest(
+    spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Take raw answers all the way to checked extracts of both data sets, holding back an incomplete one."""
+    study = Study(spark, data_dir, config, out_dir)
+    records = materialize(response_extract(spark, data_dir, config, study.folder))
+    return publish_extracts(study, records, "response_ingest")
+
+
 def response_schema_union(
     spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the records of all usable answers as one table with widened types, and describe its columns."""
     study = Study(spark, data_dir, config, out_dir)
-    records = responses.record_fields(responses.parse_responses(study.table("trade_responses")))
-    schema = responses.common_schema(records)
+    answers = responses.protect_long_integers(study.table("trade_responses"))
+    records = responses.record_fields(responses.parse_responses(answers))
+    schema = materialize(responses.common_schema(records))
     if not schema.isEmpty():
         PARQUET.write(responses.as_one_table(records, schema), study.output("response_records"))
-    return schema
+    return schema.drop("stored_as")
 
 
 def pending_requests(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -22,6 +23,17 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> JavaObject:
+    """Hadoop's absolute path object, with the scheme of its file system."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location)
+
+
+def literal_pattern(path: str) -> str:
+    """A path that Spark's readers do not expand, even if it holds brackets or stars."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = locate(spark, path)

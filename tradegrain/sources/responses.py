@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradegrain.functions.names import made_unique, snake_case
+from tradegrain.functions.names import in_snake_case, made_unique
 from tradegrain.operators.columns import snake_case_columns
-from tradegrain.sources.literals import literal_table
 
 # The declared fields of a record. Measures stay JSON values, because quoted digits are not numbers.
 RECORD_TYPE = """struct<
@@ -19,17 +18,21 @@ RECORD_TYPE = """struct<
 # What marks a record as yearly trade in goods, coded in the Harmonized System.
 ANNUAL_GOODS = {"type_code": "C", "freq_code": "A", "classification_search_code": "HS"}
 
-# Answers with more distinct field names than this use names as data and cannot form a table.
-MAX_FIELDS = 10_000
+# Finds whole numbers that may not fit 64 bits, skipping strings and all other numbers on the way.
+_LONG_INTEGER = r"-?[1-9][0-9]{18,}+(?![.eE])"
+_UP_TO_LONG_INTEGER = rf"""\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{_LONG_INTEGER})[-+.eE0-9]++)*+)({_LONG_INTEGER})"""
 
-_COLUMN_TYPES = {"null": "string", "boolean": "boolean", "long": "bigint", "double": "double", "string": "string"}
+# The types in which whole numbers are stored, narrowest first. Beyond them they are stored as their digits.
+_INTEGER_TYPES = ("bigint", "decimal(38,0)")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by ``records`` and by ``reason``, which says why an answer is unusable and is null otherwise.
 
     An answer is usable if its status is 200 and its body is one complete JSON object with a list named ``data``.
+    Of a repeated key the last value counts. Spark has that as a setting of the session only, which is turned on here.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after the first JSON value. Parsing [body, digest] exposes anything that follows it.
     digest = F.crc32("body").cast("string")
     wrapped = F.concat(F.lit("["), "body", F.lit(","), digest, F.lit("]"))
@@ -94,6 +97,15 @@ def unanswered_requests(attempts: DataFrame) -> DataFrame:
     )
 
 
+def protect_long_integers(responses: DataFrame) -> DataFrame:
+    """Turn whole numbers of 19 digits or more into marked strings, which ``common_schema`` takes for what they were.
+
+    The JSON reader would turn them into fractions, and round the longest.
+    """
+    protected = F.regexp_replace("body", _UP_TO_LONG_INTEGER + r"(?!\s*:)", r'$1"\\u0000$2"')
+    return responses.withColumn("body", F.when(F.col("body").rlike("[0-9]{19}"), protected).otherwise(F.col("body")))
+
+
 def record_fields(parsed: DataFrame) -> DataFrame:
     """One row per record of the usable answers, with ``fields`` mapping each name to its JSON value."""
     records = parsed.select(F.explode("records").alias("record"))
@@ -101,10 +113,12 @@ def record_fields(parsed: DataFrame) -> DataFrame:
 
 
 def common_schema(records: DataFrame) -> DataFrame:
-    """For each field of any record: its column name, the narrowest type that fits it, and how often it is filled."""
-    typed = records.select(F.explode("fields").alias("field_name", "value")).select(
-        "field_name", _json_type(F.col("value")).alias("type")
-    )
+    """Per field of any record: its column name, the narrowest type that fits it, and how often it is filled.
+
+    ``stored_as`` is the Spark type that holds all its values without loss.
+    """
+    value = F.col("value")
+    typed = records.select(F.explode("fields").alias("field_name", "value")).withColumn("type", _json_type(value))
     only = {kind: F.bool_and(F.col("type") == kind) for kind in ("boolean", "long")}
     common_type = (
         F.when(F.count("type") == 0, "null")
@@ -113,21 +127,22 @@ def common_schema(records: DataFrame) -> DataFrame:
         .when(F.bool_and(F.col("type").isin("long", "double")), "double")
         .otherwise("string")
     )
-    fields = typed.groupBy("field_name").agg(common_type, F.count("type")).take(MAX_FIELDS + 1)
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"the answers hold more than {MAX_FIELDS} different fields")
-    return literal_table(
-        records.sparkSession,
-        [(name, snake_case(name), kind, filled) for name, kind, filled in sorted(fields)],
-        "field_name string, column_name string, common_type string, filled_records bigint",
+    digits = F.when(F.col("type") == "long", _text(value))
+    fitting = [F.when(only["long"] & (F.count(digits.try_cast(t)) == F.count("type")), t) for t in _INTEGER_TYPES]
+    stored_as = F.coalesce(*fitting, F.when(common_type.isin("boolean", "double"), common_type), F.lit("string"))
+    return typed.groupBy("field_name").agg(
+        in_snake_case("field_name").alias("column_name"),
+        common_type.alias("common_type"),
+        F.count("type").alias("filled_records"),
+        stored_as.alias("stored_as"),
     )
 
 
 def as_one_table(records: DataFrame, schema: DataFrame) -> DataFrame:
     """All records under their ``common_schema``. Fields that share a column name get a numeric suffix."""
-    fields = schema.collect()
+    fields = sorted(schema.collect())
     names = made_unique(field.column_name or "_" for field in fields)
-    values = [F.col("fields")[field.field_name].try_cast(_COLUMN_TYPES[field.common_type]) for field in fields]
+    values = [_text(F.col("fields")[field.field_name]).try_cast(field.stored_as) for field in fields]
     return records.where(F.col("fields").isNotNull()).select(*values).toDF(*names)
 
 
@@ -138,9 +153,15 @@ def _json_type(value: Column) -> Column:
         F.when(declared == "BOOLEAN", "boolean")
         .when(declared == "BIGINT", "long")
         .when((declared == "DOUBLE") | declared.startswith("DECIMAL"), "double")
+        .when(value.try_cast("string").rlike(rf"^\x00{_LONG_INTEGER}\z"), "long")
         .when(declared != "VOID", "string")
     )
 
 
+def _text(value: Column) -> Column:
+    """A JSON value as text, with protected integers, alone or within a list or object, as they were written."""
+    return F.regexp_replace(value.try_cast("string"), rf'^\x00({_LONG_INTEGER})\z|"\\u0000({_LONG_INTEGER})"', "$1$2")
+
+
 def _number(value: Column) -> Column:
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from tradegrain.functions.names import quoted, snake_case
 from tradegrain.sources import files
+from tradegrain.sources.batches import read_batches
 from tradegrain.sources.formats import read_csv_as_text
+from tradegrain.sources.responses import ANNUAL_GOODS
 from tradegrain.sources.schemas import SCHEMAS
 
-SUFFIXES = (".parquet", ".parquet.gzip", ".csv", ".json")
+SUFFIXES = (".parquet", ".parquet.gzip", ".batches", ".csv", ".json")
 
 # Columns that describe a delivery or annotate a row. A plain download may lack them.
 OPTIONAL_COLUMNS = frozenset(
@@ -28,25 +30,54 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"no table {name} in {data_dir}; looked for {', '.join(SUFFIXES)}")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, csv_line_breaks: bool = True) -> DataFrame:
     """An input table with its declared schema.
 
     ``<name>.parquet`` must have the declared columns. The other formats are taken as a publisher
-    or an editor saved them, so their headers may read ``reporterISO`` or ``Area Code (ISO3)``.
+    or an editor saved them, so their headers may read ``reporterISO`` or ``Area Code (ISO3)``, and the Parquet files
+    in ``<name>.parquet.gzip`` or ``<name>.batches`` may differ in their types.
     """
     path = table_path(spark, data_dir, name)
     if path.endswith(".parquet"):
         return spark.read.schema(SCHEMAS[name]).parquet(path)
-    return conform(_read_download(spark, path), StructType.fromDDL(SCHEMAS[name]))
+    schema = StructType.fromDDL(SCHEMAS[name])
+    if path.endswith(".json"):
+        rows = _read_json(spark, path, [*schema, *(StructField(mark, StringType()) for mark in ANNUAL_GOODS)])
+    elif path.endswith(".csv"):
+        rows = read_csv_as_text(spark, path, ",", csv_line_breaks)
+        rows = rows if len(rows.columns) > 1 else read_csv_as_text(spark, path, ";", csv_line_breaks)
+    else:
+        rows = read_batches(spark, path)
+    return conform(annual_goods(rows), schema)
 
 
-def _read_download(spark: SparkSession, path: str) -> DataFrame:
-    if path.endswith(".json"):
-        return spark.read.json(path, primitivesAsString=True)
-    if path.endswith(".csv"):
-        rows = read_csv_as_text(spark, path)
-        return rows if len(rows.columns) > 1 else read_csv_as_text(spark, path, ";")
-    return spark.read.parquet(path)
+def read_landed_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of drifting batches as trade reports, each with the ``delivery`` that brought it."""
+    schema = StructType.fromDDL(f"delivery string, {SCHEMAS['trade_reports']}")
+    return conform(annual_goods(read_batches(spark, folder)), schema)
+
+
+def annual_goods(download: DataFrame) -> DataFrame:
+    """Leave out the rows that a download marks as monthly, as services or as coded in another system."""
+    for name in download.columns:
+        if wanted := ANNUAL_GOODS.get(snake_case(name)):
+            download = download.where(F.coalesce(quoted(name), F.lit(wanted)) == wanted)
+    return download
+
+
+def _read_json(spark: SparkSession, path: str, declared: list[StructField]) -> DataFrame:
+    """Lines of records or of lists of records. The fields are declared, so no pass is spent on finding them."""
+
+    def value(field: StructField) -> Column:
+        words = [word.upper() if word in ("iso", "iso3") else word.title() for word in field.name.split("_")]
+        spellings = field.name, "".join([words[0].lower(), *words[1:]]), " ".join(words).replace("ISO3", "(ISO3)")
+        text = F.coalesce(*[F.try_element_at("record", F.lit(spelling)) for spelling in spellings])
+        return (text if isinstance(field.dataType, AtomicType) else F.from_json(text, field.dataType)).alias(field.name)
+
+    line = F.trim("value")
+    as_list = F.when(line.startswith("["), line).otherwise(F.concat(F.lit("["), line, F.lit("]")))
+    records = F.from_json(as_list, "array<map<string, string>>", {"mode": "FAILFAST"})
+    return spark.read.text(path).select(F.explode(records).alias("record")).select(*map(value, declared))
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
