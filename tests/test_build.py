@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import logging
+import math
+import re
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -15,11 +17,14 @@ import pytest
 from tests.support import assert_matches_sql, assert_same_rows, sql_frame
 from tradegrain import DEFAULT_CONFIG, StudyConfig
 from tradegrain.cli import main
-from tradegrain.plans import preparation
+from tradegrain.plans import preparation, steps
 from tradegrain.plans.build import TARGETS, build
 from tradegrain.plans.study import Study
 from tradegrain.sources.schemas import SCHEMAS
 
+CODE_ORDER = ["year_signature", "year_implementation", "code"]
+PANEL_ORDER = ["period", "reporter_iso", "partner_iso", "cmd_code", "primary_value"]
+
 
 @pytest.fixture(scope="module")
 def first_build(spark, small_dir, tmp_path_factory):
@@ -54,6 +59,20 @@ def csv_rows(path):
             yield from csv.DictReader(file)
 
 
+def assert_ordered(rows, columns):
+    """Ascending with nulls first and NaN last. In a CSV file a null is an empty field."""
+
+    def rank(column, value):
+        if value in (None, ""):
+            return (0,)
+        if column != "primary_value":
+            return 1, value
+        return (2,) if math.isnan(float(value)) else (1, float(value))
+
+    keys = [[rank(column, row[column]) for column in columns] for row in rows]
+    assert len(keys) > 10 and keys == sorted(keys)
+
+
 def drop_rows(folder, name, unwanted):
     path = folder / f"{name}.parquet"
     pq.write_table(pq.read_table(path).filter(~unwanted), path)
@@ -68,20 +87,42 @@ def test_outputs_have_their_formats_order_and_logs(small_dir, first_build):
     _, outputs = first_build
     ranking = sql_frame(small_dir, "discrepancy_index").sort_values("place")["exporter_iso"]
     assert [row["exporter_iso"] for row in csv_rows(outputs["discrepancy_index"].path)] == list(ranking)
-    orders = {
-        "policy_coverage": ["year_signature", "year_implementation", "code"],
-        "treatment_panel": ["period", "reporter_iso", "partner_iso", "cmd_code"],
-    }
-    for name, order in orders.items():
-        keys = [[row[column] for column in order] for row in csv_rows(outputs[name].path)]
-        assert keys == sorted(keys) and len(keys) == outputs[name].row_count
-    parts = map(pq.read_metadata, Path(outputs["trade_ingest"].path).glob("*.parquet"))
+    for name in ("policy_coverage", "placebo_coverage", "treatment_panel", "placebo_panel"):
+        rows = list(csv_rows(outputs[name].path))
+        assert_ordered(rows, PANEL_ORDER if "panel" in name else CODE_ORDER)
+        assert len(rows) == outputs[name].row_count
+    parts = map(pq.read_metadata, Path(outputs["trade_ingest"].path).glob("period=*/*.parquet"))
     assert {part.row_group(0).column(0).compression for part in parts if part.num_rows} == {"GZIP"}
     logged = {"policy_coverage": "countries reached", "trade_ingest": "29 periods", "placebo_panel": "after trimming"}
     for name, phrase in logged.items():
         assert phrase in Path(f"{outputs[name].path}.log").read_text()
 
 
+@pytest.mark.parametrize(
+    ("job", "order"),
+    [(steps.sort_panel, PANEL_ORDER), (steps.sort_codes, CODE_ORDER), (steps.distinct_keys, ["period", "cmd_code"])],
+)
+def test_sorting_steps_put_nulls_first(spark, awkward_dir, job, order):
+    assert_ordered([row for row in job(spark, awkward_dir).collect() if "" not in row], order)
+
+
+def test_a_panels_log_counts_trimmed_records_once_although_labels_repeat_them(small_dir, first_build):
+    panel, log = sql_frame(small_dir, "treatment_panel"), Path(f"{first_build[1]['treatment_panel'].path}.log").read_text()
+    counts = {name: int(count) for name, count in re.findall(r"(after trimming|panel):\n.*\nperiod +(\d+)", log)}
+    records = panel.drop(columns=["parent_code", "policy"]).drop_duplicates()
+    assert counts == {"after trimming": len(records), "panel": len(panel)} and len(records) < len(panel)
+
+
+def test_countries_can_come_from_the_configuration_alone(spark, own_data, tmp_path):
+    (own_data / "countries.parquet").unlink()
+    for isos in (("AAA", "BBB"), ("AAA", "CCC")):
+        config = StudyConfig(country_names=("One", "Two"), country_isos=isos)
+        output = build(Study(spark, str(own_data), config, str(tmp_path)), ["policy_coverage"])["policy_coverage"]
+        assert {row["reporter_iso"] for row in csv_rows(output.path)} == set(isos)
+    with pytest.raises(ValueError, match="same length"):
+        StudyConfig(country_names=("One", "Two"), country_isos=("AAA",))
+
+
 def test_a_finished_build_is_left_untouched(finished):
     before = {path: path.stat().st_mtime_ns for path in Path(finished.out_dir).rglob("*")}
     assert with_outcome(build(finished), "kept") == set(TARGETS)

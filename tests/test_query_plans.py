@@ -21,6 +21,15 @@ def test_base_tables_take_one_pruned_scan_and_one_shuffle(spark, small_dir, job)
     assert "cmd_desc" not in plan and "Window" not in plan and "PushedFilters: []" not in plan
 
 
+def test_the_mirror_join_shuffles_each_side_once(spark, small_dir):
+    assert shuffles(physical_plan(steps.mirror_join(spark, small_dir))) == 2
+
+
+def test_steps_over_the_lists_read_no_reports(spark, small_dir):
+    for job in (steps.country_table, steps.level_filter, steps.expand_to_countries, steps.sort_codes):
+        assert not any("trade_reports" in path for path in job(spark, small_dir).inputFiles())
+
+
 def test_the_extract_never_shuffles_the_reports(spark, small_dir):
     assert shuffles(physical_plan(steps.trade_extract(spark, small_dir))) == 0
 

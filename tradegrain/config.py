@@ -49,6 +49,8 @@ class StudyConfig:
         kept_columns: Columns that survive cleaning, and so define what a duplicate is.
         placebo_groups: Chapters of each group of comparison products.
         placebo_group: The group used for the comparison panel.
+        country_names: The regulating countries, if they are not to be read from the table ``countries``.
+        country_isos: Their ISO codes, in the same order.
         default_policy: The law of a regulating country that lists none under its own name.
         trim_quantile: Panels drop weights and values at or below this quantile.
         policy_flag: How panels are flagged; see ``operators.panels.attach_policy_flag``.
@@ -58,6 +60,9 @@ class StudyConfig:
         laws: The country groups that stand for laws.
         bloc_group: The country group that is a trading bloc.
         risky_group: The country group of origins with a risk of illegal logging.
+        csv_line_breaks: Whether fields of CSV inputs may hold line breaks. If not, many tasks can share one file.
+        stream_partitions: Over how many partitions a new stream spreads its state, which is fixed for its life.
+            By default the session's ``spark.sql.shuffle.partitions`` if that is set, and otherwise 32.
     """
 
     year_start: int = 1996
@@ -68,6 +73,8 @@ class StudyConfig:
     kept_columns: tuple[str, ...] = RECORD_COLUMNS
     placebo_groups: Mapping[str, tuple[str, ...]] = field(default_factory=PLACEBO_GROUPS.copy)
     placebo_group: str = "vegetable"
+    country_names: tuple[str, ...] | None = None
+    country_isos: tuple[str, ...] | None = None
     default_policy: str = "European Union Timber Regulation"
     trim_quantile: float = 0.05
     policy_flag: str = "listed"
@@ -77,11 +84,16 @@ class StudyConfig:
     laws: tuple[str, ...] = ("act_a", "act_b", "act_c", "act_d", "act_e")
     bloc_group: str = "bloc"
     risky_group: str = "risky"
+    csv_line_breaks: bool = True
+    stream_partitions: int | None = None
 
     def __post_init__(self) -> None:
         for setting in fields(self):
-            if isinstance(setting.default, tuple) and isinstance(getattr(self, setting.name), str):
+            if setting.type.startswith("tuple") and isinstance(getattr(self, setting.name), str):
                 raise ValueError(f"{setting.name} must be a list")
+        names, isos = self.country_names or (), self.country_isos or ()
+        if len(names) != len(isos) or not all(isinstance(entry, str) for entry in (*names, *isos)):
+            raise ValueError("country_names and country_isos must be lists of text of the same length")
         if self.last_year < self.year_start:
             raise ValueError("year_stop must be at least two years after year_start")
         if self.placebo_group not in self.placebo_groups:

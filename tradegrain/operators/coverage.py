@@ -13,6 +13,7 @@ from tradegrain.operators.hierarchy import HEADING, SUBHEADING, at_level, disagg
 from tradegrain.operators.joins import with_membership
 
 POLICY = "due_diligence_policy"
+COUNTRY = ("reporter_iso", "reporter_desc")
 COVERAGE_ORDER = ("year_signature", "year_implementation", "code")
 
 
@@ -35,17 +36,19 @@ def country_policies(codes: DataFrame, countries: DataFrame, default_policy: str
     """The policies each country holds: those listed under its own name, and otherwise the default.
 
     A bloc lists its law under the bloc's name, so its members are exactly the countries that list none.
+    An entry without a policy also stands for the default, as a holding of its own. Further columns of
+    ``countries`` are kept.
     """
-    listed = codes.select(F.col("country").alias("reporter_desc"), POLICY)
+    listed = codes.select(F.col("country").alias("reporter_desc"), POLICY).distinct()
     policy = F.coalesce(POLICY, F.lit(default_policy)).alias(POLICY)
-    return countries.join(listed, "reporter_desc", "left").select("reporter_iso", "reporter_desc", policy).distinct()
+    return countries.join(listed, "reporter_desc", "left").select(*countries.drop(*COUNTRY).columns, *COUNTRY, policy)
 
 
 def expand_to_countries(codes: DataFrame, countries: DataFrame, default_policy: str) -> DataFrame:
     """One row per list entry and country that holds its policy. Repeated entries stay repeated."""
     carried = [column for column in codes.columns if column not in ("country", "level")]
     holders = country_policies(codes, countries, default_policy)
-    return codes.join(holders, POLICY).select("reporter_iso", "reporter_desc", *carried)
+    return codes.join(holders, POLICY).select(*holders.drop(POLICY).columns, *carried)
 
 
 def covered_products(coverage: DataFrame, by: Sequence[str] = ()) -> DataFrame:

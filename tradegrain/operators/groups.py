@@ -61,6 +61,18 @@ def pair_country_lists(groups: DataFrame) -> DataFrame:
     ).unionByName(groups.where(~even).select("group_name", F.lit(0).alias("place")), allowMissingColumns=True)
 
 
+def country_configurations(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each group as a ``configuration`` of regulating countries: the countries of the valid ones, and the others.
+
+    Lists that differ in length or hold a null cannot be paired.
+    """
+    named = groups.withColumnRenamed("group_name", "configuration")
+    has_null = F.exists(F.concat("country_names", "iso_codes"), F.isnull)
+    valid = F.coalesce((F.size("country_names") == F.size("iso_codes")) & ~has_null, F.lit(False))
+    pairs = F.inline(F.arrays_zip("country_names", "iso_codes")).alias("reporter_desc", "reporter_iso")
+    return named.where(valid).select("configuration", pairs), named.where(~valid).select("configuration")
+
+
 def confirm_country_pairs(pairs: DataFrame, reports: DataFrame) -> DataFrame:
     """Count the reports filed under each pair of name and code. An ``unseen`` pair hints at misaligned lists."""
     filed = reports.groupBy(F.col("reporter_desc").alias("country_name"), F.col("reporter_iso").alias("iso")).count()

@@ -37,6 +37,7 @@ class Target:
     settings: Sequence[str] = ()
 
 
+_HOLDERS = ("default_policy", "country_names", "country_isos")
 _REQUEST = ("requested_periods", "flows")
 _CLEANING = ("last_year", "excluded_iso", "kept_columns")
 _PANEL = (*_CLEANING, "panel_flows", "trim_quantile", "policy_flag")
@@ -46,13 +47,13 @@ TARGETS = {
         publishing.publish_policy_coverage,
         CSV,
         tables=["policy_codes", "hs_classification", "countries"],
-        settings=["default_policy"],
+        settings=_HOLDERS,
     ),
     "placebo_coverage": Target(
         publishing.publish_placebo_coverage,
         CSV,
         tables=["placebo_codes", "hs_classification", "countries"],
-        settings=["default_policy", "placebo_chapters"],
+        settings=[*_HOLDERS, "placebo_chapters"],
     ),
     "production_ingest": Target(
         publishing.publish_production_extract,
@@ -157,10 +158,10 @@ def _update(study: Study, name: str, target: Target, outputs: Mapping[str, Outpu
 
 
 def _fingerprint(study: Study, target: Target, upstream: Sequence[Output]) -> str:
-    spark = study.spark
+    spark, stored = study.spark, filter(study.is_stored, target.tables)
     basis = {
         "settings": {name: getattr(study.config, name) for name in target.settings},
-        "tables": {name: files.data_files(spark, table_path(spark, study.data_dir, name)) for name in target.tables},
+        "tables": {name: files.data_files(spark, table_path(spark, study.data_dir, name)) for name in stored},
         "upstream": [output.written and output.path.removeprefix(study.folder) for output in upstream],
     }
     return hashlib.sha256(json.dumps(basis, sort_keys=True).encode()).hexdigest()[:16]

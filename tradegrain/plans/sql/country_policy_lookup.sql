@@ -1,2 +1,2 @@
 -- uses: policy_holders
-SELECT *, (SELECT count(*) FROM trade_reports r WHERE r.reporter_iso = h.reporter_iso) AS reports FROM policy_holders h
+SELECT * FROM policy_holders

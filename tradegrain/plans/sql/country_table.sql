@@ -1,3 +1,4 @@
 -- uses: country_pairs
-SELECT DISTINCT country_name, iso, (SELECT count(*) FROM trade_reports WHERE reporter_iso = iso) AS reports
-FROM country_pairs
+SELECT *, 'ok' AS status FROM country_pairs
+UNION ALL
+SELECT group_name, 0, NULL, NULL, 'rejected' FROM country_groups WHERE len(country_names) <> len(iso_codes)

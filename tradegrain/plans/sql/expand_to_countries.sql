@@ -1,6 +1,2 @@
 -- uses: policy_coverage
-SELECT *, (
-    SELECT count(*) FROM trade_reports r
-    WHERE r.reporter_iso = c.reporter_iso AND period = year_implementation AND cmd_code = code
-) AS reports
-FROM policy_coverage c
+SELECT * FROM policy_coverage

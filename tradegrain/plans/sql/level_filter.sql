@@ -1,3 +1 @@
-SELECT * EXCLUDE (description),
-       (SELECT count(*) FROM trade_reports WHERE classification_code = classification AND cmd_code = code) AS reports
-FROM hs_classification WHERE level = '6'
+SELECT * FROM hs_classification WHERE level = '6'

@@ -1,2 +1 @@
-SELECT *, (SELECT count(*) FROM trade_reports WHERE left(cmd_code, 4) = code) AS reports
-FROM placebo_codes WHERE level = '4' AND parent_code IN ('06', '07', '08', '09', '10', '11')
+SELECT * FROM placebo_codes WHERE level = '4' AND parent_code IN ('06', '07', '08', '09', '10', '11')

@@ -1,3 +1,3 @@
 -- uses: regulated_subheadings
-SELECT *, (SELECT count(*) FROM trade_reports WHERE cmd_code = code) AS reports FROM regulated_subheadings
+SELECT * FROM regulated_subheadings
 ORDER BY year_signature NULLS FIRST, year_implementation NULLS FIRST, code NULLS FIRST

@@ -1 +1 @@
-SELECT * EXCLUDE (cmd_desc) FROM trade_reports UNION ALL BY NAME SELECT * FROM trade_revisions
+SELECT * FROM trade_reports UNION ALL BY NAME SELECT * FROM trade_revisions

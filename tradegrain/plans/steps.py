@@ -1,11 +1,8 @@
-"""Single steps of the data preparation, each run on its own so that its effect can be inspected.
-
-Steps over the hand-kept lists also count the ``reports`` that each of their rows reaches.
-"""
+"""Single steps of the data preparation, each run on its own so that its effect can be inspected."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradegrain.analyses.links import REGULATED
@@ -29,13 +26,6 @@ def _passing(study: Study, rule: str) -> DataFrame:
     return _records(study).where(cleaning.cleaning_rules(study.config)[rule])
 
 
-def _with_reach(study: Study, entries: DataFrame, **matches: Column) -> DataFrame:
-    """Add the number of reports in which each expression of ``matches`` equals the entry's column of that name."""
-    counts = study.reports.groupBy(*[value.alias(name) for name, value in matches.items()]).count()
-    reached = entries.join(counts, list(matches), "left")
-    return reached.select(*entries.columns, measures.or_zero("count").alias("reports"))
-
-
 # Reading and writing
 
 
@@ -63,10 +53,9 @@ def scan_csv_inferred(
 
 
 def country_table(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The countries that result from pairing configured names and codes by position."""
-    study = Study(spark, data_dir, config)
-    pairs = groups.pair_country_lists(study.table("country_groups")).where(F.col("place") > 0)
-    return _with_reach(study, pairs.select("country_name", "iso").distinct(), iso=F.col("reporter_iso"))
+    """Each group's names and codes paired by position, or one ``rejected`` row if its lists differ in length."""
+    pairs = groups.pair_country_lists(Study(spark, data_dir, config).table("country_groups"))
+    return pairs.withColumn("status", F.when(F.col("place") > 0, "ok").otherwise("rejected"))
 
 
 def trade_extract(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -168,16 +157,12 @@ def exclude_self_trade(spark: SparkSession, data_dir: str, config: StudyConfig =
 
 def level_filter(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The hierarchy's subheadings."""
-    study = Study(spark, data_dir, config)
-    entries = hierarchy.at_level(study.hierarchy, hierarchy.SUBHEADING).drop("description")
-    return _with_reach(study, entries, classification=F.col("classification_code"), code=F.col("cmd_code"))
+    return hierarchy.at_level(Study(spark, data_dir, config).hierarchy, hierarchy.SUBHEADING)
 
 
 def placebo_selection(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The listed headings of the configured comparison group."""
-    study = Study(spark, data_dir, config)
-    entries = coverage.headings_in_chapters(study.table("placebo_codes"), config.placebo_chapters)
-    return _with_reach(study, entries, code=codes.heading_of())
+    return coverage.headings_in_chapters(Study(spark, data_dir, config).table("placebo_codes"), config.placebo_chapters)
 
 
 def product_prefix_filter(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -194,7 +179,7 @@ def leaf_items(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT
 
 def trim_low_outliers(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The cleaned imports of all products, without the smallest weights and values."""
-    records = panels.panel_records(Study(spark, data_dir, config).reports, config)
+    records = panels.clean_panel_flows(Study(spark, data_dir, config).reports, config)
     return panels.trim_low_outliers(records, config.trim_quantile)
 
 
@@ -204,22 +189,18 @@ def trim_low_outliers(spark: SparkSession, data_dir: str, config: StudyConfig =
 def hs_disaggregate(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The subheadings that stand for the headings which the laws list."""
     study = Study(spark, data_dir, config)
-    entries = hierarchy.disaggregate(study.table("policy_codes"), study.hierarchy, hierarchy.HEADING)
-    return _with_reach(study, entries, code=F.col("cmd_code"))
+    return hierarchy.disaggregate(study.table("policy_codes"), study.hierarchy, hierarchy.HEADING)
 
 
 def country_policy_lookup(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The laws that each regulating country holds."""
     study = Study(spark, data_dir, config)
-    entries = coverage.country_policies(study.subheadings(REGULATED), study.table("countries"), config.default_policy)
-    return _with_reach(study, entries, reporter_iso=F.col("reporter_iso"))
+    return coverage.country_policies(study.subheadings(REGULATED), study.table("countries"), config.default_policy)
 
 
 def expand_to_countries(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The laws' subheadings for every country that holds the law."""
-    study = Study(spark, data_dir, config)
-    key = {"reporter_iso": F.col("reporter_iso"), "year_implementation": F.col("period"), "code": F.col("cmd_code")}
-    return _with_reach(study, study.coverage(REGULATED), **key)
+    return Study(spark, data_dir, config).coverage(REGULATED)
 
 
 def attach_parent_code(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -236,7 +217,7 @@ def attach_policy_flag(spark: SparkSession, data_dir: str, config: StudyConfig =
 
 def mirror_join(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The mirror flows of all products, regulated or not."""
-    return mirror.mirror_flows(Study(spark, data_dir, config).cleaned)
+    return mirror.mirror_reports(Study(spark, data_dir, config).reports, config)
 
 
 # Aggregates, orders and unions
@@ -275,8 +256,7 @@ def sort_panel(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT
 
 def sort_codes(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The laws' subheadings in the order in which coverage is published."""
-    study = Study(spark, data_dir, config)
-    return _with_reach(study, study.subheadings(REGULATED), code=F.col("cmd_code")).orderBy(*coverage.COVERAGE_ORDER)
+    return Study(spark, data_dir, config).subheadings(REGULATED).orderBy(*coverage.COVERAGE_ORDER)
 
 
 def rank_exporters(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -294,7 +274,7 @@ def union_strict(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAU
 def union_relaxed(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Reports and revisions as one log of arrivals, although their columns differ."""
     study = Study(spark, data_dir, config)
-    return columns.union_relaxed([study.reports.drop("cmd_desc"), study.table("trade_revisions")])
+    return columns.union_relaxed([study.reports, study.table("trade_revisions")])
 
 
 # Expressions

@@ -16,6 +16,7 @@ from tradegrain.operators import cleaning, coverage, current, extracts, groups,
 from tradegrain.operators.columns import union_labelled
 from tradegrain.operators.joins import keep_listed, lookup
 from tradegrain.scratch import materialize, scratch_path
+from tradegrain.sources.literals import country_table
 from tradegrain.sources.tables import read_table
 
 DATA_SETS = (REGULATED, PLACEBO)
@@ -33,7 +34,13 @@ class Study:
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
-        return read_table(self.spark, self.data_dir, name)
+        if not self.is_stored(name):
+            return country_table(self.spark, self.config.country_names, self.config.country_isos or ())
+        return read_table(self.spark, self.data_dir, name, self.config.csv_line_breaks)
+
+    def is_stored(self, name: str) -> bool:
+        """Whether an input table comes from the data folder and not from the configuration."""
+        return name != "countries" or self.config.country_names is None
 
     def output(self, name: str) -> str:
         """Where the job's output of that name goes."""
@@ -100,7 +107,7 @@ class Study:
     def mirror_flows(self, prefix: str = "") -> DataFrame:
         """The mirror flows of the regulated products that start with ``prefix``."""
         extract = mirror.of_product_family(self.extract(self.products()), prefix)
-        return mirror.mirror_flows(cleaning.clean_reports(extract, self.config))
+        return mirror.mirror_reports(extract, self.config)
 
     def latest(self, products: DataFrame | None = None) -> DataFrame:
         """One current report per record, optionally only for the ``cmd_code`` values of ``products``."""
