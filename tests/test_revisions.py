@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pandas as pd
+
 from tests.rows import day, report, table
 from tests.support import assert_matches_sql, assert_same_rows
 from tradegrain.operators import current, revisions
 from tradegrain.plans import revisions as jobs
 from tradegrain.plans.study import Study
+from tradegrain.sources.schemas import RECORD_KEY
 from tradegrain.sources.versioned import KeyedTable
 
 
@@ -36,6 +39,15 @@ def test_a_stopped_or_repeated_merge_gives_the_same_table(spark, small_dir, tmp_
         assert_matches_sql(jobs.apply_revisions(spark, small_dir, out_dir=str(tmp_path)), small_dir, "apply_revisions")
 
 
+def test_rejected_revisions_are_filed_with_a_reason(spark, awkward_dir, tmp_path):
+    jobs.apply_revisions(spark, awkward_dir, out_dir=str(tmp_path))
+    (snapshot,) = (tmp_path / "rejected_revisions").glob("*/")
+    filed, feed = pd.read_parquet(snapshot), pd.read_parquet(f"{awkward_dir}/trade_revisions.parquet")
+    unplaceable = feed[feed[[*RECORD_KEY, "released_at"]].isna().any(axis=1)]
+    assert set(filed["revision_id"]) == set(unplaceable["revision_id"]) != set()
+    assert filed["reason"].str.startswith("null_").all()
+
+
 def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, awkward_dir, tmp_path):
     study = Study(spark, awkward_dir)
     rebuilt = current.reconciled_flows(revisions.revised_reports(study.reports, study.table("trade_revisions")))

@@ -6,18 +6,21 @@ import csv
 import json
 import math
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.rows import day, table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, sql_frame
+from tradegrain.plans import exchange
 from tradegrain.sources import responses
 from tradegrain.sources.formats import CSV, GZIP_PARQUET, SEMICOLON_CSV, read_csv_as_text
 from tradegrain.sources.inference import infer_column_kinds, read_csv_inferred
 from tradegrain.sources.literals import literal_table
-from tradegrain.sources.tables import read_table
+from tradegrain.sources.tables import read_landed_reports, read_table
 from tradegrain.sources.versioned import AppendTable, KeyedTable
 
 # Deliberately awkward text, made up for the test.
@@ -134,6 +137,55 @@ def test_drifting_fields_are_widened_into_one_table(spark):
     assert_same_rows(stacked, [("070110", 1.0, None, 1), ("440310", 2.5, "x", -2)])
 
 
+def test_of_a_repeated_key_the_last_value_counts(spark):
+    parsed = answers(spark, ['{"data":1,"data":[{"netWgt":1,"netWgt":2}]}'])
+    assert_same_rows(responses.typed_records(parsed).select("net_wgt"), [(2.0,)])
+
+
+def test_long_whole_numbers_are_typed_as_written_and_stored_without_loss(spark, tmp_path):
+    record = {"fits": 2**63 - 1, "wide": -12345678901234567890, "huge": 10**45 + 1, "text": f'\\":{10**20},'}
+    body = json.dumps({"data": [record | {"list": [10**20]}, {"wide": 7}]})[:-3] + f',"fraction":{10**20}.0}}]}}'
+    table(spark, "trade_responses", [{"http_status": 200, "body": body}]).write.parquet(f"{tmp_path}/trade_responses.parquet")
+    schema = exchange.response_schema_union(spark, str(tmp_path), out_dir=str(tmp_path))
+    types = {"fits": "long", "wide": "long", "huge": "long", "text": "string", "list": "string", "fraction": "double"}
+    assert dict(schema.select("field_name", "common_type").collect()) == types
+    stored = spark.read.parquet(f"{tmp_path}/response_records").orderBy("wide").first().asDict()
+    assert stored == record | {"huge": str(10**45 + 1), "list": f"[{10**20}]", "fraction": None}
+
+
+def test_unusable_answers_are_filed_with_a_reason(spark, small_dir, tmp_path):
+    exchange.response_extract(spark, small_dir, out_dir=str(tmp_path))
+    reasons = {200: "bad_body", 0: "no_answer"}
+    unusable = sql_frame(small_dir, "judged_responses").query("not usable").fillna({"http_status": 0}).itertuples()
+    expected = [(row.response_id, reasons.get(row.http_status, "http_error")) for row in unusable]
+    assert expected
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/unusable_responses").select("response_id", "reason"), expected)
+
+
+def test_landed_batches_are_widened_and_only_annual_goods_are_kept(spark, tmp_path):
+    usual = {"reporterISO": "AAA", "reporterDesc": "A", "flowCode": "M", "partnerISO": "BBB", "partnerDesc": "B"}
+    whole = usual | {"period": 2013, "cmdCode": 440310, "netWgt": 1, "primaryValue": 2}
+    fractional = usual | {"primaryValue": 2.5, "cmdCode": "070110", "period": "2014", "freqCode": "A"}
+    folder = tmp_path / "trade_reports.batches"
+    (folder / "week [2]+").mkdir(parents=True)
+    pq.write_table(pa.Table.from_pylist([whole]), folder / "first")
+    pq.write_table(pa.Table.from_pylist([fractional, fractional | {"freqCode": "M"}]), folder / "week [2]+" / "part")
+    pq.write_table(pa.table({"netWgt": pa.array([], pa.string())}), folder / "empty")
+    expected = [("2013", "440310", 1.0, 2.0), ("2014", "070110", None, 2.5)]
+    reports = read_table(spark, str(tmp_path), "trade_reports")
+    assert_same_rows(reports.select("period", "cmd_code", "net_wgt", "primary_value"), expected)
+    assert_same_rows(read_landed_reports(spark, str(folder)).select("delivery"), [("first",), ("week [2]+",)])
+
+
+def test_a_csv_file_without_line_breaks_is_shared_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    (tmp_path / "countries.csv").write_text("reporter_desc,reporter_iso\n" + "Land,AAA\n" * 1000)
+    rows = read_table(session, str(tmp_path), "countries", csv_line_breaks=False)
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 1 and sum(sizes) == 1000
+
+
 def pairs(spark, *rows):
     return literal_table(spark, rows, "key string, value int")
 
@@ -157,3 +209,11 @@ def test_a_stopped_or_repeated_write_does_not_change_a_table(spark, tmp_path):
     for _ in range(2):
         stored.append(pairs(spark, ("b", 2)), 1)
     assert_same_rows(stored.read(), [("a", 1), ("b", 2)])
+
+
+def test_merging_commits_keeps_the_rows_and_the_state_before_the_last(spark, tmp_path):
+    stored = AppendTable(spark, str(tmp_path), pairs(spark).schema, ["key"], ["value"], fan_in=2)
+    for number in (0, 1, 2, 3, 4, 4):
+        stored.append(pairs(spark, ("ab"[number % 2], number)), number)
+    assert_same_rows(stored.read(), [("ab"[number % 2], number) for number in range(5)])
+    assert stored.read(before=4).count() == 4 and len(stored.read(before=4).inputFiles()) == 2

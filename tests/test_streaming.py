@@ -10,11 +10,12 @@ import pytest
 
 from tests.rows import day, report, table
 from tests.support import assert_matches_sql, assert_same_rows
-from tradegrain import DEFAULT_CONFIG
+from tradegrain import DEFAULT_CONFIG, StudyConfig
 from tradegrain.plans.catalog import JOBS
 from tradegrain.sources.schemas import SCHEMAS
 from tradegrain.streaming import reports, revisions
 from tradegrain.streaming.backfill import Backfill
+from tradegrain.streaming.history import PERIOD_SLOTS, History
 from tradegrain.streaming.runner import read_inbox
 
 
@@ -52,6 +53,27 @@ def test_a_stopped_backfill_is_taken_up_where_it_ended(spark, small_dir, tmp_pat
     assert_matches_sql(result, small_dir, "stream_release_windows")
 
 
+def test_a_backfill_delivers_rows_without_a_landing_time(spark, small_dir, tmp_path):
+    download = pq.read_table(Path(small_dir, "trade_reports.parquet")).drop_columns("landed_at")
+    pq.write_table(download, tmp_path / "trade_reports.parquet.gzip")
+    result = JOBS["stream_clean_trade"](spark, str(tmp_path), StudyConfig(stream_partitions=3), str(tmp_path / "out"))
+    assert_matches_sql(result, small_dir, "clean_trade")
+    assert len(list(tmp_path.glob("out/*/checkpoints/table/state/0/[0-9]*"))) == 3
+
+
+def test_a_small_batch_opens_only_the_period_that_it_touches(spark, tmp_path):
+    rows = [report("AAA", "X", partner, 1.0, period=str(year)) for year in (2012, 2013, 2014) for partner in "BCDE"]
+    stored = table(spark, "trade_reports", rows)
+    history = History(stored, str(tmp_path))
+    history.remember(history.with_earlier(stored, 0), 0)
+    others = [path for path in tmp_path.rglob("*.parquet") if path.parent.name != f"slot={2013 % PERIOD_SLOTS}"]
+    for path in others:
+        path.write_text("deliberately damaged for the test, so that reading it would fail")
+    touched = history.with_earlier(table(spark, "trade_reports", [report("B", "M", "AAA", 2.0)]), 1)
+    assert len(others) == 2
+    assert_same_rows(touched.select("period", "partner_iso", "known"), [("2013", "B", True), ("2013", "AAA", False)])
+
+
 def deliver(spark, tmp_path, name, rows):
     table(spark, name, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
     return read_inbox(spark, str(tmp_path / "inbox"), name)

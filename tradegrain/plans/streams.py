@@ -52,8 +52,8 @@ def stream_revision_upsert(
     spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
     """Maintain the newest revision per record from a feed that repeats and reorders its messages."""
-    study = Study(spark, data_dir, config, out_dir)
-    return _follow(study, "stream_revision_upsert", revisions.maintain_newest_revisions, table="trade_revisions")
+    job = partial(revisions.maintain_newest_revisions, config=config)
+    return _follow(Study(spark, data_dir, config, out_dir), "stream_revision_upsert", job, table="trade_revisions")
 
 
 def stream_release_windows(
@@ -61,7 +61,8 @@ def stream_release_windows(
 ) -> DataFrame:
     """Monitor how many records each reporter releases per week, and how many of them land late."""
     study = Study(spark, data_dir, config, out_dir)
-    return _follow(study, "stream_release_windows", reports.maintain_release_windows, ["reporter_iso", "released_at"])
+    job = partial(reports.maintain_release_windows, config=config)
+    return _follow(study, "stream_release_windows", job, ["reporter_iso", "released_at"])
 
 
 def stream_year_readiness(

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,9 @@ from tradegrain.sources.literals import literal_table
 
 _MARKER = ".done"
 
+# With a number appended, the kind of a commit that holds all rows since that number.
+_MERGED = "since"
+
 
 class Commit(NamedTuple):
     """A complete change: its place in the table's history, what it holds, and where."""
@@ -37,7 +41,7 @@ class _CommitFolder:
     schema: StructType
 
     def commits(self, before: int | None = None) -> list[Commit]:
-        """Complete commits in order. A number that was written twice counts once, as a snapshot if one is."""
+        """Complete commits in order. A number that was written twice counts once, in its merged form if any."""
         by_number = {}
         for marker in files.matching_names(self.spark, self.path, f"*{_MARKER}"):
             name = marker.removesuffix(_MARKER)
@@ -45,11 +49,13 @@ class _CommitFolder:
             by_number[int(number)] = Commit(int(number), kind, f"{self.path}/{name}")
         return [commit for commit in by_number.values() if before is None or commit.number < before]
 
-    def _write(self, rows: DataFrame, kind: str, number: int | None) -> None:
-        if number is None:
-            number = max((commit.number + 1 for commit in self.commits()), default=0)
+    def _next_number(self) -> int:
+        return max((commit.number + 1 for commit in self.commits()), default=0)
+
+    def _write(self, rows: DataFrame, kind: str, number: int | None, partition_by: Sequence[str] = ()) -> None:
+        number = self._next_number() if number is None else number
         folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.withColumn("_commit", F.lit(number).cast("bigint")).write.parquet(folder)
+        rows.withColumn("_commit", F.lit(number).cast("bigint")).write.partitionBy(*partition_by).parquet(folder)
         files.write_text(self.spark, folder + _MARKER, "")
 
     def _read(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
@@ -60,15 +66,50 @@ class _CommitFolder:
 
 @dataclass(frozen=True)
 class AppendTable(_CommitFolder):
-    """A table that only grows. Appending again under the same number adds nothing."""
+    """A table that only grows. Appending again under the same number adds nothing.
+
+    Each commit has a folder per value of ``partition_by``, and its files are sorted by ``sort_by``, so filters on
+    either skip data. After every ``fan_in`` commits those are merged, after every ``fan_in`` merges those again, and
+    so on. A read then opens only a few commits, and a row is rewritten only a few times.
+    """
+
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    fan_in: int = 8
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows, by default under the next free number."""
-        self._write(rows.select(*self.schema.names), "rows", number)
+        number = self._next_number() if number is None else number
+        span = 1
+        while number and number % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        # The new commit stays on its own, so that a batch that is run again can read the table without it.
+        recent = [commit for commit in self._live(number) if commit.number >= number - span]
+        if len(recent) > 1:
+            self._store(self._read_all(recent), f"{_MERGED}{number - span}", number - 1)
+        self._store(rows, "rows", number)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood before a commit number."""
-        return self._read(self.commits(before), self.schema)
+        return self._read_all(self._live(before))
+
+    def _live(self, before: int | None) -> list[Commit]:
+        live = []
+        for commit in self.commits(before):
+            if commit.kind.startswith(_MERGED):
+                live = [earlier for earlier in live if earlier.number < int(commit.kind.removeprefix(_MERGED))]
+            live.append(commit)
+        return live
+
+    def _read_all(self, commits: Sequence[Commit]) -> DataFrame:
+        scans = [self._read([commit], self.schema) for commit in commits] or [self._read([], self.schema)]
+        return reduce(DataFrame.unionByName, scans).select(*self.schema.names)
+
+    def _store(self, rows: DataFrame, kind: str, number: int) -> None:
+        rows, layout = rows.select(*self.schema.names), [*self.partition_by, *self.sort_by]
+        if layout:
+            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*layout)
+        self._write(rows, kind, number, self.partition_by)
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,10 @@ from tradegrain.sources import files
 
 
 class Backfill:
-    """A table's rows, unchanged, cut into deliveries that cover equal, consecutive spans of landing time."""
+    """A table's rows, unchanged, cut into deliveries that cover equal, consecutive spans of landing time.
+
+    Rows without a landing time come with the first delivery.
+    """
 
     def __init__(self, history: DataFrame, deliveries: int = 3):
         landed = F.unix_seconds("landed_at")
@@ -30,6 +33,6 @@ class Backfill:
             if not files.exists(spark, path):
                 since, until = (F.col("landed_at") >= F.timestamp_seconds(F.lit(edge)) for edge in (start, end))
                 staged = f"{inbox}-staging/{uuid.uuid4().hex}"
-                self.history.where(since & ~until).write.parquet(staged)
+                self.history.where(F.coalesce(since & ~until, F.lit(start == self._starts[0]))).write.parquet(staged)
                 files.move_into_place(spark, staged, path)
             yield

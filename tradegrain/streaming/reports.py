@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradegrain.config import StudyConfig
+from tradegrain.config import DEFAULT_CONFIG, StudyConfig
 from tradegrain.functions.measures import is_finite
 from tradegrain.operators import mirror
 from tradegrain.operators.cleaning import filter_reports
 from tradegrain.operators.extracts import in_requested_periods_and_flows, select_trade
+from tradegrain.operators.joins import inner_join
 from tradegrain.operators.panels import MEASURES
-from tradegrain.scratch import materialize
 from tradegrain.sources.versioned import AppendTable, KeyedTable
+from tradegrain.streaming.history import History
 from tradegrain.streaming.runner import catch_up
 
 _HOUR_MICROS = 3_600_000_000
@@ -36,45 +37,54 @@ def append_clean_records(reports: DataFrame, folder: str, config: StudyConfig) -
     seen = stamped.groupBy(*records.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     table = AppendTable(reports.sparkSession, f"{folder}/table", records.schema)
     writer = seen.where("is_new").writeStream.outputMode("update").foreachBatch(table.append)
-    catch_up(reports.sparkSession, folder, table=writer)
+    catch_up(reports.sparkSession, folder, config.stream_partitions, table=writer)
     return table.read()
 
 
 def append_mirror_matches(reports: DataFrame, folder: str, config: StudyConfig, wait_days: int = 365) -> DataFrame:
     """Append each pair of an export and an import report that land within ``wait_days`` of each other.
 
-    A batch is joined to the stored reports that landed within reach of it, and the scan skips all others.
-    Unlike a join of two streams, this needs no watermark, so it drops no late file, and Spark can split a hot key.
+    A batch is joined to the stored reports of its own corridors, which are read once. Unlike a join of two streams,
+    this needs no watermark, so it drops no late file. Reports without a landing time pair with nothing.
     """
     spark, wait = reports.sparkSession, wait_days * 24 * _HOUR_MICROS
     records = filter_reports(reports, config, ["landed_at"])
-    seen = AppendTable(spark, f"{folder}/records", records.schema)
-    matches = AppendTable(spark, f"{folder}/table", _pairs(records, records, wait).schema)
+    history = History(records, f"{folder}/records")
+    exports, imports, keys = _sides(records)
+    columns = [*keys, *(measure + suffix for suffix in ("_exp", "_imp") for measure in MEASURES)]
+    schema = exports.join(imports, keys).select(*columns, "landed_at_exp", "landed_at_imp").schema
+    matches = AppendTable(spark, f"{folder}/table", schema)
 
     def update(batch: DataFrame, number: int) -> None:
-        batch, landed = materialize(batch.distinct()), F.unix_micros("landed_at")
-        reach = batch.agg(F.min(landed) - wait, F.max(landed) + wait).fillna(0).first()
-        earlier = seen.read(before=number).where(F.col("landed_at").between(*map(_moment, reach)))
-        new = materialize(batch.join(earlier, [batch[c].eqNullSafe(earlier[c]) for c in batch.columns], "left_anti"))
-        matches.append(_pairs(new, earlier.union(new), wait).union(_pairs(earlier, new, wait)), number)
-        seen.append(new, number)
-
-    catch_up(spark, folder, table=records.writeStream.foreachBatch(update))
+        touched = history.with_earlier(batch, number)
+        matches.append(_new_pairs(touched, wait), number)
+        history.remember(touched, number)
+
+    catch_up(spark, folder, config.stream_partitions, table=records.writeStream.foreachBatch(update))
     return matches.read()
 
 
-def _moment(micros: int) -> Column:
-    return F.timestamp_micros(F.lit(micros))
+def _sides(records: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The exports, the imports and the columns in which a pair agrees."""
+    exports, imports = (mirror.one_side_flows(records, flow, [*MEASURES, "landed_at", "known"]) for flow in "XM")
+    return exports, imports, [column for column in exports.columns if column in imports.columns]
+
+
+def _new_pairs(touched: DataFrame, wait_micros: int) -> DataFrame:
+    """The pairs that landed in time and of which at least one side was not yet ``known``.
+
+    Both conditions are part of the join key, so old pairs and reports that are years apart are never compared.
+    """
 
+    def era(micros: Column) -> Column:
+        return F.floor(micros / (2 * wait_micros + 1))
 
-def _pairs(exporting: DataFrame, importing: DataFrame, wait_micros: int) -> DataFrame:
-    """The exports among the first records with their mirror imports among the second, if they landed in time."""
-    measures = [*MEASURES, "landed_at"]
-    exports, imports = mirror.one_side_flows(exporting, "X", measures), mirror.one_side_flows(importing, "M", measures)
-    keys = [column for column in exports.columns if column in imports.columns]
-    in_time = F.abs(F.unix_micros("landed_at_exp") - F.unix_micros("landed_at_imp")) <= wait_micros
-    figures = [f"{measure}{suffix}" for suffix in ("_exp", "_imp") for measure in MEASURES]
-    return exports.join(imports, keys).where(in_time).select(*keys, *figures, "landed_at_exp", "landed_at_imp")
+    exports, imports, keys = _sides(touched.dropna(subset=["landed_at", "cmd_code"]))
+    exported, imported = F.unix_micros("landed_at_exp"), F.unix_micros("landed_at_imp")
+    exports = exports.withColumn("era", F.explode(F.sequence(era(exported - wait_micros), era(exported + wait_micros))))
+    wanted = F.when(F.col("known_imp"), F.lit([False])).otherwise(F.lit([False, True]))
+    imports = imports.withColumn("era", era(imported)).withColumn("known_exp", F.explode(wanted))
+    return inner_join(exports, imports, [*keys, "era", "known_exp"]).where(F.abs(exported - imported) <= wait_micros)
 
 
 def maintain_gap_totals(reports: DataFrame, folder: str, products: DataFrame, config: StudyConfig) -> DataFrame:
@@ -86,31 +96,22 @@ def maintain_gap_totals(reports: DataFrame, folder: str, products: DataFrame, co
     spark = reports.sparkSession
     requested = select_trade(mirror.of_product_family(reports, config.product_prefix), products, config)
     records = filter_reports(requested, config)
-    seen = AppendTable(spark, f"{folder}/records", records.schema)
+    history = History(records, f"{folder}/records")
     totals = KeyedTable(spark, f"{folder}/table", StructType.fromDDL(_GAP_TOTALS), ["exporter_iso"])
 
     def update(batch: DataFrame, number: int) -> None:
-        touched = _touched_records(seen.read(before=number), materialize(batch))
+        touched = history.with_earlier(batch, number)
         now, so_far = touched.withColumn("sign", F.lit(1)), touched.where("known").withColumn("sign", F.lit(-1))
         changes = _gap_contributions(mirror.mirror_flows(now.union(so_far).drop("known")))
         summed = totals.read(before=number).union(changes).groupBy("exporter_iso").sum()
         totals.replace(summed.toDF(*totals.schema.names), number)
-        seen.append(touched.where(~F.col("known")), number)
+        history.remember(touched, number)
 
-    catch_up(spark, folder, table=records.writeStream.foreachBatch(update))
+    catch_up(spark, folder, config.stream_partitions, table=records.writeStream.foreachBatch(update))
     mean = F.try_divide(F.col("gap_sum").cast("double"), F.col("flow_rows") - F.col("undefined_rows"))
     return totals.read().withColumn("defined_index", mean).drop("gap_sum")
 
 
-def _touched_records(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The distinct records of every country pair, period and product in a batch, and whether each was ``known``."""
-    pair = F.least("reporter_iso", "partner_iso"), F.greatest("reporter_iso", "partner_iso")
-    corridor = F.xxhash64("period", "cmd_code", *pair).alias("corridor")
-    earlier = stored.select("*", corridor).join(batch.select(corridor).distinct(), "corridor", "left_semi")
-    both = earlier.select(*batch.columns, F.lit(True).alias("known")).union(batch.select("*", F.lit(False)))
-    return materialize(both.groupBy(*batch.columns).agg(F.bool_or("known").alias("known")))
-
-
 def _gap_contributions(flows: DataFrame) -> DataFrame:
     gap, sign = mirror.value_gap(), F.col("sign")
     return flows.select(
@@ -121,7 +122,9 @@ def _gap_contributions(flows: DataFrame) -> DataFrame:
     )
 
 
-def maintain_release_windows(reports: DataFrame, folder: str, late_hours: int = 168) -> DataFrame:
+def maintain_release_windows(
+    reports: DataFrame, folder: str, config: StudyConfig = DEFAULT_CONFIG, late_hours: int = 168
+) -> DataFrame:
     """Keep counts per reporter and week of release. There is no watermark, so a late row corrects its week."""
     delay = F.unix_micros("landed_at") - F.unix_micros("released_at")
     # Windows count from 1 January 1970 in UTC, a Thursday; four days on is a Monday.
@@ -136,7 +139,8 @@ def maintain_release_windows(reports: DataFrame, folder: str, late_hours: int =
         )
     )
     table = KeyedTable(reports.sparkSession, f"{folder}/table", counts.schema, ["window_start", "reporter_iso"])
-    catch_up(reports.sparkSession, folder, table=counts.writeStream.outputMode("update").foreachBatch(table.upsert))
+    writer = counts.writeStream.outputMode("update").foreachBatch(table.upsert)
+    catch_up(reports.sparkSession, folder, config.stream_partitions, table=writer)
     return table.read()
 
 
@@ -158,7 +162,8 @@ def maintain_year_readiness(
         filings.upsert(batch, number)
         status.replace(year_readiness(filings.read(), quorum_percent), number)
 
-    catch_up(spark, folder, table=first_landings.writeStream.outputMode("update").foreachBatch(update))
+    writer = first_landings.writeStream.outputMode("update").foreachBatch(update)
+    catch_up(spark, folder, config.stream_partitions, table=writer)
     return status.read()
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradegrain.config import DEFAULT_CONFIG, StudyConfig
 from tradegrain.operators.revisions import newest_revisions, rejected_revisions
 from tradegrain.sources.schemas import RECORD_KEY
 from tradegrain.sources.versioned import KeyedTable
 from tradegrain.streaming.runner import catch_up
 
 
-def maintain_newest_revisions(revisions: DataFrame, folder: str) -> DataFrame:
+def maintain_newest_revisions(revisions: DataFrame, folder: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keep a table of the newest revision of every record that is not withdrawn, and return it.
 
     The stream's state remembers withdrawals too, so an older revision that comes late cannot revive a record.
@@ -27,6 +28,7 @@ def maintain_newest_revisions(revisions: DataFrame, folder: str) -> DataFrame:
     catch_up(
         spark,
         folder,
+        config.stream_partitions,
         table=newest.writeStream.outputMode("update").foreachBatch(update),
         rejected=rejected_revisions(revisions).writeStream.format("parquet").option("path", f"{folder}/rejected"),
     )

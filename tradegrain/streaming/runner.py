@@ -14,6 +14,10 @@ from tradegrain.sources.schemas import SCHEMAS
 # The most input in one micro-batch.
 BYTES_PER_BATCH = 16 * 2**30
 
+# The partitions of a stream's state if neither the study nor the session names a number.
+STATE_PARTITIONS = 32
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _SETTINGS_LOCK = Lock()
 
@@ -24,11 +28,14 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return reader.options(maxBytesPerTrigger=BYTES_PER_BATCH, recursiveFileLookup=True).parquet(inbox)
 
 
-def catch_up(spark: SparkSession, folder: str, **writers: DataStreamWriter) -> None:
-    """Run queries side by side, each from its own checkpoint, until they have processed all landed files."""
+def catch_up(spark: SparkSession, folder: str, partitions: int | None, **writers: DataStreamWriter) -> None:
+    """Run queries side by side, each from its own checkpoint, until they have processed all landed files.
+
+    A query that starts for the first time spreads its state over ``partitions``, and keeps that number for good.
+    """
     queries = []
     try:
-        with _SETTINGS_LOCK, _stream_defaults(spark):
+        with _SETTINGS_LOCK, _stream_settings(spark, partitions):
             for name, writer in writers.items():
                 writer = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}")
                 queries.append(writer.trigger(availableNow=True).start())
@@ -40,20 +47,23 @@ def catch_up(spark: SparkSession, folder: str, **writers: DataStreamWriter) -> N
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings that a query copies when it starts. Anything the session sets itself is left alone."""
+def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Settings that a query copies when it starts. Defaults yield to anything that the session sets itself."""
     defaults = {
         # State grows with the number of distinct records, so it belongs on disk and not on the heap.
         f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        _PARTITIONS: STATE_PARTITIONS,
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    before = {key: spark.conf.get(key, None) for key in defaults}
+    for key, default in defaults.items():
+        spark.conf.set(key, (partitions if key == _PARTITIONS else None) or before[key] or default)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
