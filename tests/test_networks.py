@@ -110,12 +110,24 @@ def test_communities_are_connected_and_as_good_as_greedy_merging(spark, medium_d
         Network(pairs).check(found[found["year"] == year])
 
 
-def test_a_crowded_year_is_shrunk_by_joins_first(spark):
+def test_the_size_of_a_task_does_not_change_the_communities(spark):
     chance = random.Random(5)
     rows = [
-        (2000, f"C{a:02}", f"C{b:02}", "440310", chance.lognormvariate(0, 1))
-        for a, b in combinations(range(60), 2)
-        if chance.random() < (0.5 if a // 15 == b // 15 else 0.02)
+        (year, f"C{a:02}", f"C{b:02}", "440310", chance.lognormvariate(0, 2) if year == 2000 else 1.0)
+        for year, countries in ((2000, 45), (2001, 27))
+        for a, b in combinations(range(countries), 2)
+        if chance.random() < (0.5 if a // 9 == b // 9 else 0.02)
     ]
     flows = literal_table(spark, rows, FLOWS)
-    Network(frame(flows)).check(frame(communities.trade_communities(flows, task_groups=25)))
+    found = communities.trade_communities(flows, task_groups=25)
+    assert_same_rows(found, communities.trade_communities(flows))
+    Network(frame(flows.where("year = 2000"))).check(frame(found.where("year = 2000")))
+
+
+def test_a_year_with_more_countries_than_a_task_holds(spark):
+    chance = random.Random(6)
+    pairs = [(a, b) for a in range(1600) for b in range(a + 1, a // 40 * 40 + 40)]
+    rows = [(2000, f"C{a:04}", f"C{b:04}", "440310", chance.lognormvariate(0, 1)) for a, b in pairs]
+    rows += [(2000, f"C{a:04}", f"C{(a + 40) % 1600:04}", "440310", 0.1) for a in range(0, 1600, 7)]
+    found = communities.trade_communities(literal_table(spark, rows, FLOWS))
+    assert_same_rows(found, [(2000, f"C{a:04}", f"C{a // 40 * 40:04}", 40) for a in range(1600)])

@@ -1,8 +1,9 @@
-"""Groups of countries that trade mostly among themselves, by raising modularity.
+"""Groups of countries that trade mostly among themselves, by greedy merging (Clauset, Newman and Moore, 2004).
 
-A year's network is merged greedily within one task (Clauset, Newman and Moore, 2004) once it is small
-enough. A larger network is first shrunk by joins: its lightest groups are absorbed by their best
-neighbours, and groups that no merge can improve are set aside. Every community is connected.
+The method always merges the two groups that raise modularity most. To run it on a network of any size, each round
+finds every tie's gain by joins and gives one task a year's most promising groups, with a bound on what any merge
+with the other groups could gain. The task merges for as long as its best merge beats that bound. So the merges are
+those of the sequential method, whatever the size of a task, and every community is connected.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradegrain.operators.grouping import apply_to_groups, greatest_per_key, keyed_schema
-from tradegrain.scratch import materialize
+from tradegrain.operators.grouping import apply_to_groups, keyed_schema
+from tradegrain.scratch import LoopState
 
 # The most groups merged within one task, which holds a square matrix of them.
 TASK_GROUPS = 1500
@@ -24,87 +25,87 @@ _GAIN_DECIMALS = 14
 
 def trade_communities(flows: DataFrame, task_groups: int = TASK_GROUPS) -> DataFrame:
     """Each year's countries with the smallest ISO code of their ``community`` and its size."""
+    if task_groups < 2:
+        raise ValueError("a task must hold at least two groups")
+    tie_state, choice_state, move_state, member_state = (LoopState() for _ in range(4))
     both_ways = F.stack(F.lit(2), "exporter_iso", "importer_iso", "importer_iso", "exporter_iso")
-    ties = _summed(flows.select("year", both_ways, "trade_value").toDF("year", "group", "other", "weight"))
-    members = ties.select("year", F.col("group").alias("iso"), "group").distinct()
-    light = 1 / (16 * task_groups)
-    while crowded := _crowded_years(ties, task_groups):
-        best = _best_merges(ties.where(F.col("year").isin(crowded)))
-        moves = materialize(_absorptions(best.where(F.col("volume") < light)))
-        # The very lightest go first. In the end, no more than task_groups can be too heavy to move.
-        light = min(4 * light, 1 / task_groups)
-        members = materialize(_relabel(members, "group", moves))
-        # Gains add up when groups merge, so a group without a positive gain will never have one.
-        settled = ties.where(F.col("year").isin(crowded)).join(best, ["year", "group"], "left_anti")
-        moves = moves.union(settled.select("year", "group", F.lit(None)).distinct())
-        ties = _summed(_relabel(_relabel(ties, "group", moves), "other", moves))
-    moves = apply_to_groups(ties, ["year"], _merge_greedily, keyed_schema(ties, ["year"], "mover string, host string"))
-    community = Window.partitionBy("year", "group")
-    return _relabel(members, "group", moves).select(
-        "year",
-        "iso",
-        F.min("iso").over(community).alias("community"),
-        F.count("*").over(community).alias("community_size"),
-    )
-
-
-def _summed(ties: DataFrame) -> DataFrame:
-    """A symmetric weight matrix in long form. The null group stands for all groups that were set aside."""
-    return materialize(ties.groupBy("year", "group", "other").agg(F.sum("weight").alias("weight")))
-
-
-def _crowded_years(ties: DataFrame, task_groups: int) -> list[int]:
-    sizes = ties.groupBy("year").agg(F.count_distinct("group"))
-    return [year for year, groups in sizes.collect() if groups > task_groups]
+    ties = flows.select("year", both_ways, "trade_value").toDF("year", "group", "other", "weight")
+    schema, members = keyed_schema(ties, ["year"], "mover string, host string"), None
+    while True:
+        ties, _ = tie_state.advance(ties.groupBy("year", "group", "other").agg(F.sum("weight").alias("weight")))
+        if members is None:
+            members = ties.select("year", F.col("group").alias("iso"), "group").distinct()
+        offers = _offers(ties)
+        chosen, found = choice_state.advance(_most_promising(offers, task_groups + 1), most=F.max("place"))
+        tasks = _seen_from(offers, chosen.where(F.col("place") <= task_groups))
+        moves, _ = move_state.advance(apply_to_groups(tasks, ["year"], _merge_greedily, schema))
+        members = _relabel(members, "group", moves)
+        if (found["most"] or 0) <= task_groups:
+            break
+        members, _ = member_state.advance(members)
+        ties = _relabel(_relabel(ties, "group", moves), "other", moves)
+    sizes = members.groupBy("year", "group").agg(F.count("*").alias("community_size"))
+    sized = members.join(sizes, ["year", "group"])
+    return sized.select("year", "iso", F.col("group").alias("community"), "community_size")
 
 
 def _relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    moved = rows.join(moves.withColumn(column, F.col("mover")), ["year", column], "left")
-    label = F.when(F.col("mover").isNull(), F.col(column)).otherwise(F.col("host"))
-    return moved.withColumn(column, label).select(*rows.columns)
+    moved = rows.join(moves.withColumnRenamed("mover", column), ["year", column], "left")
+    return moved.withColumn(column, F.coalesce("host", column)).select(*rows.columns)
 
 
-def _best_merges(ties: DataFrame) -> DataFrame:
-    """Each group's tie with the highest positive ``gain``. Weights and volumes become shares of the year's trade."""
+def _offers(ties: DataFrame) -> DataFrame:
+    """Every tie between two groups with its ``gain``. Weights and volumes become shares of the year's trade."""
     volumes = ties.groupBy("year", "group").agg(F.sum("weight").alias("volume"))
-    offers = (
+    return (
         ties.where(F.col("group") != F.col("other"))
         .join(volumes, ["year", "group"])
         .join(volumes.toDF("year", "other", "other_volume"), ["year", "other"])
         .join(ties.groupBy("year").agg(F.sum("weight").alias("total")), "year")
         .withColumns({name: F.col(name) / F.col("total") for name in ("weight", "volume", "other_volume")})
-        .withColumn("gain", F.round(F.col("weight") - F.col("volume") * F.col("other_volume"), _GAIN_DECIMALS))
+        .withColumn("gain", F.col("weight") - F.col("volume") * F.col("other_volume"))
     )
-    return materialize(greatest_per_key(offers.where(F.col("gain") > 0), ["year", "group"], ["gain", "other"]))
 
 
-def _absorptions(best: DataFrame) -> DataFrame:
-    """Merges that can all be made at once: a ``mover`` joins its best partner if that is the heavier ``host``.
+def _most_promising(offers: DataFrame, count: int) -> DataFrame:
+    """Each year's first groups by their best merge. Gains add up, so a group that has none now never will."""
+    loss = -F.round("gain", _GAIN_DECIMALS)
+    merge = F.struct(loss, F.least("group", "other"), F.greatest("group", "other"))
+    best = offers.where(loss < 0).groupBy("year", "group").agg(F.min(merge).alias("merge"))
+    place = F.row_number().over(Window.partitionBy("year").orderBy("merge", "group"))
+    return best.select("year", "group", place.alias("place")).where(F.col("place") <= count)
+
 
-    A group that is chosen as a host stays put, so the lightest groups move first. Movers are admitted in
-    order of attachment while the merge still pays, counting the volume of those admitted before them.
-    """
-    best = best.where(F.struct("volume", "group") < F.struct("other_volume", "other"))
-    movers = best.join(best.select("year", F.col("other").alias("group")).distinct(), ["year", "group"], "left_anti")
-    attachment = F.col("weight") / F.col("volume")
-    queue = Window.partitionBy("year", "other").orderBy(attachment.desc(), "group")
-    grown = F.col("other_volume") + (F.sum("volume").over(queue) - F.col("volume"))
-    admitted = movers.withColumn("pays", attachment > grown).where("pays")
-    return admitted.select("year", F.col("group").alias("mover"), F.col("other").alias("host"))
+def _seen_from(offers: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The offers with null in place of any group that is not chosen, and only the best of those that then coincide."""
+    for side in ("group", "other"):
+        marked = offers.join(chosen.withColumnRenamed("group", side), ["year", side], "left")
+        offers = marked.withColumn(side, F.when(F.isnotnull("place"), F.col(side))).drop("place")
+    return offers.groupBy("year", "group", "other").agg(*[F.max(c).alias(c) for c in ("weight", "volume", "gain")])
 
 
-def _merge_greedily(ties: pd.DataFrame) -> pd.DataFrame:
-    """Keep merging the two groups that raise modularity most, while any merge raises it."""
-    ties = ties.assign(weight=ties["weight"] / ties["weight"].sum())
-    volumes, ties = ties.groupby("group")["weight"].sum(), ties.dropna()
+def _merge_greedily(offers: pd.DataFrame) -> pd.DataFrame:
+    """Merge the best pair, of equal ones the first by ISO code, while no merge beyond this task could be as good."""
+    volumes, inside = offers.groupby("group")["volume"].max(), offers.dropna()
     groups, hosts = volumes.index, np.arange(len(volumes))
     gains = -np.outer(volumes, volumes)
-    gains[groups.get_indexer(ties["group"]), groups.get_indexer(ties["other"])] += ties["weight"].to_numpy()
-    gains = (gains + gains.T).round(_GAIN_DECIMALS)
+    gains[groups.get_indexer(inside["group"]), groups.get_indexer(inside["other"])] += inside["weight"].to_numpy()
+    gains = (gains + gains.T) / 2
     np.fill_diagonal(gains, -np.inf)
-    while gains.max(initial=0) > 0:
-        host, mover = np.unravel_index(gains.argmax(), gains.shape)
+    beyond = offers[offers["other"].isna()]
+    outward = beyond.groupby("group")["gain"].max().reindex(groups, fill_value=0).clip(lower=0).to_numpy(copy=True)
+    best, rival, needed = gains.max(axis=1, initial=0), beyond["gain"].to_numpy().max(initial=0), 0.0
+    while best.round(_GAIN_DECIMALS).max(initial=0) > needed:
+        host = best.round(_GAIN_DECIMALS).argmax()
+        mover = gains[host].round(_GAIN_DECIMALS).argmax()
+        outdated = (best > 0) & ((gains[host] == best) | (gains[mover] == best))
+        outdated[[host, mover]] = True
         gains[host] = gains[:, host] = gains[host] + gains[mover]
         gains[mover] = gains[:, mover] = -np.inf
+        best = np.maximum(best, gains[host])
+        best[outdated] = gains[outdated].max(axis=1, initial=0)
         hosts[hosts == mover] = host
+        outward[host] += outward[mover]
+        rival = max(rival, outward[host])
+        needed = rival.round(_GAIN_DECIMALS)
     return pd.DataFrame({"mover": groups, "host": groups[hosts]})
