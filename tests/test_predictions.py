@@ -113,11 +113,23 @@ def test_planted_misreports_get_the_highest_scores_for_the_right_reason(spark):
     rows.append((2000, "E3", "IMP", "999999", 1.0, None, 1.0, None))
     flows = literal_table(spark, rows, f"{FLOWS}, value_exp double, value_imp double, net_wgt double")
     scored = misreporting.misreporting_scores(flows, isos(spark, "E3"))
-    assert scored.where("score >= 0 AND value_at_stake BETWEEN 0 AND trade_value").count() == len(rows)
+    assert scored.where("score >= 0 AND value_at_stake BETWEEN 0 AND trade_value").count() == len(rows) - 1
+    assert_same_rows(scored.where("NOT is_scored").select("cmd_code", "score", "needs_audit"), [("999999", None, None)])
     flagged = scored.where("needs_audit").select("exporter_iso", "year", "main_signal", "risky_origin")
     assert_same_rows(flagged, [(f"E{link}", year, kind, link == 3) for (link, year), kind in planted.items()])
 
 
+def test_a_product_with_few_flows_is_judged_among_wider_peers(spark):
+    chance, rows = random.Random(7), []
+    for code, links in (("440310", 40), ("440399", 9), ("449999", 3), ("990000", 1)):
+        for link in range(links):
+            gap = 1e6 if link == 0 and links < 10 else chance.lognormvariate(0, 0.1)
+            rows.append((2000, f"E{link}", "IMP", code, 100.0, 100 / gap, 100.0, None))
+    flows = literal_table(spark, rows, f"{FLOWS}, value_exp double, value_imp double, net_wgt double")
+    flagged = misreporting.misreporting_scores(flows, isos(spark)).where("needs_audit")
+    assert_same_rows(flagged.select("exporter_iso", "cmd_code"), [("E0", c) for c in ("440399", "449999", "990000")])
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_estimated_percentiles_are_input_values_near_their_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

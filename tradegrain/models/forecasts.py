@@ -27,11 +27,15 @@ _SERIES = ("importer_iso", "exporter_iso", "heading")
 # Coefficients are cut to this many decimals, so that the order of summation cannot change a prediction.
 _DECIMALS = 6
 
+# A market without a history counts as having seen this many exits among this many links.
+_PRIOR_EXITS, _PRIOR_LINKS = 4, 20
+
 
 def exit_probabilities(imports: DataFrame, year: int) -> DataFrame:
     """For links active in ``year`` whose importer files the year after: the chance that they end, and if they did.
 
-    The model is a logistic regression on a link's size, growth and regularity, learned from exits up to ``year``.
+    The model is a logistic regression, learned from exits up to ``year``. It sees a link's size, growth and regularity,
+    the past exit rates of its importer and its product, and whether the product is dying out, as retired codes do.
     """
     imports = materialize(imports.where(F.col("year") <= year + 1))
     observed = lookup(imports.select("importer_iso", (F.col("year") - 1).alias("year")).distinct())
@@ -54,6 +58,7 @@ def exit_probabilities(imports: DataFrame, year: int) -> DataFrame:
         rows=F.count_if(is_past),
         exits=F.count_if(is_past & (F.col("exited") == 1)),
     )
+    examples = _with_market_features(examples)
     if 0 < seen["exits"] < seen["rows"]:
         training = examples.where(is_past).select(array_to_vector(F.col("features")).alias("features"), "exited")
         model = LogisticRegression(labelCol="exited", regParam=1e-3, tol=1e-5).fit(training)
@@ -63,6 +68,20 @@ def exit_probabilities(imports: DataFrame, year: int) -> DataFrame:
     return examples.where(F.col("year") == year).select(*_LINK, "exited", probability.alias("exit_probability"))
 
 
+def _with_market_features(examples: DataFrame) -> DataFrame:
+    """Extend the features by what earlier years tell about the importer and the product."""
+    extended = examples
+    for key in ("importer_iso", "cmd_code"):
+        yearly = examples.groupBy(key, "year").agg(F.count("*").alias("links"), F.sum("exited").alias("exits"))
+        exits, links = (F.sum(name).over(years_of(key)) - F.col(name) for name in ("exits", "links"))
+        features = [(exits + _PRIOR_EXITS) / (links + _PRIOR_LINKS)]
+        if key == "cmd_code":
+            features.append(F.log((F.col("links") + 3) / (or_zero(in_year(-1, "links", key)) + 3)))
+        extended = extended.join(lookup(yearly.select(key, "year", F.array(*features).alias("more"))), [key, "year"])
+        extended = extended.withColumn("features", F.concat("features", "more")).drop("more")
+    return extended
+
+
 def forecast_imports(imports: DataFrame, year: int, horizon: int = 3) -> DataFrame:
     """Forecasts for the ``horizon`` years after ``year``, for each importer, exporter and heading active in it.
 

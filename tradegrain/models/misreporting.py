@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradegrain.functions.measures import or_zero
+from tradegrain.functions.measures import or_zero, value_where
 from tradegrain.functions.series import years_of
 from tradegrain.operators.current import FLOW_KEY
 from tradegrain.operators.joins import lookup, with_membership
@@ -14,6 +14,9 @@ from tradegrain.scratch import materialize
 
 SIGNALS = ("mirror_gap", "unit_value", "sudden_change")
 
+# Peers share this many leading digits of their product code: subheading, heading, chapter, all trade.
+_PEER_DIGITS = (6, 4, 2, 0)
+
 # The interquartile range of a standard normal distribution.
 _NORMAL_IQR = 1.349
 
@@ -28,6 +31,9 @@ def misreporting_scores(flows: DataFrame, risky: DataFrame, min_peers: int = 10,
     against the link's three years before. Each is measured from the median of its product in units of the
     interquartile spread, which the suspicious flows themselves cannot distort. ``value_at_stake`` is the part
     of the flow's value that its strongest signal puts in doubt, for ordering the work.
+
+    Where fewer than ``min_peers`` flows of a product have a signal, its heading stands in, then its chapter, then all
+    trade. A one-sided first report without a weight has no signal: ``is_scored`` is false and its verdict null.
     """
     level = F.log("trade_value")
     recent = years_of("exporter_iso", "importer_iso", "cmd_code").rangeBetween(-3, -1)
@@ -47,12 +53,13 @@ def misreporting_scores(flows: DataFrame, risky: DataFrame, min_peers: int = 10,
         .withColumns({f"{name}_z": F.col(name) / F.col(f"{name}_spread") for name in SIGNALS})
     )
     strongest = F.greatest(*[_evidence(name) for name in SIGNALS])
-    score = F.sqrt(sum(or_zero(f"{name}_z") ** 2 for name in SIGNALS))
+    score = F.when(strongest.isNotNull(), F.sqrt(sum(or_zero(f"{name}_z") ** 2 for name in SIGNALS)))
     return judged.select(
         *FLOW_KEY,
         "risky_origin",
         "trade_value",
         *[f"{name}_z" for name in SIGNALS],
+        strongest.isNotNull().alias("is_scored"),
         score.alias("score"),
         strongest["signal"].alias("main_signal"),
         or_zero(-F.expm1(-strongest["departure"]) * F.col("trade_value")).alias("value_at_stake"),
@@ -61,16 +68,22 @@ def misreporting_scores(flows: DataFrame, risky: DataFrame, min_peers: int = 10,
 
 
 def _norms(signals: DataFrame, min_peers: int) -> DataFrame:
-    """Per product: the median and the spread of each signal that enough of its flows have."""
-    values = measures_as_rows(signals, ["cmd_code"], SIGNALS, "signal")
-    quartiles = exact_quantiles(values, ["cmd_code", "signal"], [0.25, 0.5, 0.75])
-    columns = []
-    for name in SIGNALS:
-        own = F.when(F.col("signal") == name, F.col("value"))
-        median = F.max(F.when(F.col("quantile") == 0.5, own))
-        spread = F.greatest((F.max(own) - F.min(own)) / _NORMAL_IQR, F.lit(_MIN_SPREAD))
-        columns += [median.alias(f"{name}_median"), spread.alias(f"{name}_spread")]
-    return quartiles.where(F.col("value_count") >= min_peers).groupBy("cmd_code").agg(*columns)
+    """Per product: the median and the spread of each signal in the narrowest peer group that is large enough."""
+    prefixes = F.explode(F.array(*[F.substring("cmd_code", 1, digits) for digits in _PEER_DIGITS]))
+    values = measures_as_rows(signals.withColumn("peers", prefixes), ["peers"], SIGNALS, "signal")
+    quartiles = exact_quantiles(values, ["peers", "signal"], [0.25, 0.5, 0.75])
+    usable = quartiles.where((F.col("value_count") >= min_peers) | (F.col("peers") == ""))
+    norms = usable.groupBy("peers", "signal").agg(
+        value_where(F.col("quantile") == 0.5, "value").alias("median"),
+        F.greatest((F.max("value") - F.min("value")) / _NORMAL_IQR, F.lit(_MIN_SPREAD)).alias("spread"),
+    )
+    narrowest = [
+        F.max_by(norm, F.when(F.col("signal") == name, F.length("peers"))).alias(f"{name}_{norm}")
+        for name in SIGNALS
+        for norm in ("median", "spread")
+    ]
+    products = signals.select("cmd_code").distinct().withColumn("peers", prefixes)
+    return products.join(norms, "peers").groupBy("cmd_code").agg(*narrowest)
 
 
 def _evidence(name: str) -> Column:

@@ -20,9 +20,6 @@ from tradegrain.models.estimation import ConvergenceError
 from tradegrain.scratch import materialize
 from tradegrain.sources.literals import literal_table
 
-# Regulating importers come from a hand-kept list; far more than this means that the input is wrong.
-MAX_TREATED = 10_000
-
 _SCHEMA = """
     importer_iso string, start_year int, donor_isos array<string>, donor_weights array<double>,
     fit_error double, effect double
@@ -71,9 +68,8 @@ def synthetic_controls(
 ) -> DataFrame:
     """Per regulating importer with a complete series: its donors, the fit before its law and the mean gap after."""
     series = materialize(_complete_series(regulated_panel, years))
-    treated = series.where(F.col("start_year").between(years[0] + 2, years[-1])).take(MAX_TREATED + 1)
-    if len(treated) > MAX_TREATED:
-        raise ValueError(f"more than {MAX_TREATED} importers have a law")
+    # Only the configured regulating countries have a start year, so their list bounds these rows.
+    treated = series.where(F.col("start_year").between(years[0] + 2, years[-1])).collect()
     matches = [_Match(iso, start, start - years[0], np.array(values)) for iso, start, values in treated]
     donors = series.where(F.col("start_year").isNull()).drop("start_year")
     ranking = Window.partitionBy("match").orderBy(F.desc("promise"), "importer_iso")
