@@ -17,6 +17,9 @@ from tradegrain.operators.columns import move_after
 from tradegrain.operators.joins import lookup, with_membership
 from tradegrain.scratch import materialize
 
+# The first and last heading of raw wood, from fuel wood to sawn wood.
+RAW_HEADINGS = ("4401", "4407")
+
 
 def triple_difference(panel: DataFrame) -> DataFrame:
     """Per start year: the double difference in mean log imports for regulated and placebo products, and their gap."""
@@ -131,6 +134,32 @@ def code_shifting(imports: DataFrame, starts: DataFrame, span: int = 3) -> DataF
     )
 
 
+def processing_shift(flows: DataFrame, starts: DataFrame, risky: DataFrame, span: int = 3) -> DataFrame:
+    """The processed share of each exporter's wood around a start year, in that year's markets and in free ones."""
+    first_years = lookup(starts.groupBy("importer_iso").agg(F.min("start_year").alias("start_year")).dropna())
+    processed = sum_where(~heading_of().between(*RAW_HEADINGS), "trade_value")
+    sales = materialize(
+        flows.withColumn("chapter", chapter_of())
+        .join(starts.select(chapter_of().alias("chapter")).distinct(), "chapter", "left_semi")
+        .join(first_years, "importer_iso", "left")
+        .groupBy("exporter_iso", F.col("start_year").alias("market"), "year")
+        .agg(F.sum("trade_value").alias("value"), processed.alias("processed"))
+    )
+    around = F.sequence(F.col("start_year") - span, F.col("start_year") + span - 1)
+    spans = first_years.select("start_year").distinct().withColumn("year", F.explode(around))
+    treated, free = F.col("market") == F.col("start_year"), F.col("market").isNull()
+    after = F.col("year") >= F.col("start_year")
+    shares = [
+        F.try_divide(sum_where(market & when, "processed"), sum_where(market & when, "value")).alias(f"{name}_{time}")
+        for name, market in (("share", treated), ("free_share", free))
+        for time, when in (("before", ~after), ("after", after))
+    ]
+    shift = F.expr("(share_after - share_before) - (free_share_after - free_share_before)")
+    compared = sales.join(spans, "year").groupBy("exporter_iso", "start_year").agg(*shares)
+    compared = compared.dropna("all", subset=["share_before", "share_after"]).withColumn("shift", F.round(shift, 9))
+    return move_after(with_membership(compared, "exporter_iso", risky, "risky_origin"), "risky_origin", "start_year")
+
+
 def transit_routes(flows: DataFrame, starts: DataFrame, regulators: DataFrame, risky: DataFrame) -> DataFrame:
     """Routes from a risky origin through an unregulated hub to a market whose law is in force.
 

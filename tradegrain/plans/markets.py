@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradegrain.analyses import communities, markets, networks, sketches
+from tradegrain.analyses import communities, markets, networks, prices, sketches
 from tradegrain.config import DEFAULT_CONFIG, StudyConfig
 from tradegrain.models import segments
 from tradegrain.operators.cleaning import filter_reports
@@ -25,6 +25,11 @@ def top_suppliers(spark: SparkSession, data_dir: str, config: StudyConfig = DEFA
     return markets.top_suppliers(study.flows(study.products()))
 
 
+def import_price_index(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Split each importer's change in import value into chained price and volume indexes per chapter."""
+    return prices.import_price_index(Study(spark, data_dir, config).latest())
+
+
 def heavy_export_lines(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Find the exporter and heading combinations that dominate world import value."""
     return sketches.heavy_export_lines(Study(spark, data_dir, config).imports())
