@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tests.rows import SHIPMENTS, isos
 from tests.support import assert_same_rows, frame, sql_frame
 from tradegrain import DEFAULT_CONFIG
-from tradegrain.analyses import links
-from tradegrain.models import bias, bootstrap, gravity, poisson, regression, synthetic
+from tradegrain.analyses import links, quality
+from tradegrain.models import bias, bootstrap, counterfactual, gravity, poisson, regression, synthetic
 from tradegrain.models.crossed import CrossedEffects
-from tradegrain.plans import discrepancies
+from tradegrain.plans import discrepancies, policy
 from tradegrain.plans.study import Study
 from tradegrain.sources.literals import literal_table
 
@@ -105,7 +105,7 @@ def test_poisson_is_null_without_a_unique_finite_maximum(spark):
     assert_same_rows(found.select("coefficient", "percent_effect"), [(None, None)] * 4)
 
 
-def gravity_rows(spark, unreported=()):
+def gravity_rows(spark, unreported=(), prepare=lambda shipments: shipments):
     """Five countries in which the laws of A and B cut their imports by 30%."""
     chance, starts = np.random.default_rng(13), {"A": 2003, "B": 2005}
     affinity = {pair: chance.lognormal(5, 1) for pair in product("ABCDR", repeat=2)}
@@ -117,7 +117,7 @@ def gravity_rows(spark, unreported=()):
         elif (exporter, importer, year) not in unreported:
             shipped.append((year, "logs", exporter, importer, kg * (0.7 if year >= starts.get(importer, 9999) else 1)))
     matrix = gravity.trade_matrix(
-        literal_table(spark, shipped, SHIPMENTS),
+        prepare(literal_table(spark, shipped, SHIPMENTS)),
         literal_table(spark, sold_at_home, "iso string, item_code string, year int, domestic_kg double"),
     )
     laws = [("logs", *start) for start in starts.items()]
@@ -131,6 +131,43 @@ def test_gravity_finds_a_planted_effect(spark):
     assert effects["regulated_market_risky_origin"] == pytest.approx(0, abs=3)
 
 
+def with_blank_weights(shipments):
+    """A tenth of the shipments into the regulated markets lose their weight, but keep their value."""
+    blank = F.expr("importer_iso IN ('A', 'B') AND exporter_iso = 'C' AND year >= 2005")
+    flows = shipments.withColumns({"cmd_code": F.lit("440310"), "trade_value": 3 * F.col("kg")})
+    return flows.withColumn("kg", F.when(~blank, F.col("kg")))
+
+
+def with_refilled_weights(shipments):
+    filled = quality.with_filled_weights(with_blank_weights(shipments).withColumnRenamed("kg", "net_wgt"))
+    return filled.withColumnRenamed("net_wgt", "kg")
+
+
+@pytest.mark.parametrize(("prepare", "left_out"), [(with_blank_weights, 6), (with_refilled_weights, 0)])
+def test_a_shipment_without_a_weight_is_no_zero(spark, prepare, left_out):
+    rows = gravity_rows(spark, prepare=prepare)
+    assert rows.agg(F.count("*"), F.count_if(F.col("kg") == 0)).first() == (25 * len(YEARS) - left_out, 0)
+    assert gravity.fit_gravity(rows).first().percent_effect == pytest.approx(-30, abs=3)
+
+
+def test_trade_without_a_law_in_a_two_country_world(spark):
+    """With all totals at 4, doubling one cell twice takes the odds ratio from 9 to 9 / 4 = (2.4 / 1.6) ** 2."""
+    cells = [("A", "A", 3.0), ("A", "B", 1.0), ("B", "A", 1.0), ("B", "B", 3.0), ("A", "C", 0.0)]
+    rows = [("logs", year, *cell, float(year == 2001 and cell[:2] == ("A", "B"))) for year in (2000, 2001) for cell in cells]
+    schema = "item_code string, year int, exporter_iso string, importer_iso string, kg double, law double"
+    found = counterfactual.trade_without(literal_table(spark, rows, schema), {"law": -np.log(4).item(), "kg": None})
+    expected = [(*row[:5], {3: 2.4, 1: 1.6}[row[4]] if row[1] == 2001 else row[4]) for row in rows if row[4]]
+    assert_same_rows(found, expected)
+
+
+def test_trade_without_the_laws_keeps_every_total(spark, medium_dir):
+    found = frame(policy.counterfactual_trade(spark, medium_dir))
+    assert (found["no_law_kg"] > 0).all() and not np.allclose(found["no_law_kg"], found["actual_kg"])
+    for side in ("exporter_iso", "importer_iso"):
+        totals = found.groupby(["item_code", "year", side])[["no_law_kg", "actual_kg"]].sum()
+        assert np.allclose(totals["no_law_kg"], totals["actual_kg"], rtol=1e-7, atol=0)
+
+
 def test_gravity_equals_a_fit_with_dummies(spark):
     prepared = gravity_rows(spark, unreported=[("C", "A", 2001), ("R", "D", 2006)])
     found = frame(gravity.fit_gravity(prepared, tolerance=1e-6))
@@ -145,12 +182,14 @@ def test_gravity_equals_a_fit_with_dummies(spark):
     assert list(found["std_error"]) == pytest.approx(errors[:4], abs=1e-5)
 
 
-def test_three_sets_of_effects_are_removed_in_a_task_and_by_joins(spark):
+@pytest.mark.parametrize("within", [None, "a"])
+def test_three_sets_of_effects_are_removed_in_one_shard_and_across_several(spark, within):
     chance = np.random.default_rng(14)
     cells = [("large", *cell) for cell in product(range(2), repeat=3)] + [("small", 0, 0, 0), ("small", 0, 0, 0)]
     rows = [(*cell, chance.uniform(1, 3), chance.normal()) for cell in cells]
     rows = literal_table(spark, rows, "block string, a int, b int, c int, weight double, y double")
-    model = CrossedEffects(["block"], {name: [name] for name in "abc"}, ["y"], "weight", tolerance=1e-8, task_rows=4)
+    model = CrossedEffects(["block"], {name: [name] for name in "abc"}, ["y"], "weight", 0.0, 1e-8, within, task_rows=2)
+    assert model.shard(rows).rows.select("_shard").distinct().count() > 2
     found = frame(model.fit(rows).withColumn("explained", model.explained("y")))
     design, root = dummies(found, *[["block", name] for name in "abc"]), np.sqrt(found["weight"].to_numpy())
     expected = design @ np.linalg.lstsq(design * root[:, None], found["y"] * root, rcond=None)[0]
@@ -173,7 +212,7 @@ def test_biases_solve_the_ridge_equations(spark, awkward_dir):
     assert_same_rows(discrepancies.reporter_bias(spark, awkward_dir), ridge_biases(flows), 1e-8)
 
 
-def test_biases_are_the_same_when_solved_by_joins(spark):
+def test_biases_are_the_same_when_solved_across_shards(spark):
     rows = [("A", "B", 1.0, 2.0), ("A", "B", 1.0, 1.5), ("A", "C", 2.0, 1.0), ("B", "C", 3.0, 4.0)]
     flows = literal_table(spark, rows, "exporter_iso string, importer_iso string, value_exp double, value_imp double")
     found = bias.reporter_bias(flows.withColumn("reported_by", F.lit("both")), task_rows=1)

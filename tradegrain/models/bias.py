@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradegrain.functions.measures import sum_where, value_where
-from tradegrain.models.crossed import CrossedEffects
-from tradegrain.operators.grouping import TASK_ROWS
+from tradegrain.models.crossed import SHARD_ROWS, CrossedEffects
 from tradegrain.scratch import materialize, materialize_measuring
 
 _ROLES = {"exporter": ["exporter_iso"], "importer": ["importer_iso"]}
 
 
-def reporter_bias(flows: DataFrame, penalty: float = 1.0, task_rows: int = TASK_ROWS) -> DataFrame:
+def reporter_bias(flows: DataFrame, penalty: float = 1.0, task_rows: int = SHARD_ROWS) -> DataFrame:
     """Ridge fit of ``log(value_imp / value_exp) = common_margin + import_bias - export_bias``.
 
     Flows are reduced to one weighted mean per country pair. The margin is not penalised, so both the gap
@@ -22,11 +21,11 @@ def reporter_bias(flows: DataFrame, penalty: float = 1.0, task_rows: int = TASK_
     """
     pairs = materialize(
         flows.where(F.col("reported_by") == "both")
-        .groupBy("reported_by", "exporter_iso", "importer_iso")
+        .groupBy("exporter_iso", "importer_iso")
         .agg(F.count("*").alias("rows"), F.avg(F.log("value_imp") - F.log("value_exp")).alias("gap"))
         .withColumn("one", F.lit(1.0))
     )
-    model = CrossedEffects(["reported_by"], _ROLES, ["gap", "one"], "rows", penalty, 1e-13, task_rows=task_rows)
+    model = CrossedEffects([], _ROLES, ["gap", "one"], "rows", penalty, 1e-13, task_rows=task_rows)
     ends = [part for role in _ROLES for part in (F.lit(role), f"{role}_iso", f"gap_{role}", f"one_{role}")]
     by_role = (
         model.fit(pairs)

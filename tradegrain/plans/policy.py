@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradegrain.analyses import effects, forestry, links
+from tradegrain.analyses import effects, forestry, links, quality
 from tradegrain.analyses.links import REGULATED
 from tradegrain.config import DEFAULT_CONFIG, StudyConfig
-from tradegrain.models import gravity, poisson, regression, synthetic
+from tradegrain.models import counterfactual, gravity, poisson, regression, synthetic
 from tradegrain.plans.study import Study
 from tradegrain.scratch import materialize
 from tradegrain.sources.formats import PARQUET
@@ -61,6 +61,12 @@ def code_shifting(spark: SparkSession, data_dir: str, config: StudyConfig = DEFA
     return effects.code_shifting(study.imports(), study.starts([REGULATED]))
 
 
+def processing_shift(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Show whether exporters answer a law with more processed and less raw wood than they send to free markets."""
+    study = Study(spark, data_dir, config)
+    return effects.processing_shift(study.flows(), study.starts([REGULATED]), study.risky)
+
+
 def transit_routes(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Find unregulated countries through which wood from risky origins could reach regulated markets."""
     study = Study(spark, data_dir, config)
@@ -81,13 +87,25 @@ def gravity_poisson(spark: SparkSession, data_dir: str, config: StudyConfig = DE
 
 def structural_gravity(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Estimate how the laws shift wood between regulated markets, other markets and home sales."""
-    study = Study(spark, data_dir, config)
-    shipments = materialize(study.shipments())
-    matrix = gravity.trade_matrix(shipments, forestry.domestic_flows(study.production(), shipments))
-    starts = gravity.item_start_years(study.starts([REGULATED]), study.correspondence)
-    return gravity.fit_gravity(gravity.with_terms(matrix, starts, study.risky, config.year_start))
+    return gravity.fit_gravity(_gravity_cells(Study(spark, data_dir, config)))
+
+
+def counterfactual_trade(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Work out who would have sold how much wood to whom without the laws, home sales included."""
+    cells = materialize(_gravity_cells(Study(spark, data_dir, config)))
+    estimates = dict(gravity.fit_gravity(cells).select("term", "coefficient").collect())
+    return counterfactual.trade_without(cells, {term: estimates.get(term) for term in gravity.LAW_TERMS})
 
 
 def synthetic_control(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Compare each regulating importer with a mix of unregulated importers that tracked it before its law."""
     return synthetic.synthetic_controls(Study(spark, data_dir, config).panel([REGULATED]), config.years)
+
+
+def _gravity_cells(study: Study) -> DataFrame:
+    """The trade matrix with its terms. Missing weights are filled; cells that depend on unfilled ones are left out."""
+    flows = quality.with_filled_weights(study.flows(study.correspondence))
+    shipments = materialize(forestry.item_shipments(flows, study.correspondence))
+    home = forestry.domestic_flows(study.production(), shipments).where("unweighed_flows = 0")
+    starts = gravity.item_start_years(study.starts([REGULATED]), study.correspondence)
+    return gravity.with_terms(gravity.trade_matrix(shipments, home), starts, study.risky, study.config.year_start)
