@@ -17,12 +17,16 @@ from tradegrain.sources.schemas import SCHEMAS
 
 def sql_result(data_dir: str, name: str) -> pa.Table:
     """What the SQL definition of that name gives on a data folder."""
+    return run_sql(data_dir, sql_definition(name))
+
+
+def run_sql(data_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}', can_have_nan = true)")
-        return pa.table(connection.sql(sql_definition(name)))
+        return pa.table(connection.sql(query))
 
 
 def sql_frame(data_dir: str, name: str) -> pd.DataFrame:
@@ -38,7 +42,11 @@ def physical_plan(result: DataFrame) -> str:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
-    actual, expected = result.toArrow(), sql_result(data_dir, name)
+    assert_same_table(result, sql_result(data_dir, name))
+
+
+def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+    actual = result.toArrow()
     assert _columns(actual) == _columns(expected)
     assert_same_rows(_tuples(actual), _tuples(expected))
 
