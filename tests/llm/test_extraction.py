@@ -20,6 +20,7 @@ FIRST, SECOND, THIRD = (f"{prose(n, 60)}." for n in range(3))
 BODY = f"<p>{FIRST}<p>Short.<h2>More</h2><p>{SECOND}</p><ul><li>one<li>two</ul><blockquote><p>{THIRD}</blockquote>"
 TEXT = "\n".join(["Title", FIRST, "Short.", "More", SECOND, "one", "two", THIRD])
 MENU = "<ul>" + "<li><a href='/'>Some section</a></li>" * 30 + "</ul>"
+SCRAPS = "<p>|</p>|<div>|<div class=x>|</div>|<h1>|<li>|<td>|<a href=x>|<svg>|<main>|<![x|<!--|&|<|a.|b".split("|")
 NOTICE = "We use cookies. By reading on, you agree."
 
 
@@ -39,6 +40,9 @@ LAYOUTS = {
     "bare divisions": f"<div>{MENU}</div><div><p>{NOTICE}</p></div><div><h1>Title</h1>{BODY}</div>"
     f"<div><h2>3 replies</h2>{comments('', 3)}</div><div><p>All rights reserved.</p></div>",
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<td><p>{NOTICE}<tr><td>All rights reserved.</table>",
+    "inset and hashed classes": f"<div class='f1'>{NOTICE}</div><div class='x-9ad3f'><h1>Title</h1>{BODY}"
+    f"<div class='q7'><p>{prose(6, 25)}.</p></div></div><div class='k2'>{MENU * 9}</div>",
+    "line breaks": f"<div>{NOTICE}</div><div><h1>Title</h1>{'<br><br>'.join(TEXT.splitlines()[1:])}</div>{MENU}",
     "one form around all": f"<form><div class='menu'>{MENU}</div><div><h1>Title</h1>{BODY}</div></form>",
     "sections": f"<nav>{MENU}</nav><article><div><h1>Title</h1></div><section><p>{FIRST}<p>Short.</section><section>"
     f"<h2>More</h2><p>{SECOND}</p><ul><li>one<li>two</ul></section><div><blockquote>{THIRD}</blockquote></div>",
@@ -51,12 +55,13 @@ def test_the_article_is_found_whole_and_alone(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<p> a&amp;b&nbsp;&#x41;\n\t<b>bo</b>ld <a href=x>link</a> &lt;p&gt;.<!-- no --><script>'</p>'</script><br>next"
-    assert extract(f"{page}<p hidden>no<p><span style='display: none'>no</span>last") == "a&b A bold link <p>.\nnext\nlast"
+    page = "<p> a&amp;b&nbsp;&#x41;\n\t<b>bo</b>ld <a href=x>link</a> &lt;p&gt;.<!-- no --><script>'</p>'</script>"
+    page += "<br>next<p hidden>no<p><span style='display: none'>no</span>last"
+    assert extract(page) == "a&b A bold link <p>.\nnext\nlast"
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <li> <td> <a\thref=x> <svg> <main> <![x <!-- & < a. b".split(" "))))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_gives_tidy_text(parts):
     text = extract("".join(parts))
     assert not text or all(line == " ".join(line.split()) != "" for line in text.split("\n"))

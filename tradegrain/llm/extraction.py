@@ -29,9 +29,11 @@ FURNITURE_WORDS = frozenset(
     "subscribe toolbar topbar widget".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
+LEAD_WORDS = frozenset("body intro lead note paragraph quote summary text".split())
 
 # Classes such as "has-sidebar" or "tag-social" describe an element without saying what it is.
 _DESCRIPTIVE = re.compile(r"(has|no|with|without|tag|category)[-_]")
+_NAME_BREAK = re.compile(r"[0-9]{0,2}(?:[\W_]+|$)|(?<=[a-z])(?=[A-Z])")
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？،؟।]")
 
 # What a path keeps of its ratios if the page marks an article, or has a title, and the path lies elsewhere.
@@ -63,7 +65,7 @@ def extract(html: str, threshold: float = 0.6) -> str:
     paths = _by_tag_path(blocks)
     title = next((block for block in blocks if block.chain[-1].tag == "h1" and block.linked < len(block.text)), None)
     containers = list(map(_container, paths))
-    scores = list(map(_fused, _smoothed(_ratios(paths, title), containers), paths))
+    scores = list(map(_fused, _smoothed(_ratios(paths, title), containers, paths), paths))
     least = threshold * max(scores, default=0)
     selected = {block for members, score in zip(paths, scores) if score >= least > 0 for block in members}
     # A title often stands in a wrapper of its own just above the text.
@@ -100,21 +102,32 @@ def _ratios(paths: list[list[Block]], title: Block | None) -> list[Ratios]:
 
 
 def _container(members: list[Block]) -> tuple[Element, ...]:
-    """The chain down to the ``article`` that holds all blocks of a path, or else to the deepest box that does."""
+    """The chain down to the deepest element that holds all blocks of a path and may hold others beside them."""
     first, last = members[0].chain, members[-1].chain
-    if first[-1].tag not in ("html", "article", "main") and (len(members) == 1 or first[-1].tag == "p"):
+    is_box = first[-1].child_tags or first[-1].tag in ("html", "article", "main")
+    if not is_box and (len(members) == 1 or first[-1].tag == "p"):
         first = first[:-1]
-    shared = tuple(element for element, other in zip(first, last) if element is other)
-    return shared[: max((depth + 1 for depth, box in enumerate(shared) if box.tag == "article"), default=None)]
+    return tuple(element for element, other in zip(first, last) if element is other)
 
 
-def _smoothed(ratios: list[Ratios], containers: list[tuple[Element, ...]]) -> list[Ratios]:
-    """Raise each path's ratios to those of any path within whose container it lies, as a maximum filter does."""
-    offered = {}
+def _smoothed(ratios: list[Ratios], containers: list[tuple[Element, ...]], paths: list[list[Block]]) -> list[Ratios]:
+    """A maximum filter over the tree: a path takes on the ratios of any in whose container or ``article`` it lies."""
+    offered, smoothed = {}, []
     for own, container in zip(ratios, containers):
-        offered[container[-1]] = Ratios(*map(max, own, offered.get(container[-1], own)))
-    around = ([offered[element] for element in container if element in offered] for container in containers)
-    return [Ratios(*map(max, zip(*neighbours))) for neighbours in around]
+        for element in [container[-1], *[box for box in container if box.tag == "article"][-1:]]:
+            offered[element] = Ratios(*map(max, own, offered.get(element, own)))
+    for own, members in zip(ratios, paths):
+        chain = members[0].chain
+        reach = max((depth for depth in range(1, len(chain)) if _is_inset(chain[depth], chain[depth - 1])), default=0)
+        neighbours = [offered[element] for element in chain[reach:] if element in offered]
+        smoothed.append(Ratios(*map(max, zip(own, *neighbours))))
+    return smoothed
+
+
+def _is_inset(box: Element, parent: Element) -> bool:
+    """Whether a styled box of plain text stands amid paragraphs, as teasers do. It must score by itself."""
+    is_styled = box.tag == "div" and box.classes and not _marks_article(box) and _words(box).isdisjoint(LEAD_WORDS)
+    return bool(is_styled) and "p" in parent.child_tags and box.child_tags <= {"p", "div", "h3", "h4", "h5", "h6"}
 
 
 def _fused(ratios: Ratios, members: list[Block]) -> float:
@@ -153,4 +166,4 @@ def _marks_article(element: Element) -> bool:
 
 def _words(element: Element) -> set[str]:
     names = " ".join(name for name in element.names if not _DESCRIPTIVE.match(name))
-    return set(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names))) if names else set()
+    return set(map(str.lower, _NAME_BREAK.split(names))) if names else set()
