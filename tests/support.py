@@ -20,9 +20,9 @@ def sql_result(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, sql_definition(name))
 
 
-def run_sql(data_dir: str, query: str) -> pa.Table:
+def run_sql(data_dir: str, query: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in tables:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}', can_have_nan = true)")

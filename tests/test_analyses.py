@@ -104,7 +104,9 @@ def test_trade_vintages(spark):
         return report("AAA", "M", partner, value, revision_id=number, released_at=day(9), landed_at=landed, **others)
 
     reports = [report("AAA", "M", "BBB", 1.0), report("AAA", "M", "CCC", 10.0)]
-    feed = [revision(1, "BBB", 2.0, 2015), revision(2, "DDD", 100.0, 2019), revision(3, "CCC", 0.0, 2021, withdrawn=True)]
+    feed = [revision(1, "BBB", 2.0, 2015), revision(2, "DDD", 100.0, 2019)]
+    feed.append(revision(3, "CCC", 0.0, 2021, withdrawn=True))
     tables = table(spark, "trade_reports", reports), table(spark, "trade_revisions", feed)
     found = revisions.totals_by_vintage(*tables, [2015, 2020, 2025], DEFAULT_CONFIG)
-    assert_same_rows(found.select("vintage", "records", "total_value"), [(2015, 2, 11.0), (2020, 3, 112.0), (2025, 2, 102.0)])
+    expected = [(2015, 2, 11.0), (2020, 3, 112.0), (2025, 2, 102.0)]
+    assert_same_rows(found.select("vintage", "records", "total_value"), expected)

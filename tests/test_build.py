@@ -107,7 +107,8 @@ def test_sorting_steps_put_nulls_first(spark, awkward_dir, job, order):
 
 
 def test_a_panels_log_counts_trimmed_records_once_although_labels_repeat_them(small_dir, first_build):
-    panel, log = sql_frame(small_dir, "treatment_panel"), Path(f"{first_build[1]['treatment_panel'].path}.log").read_text()
+    panel = sql_frame(small_dir, "treatment_panel")
+    log = Path(f"{first_build[1]['treatment_panel'].path}.log").read_text()
     counts = {name: int(count) for name, count in re.findall(r"(after trimming|panel):\n.*\nperiod +(\d+)", log)}
     records = panel.drop(columns=["parent_code", "policy"]).drop_duplicates()
     assert counts == {"after trimming": len(records), "panel": len(panel)} and len(records) < len(panel)

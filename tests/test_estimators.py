@@ -151,9 +151,9 @@ def test_a_shipment_without_a_weight_is_no_zero(spark, prepare, left_out):
 
 
 def test_trade_without_a_law_in_a_two_country_world(spark):
-    """With all totals at 4, doubling one cell twice takes the odds ratio from 9 to 9 / 4 = (2.4 / 1.6) ** 2."""
+    """With all totals at 4, quadrupling one cell takes the odds ratio from 9 to 9 / 4 = (2.4 / 1.6) ** 2."""
     cells = [("A", "A", 3.0), ("A", "B", 1.0), ("B", "A", 1.0), ("B", "B", 3.0), ("A", "C", 0.0)]
-    rows = [("logs", year, *cell, float(year == 2001 and cell[:2] == ("A", "B"))) for year in (2000, 2001) for cell in cells]
+    rows = [("logs", year, *cell, float((year, cell) == (2001, cells[1]))) for year in (2000, 2001) for cell in cells]
     schema = "item_code string, year int, exporter_iso string, importer_iso string, kg double, law double"
     found = counterfactual.trade_without(literal_table(spark, rows, schema), {"law": -np.log(4).item(), "kg": None})
     expected = [(*row[:5], {3: 2.4, 1: 1.6}[row[4]] if row[1] == 2001 else row[4]) for row in rows if row[4]]

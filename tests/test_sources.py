@@ -145,7 +145,8 @@ def test_of_a_repeated_key_the_last_value_counts(spark):
 def test_long_whole_numbers_are_typed_as_written_and_stored_without_loss(spark, tmp_path):
     record = {"fits": 2**63 - 1, "wide": -12345678901234567890, "huge": 10**45 + 1, "text": f'\\":{10**20},'}
     body = json.dumps({"data": [record | {"list": [10**20]}, {"wide": 7}]})[:-3] + f',"fraction":{10**20}.0}}]}}'
-    table(spark, "trade_responses", [{"http_status": 200, "body": body}]).write.parquet(f"{tmp_path}/trade_responses.parquet")
+    answer = table(spark, "trade_responses", [{"http_status": 200, "body": body}])
+    answer.write.parquet(f"{tmp_path}/trade_responses.parquet")
     schema = exchange.response_schema_union(spark, str(tmp_path), out_dir=str(tmp_path))
     types = {"fits": "long", "wide": "long", "huge": "long", "text": "string", "list": "string", "fraction": "double"}
     assert dict(schema.select("field_name", "common_type").collect()) == types
