@@ -103,7 +103,7 @@ def test_outputs_have_their_formats_order_and_logs(small_dir, first_build):
     [(steps.sort_panel, PANEL_ORDER), (steps.sort_codes, CODE_ORDER), (steps.distinct_keys, ["period", "cmd_code"])],
 )
 def test_sorting_steps_put_nulls_first(spark, awkward_dir, job, order):
-    assert_ordered([row for row in job(spark, awkward_dir).collect() if "" not in row], order)
+    assert_ordered([row for row in job(spark, awkward_dir).collect() if "" not in tuple(row)], order)
 
 
 def test_a_panels_log_counts_trimmed_records_once_although_labels_repeat_them(small_dir, first_build):
