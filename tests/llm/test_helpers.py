@@ -1,9 +1,9 @@
-"""Chunking, word hashing and running totals."""
+"""Chunking, word hashing, running totals and connected components."""
 
 from __future__ import annotations
 
 import random
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from tradegrain.llm.batches import chunks
+from tradegrain.llm.components import components
 from tradegrain.llm.ranges import Slices, with_running_totals
 from tradegrain.llm.words import Words, is_visible
 from tradegrain.sources.literals import literal_table
@@ -53,3 +54,10 @@ def test_running_totals_cross_slices_in_hot_and_null_groups(spark):
         expected += [(*row, total) for row, total in zip(own, accumulate(row[2] for row in own))]
     table = literal_table(spark, rows, "name string, place int, value int")
     assert_same_rows(with_running_totals(table, len(rows), ["place"], {"sum": F.col("value")}, ["name"], 100), expected)
+
+
+def test_components_of_chains_and_stars_that_span_many_tasks(spark):
+    links = [*pairwise(range(-40, 40)), *[(100, leaf) for leaf in range(101, 160)], (200, 201), (201, 200), (300, 300)]
+    found = components(literal_table(spark, links, "a long, b long").repartition(5), task_links=30)
+    groups = found.groupBy("root").agg(F.sort_array(F.collect_list("node"))).collect()
+    assert sorted(nodes for _, nodes in groups) == [list(range(-40, 40)), list(range(100, 160)), [200, 201], [300]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -62,31 +63,35 @@ def test_a_signature_does_not_depend_on_the_other_texts():
     assert all((signatures(shingle([text], 5), 192) == row).all() for text, row in zip(texts, together))
 
 
+def edited_copies(count):
+    """Copies with one to five words replaced, of a text with a refrain that is not itself among them."""
+    chance, base = random.Random(1), words("lost", 130) + words("refrain", 10) * 2
+    edits = (set(chance.sample(range(150), 1 + n % 5)) for n in range(count))
+    return [" ".join(f"edit{n}" if i in own else word for i, word in enumerate(base)) for n, own in enumerate(edits)]
+
+
 def boilerplate_texts():
     passage = words("passage", 80)
     texts = [" ".join(passage + words(n, 12 + n)) for n in range(40)]
     return texts + [f"{text} more" for text in texts[5::7]] + [" ".join(passage + words(-n, n)) for n in range(1, 9)]
 
 
-@pytest.mark.parametrize("crowd", [3, 1000], ids=["prefix filter", "tiles"])
-def test_classes_equal_those_of_all_pairs(spark, monkeypatch, crowd):
-    monkeypatch.setattr(near_duplicates, "_TILE_SIDE", 4)
+@pytest.mark.parametrize("tile_shingles", [4_000, 400_000], ids=["prefix filter and many tiles", "one tile"])
+def test_classes_equal_those_of_all_pairs(spark, tile_shingles):
     stream, base = words("stream", 400), words("base", 300)
-    texts = boilerplate_texts() + [prose(n, 60) for n in range(10)]
+    texts = boilerplate_texts() + [prose(n, 60) for n in range(10)] + edited_copies(60)
     texts += [" ".join(stream[start : start + 100]) for start in range(0, 120, 8)]
     texts += [" ".join([*base[:n], "edit", *base[n + 1 :]]) for n in range(0, 300, 10)] + [" ".join(base)] * 20
     texts += [" ".join(words("edge", count)) for count in (104, 84, 67)]
-    found = duplicate_classes(documents(spark, enumerate(texts)), DuplicateSettings(crowd=crowd))
+    found = duplicate_classes(documents(spark, enumerate(texts)), DuplicateSettings(tile_shingles=tile_shingles))
     assert_same_rows(found, classes_of_all_pairs(texts))
 
 
-def test_the_prefix_filter_keeps_every_link_and_few_other_pairs(spark):
-    texts, buckets = boilerplate_texts(), {}
-    for row in near_duplicates._rare_shingles(documents(spark, enumerate(texts)), DuplicateSettings()).collect():
-        buckets.setdefault(row.bucket, []).append((row.doc_id, row.odds))
-    pairs = (pair for members in buckets.values() for pair in combinations(sorted(members), 2))
-    kept, links = {(a, b) for (a, x), (b, y) in pairs if x + y <= 0.25 + 1e-9}, links_of_all_pairs(texts)
-    assert links <= kept and len(kept) < 2 * len(links)
+def test_the_prefix_filter_keeps_every_linked_text_and_drops_most_others(spark):
+    texts, no_classes = boilerplate_texts() + edited_copies(30), literal_table(spark, [], "doc_id long, class_id long")
+    kept = near_duplicates._linkable(documents(spark, enumerate(texts)), no_classes, DuplicateSettings()).collect()
+    linked = {end for link in links_of_all_pairs(texts) for end in link}
+    assert linked <= {row.doc_id for row in kept} and len(kept) - len(linked) < (len(texts) - len(linked)) / 3
 
 
 def test_odd_rows_and_clashing_columns(spark):

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # Kernels hold a few dozen bytes for every byte of text, and run fastest while that fits the processor's cache.
 CHUNK_BYTES = 2**18
 
+# What a row counts for beyond its texts, so that rows with little or no text cannot pile up without limit.
+ROW_BYTES = 64
+
 
 def chunks(batches: Iterable[pa.RecordBatch], *texts: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Regroup rows so that the ``texts`` columns of a chunk hold about ``size`` bytes, plus at most one row.
@@ -25,7 +28,7 @@ def chunks(batches: Iterable[pa.RecordBatch], *texts: str, size: int = CHUNK_BYT
     def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
         seen = 0
         for batch in batches:
-            sizes = sum(_sizes(batch[name]) for name in texts)
+            sizes = sum((_sizes(batch[name]) for name in texts), np.full(len(batch), ROW_BYTES))
             for number, start, stop in _runs(sizes, size, seen):
                 yield number, batch[start:stop]
             seen += sizes.sum()
@@ -40,7 +43,7 @@ def map_texts(
     """One value per text, computed by ``kernel`` chunk by chunk. A null text is passed as an empty one."""
 
     def over_chunks(texts: pa.Array) -> pa.Array:
-        runs = _runs(_sizes(texts), size)
+        runs = _runs(_sizes(texts) + ROW_BYTES, size)
         return pa.concat_arrays([kernel(strings(texts[start:stop])) for _, start, stop in runs])
 
     return F.arrow_udf(over_chunks, result_type)(text)
@@ -82,8 +85,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def _sizes(texts: pa.Array) -> np.ndarray:
-    """Bytes per row. Every row counts a little, so that empty texts cannot pile up without limit."""
-    return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 64
+    return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
 
 
 def _runs(sizes: np.ndarray, size: int, seen: int = 0) -> Iterator[tuple[int, int, int]]:

@@ -1,18 +1,18 @@
 """Classes of near-duplicate documents: ProbMinHash signatures, banding, and exact verification.
 
 Two texts are linked if the probability Jaccard similarity of their weighted shingles reaches the threshold, and a
-class is a connected component of the links. No bucket is capped, yet a large one does not cost its square:
+class is a connected component of the links. No bucket is capped, and no bucket's pairs are ever listed:
 
 1. Exact copies are collapsed, so only one of them is banded.
-2. Each member of a bucket is checked against the bucket's shortest text. That settles groups of near copies.
-3. In buckets that still hold several classes, only pairs from different classes remain to be checked.
-4. Where those are many, as when unrelated texts share boilerplate, the members are regrouped by their rarest
-   shingles first. This prefix filter loses no link, and leaves hardly any pair.
+2. Each member of a bucket is verified against the bucket's most central text. That joins most near copies.
+3. Buckets that still hold several classes are cut into tiles of a bounded size. A task compares a tile's texts from
+   outside the largest class with its others, and returns only the links that join two classes.
+4. If the outsiders of a bucket fill more than one tile, as when unrelated texts share boilerplate, a prefix filter
+   first removes the texts that cannot link to any other class. It loses no link.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,25 +20,20 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradegrain.functions.hashing import hash_bucket
-from tradegrain.llm.batches import chunks, strings
+from tradegrain.llm.batches import chunks, ragged, strings
+from tradegrain.llm.components import components
 from tradegrain.llm.probminhash import probability_jaccard, shingle, signatures
-from tradegrain.llm.words import scramble
-from tradegrain.operators.graphs import connected_components
+from tradegrain.llm.words import distinct, scramble
+from tradegrain.operators.grouping import task_count
 from tradegrain.operators.joins import lookup, measured_lookup
-from tradegrain.scratch import materialize, materialize_measuring
+from tradegrain.scratch import Measured, materialize, materialize_measuring
 
-# Sums of fractions must not miss a threshold that they equal.
-_ROUNDING = 1e-9
-
-# A pair is not verified if its sketches differ this many standard deviations more than those of a link would.
-_SCREEN_DEVIATIONS = 5
-
-# The most members of a bucket that one task compares with as many others.
-_TILE_SIDE = 512
+# In a tile, a text counts as at least this many shingles, which bounds the number of its texts too.
+_LEAST_LOAD = 1000
 
 
 @dataclass(frozen=True)
@@ -49,7 +44,20 @@ class DuplicateSettings:
     shingle_words: int = 5
     bands: int = 32
     band_rows: int = 6
-    crowd: int = 32  # a bucket with more members outside its largest class goes through the prefix filter
+    tile_shingles: int = 400_000  # on either side of a tile; this affects speed and memory, never the result
+
+    @property
+    def max_spread(self) -> float:
+        """The most that two linked texts' weights, each divided by the part of it that they share, can add up to.
+
+        The similarity is at most ``1 / (spread - 1)``, and equal to that where no shingle repeats.
+        """
+        return 1 + 1 / self.least_similarity
+
+    @property
+    def least_similarity(self) -> float:
+        """The threshold, lowered so that sums of fractions cannot miss it by rounding."""
+        return self.threshold - 1e-9
 
 
 def duplicate_classes(docs: DataFrame, settings: DuplicateSettings = DuplicateSettings()) -> DataFrame:
@@ -81,130 +89,111 @@ def drop_near_duplicates(docs: DataFrame, settings: DuplicateSettings = Duplicat
 def _classes(docs: DataFrame, settings: DuplicateSettings) -> DataFrame:
     """``doc_id``, ``class_id`` and the number of ``rows`` with that id."""
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
-    schema = "doc_id long, content binary, shingles long, buckets array<long>, sketch array<long>"
+    schema = "doc_id long, content binary, load long, buckets array<long>"
     signed = materialize(docs.mapInArrow(partial(_sign, settings), schema))
-    originals = signed.groupBy("content").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
-    copied = signed.join(originals.where("original < last"), "content").where("original < doc_id")
-    copies = lookup(copied.select("doc_id", "original", "content"))
-    distinct = signed.join(copies, ["doc_id", "content"], "left_anti")
-
-    members = materialize(_shared_buckets(distinct))
-    involved = lookup(members.select("doc_id").distinct())
-    sketches = materialize(distinct.join(involved, "doc_id", "left_semi").select("doc_id", "sketch").distinct())
-    texts = materialize(docs.join(involved, "doc_id", "left_semi").distinct())
-
-    spokes = members.where("doc_id != hub")
-    star = _with_both(spokes.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), sketches)
-    links = materialize(_verified(star.where(_may_link(settings)), texts, settings))
-    classes = connected_components(links.union(copies.select("doc_id", "original"))).toDF("doc_id", "class_id")
+    contents = signed.groupBy("content").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
+    marked = signed.join(lookup(contents.where("original < last").drop("last")), "content", "left")
+    is_copy = F.coalesce(F.col("original") < F.col("doc_id"), F.lit(False))
 
-    pairs = _remaining_pairs(spokes.select("bucket", "doc_id"), classes, sketches, texts, settings)
-    more, found = materialize_measuring(_verified(pairs, texts, settings), links=F.count("*"))
+    members = materialize(_shared_buckets(marked.where(~is_copy)))
+    involved = lookup(members.groupBy("doc_id").agg(F.sum("size").alias("centrality")))
+    texts = materialize(docs.join(involved, "doc_id", "left_semi").distinct())
+    most_central = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub")
+    hubs = lookup(members.join(involved, "doc_id").groupBy("bucket").agg(most_central))
+    spokes = members.join(hubs, "bucket").where("doc_id != hub")
+    links = materialize(_verified(spokes.select("hub", "doc_id").distinct(), texts, settings))
+    classes = _connected(links.union(marked.where(is_copy).select("doc_id", "original")))
+
+    others = _links_between_classes(spokes.select("bucket", "doc_id", "load"), classes, texts, settings)
+    others, found = materialize_measuring(others, links=F.count("*"))
     if found["links"]:
-        classes = connected_components(classes.union(more)).toDF("doc_id", "class_id")
-    return _with_class(signed.groupBy("doc_id").agg(F.count("*").alias("rows")), classes)
+        classes = _connected(others.union(classes))
+    smallest = lookup(classes.groupBy("class_id").agg(F.min("doc_id").alias("smallest")))
+    named = classes.join(smallest, "class_id").select("doc_id", F.col("smallest").alias("class_id"))
+    return _with_class(signed.groupBy("doc_id").agg(F.count("*").alias("rows")), named)
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """``bucket``, ``doc_id`` and ``hub`` for buckets with several members. The hub has the fewest shingles."""
-    tie_break = F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
-    rank = (F.shiftleft("shingles", 32) + tie_break).alias("rank")
-    members = signed.select("doc_id", rank, F.explode("buckets").alias("bucket"))
-    shared = lookup(members.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = materialize(members.join(shared, "bucket", "left_semi").distinct())
-    return members.join(members.groupBy("bucket").agg(F.min_by("doc_id", "rank").alias("hub")), "bucket").drop("rank")
-
-
-def _remaining_pairs(
-    members: DataFrame, classes: DataFrame, sketches: DataFrame, texts: DataFrame, settings: DuplicateSettings
-) -> DataFrame:
-    """The pairs within buckets that could still join two classes."""
-    unsettled = _unsettled(members.withColumn("odds", F.lit(0.0)), classes)
-    unsettled, found = materialize_measuring(unsettled, most=F.zeroifnull(F.max("outsiders")))
-    if found["most"] > settings.crowd:
-        is_crowded = F.col("outsiders") > settings.crowd
-        rare = _rare_shingles(texts.join(unsettled.where(is_crowded), "doc_id", "left_semi"), settings)
-        unsettled = materialize(unsettled.where(~is_crowded).unionByName(_unsettled(rare, classes)))
-
-    sketched = unsettled.join(sketches, "doc_id")
-    outside = F.col("class_id") != F.col("largest")
-    cell = ["bucket", "outsiders_tile", "members_tile"]
-    first = _tiled(sketched.where(outside), "outsiders", "members", "a")
-    second = _tiled(sketched, "members", "outsiders", "b")
-    once = (F.col("class_id_a") < F.col("class_id_b")) | (F.col("class_id_b") == F.col("largest_b"))
-    within_odds = F.col("odds_a") + F.col("odds_b") <= _max_odds(settings)
-    return first.join(second, cell).where(once & within_odds & _may_link(settings))
-
-
-def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, with the ``largest`` and the count of ``outsiders`` to it."""
-    classed = _with_class(members, classes)
-    buckets = classed.groupBy("bucket", "class_id").count().groupBy("bucket").agg(
-        F.max(F.struct("count", "class_id"))["class_id"].alias("largest"),
-        F.sum("count").alias("members"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
-    )
-    return classed.join(buckets.where("outsiders > 0"), "bucket")
-
-
-def _tiled(members: DataFrame, own: str, other: str, side: str) -> DataFrame:
-    """One side of a join in tiles: a member lies in one tile along its own axis and in all along the other."""
-    own_tiles, other_tiles = (F.ceil(F.col(count) / _TILE_SIDE).cast("int") for count in (own, other))
-    return members.select(
-        "bucket",
-        hash_bucket(own_tiles, "doc_id").alias(f"{own}_tile"),
-        F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(f"{other}_tile"),
-        F.col("doc_id").alias(side),
-        *[F.col(name).alias(f"{name}_{side}") for name in ("class_id", "largest", "odds", "sketch")],
-    )
-
+    """The members of all buckets that have several, with the bucket's ``size``."""
+    members = signed.select(F.explode("buckets").alias("bucket"), "doc_id", "load")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    return members.join(lookup(sizes.where("size > 1")), "bucket").distinct()
 
-def _rare_shingles(texts: DataFrame, settings: DuplicateSettings) -> DataFrame:
-    """``bucket``, ``doc_id``, ``odds``: shingles of which any two linked texts must share one.
 
-    Shingles are ordered from rare to frequent, and a shingle's odds are its text's weight before it to the weight
-    from it on. Nothing before the first shared shingle is shared, which bounds the similarity of two texts by
-    ``1 / (1 + odds_a + odds_b)``.
-    """
-    shingles = texts.mapInArrow(partial(_list_shingles, settings), "doc_id long, text long, bucket long, weight double")
-    counted = shingles.join(shingles.groupBy("bucket").count(), "bucket")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "bucket", "weight")))
-    per_text = counted.groupBy("doc_id", "text").agg(rarest_first.alias("shingles"))
-    rare = materialize(per_text.mapInArrow(partial(_prefixes, settings), "bucket long, doc_id long, odds double"))
-    lowest = rare.groupBy("bucket").agg(F.min("odds").alias("lowest"))
-    return rare.join(lowest, "bucket").where(F.col("odds") + F.col("lowest") <= _max_odds(settings)).drop("lowest")
+def _verified(pairs: DataFrame, texts: DataFrame, settings: DuplicateSettings) -> DataFrame:
+    both = pairs.toDF("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return both.mapInArrow(partial(_verify, settings), "a long, b long")
 
 
-def _max_odds(settings: DuplicateSettings) -> float:
-    return 1 / (settings.threshold - _ROUNDING) - 1
+def _connected(links: DataFrame) -> DataFrame:
+    return lookup(components(links).toDF("doc_id", "class_id"))
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return rows.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
-def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Join a table of ``doc_id`` and one more column to both ends, ``a`` and ``b``, of the pairs."""
-    for side in "ab":
-        pairs = pairs.join(values.toDF(side, f"{values.columns[1]}_{side}"), side)
-    return pairs
-
-
-def _may_link(settings: DuplicateSettings) -> Column:
-    """Whether two sketches, with two bits per register, are close enough for the texts to be worth fetching."""
-
-    def differing(first: Column, second: Column) -> Column:
-        bits = first.bitwiseXOR(second)
-        return F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(0x5555555555555555))
+def _links_between_classes(
+    members: DataFrame, classes: DataFrame, texts: DataFrame, settings: DuplicateSettings
+) -> DataFrame:
+    members, found = _unsettled(_with_class(members, classes))
+    if found["most"] > settings.tile_shingles:
+        is_crowded = F.col("outside") > settings.tile_shingles
+        crowded = members.where(is_crowded)
+        linkable = _linkable(texts.join(crowded, "doc_id", "left_semi"), classes, settings)
+        thinned = members.where(~is_crowded).unionByName(crowded.join(linkable, "doc_id", "left_semi"))
+        members, found = _unsettled(materialize(thinned.drop("largest", "all", "outside")))
+
+    # Tiles form a grid with the outsiders dealt to its rows and all members to its columns.
+    rows, columns = (F.ceil(F.col(load) / settings.tile_shingles) for load in ("outside", "all"))
+    row = F.when(F.col("class_id") != F.col("largest"), hash_bucket(rows, "doc_id"))
+    placed = members.withColumns({"row": row, "column": hash_bucket(columns, "doc_id")})
+    down = F.sequence(F.col("column").cast("long"), rows * columns - 1, columns)
+    along = F.sequence(F.col("row") * columns, (F.col("row") + 1) * columns - 1)
+    tiles = placed.withColumn("tile", F.explode(F.coalesce(F.array_union(down, along), down))).select(
+        "bucket",
+        "tile",
+        "doc_id",
+        "class_id",
+        F.col("row").eqNullSafe(F.floor(F.col("tile") / columns)).alias("asks"),
+        (F.col("column") == F.col("tile") % columns).alias("answers"),
+    )
+    tasks = task_count(texts.sparkSession, found["total"], 50 * settings.tile_shingles)
+    grouped = tiles.join(texts, "doc_id").repartition(tasks, "bucket", "tile").groupBy("bucket", "tile")
+    return grouped.applyInArrow(lambda tile: _join_classes(settings, tile), "a long, b long")
+
+
+def _unsettled(members: DataFrame) -> Measured:
+    """The members of buckets with several classes, with the ``largest`` and the load in ``all`` and ``outside`` it."""
+    classes = members.groupBy("bucket", "class_id").agg(F.sum("load").alias("load"))
+    buckets = classes.groupBy("bucket").agg(
+        F.max(F.struct("load", "class_id"))["class_id"].alias("largest"),
+        F.sum("load").alias("all"),
+        (F.sum("load") - F.max("load")).alias("outside"),
+    )
+    loads = {"most": F.zeroifnull(F.max("outside")), "total": F.zeroifnull(F.sum("all"))}
+    buckets, found = measured_lookup(buckets.where(F.col("outside") > 0), **loads)
+    return members.join(buckets, "bucket"), found
 
-    registers, chance = settings.bands * settings.band_rows, 0.75 * (1 - settings.threshold)
-    most = registers * chance + _SCREEN_DEVIATIONS * math.sqrt(registers * chance * (1 - chance))
-    return sum(differing(F.col("sketch_a")[i], F.col("sketch_b")[i]) for i in range(math.ceil(registers / 32))) <= most
 
+def _linkable(texts: DataFrame, classes: DataFrame, settings: DuplicateSettings) -> DataFrame:
+    """The ids of all texts that link to one of another class, and of few others.
 
-def _verified(pairs: DataFrame, texts: DataFrame, settings: DuplicateSettings) -> DataFrame:
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return _with_both(pairs, texts).mapInArrow(partial(_verify, settings), "a long, b long")
+    With shingles ordered from rare to frequent, two texts share nothing before their first common shingle, and no more
+    than the shorter ``rest`` from it on. So each rare shingle is a bucket in which a text needs a possible partner.
+    """
+    shingles = texts.mapInArrow(partial(_list_shingles, settings), "doc_id long, text long, bucket long, weight double")
+    counted = shingles.join(lookup(shingles.groupBy("bucket").count().where("count > 1")), "bucket", "left")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "bucket", "weight")))
+    per_text = counted.fillna(1, ["count"]).groupBy("doc_id", "text").agg(rarest_first.alias("shingles"))
+    schema = "bucket long, doc_id long, weight double, rest long, excess double"
+    rare = _with_class(materialize(per_text.mapInArrow(partial(_prefixes, settings), schema)), classes)
+    best = F.struct(F.min("weight").alias("weight"), F.max("rest").alias("rest"), F.max("excess").alias("excess"))
+    partners = rare.groupBy("bucket").agg(F.when(F.min("class_id") < F.max("class_id"), best).alias("best")).dropna()
+    shared = F.least("rest", "best.rest")
+    own, other = (F.col(f"{side}weight") / (shared + F.col(f"{side}excess")) for side in ("", "best."))
+    possible = rare.join(lookup(partners), "bucket").where(own + F.greatest(other, F.lit(1.0)) <= settings.max_spread)
+    return possible.select("doc_id").distinct()
 
 
 def _sign(settings: DuplicateSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,45 +202,66 @@ def _sign(settings: DuplicateSettings, batches: Iterator[pa.RecordBatch]) -> Ite
         texts = strings(chunk["text"])
         shingles = shingle(texts, settings.shingle_words)
         registers = scramble(signatures(shingles, size) + np.arange(size, dtype=np.uint64))
-        two_bits = np.pad(registers & np.uint64(3), [(0, 0), (0, -size % 32)]).reshape(len(texts), -1, 32)
+        buckets = registers.reshape(-1, settings.band_rows).sum(axis=1).view(np.int64)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "content": [xxhash.xxh3_128_digest(text.encode()) for text in texts],
-                "shingles": np.diff(shingles.offsets),
-                "buckets": _row_lists(registers.reshape(len(texts), settings.bands, -1).sum(axis=2)),
-                "sketch": _row_lists((two_bits << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=2)),
+                "load": np.diff(shingles.offsets).clip(_LEAST_LOAD),
+                "buckets": pa.ListArray.from_arrays(np.arange(0, len(buckets) + 1, settings.bands), buckets),
             }
         )
 
 
-def _row_lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel().view(np.int64))
-
-
 def _verify(settings: DuplicateSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text_a", "text_b"):
         first, second = (shingle(strings(chunk[name]), settings.shingle_words) for name in ("text_a", "text_b"))
         similarity = np.array([probability_jaccard(first.of(row), second.of(row)) for row in range(len(chunk))])
-        yield chunk.select(["a", "b"]).filter(similarity >= settings.threshold - _ROUNDING)
+        yield chunk.select(["a", "b"]).filter(similarity >= settings.least_similarity)
+
+
+def _join_classes(settings: DuplicateSettings, tile: pa.Table) -> pa.Table:
+    """Hold each text that ``asks`` against all that ``answer`` at once, and verify those that could add a link."""
+    parts = [shingle(strings(chunk["text"]), settings.shingle_words) for chunk in chunks(tile.to_batches(), "text")]
+    texts = [part.of(row) for part in parts for row in range(len(part.offsets) - 1)]
+    hashes, weights = map(np.concatenate, zip(*texts))
+    ends = np.cumsum([len(own) for own, _ in texts])
+    starts, numbers = np.append(0, ends[:-1]), distinct(hashes)[1]
+    totals, marks = np.add.reduceat(weights, starts), np.zeros(numbers.max() + 1)
+    labels, answers, links = tile["class_id"].to_numpy().copy(), tile["answers"].to_numpy(), []
+    for asker in np.flatnonzero(tile["asks"].to_numpy()):
+        own = numbers[starts[asker] : ends[asker]]
+        marks[own] = texts[asker][1]
+        met = marks[numbers]
+        marks[own] = 0
+        shared_here, shared_there = (np.add.reduceat(side, starts).clip(1e-9) for side in (met, weights * (met > 0)))
+        spreads = totals[asker] / shared_here + totals / shared_there
+        for other in np.flatnonzero(answers & (spreads <= settings.max_spread) & (labels != labels[asker])):
+            is_new = labels[other] != labels[asker]
+            if is_new and probability_jaccard(texts[asker], texts[other]) >= settings.least_similarity:
+                labels[labels == labels[other]] = labels[asker]
+                links.append((asker, other))
+    return pa.table([tile["doc_id"].take(end) for end in np.array(links, int).reshape(-1, 2).T], ["a", "b"])
 
 
 def _list_shingles(settings: DuplicateSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text"):
         texts = strings(chunk["text"])
         hashes, weights, offsets = shingle(texts, settings.shingle_words)
-        owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
+        owners, _ = ragged(np.diff(offsets))
         names = np.array([xxhash.xxh3_64_intdigest(text.encode()) >> 1 for text in texts])
         arrays = [chunk["doc_id"].take(owners), names[owners], hashes.view(np.int64), weights]
         yield pa.record_batch(arrays, ["doc_id", "text", "bucket", "weight"])
 
 
 def _prefixes(settings: DuplicateSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shared shingles that may be a link's first. ``excess`` is what repeats add to the weight of the rest."""
     for batch in batches:
         counts, buckets, weights = (values.to_numpy() for values in batch["shingles"].flatten().flatten())
         lengths = batch["shingles"].value_lengths().to_numpy()
-        onward = [np.cumsum(own[::-1])[::-1] for own in np.split(weights, np.cumsum(lengths)[:-1])]
-        odds = np.concatenate([own[0] / own - 1 for own in onward])
-        rare = (odds <= _max_odds(settings)) & (counts > 1)
-        doc_ids = np.repeat(batch["doc_id"].to_numpy(), lengths)
-        yield pa.record_batch({"bucket": buckets[rare], "doc_id": doc_ids[rare], "odds": odds[rare]})
+        owners, places = ragged(lengths)
+        onward = np.concatenate([np.cumsum(own[::-1])[::-1] for own in np.split(weights, np.cumsum(lengths)[:-1])])
+        totals, rest = onward[places == 0][owners], lengths[owners] - places
+        arrays = [buckets, batch["doc_id"].take(owners), totals, rest, onward - rest]
+        rows = pa.record_batch(arrays, ["bucket", "doc_id", "weight", "rest", "excess"])
+        yield rows.filter((counts > 1) & (totals / onward + 1 <= settings.max_spread))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tradegrain.functions.hashing import unit_hash
+from tradegrain.llm.batches import ROW_BYTES
 from tradegrain.scratch import materialize_measuring
 
 # The most bounds that are sent to every task. Beyond that, slices grow instead.
@@ -52,8 +53,8 @@ class Slices:
     @classmethod
     def of_texts(cls, rows: DataFrame, key: Column, text: str, slice_bytes: int) -> Slices:
         """Slices that hold about ``slice_bytes`` of text each. The texts are read once."""
-        sizes = rows.select(key.alias("key"), (F.zeroifnull(F.octet_length(text)).cast("long") + 64).alias("bytes"))
-        sizes, found = materialize_measuring(sizes, total=F.sum("bytes"))
+        size = F.zeroifnull(F.octet_length(text)).cast("long") + ROW_BYTES
+        sizes, found = materialize_measuring(rows.select(key.alias("key"), size.alias("bytes")), total=F.sum("bytes"))
         return cls.of(sizes, F.col("key"), F.col("bytes"), slice_bytes, found["total"] or 0)
 
     def number(self, key: Column, past_equal: bool = False) -> Column:
