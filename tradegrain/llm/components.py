@@ -26,7 +26,9 @@ TASK_LINKS = 500_000
 
 def components(links: DataFrame, task_links: int = TASK_LINKS, depth: int = 0) -> DataFrame:
     """Every ``node`` of a two-column list of links, with a ``root`` that stands for its component."""
-    local = links.toDF("a", "b").mapInArrow(partial(_contract, task_links, depth), "node long, root long")
+    # Sorted, so that a task which is run again cuts the same chunks and names the same roots.
+    ordered = links.toDF("a", "b").sortWithinPartitions("a", "b")
+    local = ordered.mapInArrow(partial(_contract, task_links, depth), "node long, root long")
     seen = local.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
     seen, found = materialize_measuring(seen, ties=F.sum(F.size("roots") - 1))
     rooted = seen.select("node", F.col("roots")[0].alias("root"))

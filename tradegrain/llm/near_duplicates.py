@@ -35,6 +35,8 @@ from tradegrain.scratch import Measured, materialize, materialize_measuring
 # In a tile, a text counts as at least this many shingles, which bounds the number of its texts too.
 _LEAST_LOAD = 1000
 
+_SPOKES_PER_COPY = 50
+
 
 @dataclass(frozen=True)
 class DuplicateSettings:
@@ -98,9 +100,9 @@ def _classes(docs: DataFrame, settings: DuplicateSettings) -> DataFrame:
     members = materialize(_shared_buckets(marked.where(~is_copy)))
     involved = lookup(members.groupBy("doc_id").agg(F.sum("size").alias("centrality")))
     texts = materialize(docs.join(involved, "doc_id", "left_semi").distinct())
-    most_central = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub")
+    most_central = F.max(F.struct("centrality", "doc_id")).alias("hub")
     hubs = lookup(members.join(involved, "doc_id").groupBy("bucket").agg(most_central))
-    spokes = members.join(hubs, "bucket").where("doc_id != hub")
+    spokes = members.join(hubs, "bucket").where("doc_id != hub.doc_id")
     links = materialize(_verified(spokes.select("hub", "doc_id").distinct(), texts, settings))
     classes = _connected(links.union(marked.where(is_copy).select("doc_id", "original")))
 
@@ -121,7 +123,11 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, settings: DuplicateSettings) -> DataFrame:
-    both = pairs.toDF("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    """The links among pairs of a ``hub`` and a ``doc_id``. A hub with many spokes is copied to several tasks."""
+    salt = hash_bucket(F.ceil(F.col("hub.centrality") / (settings.bands * _SPOKES_PER_COPY)), "doc_id")
+    pairs = pairs.select("hub.doc_id", salt, "doc_id").toDF("a", "salt", "b")
+    hubs = pairs.select("a", "salt").distinct().join(texts.toDF("a", "text_a"), "a")
+    both = pairs.join(texts.toDF("b", "text_b"), "b").join(hubs, ["a", "salt"])
     return both.mapInArrow(partial(_verify, settings), "a long, b long")
 
 
