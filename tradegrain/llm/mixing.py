@@ -71,14 +71,14 @@ def mix_sources(
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share must not be negative and max_epochs must be at least 1")
     sizes = docs.select(_row_key().alias("row"), "doc_id", "source", word_count("text").alias("size"))
+    # Serial numbers only part rows that are alike in all else, so it does not matter which gets which.
+    sizes = sizes.withColumn("serial", F.monotonically_increasing_id())
     sizes, found = materialize_measuring(sizes, rows=F.count("*"), words=F.zeroifnull(F.sum("size")))
     budget = budget_share * found["words"]
     targets = lookup(_targets(sizes, weights, budget, max_epochs, slice_rows))
 
-    shuffled = sizes.where(F.col("size") > 0).groupBy("row", "source", "size").agg(F.count("*").alias("repeats"))
-    shuffled = shuffled.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
-    shuffled = shuffled.withColumn("turn", F.xxhash64(F.lit(seed), "row.doc_id", "repeat"))
-    tie_break = ["turn", "row", "repeat"]
+    shuffled = sizes.where(F.col("size") > 0).withColumn("turn", F.xxhash64(F.lit(seed), "row"))
+    tie_break = ["turn", "row", "serial"]
     queues = with_running_totals(shuffled, found["rows"], tie_break, {"sent": F.col("size")}, ["source"], slice_rows)
 
     queued = _with_source_columns(queues, targets).where(F.col("weight") > 0)
@@ -89,7 +89,7 @@ def mix_sources(
     totals = {"words": F.col("size"), "position": F.lit(1)}
     stream = with_running_totals(queued, found["rows"] * max_epochs, ["finish", *tie_break], totals, (), slice_rows)
     stream = stream.where(F.col("words") <= budget).select("row", "source", "size", "finish", "position")
-    return Mixture(sizes, targets, stream)
+    return Mixture(sizes.drop("serial"), targets, stream)
 
 
 def _row_key() -> Column:
