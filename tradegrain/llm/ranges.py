@@ -24,6 +24,7 @@ MAX_SLICES = 2**16
 SLICE_ROWS = 100_000
 
 _SAMPLES_PER_SLICE = 32
+_FEW_SLICES = 12
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,11 @@ class Slices:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Column, weight: Column, slice_weight: float, total: int) -> Slices:
-        """Slices of about ``slice_weight`` each, for rows that weigh ``total``. Equal keys share a slice."""
-        step = max(slice_weight, total / MAX_SLICES)
+        """Slices of about ``slice_weight`` each, for rows that weigh ``total``. Equal keys share a slice.
+
+        A small table gets smaller slices, so that it too is shared among several tasks.
+        """
+        step = max(min(slice_weight, max(total, slice_weight) / _FEW_SLICES), total / MAX_SLICES)
         if total <= step:
             return cls(F.array(), 1)
         sample = rows.where(unit_hash(F.lit("slice"), key) * step < weight * _SAMPLES_PER_SLICE)

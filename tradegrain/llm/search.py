@@ -23,6 +23,9 @@ from tradegrain.scratch import Measured, materialize, materialize_measuring
 
 _MATCHES = ("query_id", "vec_id", "score")
 
+# Beyond this, a task searches several shards or blocks one after another.
+_MAX_TASKS = 50_000
+
 
 @dataclass(frozen=True)
 class SearchSettings:
@@ -57,14 +60,13 @@ def top_matches(
         raise ValueError("k must be at least 1")
     vectors, stored = _usable(vectors)
     queries, asked = _usable(queries)
-    shards = max(math.ceil(stored["rows"] / settings.shard_rows), 1)
+    busy_cores = min(vectors.sparkSession.sparkContext.defaultParallelism, stored["rows"] // settings.leaf_size)
+    shards = max(math.ceil(stored["rows"] / settings.shard_rows), busy_cores, 1)
     blocks = max(math.ceil(asked["rows"] / settings.block_queries), 1)
     home = hash_bucket(shards, F.lit("shard"), "vec_id")
 
     def in_cells(rows: DataFrame) -> DataFrame:
-        cell = (F.col("shard").cast("long") * blocks + F.col("block")).alias("cell")
-        tasks = min(shards * blocks, 64 * rows.sparkSession.sparkContext.defaultParallelism)
-        return rows.select("*", cell).repartition(4 * tasks, "cell").groupBy("cell")
+        return rows.repartition(min(2 * shards * blocks, _MAX_TASKS), "shard", "block").groupBy("shard", "block")
 
     def searched(routed: DataFrame) -> DataFrame:
         routed = routed.withColumn("block", hash_bucket(blocks, F.lit("block"), "vec_id"))
