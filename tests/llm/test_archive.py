@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import gzip
-import hashlib
 import re
 from collections import Counter
 
@@ -11,7 +10,7 @@ import pandas as pd
 import pytest
 
 from tests.llm.texts import prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, assert_same_table, run_sql
 from tradegrain.llm import archive, jobs, warc
 from tradegrain.sources.literals import literal_table
 
@@ -59,7 +58,7 @@ def test_the_files_are_plain_warc_and_hold_a_revisited_payload_once(folder):
 
 
 def test_lookups_find_all_captures_of_a_url_and_no_others(spark, folder):
-    urls = ["HTTPS://hot.example.org:443#top", "https://site3.example.org/10", "https://site3.example.org/1", "zzz", "!"]
+    urls = ["HTTPS://hot.example.org:443#top", "https://site3.example.org/10", "site3.example.org/1", "zzz", "!"]
     assert sorted(page.page_id for page in fetched(spark, folder, urls)) == [10, *range(100, 160)]
     indexes = [gzip.decompress(path.read_bytes()) for path in (folder / "index").glob("*.cdx.gz")]
     assert sum(b"org,example,hot)/ " in index for index in indexes) > 1
@@ -91,8 +90,4 @@ def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
 
 
 def test_the_corpus_survives_the_round_trip(spark, medium_dir):
-    pages = pd.read_parquet(f"{medium_dir}/pages.parquet")
-    payloads = zip(pages["page_id"], map(str.encode, pages["html"]))
-    expected = [(page_id, len(payload), hashlib.sha1(payload).hexdigest()) for page_id, payload in payloads]
-    found = jobs.archived_pages(spark, medium_dir)
-    assert_same_rows(found.select("page_id", "payload_bytes", "payload_digest"), expected)
+    assert_same_table(jobs.archived_pages(spark, medium_dir), run_sql(medium_dir, jobs.ARCHIVED_PAGES_SQL, ["pages"]))

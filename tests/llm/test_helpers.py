@@ -20,7 +20,7 @@ from tradegrain.sources.literals import literal_table
 
 def test_chunks_do_not_depend_on_the_batches():
     table = pa.table({"text": ["x" * (n * 37 % 500) if n % 9 else None for n in range(200)]})
-    cuts = [[chunk["text"].to_pylist() for chunk in chunks(table.to_batches(n), "text", size=2000)] for n in (1, 7, 999)]
+    cuts = [[part["text"].to_pylist() for part in chunks(table.to_batches(n), "text", size=2000)] for n in (1, 7, 999)]
     assert cuts[0] == cuts[1] == cuts[2] and len(cuts[0]) > 10
     assert sum(cuts[0], []) == table["text"].to_pylist()
 
@@ -48,7 +48,8 @@ def test_slices_are_even_ordered_and_independent_of_the_partitioning(spark):
 
 def test_running_totals_cross_slices_in_hot_and_null_groups(spark):
     chance, expected = random.Random(1), []
-    rows = [(group, n, chance.randrange(9)) for group, size in (("hot", 900), (None, 150), ("z", 1)) for n in range(size)]
+    sizes = {"hot": 900, None: 150, "z": 1}
+    rows = [(group, n, chance.randrange(9)) for group, size in sizes.items() for n in range(size)]
     for _, own in groupby(rows, lambda row: row[0]):
         own = list(own)
         expected += [(*row, total) for row, total in zip(own, accumulate(row[2] for row in own))]

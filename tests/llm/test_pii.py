@@ -47,7 +47,9 @@ def is_valid(kind, value):
     checksum = sum(digits[::-1][::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[::-1][1::2])
     if kind == "ip":
         return max(map(int, value.split("."))) <= 255
-    return {"email": True, "card": 13 <= len(digits) <= 19 and checksum % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+    if kind == "card":
+        return 13 <= len(digits) <= 19 and checksum % 10 == 0
+    return kind == "email" or 9 <= len(digits) <= 15
 
 
 def plain_spans(text):
@@ -70,7 +72,8 @@ def test_base_spans_are_those_of_the_plain_patterns(parts):
 def test_reliabilities_are_recovered_without_labels():
     chance, true_reliabilities = np.random.default_rng(1), np.array([0.95, 0.85, 0.75, 0.6])
     truth = chance.choice([-1, 1], (40_000, 1))
-    votes = np.where(chance.random((40_000, 4)) < true_reliabilities, truth, -truth) * (chance.random((40_000, 4)) < 0.6)
+    votes = np.where(chance.random((40_000, 4)) < true_reliabilities, truth, -truth)
+    votes *= chance.random((40_000, 4)) < 0.6
     found = pii.estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True))
     assert found == pytest.approx(true_reliabilities, abs=0.02)
 

@@ -16,6 +16,30 @@ from tradegrain.llm.pii import fit_pii
 from tradegrain.llm.pii_rules import BASE_PATTERNS
 from tradegrain.scratch import scratch_path
 
+# What two of the jobs compute, as DuckDB queries over the same tables.
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+),
+scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 10
+"""
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, url, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+           if(strlen(payload) >= 1000, nullif(max(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to
+    FROM (SELECT *, coalesce(html, '') AS payload FROM pages)
+)
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type,
+       refers_to, url
+FROM payloads
+"""
+
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates, and whether it is the one to keep."""
