@@ -17,7 +17,7 @@ from tradegrain.llm.near_duplicates import drop_near_duplicates
 from tradegrain.llm.packing import pack_documents
 from tradegrain.llm.pii import fit_pii, mask_pii
 from tradegrain.llm.toxicity import drop_toxic
-from tradegrain.scratch import materialize
+from tradegrain.scratch import LoopState
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +60,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result as Parquet in the shared scratch folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, latest = read_corpus_table(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs, _ = latest.advance(stage(spark, docs, sf_dir))
     return docs
 
 
