@@ -34,6 +34,9 @@ _MAX_VOUCHES = 3
 # Densities are taken per hundred words, as if every text were that much longer, so that short ones are not extreme.
 _DENSITY_WORDS = 100
 
+# Length counts less than in full, so that a toxic passage is not lost in a long text.
+_DILUTION = 0.75
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -205,7 +208,7 @@ def _cue_densities(cues: np.ndarray, texts: list[str]) -> CueDensities:
     hashes, exists, kinds = _word_features(words)
     numbers, known = find(hashes, cues)
     rows, columns, counts = _occurrences(words, kinds, exists & known, numbers[exists & known])
-    return CueDensities(rows, columns, counts * _DENSITY_WORDS / (words.counts[rows] + _DENSITY_WORDS))
+    return CueDensities(rows, columns, counts / (1 + words.counts[rows] / _DENSITY_WORDS) ** _DILUTION)
 
 
 def _cue_rows(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
