@@ -26,6 +26,7 @@ MASKED = {
     "Mail ann.lee@mail.example.org or 192.0.2.7.": "Mail [EMAIL] or [IP].",
     "\U0001f332 4111 1111 1111 1111 and +1 (202) 555-0143": "\U0001f332 [CARD] and [PHONE]",
     "both 4111111111111111@example.com": "both [EMAIL]",
+    "run together: 4111111111111111 192.0.2.7": "run together: [ACCOUNT] [IP]",
     "write to ann [at] example [dot] org today": "write to [MASKED_EMAIL] today",
     "ask for Mrs. Quillfeather or for Maria Schmidt": "ask for Mrs. [NAME] or for [NAME]",
     "call 202-555-0143, born 03/04/1985": "call [LOCAL_PHONE], born [BIRTH_DATE]",

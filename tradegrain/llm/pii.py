@@ -114,10 +114,10 @@ def candidates(texts: list[str]) -> list[list[Candidate]]:
     """Each text's base spans and then its loose ones. Python sees only the texts in which RE2 has found a pattern."""
     found, column = [[] for _ in texts], pa.array(texts, pa.string())
     for kind, pattern in (*BASE_PATTERNS.items(), *LOOSE_PATTERNS):
-        spans = base_spans if kind in BASE_PATTERNS else loose_spans
+        search = base_spans if kind in BASE_PATTERNS else loose_spans
         for row in pc.indices_nonzero(pc.match_substring_regex(column, pattern)).to_pylist():
-            found[row] += spans(kind, pattern, texts[row])
-    return found
+            found[row] += search(kind, pattern, texts[row])
+    return [list(dict.fromkeys(spans)) for spans in found]
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -27,6 +27,7 @@ LOOSE_PATTERNS = (
     ("national_id", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"),
     ("birth_date", r"\b(?:[0-9]{1,2}[./][0-9]{1,2}[./](?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2})\b"),
     ("local_phone", r"(?:\([0-9]{2,5}\) ?|\b[0-9]{2,5}[ ./-])[0-9]{3,4}[ .-]?[0-9]{3,4}\b"),
+    ("account", r"\b(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})\b"),
     ("account", r"\b[0-9](?:[ -]?[0-9]){7,18}\b"),
     ("address", rf"\b[0-9]{{1,5}} (?:{_WORD} ){{1,3}}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Way)\b"),
     ("name", rf"\b(?:Mr|Mrs|Ms|Dr|Prof)\.? ({_WORD}(?: {_WORD}){{0,2}})"),
