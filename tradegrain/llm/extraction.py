@@ -40,6 +40,9 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？،؟।]")
 _OUTSIDE_ARTICLE = 0.02
 _APART_FROM_TITLE = 0.25
 
+# Fewer characters than this next to the title are a byline or a slogan, and not the start of the text.
+_BYLINE = 80
+
 
 class Ratios(NamedTuple):
     """Unlinked characters and punctuation marks of a path: in all, and per element that holds its blocks."""
@@ -89,7 +92,7 @@ def _ratios(paths: list[list[Block]], title: Block | None) -> list[Ratios]:
     prose = [sum(len(block.text) - block.linked for block in members) for members in paths]
     is_body = [text > 0 and members[0].chain[-1].tag not in HEADINGS for text, members in zip(prose, paths)]
     shared = [len(set(members[0].chain) & set(title.chain[:-1] if title else ())) for members in paths]
-    nearest = max((depth for depth, text, body in zip(shared, prose, is_body) if body and text >= 80), default=0)
+    nearest = max((depth for depth, text, body in zip(shared, prose, is_body) if body and text >= _BYLINE), default=0)
     has_article = any(inside and body for inside, body in zip(marked, is_body))
     found = []
     for members, text, inside, depth in zip(paths, prose, marked, shared):
