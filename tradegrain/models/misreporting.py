@@ -33,7 +33,7 @@ def misreporting_scores(flows: DataFrame, risky: DataFrame, min_peers: int = 10,
     of the flow's value that its strongest signal puts in doubt, for ordering the work.
 
     Where fewer than ``min_peers`` flows of a product have a signal, its heading stands in, then its chapter, then all
-    trade. A one-sided first report without a weight has no signal: ``is_scored`` is false and its verdict null.
+    trade. A one-sided first report without a weight has no signal: ``is_scored`` is false and its score null.
     """
     level = F.log("trade_value")
     recent = years_of("exporter_iso", "importer_iso", "cmd_code").rangeBetween(-3, -1)
