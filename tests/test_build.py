@@ -174,7 +174,7 @@ def test_the_command_line_builds_one_target_with_what_it_needs(spark, small_dir,
     folders = ["--data", small_dir, "--out", str(tmp_path / "out"), "--config", str(tmp_path / "study.yaml")]
     assert main(["build", *folders, "--target", "trade_ingest"]) == 0
     assert {path.name for path in (tmp_path / "out").iterdir()} == {"policy_coverage", "trade_ingest"}
-    stored = spark.read.parquet(capsys.readouterr().out.split()[-1])
+    stored = spark.read.schema(SCHEMAS["trade_reports"]).parquet(capsys.readouterr().out.split()[-1])
     assert stored.selectExpr("min(period)", "count(DISTINCT flow_code)").first() == ("1995", 3)
 
 
