@@ -40,9 +40,11 @@ class Mixture:
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The rows of the mixed ``docs`` with all their columns, as often as they are taken and in stream order."""
-        # Of repeated rows, the positions of all are kept with one, so that the join cannot multiply them.
-        keyed = docs.select(_row_key().alias("row"), F.struct("*").alias("document")).dropDuplicates(["row"])
-        return keyed.join(self.stream.select("row", "position"), "row").orderBy("position").select("document.*")
+        keyed = docs.select(_row_key().alias("row"), F.struct("*").alias("document"))
+        if not self.sizes.groupBy("row").count().where("count > 1").isEmpty():
+            # One of the repeated rows takes the positions of all, so that the join cannot multiply them.
+            keyed = keyed.dropDuplicates(["row"])
+        return keyed.join(lookup(self.stream.select("row", "position")), "row").orderBy("position").select("document.*")
 
 
 def word_count(text: Column | str) -> Column:
