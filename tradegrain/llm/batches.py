@@ -9,7 +9,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Kernels hold a few dozen bytes for every byte of text, and run fastest while that fits the processor's cache.
@@ -18,6 +18,20 @@ CHUNK_BYTES = 2**18
 # What a row counts for beyond its texts, so that rows with little or no text cannot pile up without limit.
 ROW_BYTES = 64
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few megabytes at a time, unless the session has chosen a size itself."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task and would otherwise stay at its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
 
 def chunks(batches: Iterable[pa.RecordBatch], *texts: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Regroup rows so that the ``texts`` columns of a chunk hold about ``size`` bytes, plus at most one row.
@@ -32,6 +46,7 @@ def chunks(batches: Iterable[pa.RecordBatch], *texts: str, size: int = CHUNK_BYT
             for number, start, stop in _runs(sizes, size, seen):
                 yield number, batch[start:stop]
             seen += sizes.sum()
+            release_memory()
 
     for _, parts in groupby(numbered(), itemgetter(0)):
         yield pa.concat_batches([part for _, part in parts])
@@ -43,6 +58,7 @@ def map_texts(
     """One value per text, computed by ``kernel`` chunk by chunk. A null text is passed as an empty one."""
 
     def over_chunks(texts: pa.Array) -> pa.Array:
+        release_memory()
         runs = _runs(_sizes(texts) + ROW_BYTES, size)
         return pa.concat_arrays([kernel(strings(texts[start:stop])) for _, start, stop in runs])
 

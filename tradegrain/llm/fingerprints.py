@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradegrain.llm.batches import binary_array, byte_runs, chunks, map_texts, offsets_of, ragged
+from tradegrain.llm.batches import binary_array, byte_runs, chunks, limit_batches, map_texts, offsets_of, ragged
 from tradegrain.llm.words import scramble
 
 # These define the format: digests are comparable only if they were made with the same values.
@@ -38,6 +38,7 @@ def rarity_ranks(docs: DataFrame) -> np.ndarray:
     Keep the ranks with the digests, and use the same ones for whatever is to be compared with them. Equally rare
     scores, such as all of an empty table, rank from high to low. Null texts have no windows; repeated rows count.
     """
+    limit_batches(docs.sparkSession)
     counts = np.zeros(TOP_SCORE + 1)
     histograms = docs.select("text").mapInArrow(_count_scores, "score long, windows long")
     for score, windows in histograms.groupBy("score").sum("windows").collect():

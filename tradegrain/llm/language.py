@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradegrain.llm.batches import chunks, map_texts, ragged, strings
+from tradegrain.llm.batches import chunks, limit_batches, map_texts, ragged, strings
 from tradegrain.llm.words import Words, distinct, find, is_letter
 from tradegrain.scratch import materialize, materialize_measuring
 
@@ -86,6 +86,7 @@ def fit_languages(
     unseen. With many languages the threshold rises so that the model cannot exceed ``max_entries``. Repeated rows
     count each time, other columns are ignored, and an empty table gives a model that knows no language.
     """
+    limit_batches(docs.sparkSession)
     labelled = docs.select("lang", "text").dropna()
     words = labelled.mapInArrow(_count_words, "lang string, word string, count long")
     words = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))

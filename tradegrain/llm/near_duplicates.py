@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradegrain.functions.hashing import hash_bucket
-from tradegrain.llm.batches import chunks, ragged, strings
+from tradegrain.llm.batches import chunks, limit_batches, ragged, strings
 from tradegrain.llm.components import components
 from tradegrain.llm.probminhash import probability_jaccard, shingle, signatures
 from tradegrain.llm.words import distinct, scramble
@@ -90,6 +90,7 @@ def drop_near_duplicates(docs: DataFrame, settings: DuplicateSettings = Duplicat
 
 def _classes(docs: DataFrame, settings: DuplicateSettings) -> DataFrame:
     """``doc_id``, ``class_id`` and the number of ``rows`` with that id."""
+    limit_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
     schema = "doc_id long, content binary, load long, buckets array<long>"
     signed = materialize(docs.mapInArrow(partial(_sign, settings), schema))

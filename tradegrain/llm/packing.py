@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradegrain.llm.batches import binary_array, chunks, ragged
+from tradegrain.llm.batches import binary_array, chunks, limit_batches, ragged, release_memory
 from tradegrain.llm.ranges import Slices
 from tradegrain.llm.tokens import Encoder, read_vocabulary
 
@@ -56,6 +56,7 @@ def pack_documents(
     first, ties are ordered by the texts' hashes, and repeated rows are each packed. Other columns are ignored, and an
     empty table gives no pieces.
     """
+    limit_batches(docs.sparkSession)
     key = F.struct((F.col("doc_id") if order is None else order).alias("order"), F.xxhash64("text").alias("content"))
     keyed = docs.select(key.alias("key"), F.col("doc_id").cast("long"), "text")
     slices = Slices.of_texts(keyed, F.col("key"), "text", settings.slice_bytes)
@@ -94,6 +95,7 @@ def _pack_slice(
     encoder, sequences = Encoder(vocabulary), 0
     for run in chunks(batches, "text", size=settings.run_bytes):
         ids, offsets = encoder.encode(run["text"])
+        release_memory()
         sentence_ends = encoder.sentence_ends(ids)
         owners = np.searchsorted(offsets, sentence_ends, side="right") - 1
         ids = np.insert(ids, offsets[1:], settings.separator_id)

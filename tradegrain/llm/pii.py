@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradegrain.llm.batches import chunks, map_texts, sigmoid, strings
+from tradegrain.llm.batches import chunks, limit_batches, map_texts, sigmoid, strings
 from tradegrain.llm.pii_rules import (
     BASE_PATTERNS,
     KINDS,
@@ -94,6 +94,7 @@ def fit_pii(docs: DataFrame, labelers: Sequence[Labeler] = LABELERS, max_example
     is fitted on the ``max_examples`` most frequent combinations of votes and traits. Without any candidate, as in an
     empty table, it is a majority vote.
     """
+    limit_batches(docs.sparkSession)
     voted = docs.select("text").mapInArrow(partial(_vote, labelers), "votes array<tinyint>, traits array<int>")
     examples = materialize(voted.groupBy("votes", "traits").count())
     patterns = examples.groupBy("votes").agg(F.sum("count").alias("count")).toArrow()

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tradegrain.llm.batches import binary_array, byte_runs, offsets_of
+from tradegrain.llm.batches import binary_array, byte_runs, offsets_of, release_memory
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -70,6 +70,7 @@ class Encoder:
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
         self._words = numbered.dictionary
+        release_memory()
         self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(self._words[known:])])
         id_bytes, word_offsets = byte_runs(self._word_ids.take(numbered.indices[known:]))
         return id_bytes.view("<u4"), word_offsets[np.searchsorted(cuts, text_offsets)] // 4

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradegrain.llm.batches import chunks, map_texts, ragged, sigmoid, strings
+from tradegrain.llm.batches import chunks, limit_batches, map_texts, ragged, sigmoid, strings
 from tradegrain.llm.words import Words, distinct, find, is_letter
 from tradegrain.operators.grouping import task_count
 from tradegrain.scratch import materialize_measuring
@@ -87,6 +87,7 @@ def fit_toxicity(
     """
     if not 0 <= prior <= 1:
         raise ValueError("the class prior must lie between 0 and 1")
+    limit_batches(docs.sparkSession)
     sample, found = materialize_measuring(_sample(docs, toxic_ids, settings), positives=F.count_if("positive"))
     if not found["positives"] or not prior:
         return ToxicityModel(np.array([], np.uint64), np.array([]), -np.inf)
