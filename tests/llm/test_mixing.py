@@ -71,13 +71,22 @@ def test_odd_rows_and_clashing_columns(spark):
     rows += [(6, "w " * 200_000, "unwanted"), (7, "no source", None)]
     docs = with_clashing_columns(documents(spark, rows, "source string"))
     mixture = mix_sources(docs, {"a": 1, "blank": 1, None: 2})
-    taken = [(1, 0, 0), (2, 0, 0), (None, 2, 6), (4, 2, 12), (5, 0, 0), (6, 200_000, 0), (7, 2, 6)]
+    taken = [(1, 0, 0), (2, 0, 0), (None, 2, 6), (4, 2, 6), (4, 2, 6), (5, 0, 0), (6, 200_000, 0), (7, 2, 6)]
     assert_same_rows(mixture.report().select("doc_id", "size", "taken"), taken)
     mixed = mixture.documents(docs).collect()
     assert Counter(row.doc_id for row in mixed) == {None: 3, 4: 6, 7: 3} and set(mixed) <= set(docs.collect())
     assert [row.source for row in mixed] == [row.source for row in mixture.stream.orderBy("position").collect()]
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_reported_each_time(spark):
+    rows = [(n, "one two three", "ab"[n % 2]) for n in range(600)] + [(600, "again and again", "c")] * 300
+    docs = documents(spark, rows, "source string")
+    report = mix_sources(docs, {"a": 1, "b": 1, "c": 2}, slice_rows=200).report()
+    copies = Counter(row.copies for row in report.collect() if row.doc_id == 600)
+    assert copies == {1: 150, 2: 150}
+    assert_same_rows(mix_sources(docs.repartition(5), {"a": 1, "b": 1, "c": 2}).report(), report)
+
+
 def test_an_empty_table_gives_an_empty_mixture(spark):
     assert mix_sources(documents(spark, [], "source string"), (5, 2, 1)).report().collect() == []
 

@@ -25,16 +25,21 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 @dataclass(frozen=True)
 class Mixture:
-    """The outcome of ``mix_sources``. ``row`` identifies an input row; repeated rows share it."""
+    """The outcome of ``mix_sources``. Repeated input rows share their ``row``, and each has its own ``serial``."""
 
-    sizes: DataFrame  # row, doc_id, source, size: one per input row
+    sizes: DataFrame  # row, doc_id, source, size, serial: one per input row
     targets: DataFrame  # source, source_size, weight, target: one per source
-    stream: DataFrame  # row, source, size, finish, position: one per document taken, numbered from 1
+    served: DataFrame  # the columns of ``stream``, and serial
+
+    @property
+    def stream(self) -> DataFrame:
+        """``row``, ``source``, ``size``, ``finish`` and ``position`` from 1, for each time that a row is taken."""
+        return self.served.drop("serial")
 
     def report(self) -> DataFrame:
-        """Per document: ``doc_id``, ``size``, its source's size and target, and the words and copies taken."""
-        taken = self.stream.groupBy("row").agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
-        documents = _with_source_columns(self.sizes.distinct().join(taken, "row", "left"), self.targets)
+        """Per input row: ``doc_id``, ``size``, its source's size and target, and the words and copies taken."""
+        taken = self.served.groupBy("serial").agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
+        documents = _with_source_columns(self.sizes.join(taken, "serial", "left"), self.targets)
         counts = [F.zeroifnull(name).alias(name) for name in ("taken", "copies")]
         return documents.select("doc_id", "size", "source_size", "target", *counts, "source")
 
@@ -66,9 +71,9 @@ def mix_sources(
     Documents are taken whole, so a source ends within about one document of its target.
 
     A null source is a source of its own and is dealt its weight last. Nothing is taken from null or blank texts,
-    or from sources without a positive weight. A null id is an id like any other. Repeated rows each count and queue,
-    and are reported together. Equal finish times are ordered by the shuffle. Other columns play no part, and an
-    empty table gives an empty mixture.
+    or from sources without a positive weight. A null id is an id like any other. Repeated rows are each counted,
+    queued and reported. Equal finish times are ordered by the shuffle. Other columns play no part, and an empty table
+    gives an empty mixture.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share must not be negative and max_epochs must be at least 1")
@@ -90,8 +95,8 @@ def mix_sources(
 
     totals = {"words": F.col("size"), "position": F.lit(1)}
     stream = with_running_totals(queued, found["rows"] * max_epochs, ["finish", *tie_break], totals, (), slice_rows)
-    stream = stream.where(F.col("words") <= budget).select("row", "source", "size", "finish", "position")
-    return Mixture(sizes.drop("serial"), targets, stream)
+    served = stream.where(F.col("words") <= budget).select("row", "source", "size", "finish", "position", "serial")
+    return Mixture(sizes, targets, served)
 
 
 def _row_key() -> Column:
