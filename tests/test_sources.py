@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tests.rows import day, table
 from tests.support import assert_same_rows, sql_frame
 from tradegrain.plans import exchange
-from tradegrain.sources import responses
+from tradegrain.sources import files, responses
 from tradegrain.sources.formats import CSV, GZIP_PARQUET, SEMICOLON_CSV, read_csv_as_text
 from tradegrain.sources.inference import infer_column_kinds, read_csv_inferred
 from tradegrain.sources.literals import literal_table
@@ -55,6 +55,18 @@ def test_writers_never_overwrite(spark, tmp_path):
     assert (tmp_path / "precious.txt").exists()
 
 
+def test_data_files_are_listed_at_any_depth_without_the_hidden_ones(spark, tmp_path):
+    folder = tmp_path / "landed [1] 100%"
+    for name in ("a.csv", "period=2001/b c.csv", "_SUCCESS", ".hidden", "_temporary/d.csv"):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(name)
+    listed = files.data_files(spark, str(folder))
+    assert [(file.name, file.size) for file in listed] == [("/a.csv", 5), ("/period=2001/b c.csv", 19)]
+    assert listed[0].modified == pytest.approx(1000 * (folder / "a.csv").stat().st_mtime, abs=1000)
+    assert files.data_files(spark, str(folder / "a.csv")) == [listed[0]._replace(name="")]
+    assert files.data_files(spark, str(tmp_path / "missing")) == []
+
+
 def test_types_are_inferred_from_all_rows(spark, tmp_path):
     path = tmp_path / "panel.csv"
     path.write_text("code,weight,mixed,blank\r\n070110,1,1,\r\n-0,2.5E3,NaN,\r\n0,,2,\r\n")

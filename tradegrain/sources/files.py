@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class FileInfo(NamedTuple):
@@ -47,18 +48,16 @@ def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def data_files(spark: SparkSession, path: str) -> list[FileInfo]:
-    """Every file at or below ``path`` that Spark would read, sorted; none if the path is missing."""
-    system, location = locate(spark, path)
-    if not system.exists(location):
+    """Every file at or below ``path`` that Spark would read, sorted; none if the path is missing.
+
+    Spark lists large trees in parallel, and no file is opened.
+    """
+    if not exists(spark, path):
         return []
-    root = system.makeQualified(location).toString()
-    found, listing = [], system.listFiles(location, True)
-    while listing.hasNext():
-        status = listing.next()
-        name = status.getPath().toString().removeprefix(root)
-        if "/_" not in name and "/." not in name:
-            found.append(FileInfo(name, status.getLen(), status.getModificationTime()))
-    return sorted(found)
+    root = qualified(spark, path).toString()
+    listing = spark.read.load(literal_pattern(path), "binaryFile", recursiveFileLookup=True)
+    found = listing.select("path", "length", F.unix_millis("modificationTime")).collect()
+    return sorted(FileInfo(name.removeprefix(root), size, modified) for name, size, modified in found)
 
 
 def move_into_place(spark: SparkSession, staged: str, path: str) -> None:
