@@ -21,6 +21,7 @@ BODY = f"<p>{FIRST}<p>Short.<h2>More</h2><p>{SECOND}</p><ul><li>one<li>two</ul><
 TEXT = "\n".join(["Title", FIRST, "Short.", "More", SECOND, "one", "two", THIRD])
 MENU = "<ul>" + "<li><a href='/'>Some section</a></li>" * 30 + "</ul>"
 SCRAPS = "<p>|</p>|<div>|<div class=x>|</div>|<h1>|<li>|<td>|<a href=x>|<svg>|<main>|<![x|<!--|&|<|a.|b".split("|")
+SCRAPS += ["<x-y>", "</x-y>", "<div class=menu>", "<article>", "<h2>", "Comments"]
 NOTICE = "We use cookies. By reading on, you agree."
 
 
@@ -46,6 +47,16 @@ LAYOUTS = {
     "one form around all": f"<form><div class='menu'>{MENU}</div><div><h1>Title</h1>{BODY}</div></form>",
     "sections": f"<nav>{MENU}</nav><article><div><h1>Title</h1></div><section><p>{FIRST}<p>Short.</section><section>"
     f"<h2>More</h2><p>{SECOND}</p><ul><li>one<li>two</ul></section><div><blockquote>{THIRD}</blockquote></div>",
+    "a wrapper named after its sidebar": f"<div>{MENU * 9}</div><div class='content-sidebar-wrap'><main>"
+    f"<h1>Title</h1>{BODY}</main><div class='sidebar'><p>{prose(3, 400)}.</div></div>",
+    "such a wrapper and no first heading": f"<div class='layout sidebar-right'><article><h2>Title</h2>{BODY}</article>",
+    "an article that is open for comments": f"<article class='post comments-open'><h1>Title</h1>{BODY}"
+    f"<div id='comments'>{comments('c', 30, 80)}</div></article>",
+    "captioned comments in the article": f"<article><h1>Title</h1>{BODY}<section><h2>Comments (5)</h2>{comments('c')}",
+    "captioned comments after it": f"<div><h1>Title</h1>{BODY}</div><div><h3>9 comments</h3>{f'<p>{NOTICE}' * 200}",
+    "captioned teasers and adverts": f"<article><div>Advertisement</div><h1>Title</h1>{BODY}"
+    f"<div><h3>Related articles</h3>{MENU}</div><div aria-label='Advertisement'><p>{prose(3, 20)}.</div></article>",
+    "custom elements": f"<cookie-banner>{NOTICE}</cookie-banner><h1>Title</h1>{BODY}<site-footer>Bye.</site-footer>",
 }
 
 
@@ -60,6 +71,15 @@ def test_references_white_space_and_inline_markup():
     assert extract(page) == "a&b A bold link <p>.\nnext\nlast"
 
 
+def test_custom_elements_and_captions_within_the_text_stay():
+    page = "<h1>Title</h1><p><time-ago>Today</time-ago> it rained.<h2>Comments</h2><p>Code needs few.<p>Advertisement"
+    assert extract(page) == "Title\nToday it rained.\nComments\nCode needs few.\nAdvertisement"
+
+
+def test_a_page_of_comments_alone_has_no_article():
+    assert extract(f"<div id='comments'>{f'<article><p>{FIRST}</article>' * 3}</div>") == ""
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_gives_tidy_text(parts):

@@ -31,6 +31,13 @@ FURNITURE_WORDS = frozenset(
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 LEAD_WORDS = frozenset("body intro lead note paragraph quote summary text".split())
 
+# Captions by which a page tells its readers that a box is not the article.
+_FURNITURE_CAPTION = re.compile(
+    r"(([0-9]+ |readers?'? |user )?comments( \([0-9]+\))?|[0-9]+ (comment|reply|replies|responses?)"
+    r"|leave a (comment|reply)|related (articles|links|posts|stories)|advertisement|sponsored( content| links)?):?",
+    re.IGNORECASE,
+)
+
 # Classes such as "has-sidebar" or "tag-social" describe an element without saying what it is.
 _DESCRIPTIVE = re.compile(r"(has|no|with|without|tag|category)[-_]")
 _NAME_BREAK = re.compile(r"[0-9]{0,2}(?:[\W_]+|$)|(?<=[a-z])(?=[A-Z])")
@@ -58,6 +65,7 @@ def main_text(html: Column | str, threshold: float = 0.6) -> Column:
 
     A path is selected if its score reaches ``threshold`` times the page's best, so equal paths are all selected.
     A line break ends a block. Null and empty pages, and pages of nothing but furniture, give an empty text.
+    A box that opens with a heading such as "Comments" or "Related articles" is furniture wherever it stands.
     """
     return map_texts(html, lambda pages: pa.array([extract(page, threshold) for page in pages], pa.string()), "string")
 
@@ -150,10 +158,46 @@ def _without_furniture(blocks: list[Block]) -> list[Block]:
             holds_article.update(block.chain[: tags.index(landmark) + 1])
     wrappers = {element for element in holds_article if 2 * sizes[element] > sizes[blocks[0].chain[0]]}
     named = {element for element in sizes if element.tag == "form" or _words(element) & FURNITURE_WORDS}
-    furniture = named - wrappers | {element for element in sizes if element.tag in FURNITURE_TAGS}
+    certain = _captioned_boxes(blocks) - holds_article | {element for element in sizes if element.tag in FURNITURE_TAGS}
+    named -= wrappers
+    furniture = certain | named - _misnamed([block for block in blocks if certain.isdisjoint(block.chain)], named)
     return [block for block in blocks if furniture.isdisjoint(block.chain) or _is_article_heading(block, furniture)]
 
 
+def _captioned_boxes(blocks: list[Block]) -> set[Element]:
+    """The boxes that open with a furniture caption as their heading, and those that hold nothing but the caption."""
+    found = set()
+    for place, block in enumerate(blocks):
+        if len(block.chain) > 1 and _FURNITURE_CAPTION.fullmatch(block.text):
+            before, after = (blocks[near].chain if 0 <= near < len(blocks) else () for near in (place - 1, place + 1))
+            parent, leaf = block.chain[-2:]
+            if leaf.tag in HEADINGS and parent.tag in ("div", "section") and parent not in before:
+                found.add(parent)
+            elif leaf.tag == "div" and leaf not in (*before, *after):
+                found.add(leaf)
+    return found
+
+
+def _misnamed(blocks: list[Block], named: set[Element]) -> set[Element]:
+    """The elements around the article, if a class such as "comments-open" would leave the page without one.
+
+    That is so if no title or marked text lies outside the ``named`` elements, and one of them holds the title, ``main``
+    or the only ``article``, and clearly more prose of its own than the rest of the page.
+    """
+    articles = {element for block in blocks for element in block.chain if element.tag == "article"}
+    landmarks = {"h1", "main", "article"} if len(articles) == 1 else {"h1", "main"}
+    prose, holders = Counter(), set()
+    for block in blocks:
+        around = tuple(element for element in block.chain if element in named)
+        if not around and (block.chain[-1].tag == "h1" or any(map(_marks_article, block.chain))):
+            return set()
+        prose[around] += len(block.text) - block.linked
+        if depths := [depth for depth, element in enumerate(block.chain) if element.tag in landmarks]:
+            holders.update(block.chain[: depths[-1] + 1])
+    best = max((around for around in prose if around and around[-1] in holders), key=prose.get, default=())
+    return set(best) if prose[best] >= prose[()] + _BYLINE else set()
+
+
 def _is_article_heading(block: Block, furniture: set[Element]) -> bool:
     """Whether a block is a heading whose only fault is that it lies in the article's own header."""
     return block.chain[-1].tag in HEADINGS and all(

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Elements by their part in the HTML standard. All others are inline and leave a block unbroken.
+# Elements by their part in the HTML standard. All its others are inline and leave a block unbroken.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th "
@@ -42,7 +42,7 @@ class Element:
 
     tag: str
     classes: str = ""
-    names: list[str] = field(default_factory=list)  # its classes, id and role
+    names: list[str] = field(default_factory=list)  # its classes, id and role, a one-word label, and a custom tag
     hidden: bool = False
     child_tags: set[str] = field(default_factory=set)
 
@@ -84,7 +84,7 @@ class _BlockReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = {name: value or "" for name, value in attrs}
         hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-        if tag in BLOCK_TAGS:
+        if tag in BLOCK_TAGS or ("-" in tag and self._is_between_blocks()):
             self._start_element(tag, values, hidden)
         elif tag in BREAK_TAGS:
             self.end_block()
@@ -95,7 +95,7 @@ class _BlockReader(HTMLParser):
             self._link_depth = len(self._open) if "href" in values else 0
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCK_TAGS:
+        if tag in BLOCK_TAGS or ("-" in tag and any(element.tag == tag for element in self._open)):
             self._close(HEADINGS if tag in HEADINGS else {tag})
         elif tag in self._unseen:
             self._unseen -= Counter([tag])
@@ -113,6 +113,11 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, self._linked, tuple(self._open)))
         self._parts, self._linked = [], 0
 
+    def _is_between_blocks(self) -> bool:
+        """Here a custom element, such as ``site-footer``, is a box. Within running text it is inline."""
+        holds_text = self._open[-1].tag in {"p", "pre", *HEADINGS, *_CLOSES}
+        return not (holds_text or self._unseen or self._link_depth or any(map(str.strip, self._parts)))
+
     def _start_element(self, tag: str, values: dict[str, str], hidden: bool) -> None:
         self.end_block()
         if self._open[-1].tag == "p" or len(self._open) >= _MAX_DEPTH:
@@ -120,6 +125,7 @@ class _BlockReader(HTMLParser):
         if tag in _CLOSES:
             self._close(*_CLOSES[tag])
         names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+        names += [name for name in [values.get("aria-label", "")] if name.isalpha()] + [tag] * ("-" in tag)
         self._open[-1].child_tags.add(tag)
         self._open.append(Element(tag, values.get("class", ""), names, hidden or self._open[-1].hidden))
 
