@@ -12,8 +12,8 @@ from tradegrain.sources.literals import literal_table
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "a b bucket class_id count digest document key keep once payload position rank row rows score size slice spans "
-    "target vector_id weight _part"
+    "a anchors b block bucket class_id count cut digest document item key keep kept length once payload position rank "
+    "row rows runs score size slice spans target terms vector_id weight _part"
 ).split()
 
 

@@ -12,7 +12,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``labels``, ``pages`` or ``embeddings``."""
+    """``documents``, ``labels``, ``pages``, ``embeddings`` or ``benchmark``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tradegrain.llm.batches import offsets_of
 
@@ -35,6 +36,20 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return positions, kinds
 
 
+def is_repeated(values: np.ndarray) -> np.ndarray:
+    """Whether each value occurs more than once."""
+    _, kinds = distinct(values)
+    return np.bincount(kinds)[kinds] > 1
+
+
+def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs of characters other than ASCII white space, as written, and the number of the text that holds each."""
+    lists = pc.ascii_split_whitespace(texts)
+    words = lists.flatten()
+    filled = pc.not_equal(words, "")
+    return words.filter(filled), pc.list_parent_indices(lists).filter(filled).to_numpy()
+
+
 def find(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each value first occurs in a sorted table, and whether it occurs at all."""
     places = np.searchsorted(table, values)
