@@ -9,14 +9,17 @@ from tradegrain.llm import archive, search
 from tradegrain.llm.corpus import SOURCE_WEIGHTS, is_held_out, read_corpus_table, toxicity_model
 from tradegrain.llm.extraction import main_text
 from tradegrain.llm.language import fit_languages
+from tradegrain.llm.lexical import rank_documents
 from tradegrain.llm.mixing import mix_sources
 from tradegrain.llm.near_duplicates import duplicate_classes
 from tradegrain.llm.packing import pack_documents
+from tradegrain.llm.periodic import periodic_runs, strongest_run
 from tradegrain.llm.pii import fit_pii
 from tradegrain.llm.pii_rules import BASE_PATTERNS
+from tradegrain.llm.repeats import remove_repeats
 from tradegrain.scratch import scratch_path
 
-# What two of the jobs compute, as DuckDB queries over the same tables.
+# What three of the jobs compute, as DuckDB queries over the same tables.
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (
     SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector FROM embeddings
@@ -39,6 +42,27 @@ SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response',
        refers_to, url
 FROM payloads
 """
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT *, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                 '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM (SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT NULL, item_id, text FROM benchmark)
+),
+words AS (SELECT doc_id, item_id, len(terms) AS n, unnest(terms) AS term FROM texts),
+postings AS (SELECT doc_id, n, term, count(*) AS tf FROM words WHERE doc_id IS NOT NULL GROUP BY ALL),
+corpus AS (SELECT count(DISTINCT doc_id) AS docs, sum(tf)::BIGINT AS terms FROM postings),
+impacts AS (
+    SELECT doc_id, term, 1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * docs // terms)) AS impact,
+           floor(1000 * ln((2 * docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight
+    FROM postings, corpus
+),
+scores AS (
+    SELECT item_id, doc_id, sum(weight * impact)::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, term FROM words WHERE item_id IS NOT NULL) JOIN impacts USING (term) GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +143,34 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
         "refers_to",
         "url",
     )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the fifty documents whose wording is closest to it."""
+    items, docs = (read_corpus_table(spark, data_dir, name) for name in ("benchmark", "documents"))
+    return rank_documents(items, docs, k=50)
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document, its number of periodic runs, the strongest one, and digests of all and of the collapsed text."""
+    found = docs.select("doc_id", periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.withColumn("strongest", strongest_run("runs")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much goes with the 400-byte strings that occur more than once, and a digest of the rest."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
