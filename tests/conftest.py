@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 
@@ -30,6 +31,14 @@ def spark(tmp_path_factory):
         yield session
 
 
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """``tmp_path`` under a scheme that only Hadoop knows, as object storage is on many clusters."""
+    table = f"mount{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./shared", tmp_path.as_uri())
+    return f"viewfs://{table}/shared"
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MOST_AT_ONCE = 16
+
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply ``action`` to all items at once, under the caller's job group, and return the results in order."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    """Apply ``action`` to many items at once, under the caller's job group, and return the results in order."""
+    with ThreadPoolExecutor(max_workers=_MOST_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

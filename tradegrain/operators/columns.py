@@ -2,21 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradegrain.functions.names import quoted, snake_case
 
 
+class MissingColumnsError(ValueError):
+    """A source lacks columns that are needed."""
+
+    def __init__(self, missing: Sequence[str], found: Sequence[str], source: str):
+        self.missing = list(missing)
+        super().__init__(f"{source} lacks the columns {self.missing}; found {list(found)}")
+
+
+def require_columns(found: Sequence[str], required: Iterable[str], source: str) -> None:
+    """Raise a ``MissingColumnsError`` that names every required column which was not found in ``source``."""
+    if missing := sorted(set(required) - set(found)):
+        raise MissingColumnsError(missing, found, source)
+
+
 def snake_case_columns(rows: DataFrame) -> DataFrame:
     """Rename every column to its snake-case spelling."""
     return rows.toDF(*map(snake_case, rows.columns))
 
 
+def merge_spellings(rows: DataFrame, rename: Callable[[str], str] = snake_case) -> DataFrame:
+    """Rename every column. Those that get the same name become one, with the first value that is not null."""
+    numbered, spellings = rows.toDF(*[f"_{place}" for place in range(len(rows.columns))]), {}
+    for name, column in zip(rows.columns, numbered.schema):
+        spellings.setdefault(rename(name), []).append(column)
+
+    def merged(columns: list[T.StructField]) -> Column:
+        common = _common_type({column.dataType for column in columns}) if len(columns) > 1 else columns[0].dataType
+        return F.coalesce(*[F.col(column.name).cast(common) for column in columns])
+
+    return numbered.select(*[merged(columns).alias(name) for name, columns in spellings.items()])
+
+
 def keep_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the listed columns, in that order and in snake case, however either side spells them."""
     return snake_case_columns(rows).select(*[quoted(snake_case(column)) for column in columns])

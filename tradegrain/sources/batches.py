@@ -2,50 +2,56 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator
-from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tradegrain.operators.columns import snake_case_columns, union_relaxed
-from tradegrain.operators.grouping import task_count
+from tradegrain.operators.columns import merge_spellings, union_relaxed
 from tradegrain.sources import files
-from tradegrain.sources.literals import literal_table
+from tradegrain.sources.footers import SMALL_FILE_BYTES, FileGroup, group_by_schema
 
-_FOOTERS_PER_TASK = 1000
+# The folders named column=value that lie directly above a file.
+_PARTITION_FOLDERS = re.compile(r"(/[^/=]+=[^/]+)*(?=/[^/]*$)|$")
 
 
-def read_batches(spark: SparkSession, folder: str) -> DataFrame:
+def read_batches(
+    spark: SparkSession, folder: str, delivery: str | None = None, small_file_bytes: int = SMALL_FILE_BYTES
+) -> DataFrame:
     """All files at or below ``folder`` as one table with snake-case names and widened types.
 
-    ``delivery`` names the entry of the folder that brought a row. The executors read the files' footers, and files
-    with the same types share a scan, so the plan does not grow with the number of batches. Empty files add nothing,
-    not even their types.
+    A column that a batch lacks is null there, and folders such as ``period=2013`` give text columns. If asked for,
+    the column ``delivery`` names the entry of the folder that brought a row. Files with the same types share a scan,
+    so the plan grows only with the kinds of batches and with those that have partition folders of their own. Empty
+    files add nothing, not even their types.
     """
-    uris = spark.read.schema("unused int").option("recursiveFileLookup", True).parquet(folder).inputFiles()
-    if not uris:
+    root = files.qualified(spark, folder)
+    groups = group_by_schema(spark, folder, small_file_bytes)
+    scans = [scan for group in groups for scan in _scans(spark, root.toString(), group)]
+    if not scans:
         raise FileNotFoundError(f"no batch has landed in {folder}")
-    listed = literal_table(spark, zip(uris), "uri string").repartition(task_count(spark, len(uris), _FOOTERS_PER_TASK))
-    footers = listed.mapInArrow(_read_footers, "uri string, types string, filled boolean")
-    kinds = sorted(footers.groupBy("filled", "types").agg(F.collect_list("uri").alias("uris")).collect())
-    depth = files.qualified(spark, folder).toUri().getPath().count("/")
+    if delivery:
+        scans = [scan.withColumn(delivery, _path_step(root.depth() + 1)) for scan in scans]
+    return union_relaxed(list(map(merge_spellings, scans)))
+
+
+def _scans(spark: SparkSession, root: str, group: FileGroup) -> Iterator[DataFrame]:
+    """One scan per layout of partition folders, so that a filter on such a column still skips whole folders."""
+    layouts = defaultdict(list)
+    for path in group.paths:
+        folders = _PARTITION_FOLDERS.search(path, len(root))
+        names = tuple(re.findall("/([^/=]+)=", folders[0]))
+        layouts[names, path[: folders.start()] if names else None].append(files.literal_pattern(path))
+    for (names, base), paths in layouts.items():
+        stored = [column for column in group.schema if column.name not in names]
+        schema = StructType([*stored, *(StructField(name, StringType()) for name in names)])
+        options = {"basePath": base} if names else {"recursiveFileLookup": True}
+        yield spark.read.schema(schema).options(**options).parquet(*paths)
+
+
+def _path_step(depth: int) -> Column:
     steps = F.split(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", ""), "/")
-    delivery = F.url_decode(F.replace(F.get(steps, depth + 1), F.lit("+"), F.lit("%2B")))
-
-    def scan(same_types: list[str]) -> DataFrame:
-        rows = spark.read.parquet(*[files.literal_pattern(unquote(uri)) for uri in same_types])
-        return snake_case_columns(rows.withColumn("delivery", delivery))
-
-    return union_relaxed([scan(kind.uris) for kind in [kind for kind in kinds if kind.filled] or kinds])
-
-
-def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        places = map(FileSystem.from_uri, batch["uri"].to_pylist())
-        footers = (pq.read_metadata(path, filesystem=system) for system, path in places)
-        found = [(str(pa.struct(footer.schema.to_arrow_schema())), footer.num_rows > 0) for footer in footers]
-        yield pa.record_batch([batch["uri"], *map(pa.array, zip(*found))], ["uri", "types", "filled"])
+    return F.url_decode(F.replace(F.get(steps, depth), F.lit("+"), F.lit("%2B")))

@@ -6,7 +6,7 @@ import re
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -47,6 +47,17 @@ def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
 
 
+def partition_folder(column: str, value: str) -> str:
+    """The name under which Spark files the rows that have ``value`` in a partition column."""
+    escaped = re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda found: f"%{ord(found[0]):02X}", value)
+    return f"{column}={escaped or '__HIVE_DEFAULT_PARTITION__'}"
+
+
+def binary_files(spark: SparkSession, path: str) -> DataFrame:
+    """A row for every file at or below ``path`` that Spark would read. Only asking for ``content`` opens them."""
+    return spark.read.load(literal_pattern(path), "binaryFile", recursiveFileLookup=True)
+
+
 def data_files(spark: SparkSession, path: str) -> list[FileInfo]:
     """Every file at or below ``path`` that Spark would read, sorted; none if the path is missing.
 
@@ -55,8 +66,7 @@ def data_files(spark: SparkSession, path: str) -> list[FileInfo]:
     if not exists(spark, path):
         return []
     root = qualified(spark, path).toString()
-    listing = spark.read.load(literal_pattern(path), "binaryFile", recursiveFileLookup=True)
-    found = listing.select("path", "length", F.unix_millis("modificationTime")).collect()
+    found = binary_files(spark, path).select("path", "length", F.unix_millis("modificationTime")).collect()
     return sorted(FileInfo(name.removeprefix(root), size, modified) for name, size, modified in found)
 
 

@@ -75,6 +75,7 @@ JSON_LINES = FileFormat("json", {"ignoreNullFields": False})
 def read_csv_as_text(spark: SparkSession, path: str, separator: str = ",", line_breaks: bool = True) -> DataFrame:
     """Read headed CSV from any producer with every column as text and empty fields as null.
 
-    Several tasks can share a file only if no field holds ``line_breaks``.
+    Several tasks can share a file only if no field holds ``line_breaks``. A file whose header differs from the
+    others' stops the job, since its columns would be taken by position.
     """
-    return spark.read.options(**_CSV_DIALECT).csv(path, sep=separator, multiLine=line_breaks)
+    return spark.read.options(**_CSV_DIALECT).csv(path, sep=separator, multiLine=line_breaks, enforceSchema=False)

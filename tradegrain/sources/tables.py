@@ -1,15 +1,20 @@
-"""Finding and reading the input tables in a data folder."""
+"""Finding and reading the input tables in a data folder, and extracts that were stored earlier."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField, StructType
+from pyspark.sql.types import AtomicType, DataType, StringType, StructField, StructType
 
 from tradegrain.functions.names import quoted, snake_case
+from tradegrain.operators.columns import merge_spellings, require_columns
 from tradegrain.sources import files
 from tradegrain.sources.batches import read_batches
 from tradegrain.sources.formats import read_csv_as_text
+from tradegrain.sources.json_records import read_json_records
 from tradegrain.sources.responses import ANNUAL_GOODS
 from tradegrain.sources.schemas import SCHEMAS
 
@@ -30,60 +35,99 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"no table {name} in {data_dir}; looked for {', '.join(SUFFIXES)}")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, csv_line_breaks: bool = True) -> DataFrame:
-    """An input table with its declared schema.
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, csv_line_breaks: bool = True, required: Sequence[str] = ()
+) -> DataFrame:
+    """An input table with its declared schema, followed by any other ``required`` columns as they are stored.
 
     ``<name>.parquet`` must have the declared columns. The other formats are taken as a publisher
     or an editor saved them, so their headers may read ``reporterISO`` or ``Area Code (ISO3)``, and the Parquet files
-    in ``<name>.parquet.gzip`` or ``<name>.batches`` may differ in their types.
+    in ``<name>.parquet.gzip`` or ``<name>.batches`` may differ in their types. In every format, a column that is
+    needed and occurs nowhere raises a ``MissingColumnsError``; it is never made up of nulls.
     """
-    path = table_path(spark, data_dir, name)
+    path, schema = table_path(spark, data_dir, name), StructType.fromDDL(SCHEMAS[name])
+    required = list(map(snake_case, required))
     if path.endswith(".parquet"):
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
-    schema = StructType.fromDDL(SCHEMAS[name])
+        stored = stored_types(spark.read, path, _needed(schema, required))
+        further = [StructField(column, stored[column]) for column in required if column not in schema.names]
+        return spark.read.schema(StructType([*schema, *further])).parquet(path)
     if path.endswith(".json"):
-        rows = _read_json(spark, path, [*schema, *(StructField(mark, StringType()) for mark in ANNUAL_GOODS)])
+        rows = read_json_records(spark, path, dict.fromkeys([*schema.names, *required, *ANNUAL_GOODS]))
     elif path.endswith(".csv"):
         rows = read_csv_as_text(spark, path, ",", csv_line_breaks)
         rows = rows if len(rows.columns) > 1 else read_csv_as_text(spark, path, ";", csv_line_breaks)
     else:
         rows = read_batches(spark, path)
-    return conform(annual_goods(rows), schema)
+    return conform(annual_goods(rows), schema, path, required)
 
 
 def read_landed_reports(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of drifting batches as trade reports, each with the ``delivery`` that brought it."""
     schema = StructType.fromDDL(f"delivery string, {SCHEMAS['trade_reports']}")
-    return conform(annual_goods(read_batches(spark, folder)), schema)
+    return conform(annual_goods(read_batches(spark, folder, "delivery")), schema, folder)
+
+
+def as_reports(records: DataFrame, source: str, required: Sequence[str] = ()) -> DataFrame:
+    """Records with snake-case columns under the declared schema of trade reports."""
+    return conform(records, StructType.fromDDL(SCHEMAS["trade_reports"]), source, required)
+
+
+def read_extract(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
+    """A stored extract of trade reports, ready for the panels and mirror flows, without knowing who wrote it.
+
+    It may be one Parquet file or a folder, with or without a folder per period. The ``required`` columns come first,
+    and those of trade reports have their declared types. A ``MissingColumnsError`` names any that the extract lacks.
+    """
+    rows, required = read_batches(spark, path), list(map(snake_case, required))
+    require_columns(rows.columns, required, path)
+    declared = [column for column in StructType.fromDDL(SCHEMAS["trade_reports"]) if column.name in rows.columns]
+    typed = rows.withColumns({column.name: F.col(column.name).cast(column.dataType) for column in declared})
+    return typed.select(*map(quoted, dict.fromkeys([*required, *rows.columns])))
 
 
 def annual_goods(download: DataFrame) -> DataFrame:
-    """Leave out the rows that a download marks as monthly, as services or as coded in another system."""
+    """A download in snake case, less the rows that it marks as monthly, as services or as coded in another system."""
+    download = merge_spellings(download)
     for name in download.columns:
-        if wanted := ANNUAL_GOODS.get(snake_case(name)):
-            download = download.where(F.coalesce(quoted(name), F.lit(wanted)) == wanted)
+        if wanted := ANNUAL_GOODS.get(name):
+            download = download.where(F.coalesce(name, F.lit(wanted)) == wanted)
     return download
 
 
-def _read_json(spark: SparkSession, path: str, declared: list[StructField]) -> DataFrame:
-    """Lines of records or of lists of records. The fields are declared, so no pass is spent on finding them."""
+def conform(rows: DataFrame, schema: StructType, source: str, required: Sequence[str] = ()) -> DataFrame:
+    """Match snake-case columns to a schema and cast them. Of the others, only ``required`` ones are kept."""
+
+    def declared_name(name: str) -> str:
+        bare = name.replace("(", "").replace(")", "")
+        return bare if bare in schema.names else name
 
-    def value(field: StructField) -> Column:
-        words = [word.upper() if word in ("iso", "iso3") else word.title() for word in field.name.split("_")]
-        spellings = field.name, "".join([words[0].lower(), *words[1:]]), " ".join(words).replace("ISO3", "(ISO3)")
-        text = F.coalesce(*[F.try_element_at("record", F.lit(spelling)) for spelling in spellings])
-        return (text if isinstance(field.dataType, AtomicType) else F.from_json(text, field.dataType)).alias(field.name)
+    def typed(column: StructField) -> Column:
+        if column.name not in rows.columns:
+            return F.lit(None).cast(column.dataType)
+        is_json = rows.schema[column.name].dataType == StringType() and not isinstance(column.dataType, AtomicType)
+        return F.from_json(column.name, column.dataType) if is_json else F.col(column.name).cast(column.dataType)
 
-    line = F.trim("value")
-    as_list = F.when(line.startswith("["), line).otherwise(F.concat(F.lit("["), line, F.lit("]")))
-    records = F.from_json(as_list, "array<map<string, string>>", {"mode": "FAILFAST"})
-    return spark.read.text(path).select(F.explode(records).alias("record")).select(*map(value, declared))
+    rows = merge_spellings(rows, declared_name)
+    require_columns(rows.columns, _needed(schema, required), source)
+    further = [quoted(name) for name in required if name not in schema.names]
+    return rows.select(*[typed(column).alias(column.name) for column in schema], *further)
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Match columns to a schema by snake-case name and cast them. Extra columns are left out."""
-    found = {snake_case(name).replace("(", "").replace(")", ""): F.col(quoted(name)) for name in rows.columns}
-    missing = [name for name in schema.names if name not in found and name not in OPTIONAL_COLUMNS]
-    if missing:
-        raise ValueError(f"columns {missing} are missing; found {rows.columns}")
-    return rows.select(*[found.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+def stored_types(reader: DataFrameReader, path: str, required: Sequence[str]) -> dict[str, DataType]:
+    """The column types of Parquet files, after checking that the ``required`` ones are there.
+
+    Under a declared schema Spark would fill absent columns with nulls. Only one footer is read, and a folder without
+    any file passes.
+    """
+    try:
+        stored = {column.name.lower(): column.dataType for column in reader.parquet(path).schema}
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return dict.fromkeys(required, StringType())
+    require_columns(list(stored), required, path)
+    return stored
+
+
+def _needed(schema: StructType, required: Sequence[str]) -> list[str]:
+    return [*(name for name in schema.names if name not in OPTIONAL_COLUMNS), *required]
