@@ -8,6 +8,8 @@ from pathlib import Path
 
 import yaml
 
+from tradegrain.functions.names import snake_case
+
 # The columns of a trade report that the study keeps.
 RECORD_COLUMNS = (
     "period",
@@ -33,6 +35,7 @@ PLACEBO_GROUPS = {
 }
 
 POLICY_FLAG_RULES = ("listed", "listed_once", "in_force")
+REPORT_SOURCES = ("trade_reports", "trade_responses")
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,9 @@ class StudyConfig:
         flows: Flows that are requested and cleaned; ``M`` is an import and ``X`` an export.
         panel_flows: Flows that enter the panels.
         excluded_iso: Regular expressions; an ISO code containing one of them is not a country.
-        kept_columns: Columns that survive cleaning, and so define what a duplicate is.
+        kept_columns: Columns that survive cleaning, and so define what a duplicate is. A source must have them all.
+        report_source: The table from which reports are taken: landed reports, or the raw answers of a download.
+        refuse_incomplete_answers: Treat an answer that lacks one of ``kept_columns`` like one that failed.
         placebo_groups: Chapters of each group of comparison products.
         placebo_group: The group used for the comparison panel.
         country_names: The regulating countries, if they are not to be read from the table ``countries``.
@@ -57,6 +62,8 @@ class StudyConfig:
         product_prefix: The product family whose mirror gaps are ranked; 4403 is wood in the rough.
         skip_undefined_gaps: Leave flows without a finite gap out of an exporter's mean gap.
         forestry_domain: The domain of the statistics source that holds forestry data.
+        trade_elasticity: By how many percent trade falls when it becomes one percent dearer.
+        permutation_draws: How many random reassignments of the laws a permutation test makes.
         laws: The country groups that stand for laws.
         bloc_group: The country group that is a trading bloc.
         risky_group: The country group of origins with a risk of illegal logging.
@@ -71,6 +78,8 @@ class StudyConfig:
     panel_flows: tuple[str, ...] = ("M",)
     excluded_iso: tuple[str, ...] = NON_COUNTRY_PATTERNS
     kept_columns: tuple[str, ...] = RECORD_COLUMNS
+    report_source: str = "trade_reports"
+    refuse_incomplete_answers: bool = False
     placebo_groups: Mapping[str, tuple[str, ...]] = field(default_factory=PLACEBO_GROUPS.copy)
     placebo_group: str = "vegetable"
     country_names: tuple[str, ...] | None = None
@@ -81,6 +90,8 @@ class StudyConfig:
     product_prefix: str = "4403"
     skip_undefined_gaps: bool = False
     forestry_domain: str = "FO"
+    trade_elasticity: float = 7
+    permutation_draws: int = 10_000
     laws: tuple[str, ...] = ("act_a", "act_b", "act_c", "act_d", "act_e")
     bloc_group: str = "bloc"
     risky_group: str = "risky"
@@ -100,6 +111,10 @@ class StudyConfig:
             raise ValueError(f"placebo_group must be one of {sorted(self.placebo_groups)}")
         if self.policy_flag not in POLICY_FLAG_RULES:
             raise ValueError(f"policy_flag must be one of {POLICY_FLAG_RULES}")
+        if self.report_source not in REPORT_SOURCES:
+            raise ValueError(f"report_source must be one of {REPORT_SOURCES}")
+        if self.trade_elasticity <= 0 or self.permutation_draws <= 0:
+            raise ValueError("trade_elasticity and permutation_draws must be positive")
         if not 0 <= self.trim_quantile <= 1:
             raise ValueError("trim_quantile must lie between 0 and 1")
         codes = [self.product_prefix, *(code for group in self.placebo_groups.values() for code in group)]
@@ -121,6 +136,16 @@ class StudyConfig:
         """The years that an extract must cover, as they are written in reports."""
         return [str(year) for year in range(self.year_start, self.year_stop)]
 
+    @property
+    def required_columns(self) -> list[str]:
+        """The kept columns in snake case, however the configuration spells them."""
+        return list(dict.fromkeys(map(snake_case, self.kept_columns)))
+
+    @property
+    def further_columns(self) -> list[str]:
+        """The required columns beyond those that every trade report has."""
+        return [column for column in self.required_columns if column not in RECORD_COLUMNS]
+
     @property
     def placebo_chapters(self) -> tuple[str, ...]:
         """The chapters of the chosen comparison group."""

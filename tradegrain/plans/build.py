@@ -38,7 +38,7 @@ class Target:
 
 
 _HOLDERS = ("default_policy", "country_names", "country_isos")
-_REQUEST = ("requested_periods", "flows")
+_REQUEST = ("requested_periods", "flows", "further_columns", "refuse_incomplete_answers")
 _CLEANING = ("last_year", "excluded_iso", "kept_columns")
 _PANEL = (*_CLEANING, "panel_flows", "trim_quantile", "policy_flag")
 
@@ -158,7 +158,7 @@ def _update(study: Study, name: str, target: Target, outputs: Mapping[str, Outpu
 
 
 def _fingerprint(study: Study, target: Target, upstream: Sequence[Output]) -> str:
-    spark, stored = study.spark, filter(study.is_stored, target.tables)
+    spark, stored = study.spark, filter(None, map(study.stored_as, target.tables))
     basis = {
         "settings": {name: getattr(study.config, name) for name in target.settings},
         "tables": {name: files.data_files(spark, table_path(spark, study.data_dir, name)) for name in stored},

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tradegrain.analyses.links import PLACEBO
 from tradegrain.config import DEFAULT_CONFIG, StudyConfig
-from tradegrain.operators.joins import lookup
-from tradegrain.plans.gate import publish_extracts
+from tradegrain.plans.gate import publish_complete_answers, publish_extracts
 from tradegrain.plans.study import Study
 from tradegrain.scratch import materialize
 from tradegrain.sources import responses
@@ -21,12 +20,10 @@ def response_extract(
 ) -> DataFrame:
     """Turn each request's newest usable answer into typed records, and file unusable answers with a reason."""
     study = Study(spark, data_dir, config, out_dir)
-    parsed = responses.parse_responses(study.table("trade_responses"))
+    parsed = study.answers()
     attempts = materialize(parsed.drop("records", "asked"))
     PARQUET.write(attempts.where(F.col("reason").isNotNull()), study.output("unusable_responses"))
-    return responses.requested_records(
-        parsed.join(lookup(responses.latest_usable(attempts)), "response_id", "left_semi")
-    )
+    return responses.current_records(parsed, attempts)
 
 
 def response_ingest(
@@ -38,6 +35,14 @@ def response_ingest(
     return publish_extracts(study, records, "response_ingest")
 
 
+def required_column_gate(
+    spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Store only the answers that carry every configured column, and name what each of the others lacks."""
+    study = Study(spark, data_dir, config, out_dir)
+    return publish_complete_answers(study, responses.parse_responses(study.table("trade_responses")))
+
+
 def response_schema_union(
     spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
@@ -53,8 +58,7 @@ def response_schema_union(
 
 def pending_requests(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """List the download requests that have no usable answer yet and must be repeated."""
-    answers = Study(spark, data_dir, config).table("trade_responses")
-    return responses.unanswered_requests(responses.parse_responses(answers))
+    return responses.unanswered_requests(Study(spark, data_dir, config).answers())
 
 
 def export_semicolon_csv(

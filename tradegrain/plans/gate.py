@@ -1,4 +1,4 @@
-"""Taking reports from any source through the coverage check, for both data sets at once."""
+"""Taking downloads through the checks that stand before publishing: for columns, and for coverage."""
 
 from __future__ import annotations
 
@@ -6,28 +6,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradegrain.concurrency import map_concurrently
+from tradegrain.functions.measures import or_zero
 from tradegrain.operators.columns import union_labelled
 from tradegrain.operators.extracts import CoverageError, select_trade
 from tradegrain.plans.journal import Journal
 from tradegrain.plans.publishing import publish_trade_extract
 from tradegrain.plans.study import DATA_SETS, Study
+from tradegrain.scratch import materialize
+from tradegrain.sources import files
+from tradegrain.sources.column_gate import check_columns
+from tradegrain.sources.formats import GZIP_PARQUET, PARQUET
+from tradegrain.sources.tables import read_extract
 
 
 def publish_extracts(study: Study, reports: DataFrame, name: str) -> DataFrame:
-    """Publish each data set's extract of ``reports`` below the output ``name`` if it covers its request.
+    """Publish each data set's extract of ``reports`` as ``<name>/<data set>.parquet.gzip`` if it covers its request.
 
     Returns the selected reports of both, with their number of ``missing_values`` and whether they were
-    ``published``: as read back if so, and otherwise as held back.
+    ``published``: as read back if so, and otherwise as held back. Either way, ``<name>_logs/<data set>.log`` tells the
+    extract's size, products and periods, and names what is missing.
     """
 
     def publish(data_set: str) -> DataFrame:
-        journal, path = Journal(f"{name}.{data_set}"), study.output(f"{name}/{data_set}")
+        journal, path = Journal(f"{name}.{data_set}"), study.output(f"{name}/{data_set}.parquet.gzip")
         try:
             rows, missing = publish_trade_extract(reports, study.coverage(data_set), study.config, path, journal), 0
         except CoverageError as error:
             journal.warn(str(error))
             rows = select_trade(reports, study.products(data_set), study.config)
             missing = sum(map(len, error.missing.values()))
+        files.write_text(study.spark, study.output(f"{name}_logs/{data_set}.log"), journal.text)
         return rows.withColumns({"missing_values": F.lit(missing).cast("long"), "published": F.lit(not missing)})
 
     return union_labelled(dict(zip(DATA_SETS, map_concurrently(study.spark, publish, DATA_SETS))), "data_set")
+
+
+def publish_complete_answers(study: Study, parsed: DataFrame) -> DataFrame:
+    """Store the records of the answers that carry every configured column, and set the other answers aside.
+
+    The outputs are ``accepted_records.parquet.gzip`` and ``refused_responses``. Returns every answer's verdict with
+    its number of ``stored_records``, as read back.
+    """
+    columns, path = study.config.required_columns, study.output("accepted_records.parquet.gzip")
+    judged = materialize(check_columns(parsed, columns))
+    GZIP_PARQUET.write(judged.select("response_id", F.inline("rows")), path)
+    refused = judged.where(~F.col("accepted")).select("response_id", "absent_columns")
+    PARQUET.write(refused, study.output("refused_responses"))
+    journal = Journal("required_column_gate")
+    for column, answers in sorted(refused.select(F.explode("absent_columns")).groupBy("col").count().collect()):
+        journal.warn(f"answers refused for lack of the column {column}: {answers}")
+
+    stored = read_extract(study.spark, path, ["response_id", *columns]).groupBy("response_id").count()
+    verdicts = judged.drop("rows").join(stored, "response_id", "left")
+    return verdicts.withColumn("stored_records", or_zero("count")).drop("count")

@@ -11,12 +11,15 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tradegrain.config import DEFAULT_CONFIG, StudyConfig
 from tradegrain.operators.columns import keep_columns
 from tradegrain.plans.study import Study
 from tradegrain.scratch import materialize
 from tradegrain.sources import files
+from tradegrain.sources.schemas import SCHEMAS
+from tradegrain.sources.tables import stored_types
 from tradegrain.streaming import reports, revisions
 from tradegrain.streaming.backfill import Backfill
 from tradegrain.streaming.runner import read_inbox
@@ -27,7 +30,7 @@ def stream_clean_trade(
 ) -> DataFrame:
     """Clean reports as they land and append each distinct record to a table exactly once."""
     job = partial(reports.append_clean_records, config=config)
-    return _follow(Study(spark, data_dir, config, out_dir), "stream_clean_trade", job, config.kept_columns)
+    return _follow(Study(spark, data_dir, config, out_dir), "stream_clean_trade", job, config.required_columns)
 
 
 def stream_mirror_matches(
@@ -36,7 +39,7 @@ def stream_mirror_matches(
     """Pair export and import reports as they land, waiting up to a year for the other side."""
     study = Study(spark, data_dir, config, out_dir)
     job = partial(reports.append_mirror_matches, config=config)
-    return _follow(study, "stream_mirror_matches", job, config.kept_columns)
+    return _follow(study, "stream_mirror_matches", job, config.required_columns)
 
 
 def stream_discrepancy_index(
@@ -45,7 +48,7 @@ def stream_discrepancy_index(
     """Keep each exporter's mean reporting gap current while reports arrive in any order."""
     study = Study(spark, data_dir, config, out_dir)
     job = partial(reports.maintain_gap_totals, products=materialize(study.products()), config=config)
-    return _follow(study, "stream_discrepancy_index", job, config.kept_columns)
+    return _follow(study, "stream_discrepancy_index", job, config.required_columns)
 
 
 def stream_revision_upsert(
@@ -85,6 +88,8 @@ def _follow(
     spark, folder = study.spark, study.output(name)
     inbox = f"{study.data_dir}/{table}.inbox"
     if files.exists(spark, inbox):
+        needed = columns or StructType.fromDDL(SCHEMAS[table]).names
+        stored_types(spark.read.option("recursiveFileLookup", True), inbox, needed)
         return job(read_inbox(spark, inbox, table), folder)
     history, inbox = study.table(table), f"{folder}/backfill"
     backfill = Backfill(keep_columns(history, [*columns, "landed_at"]) if columns else history)

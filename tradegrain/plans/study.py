@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +17,9 @@ from tradegrain.operators import cleaning, coverage, current, extracts, groups,
 from tradegrain.operators.columns import union_labelled
 from tradegrain.operators.joins import keep_listed, lookup
 from tradegrain.scratch import materialize, scratch_path
+from tradegrain.sources import column_gate, responses
 from tradegrain.sources.literals import country_table
-from tradegrain.sources.tables import read_table
+from tradegrain.sources.tables import as_reports, read_table
 
 DATA_SETS = (REGULATED, PLACEBO)
 
@@ -31,16 +33,21 @@ class Study:
     config: StudyConfig = DEFAULT_CONFIG
     out_dir: str | None = None
     run_id: uuid.UUID = field(default_factory=uuid.uuid4)
+    _reading: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
-        if not self.is_stored(name):
+        if name == "trade_reports":
+            return self.reports
+        if not self.stored_as(name):
             return country_table(self.spark, self.config.country_names, self.config.country_isos or ())
         return read_table(self.spark, self.data_dir, name, self.config.csv_line_breaks)
 
-    def is_stored(self, name: str) -> bool:
-        """Whether an input table comes from the data folder and not from the configuration."""
-        return name != "countries" or self.config.country_names is None
+    def stored_as(self, name: str) -> str | None:
+        """The table of the data folder from which an input comes, or None if the configuration holds it."""
+        if name == "countries" and self.config.country_names is not None:
+            return None
+        return self.config.report_source if name == "trade_reports" else name
 
     def output(self, name: str) -> str:
         """Where the job's output of that name goes."""
@@ -51,10 +58,27 @@ class Study:
         """The job's output folder."""
         return self.out_dir or scratch_path(self.spark, "output", self.run_id)
 
-    @cached_property
+    @property
     def reports(self) -> DataFrame:
-        """All landed trade reports."""
-        return self.table("trade_reports")
+        """All landed trade reports. Steps that run side by side share the work of preparing them."""
+        with self._reading:
+            return self._reports
+
+    @cached_property
+    def _reports(self) -> DataFrame:
+        source, further = self.config.report_source, self.config.further_columns
+        if source == "trade_reports":
+            return read_table(self.spark, self.data_dir, source, self.config.csv_line_breaks, further)
+        answers = self.answers()
+        records = responses.current_records(answers, answers).withColumnRenamed("request_id", "batch_id")
+        return materialize(as_reports(records, source, further))
+
+    def answers(self) -> DataFrame:
+        """The parsed answers of the download, each with its ``records`` or the ``reason`` why it is unusable."""
+        parsed = responses.parse_responses(self.table("trade_responses"))
+        if self.config.refuse_incomplete_answers:
+            return column_gate.refuse_incomplete(parsed, self.config.required_columns)
+        return parsed
 
     @cached_property
     def hierarchy(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradegrain.functions.names import in_snake_case, made_unique
 from tradegrain.operators.columns import snake_case_columns
+from tradegrain.operators.joins import lookup
 
 # The declared fields of a record. Measures stay JSON values, because quoted digits are not numbers.
 RECORD_TYPE = """struct<
@@ -62,7 +63,13 @@ def latest_usable(attempts: DataFrame) -> DataFrame:
 def typed_records(parsed: DataFrame) -> DataFrame:
     """Every record of the usable answers with the declared fields in snake case, next to what was ``asked``."""
     typed = parsed.select("request_id", "asked", F.inline(F.col("records").try_cast(f"array<{RECORD_TYPE}>")))
-    return snake_case_columns(typed.withColumns({name: _number(F.col(name)) for name in ("netWgt", "primaryValue")}))
+    measures = {name: json_number(F.col(name)) for name in ("netWgt", "primaryValue")}
+    return snake_case_columns(typed.withColumns(measures))
+
+
+def json_number(value: Column) -> Column:
+    """A JSON value as a double, or null if it is no number. Quoted digits are text."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
 def requested_records(parsed: DataFrame) -> DataFrame:
@@ -77,6 +84,11 @@ def requested_records(parsed: DataFrame) -> DataFrame:
     ).drop("asked", *ANNUAL_GOODS)
 
 
+def current_records(parsed: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The requested records of each request's newest usable answer. ``attempts`` need not hold the records."""
+    return requested_records(parsed.join(lookup(latest_usable(attempts)), "response_id", "left_semi"))
+
+
 def unanswered_requests(attempts: DataFrame) -> DataFrame:
     """Requests without any usable answer, each described by its last attempt."""
     last = F.max(F.struct("landed_at", "response_id", "http_status", "asked", "reason"))
@@ -161,7 +173,3 @@ def _json_type(value: Column) -> Column:
 def _text(value: Column) -> Column:
     """A JSON value as text, with protected integers, alone or within a list or object, as they were written."""
     return F.regexp_replace(value.try_cast("string"), rf'^\x00({_LONG_INTEGER})\z|"\\u0000({_LONG_INTEGER})"', "$1$2")
-
-
-def _number(value: Column) -> Column:
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
