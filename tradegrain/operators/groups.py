@@ -62,15 +62,19 @@ def pair_country_lists(groups: DataFrame) -> DataFrame:
 
 
 def country_configurations(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each group as a ``configuration`` of regulating countries: the countries of the valid ones, and the others.
+    """Each group as a ``configuration`` of regulating countries: the countries of the valid ones, and a verdict on all.
 
-    Lists that differ in length or hold a null cannot be paired.
+    Lists that differ in length or hold a null cannot be paired. A verdict's ``fault`` says so, and is null otherwise.
     """
-    named = groups.withColumnRenamed("group_name", "configuration")
-    has_null = F.exists(F.concat("country_names", "iso_codes"), F.isnull)
-    valid = F.coalesce((F.size("country_names") == F.size("iso_codes")) & ~has_null, F.lit(False))
+    names, codes = F.size("country_names"), F.size("iso_codes")
+    fault = (
+        F.when(F.isnull("country_names") | F.isnull("iso_codes"), "a list is missing")
+        .when(names != codes, F.format_string("%d names cannot be paired with %d codes", names, codes))
+        .when(F.exists(F.concat("country_names", "iso_codes"), F.isnull), "a list holds a null")
+    )
+    judged = groups.withColumnRenamed("group_name", "configuration").withColumn("fault", fault)
     pairs = F.inline(F.arrays_zip("country_names", "iso_codes")).alias("reporter_desc", "reporter_iso")
-    return named.where(valid).select("configuration", pairs), named.where(~valid).select("configuration")
+    return judged.where(F.isnull("fault")).select("configuration", pairs), judged.select("configuration", "fault")
 
 
 def confirm_country_pairs(pairs: DataFrame, reports: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +11,13 @@ from pyspark.sql import functions as F
 from tradegrain.analyses.links import PLACEBO, REGULATED
 from tradegrain.concurrency import map_concurrently
 from tradegrain.config import DEFAULT_CONFIG, StudyConfig
-from tradegrain.operators import extracts, groups, mirror, panels
+from tradegrain.operators import extracts, mirror, panels
 from tradegrain.operators.columns import keep_columns, union_labelled
-from tradegrain.operators.coverage import covered_products, expand_to_countries
-from tradegrain.plans import build, publishing
+from tradegrain.operators.coverage import covered_products
+from tradegrain.plans import build, configurations, publishing
 from tradegrain.plans.journal import Journal
 from tradegrain.plans.publishing import GROUP
-from tradegrain.plans.study import DATA_SETS, Study
+from tradegrain.plans.study import Study
 from tradegrain.scratch import materialize
 from tradegrain.sources.formats import CSV, GZIP_PARQUET
 
@@ -45,16 +44,7 @@ def configured_coverage(
 ) -> DataFrame:
     """Publish both coverages for the study's own countries, and for every country group in their place."""
     study = Study(spark, data_dir, config, out_dir)
-    countries, rejected = groups.country_configurations(study.table("country_groups"))
-    countries = countries.unionByName(study.table("countries").withColumn("configuration", F.lit("(countries)")))
-    expand = partial(expand_to_countries, countries=countries, default_policy=config.default_policy)
-    coverages = materialize(union_labelled({name: expand(study.subheadings(name)) for name in DATA_SETS}, "data_set"))
-    CSV.write(coverages, study.output("configured_coverage"), ["configuration", "data_set"])
-    journal = Journal("configured_coverage")
-    for (name,) in rejected.toLocalIterator():
-        journal.warn(f"{name} is rejected: its names and codes cannot be paired")
-    accepted = coverages.select("configuration", F.lit("ok").alias("status"), *coverages.drop("configuration").columns)
-    return accepted.unionByName(rejected.withColumn("status", F.lit("rejected")), allowMissingColumns=True)
+    return configurations.publish_coverages(study, study.table("country_groups"), study.output("configured_coverage"))
 
 
 def trade_ingest(
