@@ -35,7 +35,7 @@ def spark(tmp_path_factory):
 def mounted(spark, tmp_path):
     """``tmp_path`` under a scheme that only Hadoop knows, as object storage is on many clusters."""
     table = f"mount{uuid.uuid4().hex}"
-    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./shared", tmp_path.as_uri())
+    spark.conf.set(f"fs.viewfs.mounttable.{table}.link./shared", tmp_path.as_uri())
     return f"viewfs://{table}/shared"
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tradegrain.operators.columns import merge_spellings, union_relaxed
 from tradegrain.sources import files
-from tradegrain.sources.footers import SMALL_FILE_BYTES, FileGroup, group_by_schema
+from tradegrain.sources.footers import SMALL_FILE_BYTES, FileGroup, group_by_schema, partition_columns
 
 # The folders named column=value that lie directly above a file.
 _PARTITION_FOLDERS = re.compile(r"(/[^/=]+=[^/]+)*(?=/[^/]*$)|$")
@@ -43,7 +43,7 @@ def _scans(spark: SparkSession, root: str, group: FileGroup) -> Iterator[DataFra
     layouts = defaultdict(list)
     for path in group.paths:
         folders = _PARTITION_FOLDERS.search(path, len(root))
-        names = tuple(re.findall("/([^/=]+)=", folders[0]))
+        names = tuple(partition_columns(folders[0]))
         layouts[names, path[: folders.start()] if names else None].append(files.literal_pattern(path))
     for (names, base), paths in layouts.items():
         stored = [column for column in group.schema if column.name not in names]

@@ -18,10 +18,15 @@ class FileInfo(NamedTuple):
     modified: int
 
 
+def settings(spark: SparkSession) -> JavaObject:
+    """The Hadoop configuration that Spark's readers use, which includes mounts and credentials set on the session."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(settings(spark)), location
 
 
 def qualified(spark: SparkSession, path: str) -> JavaObject:

@@ -8,10 +8,12 @@ are too dear to read for that, and fewer: their footers are merged by Spark, and
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradegrain.concurrency import map_concurrently
+from tradegrain.operators.columns import require_columns
 from tradegrain.sources import files
 
 # Reading a file of this size costs about as much as opening it, by Spark's own default estimate.
@@ -56,6 +59,24 @@ def group_by_schema(spark: SparkSession, folder: str, small_file_bytes: int = SM
     return list(groups.values())
 
 
+def require_stored_columns(scan: DataFrame, required: Sequence[str]) -> None:
+    """Check a scan that was given its schema, under which Spark would fill absent columns with nulls.
+
+    Like Spark's own inference this trusts the first file, but it starts no job. A scan without files passes.
+    """
+    spark, uri = scan.sparkSession, next(iter(scan._jdf.inputFiles()), None)
+    if uri:
+        _, location = files.locate(spark, unquote(uri))
+        footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(files.settings(spark), location)
+        stored = [column.getName() for column in footer.getFileMetaData().getSchema().getFields().toArray()]
+        require_columns([name.lower() for name in stored + partition_columns(uri)], required, unquote(uri))
+
+
+def partition_columns(path: str) -> list[str]:
+    """The columns that folders such as ``period=2013`` name in a path."""
+    return re.findall("/([^/=]+)=", path)
+
+
 def _without_conflicts(spark: SparkSession, paths: list[str]) -> Iterator[FileGroup]:
     """Halve the sorted paths until each part has a schema. A delivery's files are neighbours and mostly agree."""
     parts = [paths] if paths else []

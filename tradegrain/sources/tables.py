@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from tradegrain.functions.names import quoted, snake_case
 from tradegrain.operators.columns import merge_spellings, require_columns
 from tradegrain.sources import files
 from tradegrain.sources.batches import read_batches
+from tradegrain.sources.footers import require_stored_columns
 from tradegrain.sources.formats import read_csv_as_text
 from tradegrain.sources.json_records import read_json_records
 from tradegrain.sources.responses import ANNUAL_GOODS
@@ -48,10 +48,12 @@ def read_table(
     path, schema = table_path(spark, data_dir, name), StructType.fromDDL(SCHEMAS[name])
     required = list(map(snake_case, required))
     if path.endswith(".parquet"):
-        stored = stored_types(spark.read, path, _needed(schema, required))
-        further = [StructField(column, stored[column]) for column in required if column not in schema.names]
-        return spark.read.schema(StructType([*schema, *further])).parquet(path)
-    if path.endswith(".json"):
+        rows = spark.read.schema(schema).parquet(path)
+        require_stored_columns(rows, _needed(schema, required))
+        if set(required) <= set(schema.names):
+            return rows
+        rows = spark.read.parquet(path)
+    elif path.endswith(".json"):
         rows = read_json_records(spark, path, dict.fromkeys([*schema.names, *required, *ANNUAL_GOODS]))
     elif path.endswith(".csv"):
         rows = read_csv_as_text(spark, path, ",", csv_line_breaks)
@@ -113,21 +115,5 @@ def conform(rows: DataFrame, schema: StructType, source: str, required: Sequence
     return rows.select(*[typed(column).alias(column.name) for column in schema], *further)
 
 
-def stored_types(reader: DataFrameReader, path: str, required: Sequence[str]) -> dict[str, DataType]:
-    """The column types of Parquet files, after checking that the ``required`` ones are there.
-
-    Under a declared schema Spark would fill absent columns with nulls. Only one footer is read, and a folder without
-    any file passes.
-    """
-    try:
-        stored = {column.name.lower(): column.dataType for column in reader.parquet(path).schema}
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return dict.fromkeys(required, StringType())
-    require_columns(list(stored), required, path)
-    return stored
-
-
 def _needed(schema: StructType, required: Sequence[str]) -> list[str]:
     return [*(name for name in schema.names if name not in OPTIONAL_COLUMNS), *required]
