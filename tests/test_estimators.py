@@ -127,8 +127,8 @@ def gravity_rows(spark, unreported=(), prepare=lambda shipments: shipments):
 
 def test_gravity_finds_a_planted_effect(spark):
     effects = dict(gravity.fit_gravity(gravity_rows(spark)).select("term", "percent_effect").collect())
-    assert effects["regulated_market"] == pytest.approx(-30, abs=3)
-    assert effects["regulated_market_risky_origin"] == pytest.approx(0, abs=3)
+    assert effects["policy"] == pytest.approx(-30, abs=3)
+    assert effects["policy_risky"] == pytest.approx(0, abs=3)
 
 
 def with_blank_weights(shipments):
@@ -160,14 +160,34 @@ def test_trade_without_a_law_in_a_two_country_world(spark):
     assert_same_rows(found, expected)
 
 
-def test_trade_without_the_laws_keeps_every_total(spark, medium_dir):
-    found = frame(policy.counterfactual_trade(spark, medium_dir))
+@pytest.fixture(scope="module")
+def without_the_laws(spark, medium_dir):
+    return frame(policy.counterfactual_trade(spark, medium_dir))
+
+
+def test_trade_without_the_laws_keeps_every_total(without_the_laws):
+    found = without_the_laws
     assert (found["no_law_kg"] > 0).all() and not np.allclose(found["no_law_kg"], found["actual_kg"])
     for side in ("exporter_iso", "importer_iso"):
         totals = found.groupby(["item_code", "year", side])[["no_law_kg", "actual_kg"]].sum()
         assert np.allclose(totals["no_law_kg"], totals["actual_kg"], rtol=1e-7, atol=0)
 
 
+def test_trade_without_the_laws_divides_out_exactly_the_reported_terms(spark, medium_dir, without_the_laws):
+    """What is left of the change must be a factor per exporter times a factor per importer."""
+    coefficients = dict(policy.structural_gravity(spark, medium_dir).select("term", "coefficient").collect())
+    cells = frame(policy._gravity_cells(Study(spark, medium_dir))).query("kg > 0")
+    assert any(coefficients.values()) and cells[list(coefficients)].isin([0, 1]).all(axis=None)
+    cells["s"] = sum((cells[term] == 1) * (value or 0) for term, value in coefficients.items())
+    found = without_the_laws.merge(cells, how="outer")
+    assert np.allclose(found["actual_kg"], found["kg"])
+    for _, market in found.groupby(["item_code", "year"]):
+        sides = dummies(market, ["exporter_iso"], ["importer_iso"])
+        factors = np.log(market["no_law_kg"] / market["kg"]) + market["s"]
+        assert np.allclose(sides @ np.linalg.lstsq(sides, factors, rcond=None)[0], factors, rtol=0, atol=1e-8)
+        assert np.allclose(market["no_law_kg"] @ sides, market["kg"] @ sides, rtol=1e-7, atol=0)
+
+
 def test_gravity_equals_a_fit_with_dummies(spark):
     prepared = gravity_rows(spark, unreported=[("C", "A", 2001), ("R", "D", 2006)])
     found = frame(gravity.fit_gravity(prepared, tolerance=1e-6))
@@ -175,11 +195,11 @@ def test_gravity_equals_a_fit_with_dummies(spark):
     assert len(rows) == 25 * len(YEARS)
     pair = ["exporter_iso", "importer_iso"]
     effects = dummies(rows, ["exporter_iso", "year"], ["importer_iso", "year"], pair)
-    design, sales = np.hstack([rows[list(gravity.TERMS)], effects]), rows["sales"].to_numpy()
+    design, sales = np.hstack([rows[list(gravity.REGRESSORS)], effects]), rows["sales"].to_numpy()
     coefficients, expected = poisson_fit(design, sales)
     errors = clustered_errors(design, expected, sales - expected, rows.groupby(pair).ngroup())
-    assert list(found["coefficient"]) == pytest.approx(coefficients[:4], abs=1e-5)
-    assert list(found["std_error"]) == pytest.approx(errors[:4], abs=1e-5)
+    assert list(found["coefficient"]) == pytest.approx(coefficients[: len(gravity.TERMS)], abs=1e-5)
+    assert list(found["std_error"]) == pytest.approx(errors[: len(gravity.TERMS)], abs=1e-5)
 
 
 @pytest.mark.parametrize("within", [None, "a"])

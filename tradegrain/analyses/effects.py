@@ -23,11 +23,18 @@ RAW_HEADINGS = ("4401", "4407")
 
 def triple_difference(panel: DataFrame) -> DataFrame:
     """Per start year: the double difference in mean log imports for regulated and placebo products, and their gap."""
-    cells = materialize(
-        panel.groupBy("data_set", "start_year", "year").agg(
-            F.count("*").alias("rows"), F.sum(F.log("primary_value")).alias("log_sum")
-        )
-    )
+    return triple_difference_of_sums(materialize(log_sums(panel)))
+
+
+def log_sums(panel: DataFrame, *keys: str) -> DataFrame:
+    """The panel's ``rows`` and the ``log_sum`` of their values per data set, start year, year and further keys."""
+    cells = panel.groupBy("data_set", "start_year", "year", *keys)
+    return cells.agg(F.count("*").alias("rows"), F.sum(F.log("primary_value")).alias("log_sum"))
+
+
+def triple_difference_of_sums(sums: DataFrame) -> DataFrame:
+    """``triple_difference`` from ``log_sums``, which are read several times."""
+    cells = sums.groupBy("data_set", "start_year", "year").agg(*[F.sum(n).alias(n) for n in ("rows", "log_sum")])
     treated = cells.where(F.col("start_year").isNotNull())
     cohorts = treated.select("data_set", "start_year").distinct()
     controls = cells.where(F.col("start_year").isNull()).drop("start_year").join(cohorts, "data_set")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradegrain.analyses import effects, forestry, links, quality
+from tradegrain.analyses import effects, forestry, links, quality, trade_costs
 from tradegrain.analyses.links import REGULATED
 from tradegrain.config import DEFAULT_CONFIG, StudyConfig
-from tradegrain.models import counterfactual, gravity, poisson, regression, synthetic
+from tradegrain.models import counterfactual, gravity, permutation, poisson, regression, synthetic
 from tradegrain.plans.study import Study
 from tradegrain.scratch import materialize
 from tradegrain.sources.formats import PARQUET
@@ -43,6 +43,14 @@ def triple_difference(spark: SparkSession, data_dir: str, config: StudyConfig =
     return effects.triple_difference(Study(spark, data_dir, config).panel())
 
 
+def policy_permutation_test(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Tell whether the triple differences exceed chance, by handing the same laws to randomly chosen importers."""
+    study = Study(spark, data_dir, config)
+    starts = study.starts()
+    panel = links.panel_in_force(study.imports(starts), starts)
+    return permutation.permutation_test(panel, starts, config.permutation_draws)
+
+
 def event_study(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Trace imports from five years before a law to five years after it, against never-regulated links."""
     study = Study(spark, data_dir, config)
@@ -94,7 +102,13 @@ def counterfactual_trade(spark: SparkSession, data_dir: str, config: StudyConfig
     """Work out who would have sold how much wood to whom without the laws, home sales included."""
     cells = materialize(_gravity_cells(Study(spark, data_dir, config)))
     estimates = dict(gravity.fit_gravity(cells).select("term", "coefficient").collect())
-    return counterfactual.trade_without(cells, {term: estimates.get(term) for term in gravity.LAW_TERMS})
+    return counterfactual.trade_without(cells, estimates)
+
+
+def bilateral_trade_costs(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Express the barriers between two countries as a tariff, and show whether the laws made trading dearer."""
+    cells = materialize(gravity.with_policy(*_matrix_and_laws(Study(spark, data_dir, config))))
+    return trade_costs.bilateral_trade_costs(cells, config.trade_elasticity)
 
 
 def synthetic_control(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -103,9 +117,13 @@ def synthetic_control(spark: SparkSession, data_dir: str, config: StudyConfig =
 
 
 def _gravity_cells(study: Study) -> DataFrame:
-    """The trade matrix with its terms. Missing weights are filled; cells that depend on unfilled ones are left out."""
+    return gravity.with_terms(*_matrix_and_laws(study), study.risky, study.config.year_start)
+
+
+def _matrix_and_laws(study: Study) -> tuple[DataFrame, DataFrame]:
+    """Missing weights are filled; cells that depend on unfilled ones are left out of the trade matrix."""
     flows = quality.with_filled_weights(study.flows(study.correspondence))
     shipments = materialize(forestry.item_shipments(flows, study.correspondence))
     home = forestry.domestic_flows(study.production(), shipments).where("unweighed_flows = 0")
     starts = gravity.item_start_years(study.starts([REGULATED]), study.correspondence)
-    return gravity.with_terms(gravity.trade_matrix(shipments, home), starts, study.risky, study.config.year_start)
+    return gravity.trade_matrix(shipments, home), starts
