@@ -110,7 +110,7 @@ def test_communities_are_connected_and_as_good_as_greedy_merging(spark, medium_d
         Network(pairs).check(found[found["year"] == year])
 
 
-def test_the_size_of_a_task_does_not_change_the_communities(spark):
+def test_a_network_that_must_be_shrunk_first_gets_equally_good_and_repeatable_communities(spark):
     chance = random.Random(5)
     rows = [
         (year, f"C{a:02}", f"C{b:02}", "440310", chance.lognormvariate(0, 2) if year == 2000 else 1.0)
@@ -120,8 +120,18 @@ def test_the_size_of_a_task_does_not_change_the_communities(spark):
     ]
     flows = literal_table(spark, rows, FLOWS)
     found = communities.trade_communities(flows, task_groups=25)
-    assert_same_rows(found, communities.trade_communities(flows))
-    Network(frame(flows.where("year = 2000"))).check(frame(found.where("year = 2000")))
+    assert_same_rows(found, communities.trade_communities(flows.repartition(3), task_groups=25))
+    for year in ("year = 2000", "year = 2001"):
+        Network(frame(flows.where(year))).check(frame(found.where(year)))
+
+
+def test_thousands_of_countries_around_a_few_hubs_take_few_rounds(spark, monkeypatch):
+    chance, regroup, passes = np.random.default_rng(7), communities._regroup, []
+    monkeypatch.setattr(communities, "_regroup", lambda *state: passes.append(1) or regroup(*state))
+    pairs = zip(np.repeat(range(10_000), 4), chance.zipf(1.3, 40_000) % 10_000)
+    rows = [(2000, f"C{a:04}", f"C{b:04}", "440310", chance.lognormal(0, 2)) for a, b in pairs if a != b]
+    found = frame(communities.trade_communities(literal_table(spark, rows, FLOWS)))
+    assert len(found) == 10_000 and found["community"].nunique() < 1000 and len(passes) <= 4
 
 
 def test_a_year_with_more_countries_than_a_task_holds(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -29,6 +30,19 @@ def test_a_loop_keeps_only_its_latest_state(spark, tmp_path, monkeypatch):
     assert sorted(row.id for row in state.collect()) == [0, 8, 16] and len(list(tmp_path.glob("*/table-*"))) == 1
 
 
+def test_a_step_leaves_only_its_result_and_the_tables_of_other_threads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda session: str(tmp_path))
+    unrelated = []
+
+    def step():
+        with ThreadPoolExecutor() as pool:
+            unrelated.append(pool.submit(scratch.materialize, spark.range(7)).result())
+        return scratch.materialize(scratch.materialize(spark.range(3)))
+
+    assert scratch.LoopState().advance_by(step).count() == 3 and unrelated[0].count() == 7
+    assert len(list(tmp_path.glob("*/table-*"))) == 2
+
+
 def cluster_session(settings):
     """A stand-in for a session on a cluster that has no checkpoint folder yet."""
     chosen = []

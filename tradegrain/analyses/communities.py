@@ -1,24 +1,33 @@
-"""Groups of countries that trade mostly among themselves, by greedy merging (Clauset, Newman and Moore, 2004).
+"""Groups of countries that trade mostly among themselves, by multilevel modularity optimisation.
 
-The method always merges the two groups that raise modularity most. To run it on a network of any size, each round
-finds every tie's gain by joins and gives one task a year's most promising groups, with a bound on what any merge
-with the other groups could gain. The task merges for as long as its best merge beats that bound. So the merges are
-those of the sequential method, whatever the size of a task, and every community is connected.
+A year's network is shrunk until one task can hold it. For that, all countries move at once towards the neighbouring
+group that suits them best (Blondel et al. 2008), which takes a few passes of joins, and each connected group then
+becomes one node. The task keeps merging the two groups that raise modularity most (Clauset, Newman and Moore 2004).
+Last, the countries of a year that was shrunk move once more, to mend what shrinking decided too early. Every step
+leaves all groups connected.
 """
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import count
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradegrain.functions.hashing import unit_hash
+from tradegrain.operators.graphs import connected_components
 from tradegrain.operators.grouping import apply_to_groups, keyed_schema
-from tradegrain.scratch import LoopState
+from tradegrain.scratch import LoopState, materialize
 
 # The most groups merged within one task, which holds a square matrix of them.
 TASK_GROUPS = 1500
 
+# How often the nodes of a network may move before its groups are fixed.
+_SWEEPS = 6
+
 # Gains are compared to this many decimals, so that the order of summation cannot decide a tie.
 _GAIN_DECIMALS = 14
 
@@ -27,75 +36,120 @@ def trade_communities(flows: DataFrame, task_groups: int = TASK_GROUPS) -> DataF
     """Each year's countries with the smallest ISO code of their ``community`` and its size."""
     if task_groups < 2:
         raise ValueError("a task must hold at least two groups")
-    tie_state, choice_state, move_state, member_state = (LoopState() for _ in range(4))
     both_ways = F.stack(F.lit(2), "exporter_iso", "importer_iso", "importer_iso", "exporter_iso")
-    ties = flows.select("year", both_ways, "trade_value").toDF("year", "group", "other", "weight")
-    schema, members = keyed_schema(ties, ["year"], "mover string, host string"), None
-    while True:
-        ties, _ = tie_state.advance(ties.groupBy("year", "group", "other").agg(F.sum("weight").alias("weight")))
-        if members is None:
-            members = ties.select("year", F.col("group").alias("iso"), "group").distinct()
-        offers = _offers(ties)
-        chosen, found = choice_state.advance(_most_promising(offers, task_groups + 1), most=F.max("place"))
-        tasks = _seen_from(offers, chosen.where(F.col("place") <= task_groups))
-        moves, _ = move_state.advance(apply_to_groups(tasks, ["year"], _merge_greedily, schema))
-        members = _relabel(members, "group", moves)
-        if (found["most"] or 0) <= task_groups:
+    ties = materialize(_summed(flows.select("year", both_ways, "trade_value").toDF("year", "group", "other", "weight")))
+    totals = ties.groupBy("year").agg(F.sum("weight").alias("total"))
+    ties = coarse = ties.join(totals, "year").withColumn("weight", F.col("weight") / F.col("total")).drop("total")
+    members = ties.select("year", F.col("group").alias("iso"), "group").distinct()
+
+    offer_state, tie_state, move_state, member_state = (LoopState() for _ in range(4))
+    shrunk = []
+    for level in count():
+        offers, _ = offer_state.advance(_offers(coarse))
+        # Gains add up, so a group that has nothing to gain now never will.
+        hopeful = offers.where(F.round("gain", _GAIN_DECIMALS) > 0).select("year", "group").distinct()
+        crowded = [year for year, groups in hopeful.groupBy("year").count().collect() if groups > task_groups]
+        if not crowded:
             break
-        members, _ = member_state.advance(members)
-        ties = _relabel(_relabel(ties, "group", moves), "other", moves)
+        shrunk, own_ties = shrunk or crowded, coarse.where(F.col("year").isin(crowded))
+        moves = move_state.advance_by(partial(_regroup, own_ties, None, level))
+        members, _ = member_state.advance(_relabel(members, "group", moves))
+        coarse, _ = tie_state.advance(_summed(_relabel(_relabel(coarse, "group", moves), "other", moves)))
+
+    for side in ("group", "other"):
+        offers = offers.join(hopeful.toDF("year", side), ["year", side], "left_semi")
+    schema = keyed_schema(ties, ["year"], "mover string, host string")
+    merges = apply_to_groups(offers, ["year"], _merge_greedily, schema)
+    members, _ = member_state.advance(_relabel(members, "group", merges))
+    if shrunk:
+        was_shrunk = F.col("year").isin(shrunk)
+        moves = move_state.advance_by(partial(_regroup, ties.where(was_shrunk), members, level))
+        members = members.where(~was_shrunk).union(moves)
     sizes = members.groupBy("year", "group").agg(F.count("*").alias("community_size"))
     sized = members.join(sizes, ["year", "group"])
     return sized.select("year", "iso", F.col("group").alias("community"), "community_size")
 
 
+def _summed(ties: DataFrame) -> DataFrame:
+    return ties.groupBy("year", "group", "other").agg(F.sum("weight").alias("weight"))
+
+
+def _volumes(ties: DataFrame) -> DataFrame:
+    return ties.groupBy("year", "group").agg(F.sum("weight").alias("volume"))
+
+
 def _relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    moved = rows.join(moves.withColumnRenamed("mover", column), ["year", column], "left")
+    moved = rows.join(moves.toDF("year", column, "host"), ["year", column], "left")
     return moved.withColumn(column, F.coalesce("host", column)).select(*rows.columns)
 
 
 def _offers(ties: DataFrame) -> DataFrame:
-    """Every tie between two groups with its ``gain``. Weights and volumes become shares of the year's trade."""
-    volumes = ties.groupBy("year", "group").agg(F.sum("weight").alias("volume"))
+    """Every tie between two groups with the ``gain`` of merging them."""
+    volumes = _volumes(ties)
     return (
         ties.where(F.col("group") != F.col("other"))
         .join(volumes, ["year", "group"])
         .join(volumes.toDF("year", "other", "other_volume"), ["year", "other"])
-        .join(ties.groupBy("year").agg(F.sum("weight").alias("total")), "year")
-        .withColumns({name: F.col(name) / F.col("total") for name in ("weight", "volume", "other_volume")})
         .withColumn("gain", F.col("weight") - F.col("volume") * F.col("other_volume"))
     )
 
 
-def _most_promising(offers: DataFrame, count: int) -> DataFrame:
-    """Each year's first groups by their best merge. Gains add up, so a group that has none now never will."""
-    loss = -F.round("gain", _GAIN_DECIMALS)
-    merge = F.struct(loss, F.least("group", "other"), F.greatest("group", "other"))
-    best = offers.where(loss < 0).groupBy("year", "group").agg(F.min(merge).alias("merge"))
-    place = F.row_number().over(Window.partitionBy("year").orderBy("merge", "group"))
-    return best.select("year", "group", place.alias("place")).where(F.col("place") <= count)
-
-
-def _seen_from(offers: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The offers with null in place of any group that is not chosen, and only the best of those that then coincide."""
-    for side in ("group", "other"):
-        marked = offers.join(chosen.withColumnRenamed("group", side), ["year", side], "left")
-        offers = marked.withColumn(side, F.when(F.isnotnull("place"), F.col(side))).drop("place")
-    return offers.groupBy("year", "group", "other").agg(*[F.max(c).alias(c) for c in ("weight", "volume", "gain")])
+def _regroup(ties: DataFrame, start: DataFrame | None, seed: int) -> DataFrame:
+    """Let the nodes move, each from a group of its own or that given in ``start``.
+
+    Returns every node with the smallest node of its connected part of a group.
+    """
+    nodes = _volumes(ties).withColumn("label", F.col("group"))
+    node_state, wish_state = LoopState(), LoopState()
+    nodes, _ = node_state.advance(nodes if start is None else _relabel(nodes, "label", start))
+    ties = materialize(ties.where(F.col("group") != F.col("other")))
+    for sweep in range(seed * _SWEEPS, (seed + 1) * _SWEEPS):
+        nodes, _ = node_state.advance(_admitted(wish_state.advance(_wishes(ties, nodes, sweep))[0], sweep))
+
+    labels, node = nodes.drop("volume"), F.struct("year", "group")
+    inner = ties.join(labels, ["year", "group"]).join(labels.toDF("year", "other", "label"), ["year", "other", "label"])
+    parts = connected_components(inner.select(node, F.struct("year", F.col("other").alias("group"))))
+    placed = labels.join(parts, node == F.col("node"), "left")
+    return placed.select("year", "group", F.coalesce("component.group", "group").alias("host"))
+
+
+def _wishes(ties: DataFrame, nodes: DataFrame, sweep: int) -> DataFrame:
+    """Each node with the group that it would rather be in, if any, and what it would gain there.
+
+    Only half of the nodes are asked in a sweep, so that two neighbours do not keep swapping places.
+    """
+    towards = ties.join(nodes.select("year", F.col("group").alias("other"), "label"), ["year", "other"])
+    towards = towards.select("year", "group", "label", "weight").union(nodes.select("year", "group", "label", F.lit(0)))
+    sizes = nodes.groupBy("year", F.col("label").alias("other")).agg(F.sum("volume").alias("size"))
+    is_own = F.col("other") == F.col("label")
+    others = F.when(is_own, F.col("size") - F.col("volume")).otherwise(F.col("size"))
+    gain = F.round(F.col("weight") - F.col("volume") * others, _GAIN_DECIMALS)
+    choices = _summed(towards.toDF(*ties.columns)).join(nodes, ["year", "group"]).join(sizes, ["year", "other"])
+    best = F.max(F.struct(gain.alias("gain"), "other"))
+    surplus = best["gain"] - F.max(F.when(is_own, gain))
+    wish = F.when((surplus > 0) & (unit_hash(F.lit(sweep), "group") < 0.5), best["other"])
+    return choices.groupBy(*nodes.columns).agg(wish.alias("wish"), surplus.alias("surplus"))
+
+
+def _admitted(wishes: DataFrame, sweep: int) -> DataFrame:
+    """A node moves if it would still gain after its place in a random queue, or a hub would take in everybody."""
+    queues = wishes.dropna(subset="wish").groupBy("year", "wish").agg(F.sum("volume").alias("queue"))
+    ahead = (F.col("queue") - F.col("volume")) * unit_hash(F.lit(sweep), "group", "wish")
+    label = F.when(F.col("surplus") > F.col("volume") * ahead, F.col("wish")).otherwise(F.col("label"))
+    movers = wishes.join(queues, ["year", "wish"]).select("year", "group", "volume", label.alias("label"))
+    return movers.union(wishes.where(F.isnull("wish")).select(*movers.columns))
 
 
 def _merge_greedily(offers: pd.DataFrame) -> pd.DataFrame:
-    """Merge the best pair, of equal ones the first by ISO code, while no merge beyond this task could be as good."""
-    volumes, inside = offers.groupby("group")["volume"].max(), offers.dropna()
+    """Merge the best pair, of equal ones the first by ISO code, while any merge gains."""
+    volumes = offers.groupby("group")["volume"].max()
     groups, hosts = volumes.index, np.arange(len(volumes))
     gains = -np.outer(volumes, volumes)
-    gains[groups.get_indexer(inside["group"]), groups.get_indexer(inside["other"])] += inside["weight"].to_numpy()
+    gains[groups.get_indexer(offers["group"]), groups.get_indexer(offers["other"])] += offers["weight"].to_numpy()
     gains = (gains + gains.T) / 2
     np.fill_diagonal(gains, -np.inf)
-    beyond = offers[offers["other"].isna()]
-    outward = beyond.groupby("group")["gain"].max().reindex(groups, fill_value=0).clip(lower=0).to_numpy(copy=True)
-    best, rival, needed = gains.max(axis=1, initial=0), beyond["gain"].to_numpy().max(initial=0), 0.0
-    while best.round(_GAIN_DECIMALS).max(initial=0) > needed:
+    best = gains.max(axis=1, initial=0)
+    while best.round(_GAIN_DECIMALS).max(initial=0) > 0:
         host = best.round(_GAIN_DECIMALS).argmax()
         mover = gains[host].round(_GAIN_DECIMALS).argmax()
         outdated = (best > 0) & ((gains[host] == best) | (gains[mover] == best))
@@ -105,7 +159,4 @@ def _merge_greedily(offers: pd.DataFrame) -> pd.DataFrame:
         best = np.maximum(best, gains[host])
         best[outdated] = gains[outdated].max(axis=1, initial=0)
         hosts[hosts == mover] = host
-        outward[host] += outward[mover]
-        rival = max(rival, outward[host])
-        needed = rival.round(_GAIN_DECIMALS)
     return pd.DataFrame({"mover": groups, "host": groups[hosts]})

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +21,9 @@ Measured = tuple[DataFrame, dict[str, Any]]
 # The tables that this process has written, each under a new random name. Nothing else is ever removed.
 _WRITTEN: list[str] = []
 
+# Those of them that belong to the step which the current thread is taking.
+_WRITTEN_IN_STEP: ContextVar[list[str]] = ContextVar("written_in_step")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset."""
@@ -64,11 +68,24 @@ class LoopState:
             rows = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
         previous, self._path = self._path, scratch_path(spark, "table")
         _WRITTEN.append(self._path)
+        _WRITTEN_IN_STEP.get([]).append(self._path)
         rows.write.parquet(self._path)
         if previous:
             _remove(spark, previous)
         return spark.read.schema(rows.schema).parquet(self._path), observation.get if aggregates else {}
 
+    def advance_by(self, step: Callable[[], DataFrame]) -> DataFrame:
+        """Make what ``step`` returns the next state, and remove the tables that it wrote on the way there."""
+        outer = _WRITTEN_IN_STEP.set(by_products := [])
+        try:
+            rows = step()
+        finally:
+            _WRITTEN_IN_STEP.reset(outer)
+        state, _ = self.advance(rows)
+        for path in by_products:
+            _remove(rows.sparkSession, path)
+        return state
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for rows whose partitions and order must stay as they are."""
