@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import day, report, table
 from tests.support import assert_matches_sql, assert_same_rows
@@ -16,7 +17,7 @@ from tradegrain.sources.schemas import SCHEMAS
 from tradegrain.streaming import reports, revisions
 from tradegrain.streaming.backfill import Backfill
 from tradegrain.streaming.history import PERIOD_SLOTS, History
-from tradegrain.streaming.runner import read_inbox
+from tradegrain.streaming.runner import PUSHED_LIST_VALUES, read_inbox
 
 
 def forget_last_commit(out_dir: Path, batch: int) -> None:
@@ -74,6 +75,24 @@ def test_a_small_batch_opens_only_the_period_that_it_touches(spark, tmp_path):
     assert_same_rows(touched.select("period", "partner_iso", "known"), [("2013", "B", True), ("2013", "AAA", False)])
 
 
+def test_a_batch_reads_no_more_of_its_period_when_that_has_grown_tenfold(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.pushdown.inFilterThreshold", PUSHED_LIST_VALUES)
+
+    def rows_read(countries):
+        partners = session.range(countries).select(F.col("id").cast("string").alias("partner_iso"))
+        constants = {"period": F.lit("2013"), "reporter_iso": F.lit("AAA")}
+        stored = partners.withColumns(constants).withColumn("cmd_code", F.explode(F.lit(list("01234"))))
+        history = History(stored, str(tmp_path / str(countries)))
+        history.remember(history.with_earlier(stored, 0), 0)
+        earlier = history.beside(stored.where("int(partner_iso) < 50"))
+        assert len(earlier.collect()) == 250
+        scan = earlier._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_read(200_000) < 1.3 * rows_read(20_000) < 20_000
+
+
 def deliver(spark, tmp_path, name, rows):
     table(spark, name, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
     return read_inbox(spark, str(tmp_path / "inbox"), name)

@@ -52,10 +52,11 @@ class _CommitFolder:
     def _next_number(self) -> int:
         return max((commit.number + 1 for commit in self.commits()), default=0)
 
-    def _write(self, rows: DataFrame, kind: str, number: int | None, partition_by: Sequence[str] = ()) -> None:
+    def _write(self, rows: DataFrame, kind: str, number: int | None, *partition_by: str, **options: int) -> None:
         number = self._next_number() if number is None else number
         folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.withColumn("_commit", F.lit(number).cast("bigint")).write.partitionBy(*partition_by).parquet(folder)
+        numbered = rows.withColumn("_commit", F.lit(number).cast("bigint"))
+        numbered.write.options(**options).partitionBy(*partition_by).parquet(folder)
         files.write_text(self.spark, folder + _MARKER, "")
 
     def _read(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
@@ -69,13 +70,14 @@ class AppendTable(_CommitFolder):
     """A table that only grows. Appending again under the same number adds nothing.
 
     Each commit has a folder per value of ``partition_by``, and its files are sorted by ``sort_by``, so filters on
-    either skip data. After every ``fan_in`` commits those are merged, after every ``fan_in`` merges those again, and
-    so on. A read then opens only a few commits, and a row is rewritten only a few times.
+    either skip data, down to pages of ``page_rows``. After every ``fan_in`` commits those are merged, after every
+    ``fan_in`` merges those again, and so on. A read then opens few commits, and a row is rewritten only a few times.
     """
 
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     fan_in: int = 8
+    page_rows: int = 20_000
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows, by default under the next free number."""
@@ -108,8 +110,8 @@ class AppendTable(_CommitFolder):
     def _store(self, rows: DataFrame, kind: str, number: int) -> None:
         rows, layout = rows.select(*self.schema.names), [*self.partition_by, *self.sort_by]
         if layout:
-            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*layout)
-        self._write(rows, kind, number, self.partition_by)
+            rows = rows.repartitionByRange(*layout, F.hash(*rows.columns)).sortWithinPartitions(*layout)
+        self._write(rows, kind, number, *self.partition_by, **{"parquet.page.row.count.limit": self.page_rows})
 
 
 @dataclass(frozen=True)

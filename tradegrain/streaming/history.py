@@ -2,38 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradegrain.scratch import LoopState
 from tradegrain.sources.versioned import AppendTable
+from tradegrain.streaming.runner import PUSHED_LIST_VALUES
 
-# A stored history depends on these. Their product bounds the filter with which a batch reads it.
+# A stored history depends on this.
 PERIOD_SLOTS = 32
-CORRIDOR_BUCKETS = 64
+
+# The most lanes that a batch looks up one by one. A batch with more reads its whole periods.
+MAX_LANES = 2048
+
+# Parquet can skip a page but not a part of one, so this is about what looking up a lane costs.
+_PAGE_ROWS = 200
+
+_PAIR_BITS = 32
 
 
 class History:
-    """Records in a folder per period, sorted by a bucket of their corridor: the country pair, period and product."""
+    """Records in a folder per period, sorted by their lane: the period and the two countries, in either role.
+
+    A corridor is one product in a lane. A delivery usually holds one reporter's year, and so touches only a few
+    hundred lanes however many records it has.
+    """
 
     def __init__(self, records: DataFrame, path: str):
-        self._columns = records.columns
-        self._table = AppendTable(records.sparkSession, path, _placed(records).schema, ["slot"], ["cell"])
+        self._columns, schema = records.columns, _placed(records).schema
+        self._table = AppendTable(records.sparkSession, path, schema, ["slot"], ["lane"], page_rows=_PAGE_ROWS)
         self._batch, self._touched = LoopState(), LoopState()
 
     def with_earlier(self, batch: DataFrame, number: int) -> DataFrame:
         """The distinct records of every corridor in a batch, and whether each was ``known`` before it."""
-        batch, found = self._batch.advance(_placed(batch), cells=F.collect_set("cell"))
-        corridors = batch.select("corridor").distinct()
-        earlier = self.in_cells(found["cells"], number).join(corridors, "corridor", "left_semi")
+        batch, _ = self._batch.advance(_placed(batch))
+        earlier = self.beside(batch, number).join(batch.select("corridor").distinct(), "corridor", "left_semi")
         both = earlier.withColumn("known", F.lit(True)).unionByName(batch.withColumn("known", F.lit(False)))
         return self._touched.advance(both.groupBy(*self._columns).agg(F.bool_or("known").alias("known")))[0]
 
-    def in_cells(self, cells: list[int], before: int | None = None) -> DataFrame:
-        """The stored records of some cells. Other periods' folders are not opened, and other cells' pages skipped."""
-        stored = self._table.read(before)
-        for column, values in (("slot", {cell // CORRIDOR_BUCKETS for cell in cells}), ("cell", cells)):
-            stored = stored.where(f"{column} IN ({', '.join(map(str, values)) or 'NULL'})")
+    def beside(self, batch: DataFrame, before: int | None = None) -> DataFrame:
+        """At least the stored records in a batch's lanes. Other periods are not opened, and other pages skipped."""
+        places = _placed(batch).select("slot", "lane").distinct()
+        listed = places.take(MAX_LANES + 1)
+        stored = replace(self._table, spark=batch.sparkSession).read(before)
+        if len(listed) > MAX_LANES:
+            return stored.where(_one_of("slot", places.agg(F.sort_array(F.collect_set("slot"))).first()[0]))
+        for column in places.columns:
+            stored = stored.where(_one_of(column, sorted({place[column] for place in listed})))
         return stored
 
     def remember(self, touched: DataFrame, number: int) -> None:
@@ -43,7 +61,15 @@ class History:
 
 def _placed(records: DataFrame) -> DataFrame:
     pair = F.least("reporter_iso", "partner_iso"), F.greatest("reporter_iso", "partner_iso")
-    corridor = F.xxhash64("period", "cmd_code", *pair)
     slot = F.pmod(F.zeroifnull(F.col("period").try_cast("int")), F.lit(PERIOD_SLOTS))
-    cell = slot * CORRIDOR_BUCKETS + F.pmod(corridor, F.lit(CORRIDOR_BUCKETS)).cast("int")
-    return records.withColumns({"corridor": corridor, "cell": cell, "slot": slot})
+    lane = F.shiftleft(slot.cast("long"), _PAIR_BITS) + F.shiftrightunsigned(F.xxhash64(*pair), 64 - _PAIR_BITS)
+    return records.withColumns({"corridor": F.xxhash64("period", "cmd_code", *pair), "lane": lane, "slot": slot})
+
+
+def _one_of(column: str, ascending: Sequence[int]) -> str:
+    """A test for membership that halves the values until Parquet can look for each of them."""
+    if len(ascending) <= PUSHED_LIST_VALUES:
+        return f"{column} IN ({', '.join(map(str, ascending)) or 'NULL'})"
+    half = len(ascending) // 2
+    lower, upper = _one_of(column, ascending[:half]), _one_of(column, ascending[half:])
+    return f"({column} < {ascending[half]} AND {lower} OR {column} >= {ascending[half]} AND {upper})"

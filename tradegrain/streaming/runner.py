@@ -17,6 +17,9 @@ BYTES_PER_BATCH = 16 * 2**30
 # The partitions of a stream's state if neither the study nor the session names a number.
 STATE_PARTITIONS = 32
 
+# A stream hands a list of up to this many values to Parquet as single comparisons, which the page index can judge.
+PUSHED_LIST_VALUES = 128
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _SETTINGS_LOCK = Lock()
@@ -54,6 +57,7 @@ def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[No
         f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        "spark.sql.parquet.pushdown.inFilterThreshold": PUSHED_LIST_VALUES,
         _PARTITIONS: STATE_PARTITIONS,
     }
     before = {key: spark.conf.get(key, None) for key in defaults}
