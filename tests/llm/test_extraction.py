@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import html
+import random
 import re
+from collections import defaultdict
+from xml.etree import ElementTree
 
 import pandas as pd
 import pytest
@@ -12,8 +15,9 @@ from hypothesis import strategies as st
 
 from tests.llm.texts import prose, with_clashing_columns
 from tests.support import assert_same_rows
-from tradegrain.llm import jobs
-from tradegrain.llm.extraction import extract, main_text
+from tradegrain.llm import jobs, markup
+from tradegrain.llm.extraction import extract, main_text, tag_paths
+from tradegrain.llm.html_blocks import read_page
 from tradegrain.sources.literals import literal_table
 
 FIRST, SECOND, THIRD = (f"{prose(n, 60)}." for n in range(3))
@@ -21,7 +25,7 @@ BODY = f"<p>{FIRST}<p>Short.<h2>More</h2><p>{SECOND}</p><ul><li>one<li>two</ul><
 TEXT = "\n".join(["Title", FIRST, "Short.", "More", SECOND, "one", "two", THIRD])
 MENU = "<ul>" + "<li><a href='/'>Some section</a></li>" * 30 + "</ul>"
 SCRAPS = "<p>|</p>|<div>|<div class=x>|</div>|<h1>|<li>|<td>|<a href=x>|<svg>|<main>|<![x|<!--|&|<|a.|b".split("|")
-SCRAPS += ["<x-y>", "</x-y>", "<div class=menu>", "<article>", "<h2>", "Comments"]
+SCRAPS += ["<x-y>", "</x-y>", "<div class=menu>", "<article>", "<h2>", "Comments", "<span class=ad>", "</span>"]
 NOTICE = "We use cookies. By reading on, you agree."
 
 
@@ -65,6 +69,66 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert extract(f"<html><head><title>Tab</title><style>p {{}}</style></head><body>{LAYOUTS[layout]}") == TEXT
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_depth_changes_nothing(layout):
+    assert extract("<div>" * 5 + LAYOUTS[layout]) == extract("<div>" * 500 + LAYOUTS[layout]) == TEXT
+
+
+@pytest.mark.parametrize(
+    ("part", "kept"),
+    [
+        ("<section id='legal-background'><h2>Law</h2><p>It is old.</p></section>", ["Law", "It is old."]),
+        ("<div id='binary-search'><p>Halve it.</p></div>", ["Halve it."]),
+        ("<section id='discussion'><h2>Discussion</h2><p>We were right.</section>", ["Discussion", "We were right."]),
+        ("<table><tr class='header'><th>Year<th>Logs<tr><td>2013<td>7</table>", ["Year", "Logs", "2013", "7"]),
+        ("<div class='callout'><p>Mind the bark.</p></div>", ["Mind the bark."]),
+        ("<ul><li>plain<li><a href=x>a linked item</a></ul>", ["plain", "a linked item"]),
+        ("<p><span class='legal'>Section 3</span> says so.</p>", ["Section 3 says so."]),
+        ("<ins class='ad'>Buy logs.</ins> <span class='advert'><span>Buy</span> more.</span>", []),
+        ("<p><a class='sponsored' href=x>Buy logs.</a></p><ins class='ad'><div>Buy more.</div></ins>", []),
+        (f"<div id='related-posts'><p>{NOTICE}</p></div><div id='disqus_thread'><p>{NOTICE}</p></div>", []),
+        (MENU * 3, []),
+    ],
+)
+def test_what_stands_amid_the_article_stays_unless_it_is_furniture(part, kept):
+    for box in ("article", "div"):
+        page = f"<nav>{MENU}</nav><{box}><h1>Title</h1><p>{FIRST}</p>{part}<p>{SECOND}</p></{box}>"
+        assert extract(page).split("\n") == ["Title", FIRST, *kept, SECOND]
+    assert extract(f"<article><p>{FIRST}</p>{part}</article>").split("\n") == [FIRST, *kept]
+
+
+def test_ratios_are_those_of_a_walk_down_the_tree():
+    chance, expected = random.Random(1), defaultdict(list)
+
+    def grow(parent, path):
+        for _ in range(chance.randint(1, 4)):
+            is_leaf = len(path) > 3 or chance.random() < 0.4
+            step = "p" if is_leaf else chance.choice(["div", "section"]), chance.choice("xy")
+            child = ElementTree.SubElement(parent, step[0], {"class": step[1]})
+            if is_leaf:
+                child.text = prose(chance.random(), 20)
+                expected[(*path, step)].append((parent, child.text))
+            else:
+                grow(child, (*path, step))
+
+    root = ElementTree.Element("main")
+    for _ in range(10):
+        grow(root, ())
+    found = tag_paths(read_page(ElementTree.tostring(root, "unicode")), defaultdict(float))
+    for path, leaves in zip(found, expected.values(), strict=True):
+        text, parents = "".join(text for _, text in leaves), len(dict(leaves))
+        marks = text.count(".") + len(text) / 200
+        assert path.ratios == pytest.approx((len(text), marks, len(text) / parents, marks / parents))
+
+
+def test_the_ratios_find_most_articles_without_any_help_from_the_markup(medium_dir, monkeypatch):
+    pages = pd.read_parquet(f"{medium_dir}/pages.parquet")["html"]
+    helped = pages.map(extract)
+    monkeypatch.setattr(markup, "markup_weights", lambda page: dict.fromkeys(page.elements, 1.0))
+    monkeypatch.setattr(markup, "marks_article", lambda element: False)
+    assert (pages.map(extract) == helped).mean() >= 0.9
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a&amp;b&nbsp;&#x41;\n\t<b>bo</b>ld <a href=x>link</a> &lt;p&gt;.<!-- no --><script>'</p>'</script>"
     page += "<br>next<p hidden>no<p><span style='display: none'>no</span>last"

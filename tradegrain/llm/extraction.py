@@ -1,54 +1,36 @@
 """The main text of web pages, by tag-path ratios (after Wu et al. 2013).
 
 An article's paragraphs share a root-to-leaf tag path, and that path carries more text and more punctuation than
-those of menus, teasers and notices. So blocks are aggregated per path; the paths' ratios are smoothed, which lets
+those of menus, teasers and notices. So all blocks are aggregated per path; the paths' ratios are smoothed, which lets
 headings, lists and tables share in the ratios of the paragraphs around them; and the smoothed ratios are fused into
-one score and held against a threshold. Pages are independent, so this is one pass without a shuffle.
+one score and held against a threshold. What the markup says about a path only weighs on that score. Pages are
+independent, so this is one pass without a shuffle.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
+from collections.abc import Callable, Mapping
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 
+from tradegrain.llm import markup
 from tradegrain.llm.batches import map_texts
-from tradegrain.llm.html_blocks import HEADINGS, Block, Element, text_blocks
-
-# Elements, and words in classes, ids and roles, by which a page itself says what is not the article, or what is.
-FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer gdpr "
-    "header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
-)
-ARTICLE_WORDS = frozenset("article content entry main post story".split())
-LEAD_WORDS = frozenset("body intro lead note paragraph quote summary text".split())
-
-# Captions by which a page tells its readers that a box is not the article.
-_FURNITURE_CAPTION = re.compile(
-    r"(([0-9]+ |readers?'? |user )?comments( \([0-9]+\))?|[0-9]+ (comment|reply|replies|responses?)"
-    r"|leave a (comment|reply)|related (articles|links|posts|stories)|advertisement|sponsored( content| links)?):?",
-    re.IGNORECASE,
-)
-
-# Classes such as "has-sidebar" or "tag-social" describe an element without saying what it is.
-_DESCRIPTIVE = re.compile(r"(has|no|with|without|tag|category)[-_]")
-_NAME_BREAK = re.compile(r"[0-9]{0,2}(?:[\W_]+|$)|(?<=[a-z])(?=[A-Z])")
+from tradegrain.llm.html_blocks import HEADINGS, Block, Element, Page, read_page
+
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？،؟।]")
 
 # What a path keeps of its ratios if the page marks an article, or has a title, and the path lies elsewhere.
 _OUTSIDE_ARTICLE = 0.02
 _APART_FROM_TITLE = 0.25
 
-# Fewer characters than this next to the title are a byline or a slogan, and not the start of the text.
-_BYLINE = 80
+# Links amid the article belong to it while they are no more than this share of its text.
+_MOST_LINKS = 0.5
 
 
 class Ratios(NamedTuple):
@@ -59,6 +41,31 @@ class Ratios(NamedTuple):
     text_per_parent: float
     punctuation_per_parent: float
 
+    def times(self, weight: float) -> Ratios:
+        """All ratios scaled alike."""
+        return Ratios(*[weight * ratio for ratio in self])
+
+    def at_least(self, other: Ratios | None) -> Ratios:
+        """The greater of each ratio."""
+        return Ratios(*map(max, self, other)) if other else self
+
+    def fused(self) -> float:
+        """Their geometric mean."""
+        return math.prod(self) ** (1 / len(self))
+
+
+class TagPath(NamedTuple):
+    """The blocks that share a path, and the share of their text that lies in links."""
+
+    blocks: list[Block]
+    ratios: Ratios
+    link_share: float
+
+    @property
+    def leaf(self) -> Element:
+        """The element of its first block."""
+        return self.blocks[0].element
+
 
 def main_text(html: Column | str, threshold: float = 0.6) -> Column:
     """The article of a whole page: its blocks in page order, with single spaces inside and one line feed between.
@@ -66,151 +73,126 @@ def main_text(html: Column | str, threshold: float = 0.6) -> Column:
     A path is selected if its score reaches ``threshold`` times the page's best, so equal paths are all selected.
     A line break ends a block. Null and empty pages, and pages of nothing but furniture, give an empty text.
     A box that opens with a heading such as "Comments" or "Related articles" is furniture wherever it stands.
+
+    A page of any length and depth is read whole. Each row is judged by its page alone, so repeated rows agree, other
+    columns play no part and an empty table stays empty.
     """
     return map_texts(html, lambda pages: pa.array([extract(page, threshold) for page in pages], pa.string()), "string")
 
 
 def extract(html: str, threshold: float = 0.6) -> str:
-    """``main_text`` of one page."""
-    blocks = _without_furniture(text_blocks(html))
-    paths = _by_tag_path(blocks)
-    title = next((block for block in blocks if block.chain[-1].tag == "h1" and block.linked < len(block.text)), None)
-    containers = list(map(_container, paths))
-    scores = list(map(_fused, _smoothed(_ratios(paths, title), containers, paths), paths))
-    least = threshold * max(scores, default=0)
-    selected = {block for members, score in zip(paths, scores) if score >= least > 0 for block in members}
+    """``main_text`` of one page.
+
+    Paths get two scores. Under the strict one, links and styled insets share in nothing. Under the lenient one they
+    do, and that decides between the first and last selected paragraph and within an ``article`` element.
+    """
+    page = read_page(html, markup.has_telling_name)
+    weights = markup.markup_weights(page)
+    paths = tag_paths(page, weights)
+    plain = [path for path in paths if weights[path.leaf] > markup.FURNITURE]
+    titles = (block for path in plain if path.leaf.tag == "h1" for block in path.blocks)
+    title = next((block for block in titles if block.linked < len(block.text)), None)
+    tree = _Tree(page, weights, paths, _placed(page, paths, plain, title))
+    strict = [score * _link_weight(path) for score, path in zip(tree.scores(shut_out=_is_inset), paths)]
+    best = max((score for score, path in zip(strict, paths) if weights[path.leaf] > markup.FURNITURE), default=0)
+    if not best:
+        return ""
+
+    selected = {block for path, score in zip(paths, strict) if score >= threshold * best for block in path.blocks}
+    body = [place for place, block in enumerate(page.blocks) if block in selected and block.element.tag not in HEADINGS]
+    amid = set(page.blocks[body[0] : body[-1]] if body else ())
+    most_links = _MOST_LINKS * sum(len(block.text) for block in selected)
+    for path, score in zip(paths, tree.scores(shut_out=lambda box: False)):
+        if score >= threshold * best and sum(block.linked for block in path.blocks) <= most_links:
+            selected.update(block for block in path.blocks if block in amid or tree.articles[block.element])
     # A title often stands in a wrapper of its own just above the text.
-    if title and selected and set(title.chain[1:-1][-2:]) & set(containers[scores.index(max(scores))][-3:]):
+    near_text = set(islice(tree.containers[strict.index(best)].lineage(), 3))
+    if title and any(box.parent and box in near_text for box in islice(title.element.lineage(), 1, 3)):
         selected.add(title)
-    return "\n".join(block.text for block in blocks if block in selected)
-
-
-def _by_tag_path(blocks: list[Block]) -> list[list[Block]]:
-    """The blocks of each path. An item that is mostly a link has that link as its leaf."""
-    steps = {element: element.step() for element in {element for block in blocks for element in block.chain}}
-    paths = defaultdict(list)
-    for block in blocks:
-        is_link = block.chain[-1].tag != "p" and 2 * block.linked > len(block.text)
-        paths[(*map(steps.get, block.chain), is_link)].append(block)
-    return list(paths.values())
-
-
-def _ratios(paths: list[list[Block]], title: Block | None) -> list[Ratios]:
-    marked = [any(map(_marks_article, members[0].chain)) for members in paths]
-    prose = [sum(len(block.text) - block.linked for block in members) for members in paths]
-    is_body = [text > 0 and members[0].chain[-1].tag not in HEADINGS for text, members in zip(prose, paths)]
-    shared = [len(set(members[0].chain) & set(title.chain[:-1] if title else ())) for members in paths]
-    nearest = max((depth for depth, text, body in zip(shared, prose, is_body) if body and text >= _BYLINE), default=0)
-    has_article = any(inside and body for inside, body in zip(marked, is_body))
-    found = []
-    for members, text, inside, depth in zip(paths, prose, marked, shared):
-        weight = (1 if inside or not has_article else _OUTSIDE_ARTICLE) * (1 if depth >= nearest else _APART_FROM_TITLE)
-        # Text without punctuation is credited with a mark per 200 characters, so that it does not score zero.
-        marks = sum(len(_PUNCTUATION.findall(block.text)) for block in members) + text / 200
-        parents = len({block.chain[:-1][-1:] for block in members})
-        found.append(Ratios(weight * text, weight * marks, weight * text / parents, weight * marks / parents))
-    return found
-
-
-def _container(members: list[Block]) -> tuple[Element, ...]:
-    """The chain down to the deepest element that holds all blocks of a path and may hold others beside them."""
-    first, last = members[0].chain, members[-1].chain
-    is_box = first[-1].child_tags or first[-1].tag in ("html", "article", "main")
-    if not is_box and (len(members) == 1 or first[-1].tag == "p"):
-        first = first[:-1]
-    return tuple(element for element, other in zip(first, last) if element is other)
-
-
-def _smoothed(ratios: list[Ratios], containers: list[tuple[Element, ...]], paths: list[list[Block]]) -> list[Ratios]:
-    """A maximum filter over the tree: a path takes on the ratios of any in whose container or ``article`` it lies."""
-    offered, smoothed = {}, []
-    for own, container in zip(ratios, containers):
-        for element in [container[-1], *[box for box in container if box.tag == "article"][-1:]]:
-            offered[element] = Ratios(*map(max, own, offered.get(element, own)))
-    for own, members in zip(ratios, paths):
-        chain = members[0].chain
-        reach = max((depth for depth in range(1, len(chain)) if _is_inset(chain[depth], chain[depth - 1])), default=0)
-        neighbours = [offered[element] for element in chain[reach:] if element in offered]
-        smoothed.append(Ratios(*map(max, zip(own, *neighbours))))
-    return smoothed
-
-
-def _is_inset(box: Element, parent: Element) -> bool:
-    """Whether a styled box of plain text stands amid paragraphs, as teasers do. It must score by itself."""
-    is_styled = box.tag == "div" and box.classes and not _marks_article(box) and _words(box).isdisjoint(LEAD_WORDS)
-    return bool(is_styled) and "p" in parent.child_tags and box.child_tags <= {"p", "div", "h3", "h4", "h5", "h6"}
-
-
-def _fused(ratios: Ratios, members: list[Block]) -> float:
-    """The geometric mean of the ratios, falling to zero as links grow from half of the path's text to all of it."""
-    link_share = sum(block.linked for block in members) / sum(len(block.text) for block in members)
-    is_title = members[0].chain[-1].tag == "h1"
-    return math.prod(ratios) ** (1 / len(ratios)) * (1 if is_title else min(2 * (1 - link_share), 1))
-
-
-def _without_furniture(blocks: list[Block]) -> list[Block]:
-    """Leave out what the markup declares to be no part of the article, but not a wrapper around the whole page."""
-    sizes, holds_article = Counter(), set()
-    for block in blocks:
-        sizes.update(dict.fromkeys(block.chain, len(block.text)))
-        tags = [element.tag for element in block.chain]
-        for landmark in {"h1", "main"}.intersection(tags):
-            holds_article.update(block.chain[: tags.index(landmark) + 1])
-    wrappers = {element for element in holds_article if 2 * sizes[element] > sizes[blocks[0].chain[0]]}
-    named = {element for element in sizes if element.tag == "form" or _words(element) & FURNITURE_WORDS}
-    certain = _captioned_boxes(blocks) - holds_article | {element for element in sizes if element.tag in FURNITURE_TAGS}
-    named -= wrappers
-    furniture = certain | named - _misnamed([block for block in blocks if certain.isdisjoint(block.chain)], named)
-    return [block for block in blocks if furniture.isdisjoint(block.chain) or _is_article_heading(block, furniture)]
-
-
-def _captioned_boxes(blocks: list[Block]) -> set[Element]:
-    """The boxes that open with a furniture caption as their heading, and those that hold nothing but the caption."""
-    found = set()
-    for place, block in enumerate(blocks):
-        if len(block.chain) > 1 and _FURNITURE_CAPTION.fullmatch(block.text):
-            before, after = (blocks[near].chain if 0 <= near < len(blocks) else () for near in (place - 1, place + 1))
-            parent, leaf = block.chain[-2:]
-            if leaf.tag in HEADINGS and parent.tag in ("div", "section") and parent not in before:
-                found.add(parent)
-            elif leaf.tag == "div" and leaf not in (*before, *after):
-                found.add(leaf)
-    return found
-
-
-def _misnamed(blocks: list[Block], named: set[Element]) -> set[Element]:
-    """The elements around the article, if a class such as "comments-open" would leave the page without one.
-
-    That is so if no title or marked text lies outside the ``named`` elements, and one of them holds the title, ``main``
-    or the only ``article``, and clearly more prose of its own than the rest of the page.
-    """
-    articles = {element for block in blocks for element in block.chain if element.tag == "article"}
-    landmarks = {"h1", "main", "article"} if len(articles) == 1 else {"h1", "main"}
-    prose, holders = Counter(), set()
-    for block in blocks:
-        around = tuple(element for element in block.chain if element in named)
-        if not around and (block.chain[-1].tag == "h1" or any(map(_marks_article, block.chain))):
-            return set()
-        prose[around] += len(block.text) - block.linked
-        if depths := [depth for depth, element in enumerate(block.chain) if element.tag in landmarks]:
-            holders.update(block.chain[: depths[-1] + 1])
-    best = max((around for around in prose if around and around[-1] in holders), key=prose.get, default=())
-    return set(best) if prose[best] >= prose[()] + _BYLINE else set()
-
-
-def _is_article_heading(block: Block, furniture: set[Element]) -> bool:
-    """Whether a block is a heading whose only fault is that it lies in the article's own header."""
-    return block.chain[-1].tag in HEADINGS and all(
-        "header" in {element.tag, *_words(element)} and any(map(_marks_article, block.chain[: depth + 1]))
-        for depth, element in enumerate(block.chain)
-        if element in furniture
-    )
-
-
-def _marks_article(element: Element) -> bool:
-    return not ARTICLE_WORDS.isdisjoint({element.tag, *_words(element)})
-
-
-def _words(element: Element) -> set[str]:
-    names = " ".join(name for name in element.names if not _DESCRIPTIVE.match(name))
-    return set(map(str.lower, _NAME_BREAK.split(names))) if names else set()
+    return "\n".join(block.text for block in page.blocks if block in selected)
+
+
+def tag_paths(page: Page, weights: Mapping[Element, float]) -> list[TagPath]:
+    """A page's blocks by path. Outside paragraphs and lists of prose, a block of links has the link as its leaf."""
+    numbers: dict[tuple, int] = {}
+    routes = page.handed_down(-1, lambda up, box: numbers.setdefault((up, box.step(), weights[box]), len(numbers)))
+    link_excess = page.totals((block.element, 2 * block.linked - len(block.text)) for block in page.blocks)
+    members = defaultdict(list)
+    for block in page.blocks:
+        leaf = block.element
+        in_prose = leaf.tag == "p" or (leaf.tag == "li" and link_excess[leaf.parent] <= 0)
+        members[routes[leaf], not in_prose and 2 * block.linked > len(block.text)].append(block)
+    return list(map(_aggregated, members.values()))
+
+
+def _aggregated(blocks: list[Block]) -> TagPath:
+    size, linked = sum(len(block.text) for block in blocks), sum(block.linked for block in blocks)
+    text, parents = size - linked, len({block.element.parent for block in blocks})
+    # Text without punctuation is credited with a mark per 200 characters, so that it does not score zero.
+    marks = sum(len(_PUNCTUATION.findall(block.text)) for block in blocks) + text / 200
+    return TagPath(blocks, Ratios(text, marks, text / parents, marks / parents), linked / size)
+
+
+def _placed(page: Page, paths: list[TagPath], plain: list[TagPath], title: Block | None) -> list[Ratios]:
+    """The paths' ratios, less for those that lie outside the marked article or further from the title than others."""
+    around_title = set(title.element.parent.lineage()) if title else set()
+    shared = page.handed_down(0, lambda outer, box: outer + (box in around_title))
+    marked = page.handed_down(False, lambda outer, box: outer or markup.marks_article(box))
+    bodies = [path for path in plain if path.ratios.text > 0 and path.leaf.tag not in HEADINGS]
+    nearest = max((shared[path.leaf] for path in bodies if path.ratios.text >= markup.BYLINE), default=0)
+    outside = _OUTSIDE_ARTICLE if any(marked[path.leaf] for path in bodies) else 1
+
+    def weight(leaf: Element) -> float:
+        return (1 if marked[leaf] else outside) * (1 if shared[leaf] >= nearest else _APART_FROM_TITLE)
+
+    return [path.ratios.times(weight(path.leaf)) for path in paths]
+
+
+class _Tree:
+    """Smooths by a maximum filter: a path takes on the ratios of any in whose container or ``article`` it lies."""
+
+    def __init__(self, page: Page, weights: Mapping[Element, float], paths: list[TagPath], ratios: list[Ratios]):
+        self._page, self._weights, self._paths, self._ratios = page, weights, paths, ratios
+        self._meetings: dict[tuple[Element, Element], Element] = {}
+        self._offered: dict[Element, Ratios] = {}
+        self.articles = page.handed_down(None, lambda outer, box: box if box.tag == "article" else outer)
+        self.containers = list(map(self._container, paths))
+        for path, own, container in zip(paths, ratios, self.containers):
+            for box in {container, self.articles[container] or container}:
+                share = min(weights[path.leaf] / weights[box], 1)
+                self._offered[box] = own.times(share).at_least(self._offered.get(box))
+
+    def scores(self, shut_out: Callable[[Element], bool]) -> list[float]:
+        """Each path's smoothed, fused and weighted ratios. A box that is ``shut_out`` takes nothing from outside."""
+
+        def passed_on(outer: Ratios | None, box: Element) -> Ratios | None:
+            own = self._offered.get(box)
+            return outer.at_least(own) if outer and not shut_out(box) else own
+
+        around = self._page.handed_down(None, passed_on)
+        leaves = (path.leaf for path in self._paths)
+        return [self._weights[leaf] * own.at_least(around[leaf]).fused() for leaf, own in zip(leaves, self._ratios)]
+
+    def _container(self, path: TagPath) -> Element:
+        """The deepest element that holds all blocks of a path and may hold others beside them."""
+        leaf, pair, passed = path.leaf, (path.leaf, path.blocks[-1].element), []
+        while pair[0] is not pair[1] and pair not in self._meetings:
+            passed.append(pair)
+            pair = pair[0].parent, pair[1].parent
+        meeting = self._meetings.get(pair, pair[0])
+        self._meetings.update(dict.fromkeys(passed, meeting))
+        holds_lines = len(path.blocks) > 1 and leaf.tag != "p"
+        is_box = holds_lines or leaf.child_tags or leaf.tag in ("html", "article", "main")
+        return leaf.parent if meeting is leaf and not is_box else meeting
+
+
+def _is_inset(box: Element) -> bool:
+    """Whether a styled box of plain text stands beside paragraphs, as teasers do."""
+    if box.tag != "div" or not box.classes or markup.marks_article(box) or markup.words(box) & markup.LEAD_WORDS:
+        return False
+    return "p" in box.parent.child_tags and box.child_tags <= {"p", "div", "h3", "h4", "h5", "h6"}
+
+
+def _link_weight(path: TagPath) -> float:
+    """Falls to zero as links grow from half of a path's text to all of it. A title may be a link."""
+    return 1 if path.leaf.tag == "h1" else min(2 * (1 - path.link_share), 1)

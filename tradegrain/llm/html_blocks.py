@@ -1,12 +1,15 @@
-"""The text blocks of a web page, each with the chain of block elements that leads to it."""
+"""The text blocks of a web page, each in its place in the tree of block elements."""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
+
+Value = TypeVar("Value")
 
 # Elements by their part in the HTML standard. All its others are inline and leave a block unbroken.
 BLOCK_TAGS = frozenset(
@@ -20,6 +23,9 @@ UNSEEN_TAGS = frozenset(
 BREAK_TAGS = frozenset(["br", "hr"])
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 
+# Inline elements that pages also use as boxes.
+WRAPPER_TAGS = frozenset("a b em i ins small span strong".split())
+
 # For elements whose end tag may be left out: the open elements that their start closes, and those that shield them.
 _CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -30,54 +36,90 @@ _CLOSES = {
     "tr": ({"tr"}, {"table"}),
 }
 
-# As in browsers, deeper elements become siblings. Their text is kept.
-_MAX_DEPTH = 128
-
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
     """A block element."""
 
     tag: str
+    parent: Element | None = field(default=None, repr=False)
     classes: str = ""
-    names: list[str] = field(default_factory=list)  # its classes, id and role, a one-word label, and a custom tag
+    id: str = ""
+    names: list[str] = field(default_factory=list)  # its classes and role, a one-word label, and a custom tag
     hidden: bool = False
     child_tags: set[str] = field(default_factory=set)
 
     def step(self) -> tuple[str, ...]:
         """Its part of a tag path: tag and classes. Boxes without a class are told apart by what they hold."""
         shape = sorted(self.child_tags) if self.tag in ("div", "td") and not self.classes else []
-        return self.tag, re.sub("[0-9]+", "", self.classes), *shape
+        return self.tag, self.classes and re.sub("[0-9]+", "", self.classes), *shape
+
+    def lineage(self) -> Iterable[Element]:
+        """The element and all around it, from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 class Block(NamedTuple):
-    """A run of text with single spaces, how many of its characters lie in links, and its elements from the root."""
+    """A run of text with single spaces, how many of its characters lie in links, and the element that holds it."""
 
     text: str
     linked: int
-    chain: tuple[Element, ...]
+    element: Element
+
+
+class Page(NamedTuple):
+    """The elements, each after its parent, and the visible blocks, both in page order."""
+
+    elements: list[Element]
+    blocks: list[Block]
+
+    def handed_down(self, start: Value, step: Callable[[Value, Element], Value]) -> dict[Element | None, Value]:
+        """A value for every element, made from that of its parent."""
+        values = {None: start}
+        for element in self.elements:
+            values[element] = step(values[element.parent], element)
+        return values
+
+    def totals(self, amounts: Iterable[tuple[Element, int]]) -> dict[Element | None, int]:
+        """For every element, the sum of the amounts given for it and for all within it."""
+        sums = dict.fromkeys([None, *self.elements], 0)
+        for element, amount in amounts:
+            sums[element] += amount
+        for element in reversed(self.elements):
+            sums[element.parent] += sums[element]
+        return sums
 
 
-def text_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order. Unclosed elements and stray end tags are tolerated."""
-    reader = _BlockReader()
+def read_page(html: str, stands_out: Callable[[Element], bool] = lambda element: False) -> Page:
+    """Parse a page of any depth. Unclosed elements and stray end tags are tolerated.
+
+    An inline element for which ``stands_out`` holds counts as a box wherever it holds all the text of its block.
+    """
+    reader = _BlockReader(stands_out)
     # Python's reader rejects unknown marked sections, which browsers skip as comments.
     reader.feed(re.sub(r"<!\[(?!CDATA\[)", "<! [", html))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    return reader.page
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, stands_out: Callable[[Element], bool]) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
-        self._open = [Element("html")]
+        self.page = Page([Element("html")], [])
+        self._stands_out = stands_out
+        self._open = self.page.elements[:]
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
+        self._holder: Element | None = None
         self._linked = 0
         self._link_depth = 0
+        self._nested: Counter[Element] = Counter()
         self._unseen: Counter[str] = Counter()
         self._unseen_depth = 0
 
@@ -85,59 +127,90 @@ class _BlockReader(HTMLParser):
         values = {name: value or "" for name, value in attrs}
         hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         if tag in BLOCK_TAGS or ("-" in tag and self._is_between_blocks()):
-            self._start_element(tag, values, hidden)
+            self._start_block_element(tag, values, hidden)
         elif tag in BREAK_TAGS:
             self.end_block()
         elif tag in UNSEEN_TAGS or tag in self._unseen or (hidden and tag in ("a", "span")):
             self._unseen_depth = self._unseen_depth if self._unseen else len(self._open)
             self._unseen[tag] += 1
-        elif tag == "a":
-            self._link_depth = len(self._open) if "href" in values else 0
+        elif tag in WRAPPER_TAGS:
+            if tag == "a":
+                self._link_depth = len(self._open) if "href" in values else 0
+            self._start_wrapper(tag, values)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCK_TAGS or ("-" in tag and any(element.tag == tag for element in self._open)):
-            self._close(HEADINGS if tag in HEADINGS else {tag})
+        if tag in BLOCK_TAGS or ("-" in tag and self._depths[tag]):
+            self.end_block()
+            self._close(HEADINGS if tag in HEADINGS else [tag])
         elif tag in self._unseen:
             self._unseen -= Counter([tag])
-        elif tag == "a":
-            self._link_depth = 0
+        elif tag in WRAPPER_TAGS:
+            if tag == "a":
+                self._link_depth = 0
+            self._end_wrapper(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen:
-            self._parts.append(data)
+        if self._unseen:
+            return
+        self._parts.append(data)
+        if data.strip():
+            self._holder = self._open[-1]
             self._linked += len(" ".join(data.split())) if self._link_depth else 0
 
     def end_block(self) -> None:
-        text = " ".join("".join(self._parts).split())
-        if text and not self._open[-1].hidden:
-            self.blocks.append(Block(text, self._linked, tuple(self._open)))
-        self._parts, self._linked = [], 0
+        if self._holder and not self._holder.hidden:
+            self.page.blocks.append(Block(" ".join("".join(self._parts).split()), self._linked, self._holder))
+        self._parts, self._holder, self._linked = [], None, 0
 
     def _is_between_blocks(self) -> bool:
         """Here a custom element, such as ``site-footer``, is a box. Within running text it is inline."""
         holds_text = self._open[-1].tag in {"p", "pre", *HEADINGS, *_CLOSES}
-        return not (holds_text or self._unseen or self._link_depth or any(map(str.strip, self._parts)))
+        return not (holds_text or self._unseen or self._link_depth or self._holder)
 
-    def _start_element(self, tag: str, values: dict[str, str], hidden: bool) -> None:
+    def _start_block_element(self, tag: str, values: dict[str, str], hidden: bool) -> None:
         self.end_block()
-        if self._open[-1].tag == "p" or len(self._open) >= _MAX_DEPTH:
-            self._close({self._open[-1].tag})
+        self._close(["p"])
         if tag in _CLOSES:
             self._close(*_CLOSES[tag])
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-        names += [name for name in [values.get("aria-label", "")] if name.isalpha()] + [tag] * ("-" in tag)
         self._open[-1].child_tags.add(tag)
-        self._open.append(Element(tag, values.get("class", ""), names, hidden or self._open[-1].hidden))
+        self._push(self._element(tag, values, hidden))
 
-    def _close(self, tags: set[str] | frozenset[str], shields: set[str] | tuple = ()) -> None:
-        self.end_block()
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in shields:
-                return
-            if self._open[depth].tag in tags:
-                del self._open[depth:]
-                if depth < self._link_depth:
-                    self._link_depth = 0
-                if depth < self._unseen_depth:
-                    self._unseen.clear()
-                return
+    def _start_wrapper(self, tag: str, values: dict[str, str]) -> None:
+        """A block belongs to the element that is open at its last word, so text after a wrapper takes it back."""
+        may_hold_all = values and not self._unseen and self._holder is not self._open[-1]
+        if may_hold_all and self._stands_out(wrapper := self._element(tag, values, hidden=False)):
+            self.end_block()
+            self._push(wrapper)
+        elif self._open[-1].tag == tag:
+            self._nested[self._open[-1]] += 1
+
+    def _end_wrapper(self, tag: str) -> None:
+        if self._open[-1].tag == tag:
+            self._nested[self._open[-1]] -= 1
+            if self._nested[self._open[-1]] < 0:
+                self._close([tag])
+
+    def _element(self, tag: str, values: dict[str, str], hidden: bool) -> Element:
+        parent, classes = self._open[-1], values.get("class", "")
+        names = f"{classes} {values.get('role', '')}".split()
+        names += [name for name in [values.get("aria-label", "")] if name.isalpha()] + [tag] * ("-" in tag)
+        return Element(tag, parent, classes, values.get("id", ""), names, hidden or parent.hidden)
+
+    def _push(self, element: Element) -> None:
+        self._depths[element.tag].append(len(self._open))
+        self._open.append(element)
+        self.page.elements.append(element)
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max([self._depths[tag][-1] for tag in tags if self._depths[tag]], default=0)
+
+    def _close(self, tags: Iterable[str], shields: Iterable[str] = ()) -> None:
+        depth = self._innermost(tags)
+        if depth <= self._innermost(shields):
+            return
+        while len(self._open) > depth:
+            self._depths[self._open.pop().tag].pop()
+        if depth < self._link_depth:
+            self._link_depth = 0
+        if depth < self._unseen_depth:
+            self._unseen.clear()
