@@ -44,7 +44,9 @@ def test_ranks_follow_the_counts_of_all_windows(ranks):
     assert in_rank_order == sorted(in_rank_order) and ranks[0] > max(ranks[list(counts)])
 
 
-def test_features_are_the_windows_that_win_enough_neighbourhoods(ranks):
+@pytest.mark.parametrize("stretch_bytes", [2**19, 97])
+def test_features_are_the_windows_that_win_enough_neighbourhoods(ranks, monkeypatch, stretch_bytes):
+    monkeypatch.setattr(fingerprints, "_STRETCH_BYTES", stretch_bytes)
     data, offsets = byte_runs(pa.array(TEXTS))
     expected = []
     for text, offset in zip(TEXTS, offsets):
@@ -55,6 +57,31 @@ def test_features_are_the_windows_that_win_enough_neighbourhoods(ranks):
     assert list(fingerprints.feature_starts(data, offsets, ranks)) == expected
 
 
+def bit_sets(ranks, text):
+    digest = np.frombuffer(fingerprints.digests(pa.array([text]), ranks)[0].as_py(), np.uint8)
+    return [set(np.flatnonzero(bits)) for bits in np.unpackbits(digest).reshape(-1, fingerprints.FILTER_BITS)]
+
+
+def test_each_filter_of_the_chain_holds_the_bits_of_its_own_features(ranks):
+    text, size = prose("chain", 1500), fingerprints.FILTER_FEATURES
+    starts = fingerprints.feature_starts(*byte_runs(pa.array([text])), ranks)
+    alone = [bit_sets(ranks, text[start : start + WINDOW])[0] for start in starts]
+    assert len(alone) > 2 * size and max(map(len, alone)) == fingerprints.FEATURE_BITS
+    assert bit_sets(ranks, text) == [set().union(*alone[first : first + size]) for first in range(0, len(alone), size)]
+
+
+def test_likeness_is_the_overlap_of_the_best_matching_filters_beyond_chance(ranks):
+    def overlap(one, other):
+        most, expected = min(len(one), len(other)), len(one) * len(other) / 2048
+        chance = min(expected + 3 * math.sqrt(expected * (1 - max(len(one), len(other)) / 2048)), most - 0.5)
+        return max(len(one & other) - chance, 0) / (most - chance) * most
+
+    texts = prose("own", 1500), f"{prose('other', 700)} {prose('own', 900)}"
+    first, second = (bit_sets(ranks, text) for text in texts)
+    matched = sum(max(overlap(one, other) for other in b) for a, b in ((first, second), (second, first)) for one in a)
+    assert alike(ranks, *texts) == pytest.approx(matched / sum(map(len, first + second)))
+
+
 @pytest.mark.parametrize("length", [300, 20_000])
 def test_likeness_falls_with_the_share_that_is_replaced(ranks, length):
     text, other = prose("own", length), prose("other", length)

@@ -10,11 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.llm.texts import documents, prose
 from tests.support import assert_same_rows
 from tradegrain.llm.batches import chunks
 from tradegrain.llm.components import components
-from tradegrain.llm.ranges import Slices, with_running_totals
-from tradegrain.llm.words import Words, is_visible
+from tradegrain.llm.ranges import Slices, with_next_document, with_running_totals
+from tradegrain.llm.words import Words, is_visible, words_in_pieces
 from tradegrain.sources.literals import literal_table
 
 
@@ -35,6 +36,16 @@ def test_words_are_those_of_python_and_hash_by_their_spelling(texts):
     assert list(Words(["other text", *texts], is_visible).hashes()[2:]) == list(found.hashes())
 
 
+def test_long_texts_give_the_same_words_in_pieces():
+    texts = ["one two", prose(1, 150_000), "", "x" * 300_000, f"{prose(2, 50_000)} "]
+    found = [[] for _ in texts]
+    for numbers, words in words_in_pieces(texts, is_visible):
+        assert len(words.starts) < 100_000
+        for owner, word in zip(numbers[words.owners()], words.spelled(slice(None))):
+            found[owner].append(word)
+    assert found == [text.split() for text in texts]
+
+
 def test_slices_are_even_ordered_and_independent_of_the_partitioning(spark):
     def numbers(partitions):
         rows = spark.range(0, 5000, 1, partitions)
@@ -57,6 +68,12 @@ def test_running_totals_cross_slices_in_hot_and_null_groups(spark):
     assert_same_rows(with_running_totals(table, len(rows), ["place"], {"sum": F.col("value")}, ["name"], 100), expected)
 
 
+def test_every_document_meets_the_next_across_slices_and_around_the_end(spark):
+    rows = [(None, "no id at all"), *[(n // 3, f"{n:03d} " * 50) for n in range(90)]]
+    paired = with_next_document(documents(spark, rows[::-1]), slice_bytes=5000)
+    assert_same_rows(paired.select("doc_id", "text", "next.*"), [(*row, *rows[n - 1]) for n, row in enumerate(rows)])
+
+
 def test_components_of_chains_and_stars_that_span_many_tasks(spark):
     links = [*pairwise(range(-40, 40)), *[(100, leaf) for leaf in range(101, 160)], (200, 201), (201, 200), (300, 300)]
     found = components(literal_table(spark, links, "a long, b long").repartition(5), task_links=30)

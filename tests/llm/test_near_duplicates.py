@@ -11,7 +11,7 @@ import pytest
 
 from tests.llm.texts import CLASHING_NAMES, documents, prose, with_clashing_columns, words
 from tests.support import assert_same_rows
-from tradegrain.llm import near_duplicates
+from tradegrain.llm import near_duplicates, probminhash
 from tradegrain.llm.near_duplicates import DuplicateSettings, drop_near_duplicates, duplicate_classes
 from tradegrain.llm.probminhash import probability_jaccard, shingle, signatures
 from tradegrain.sources.literals import literal_table
@@ -57,6 +57,14 @@ def test_signatures_estimate_the_exact_probability_jaccard(shared, own, refrains
     assert (first == second).mean() == pytest.approx(exact, abs=0.02)
 
 
+def test_a_signature_does_not_depend_on_the_pieces_in_which_a_text_is_read(monkeypatch):
+    texts = ["", prose(1, 3000), "few words", prose(2, 500)]
+    whole = signatures(shingle(texts, 5), 64)
+    monkeypatch.setattr("tradegrain.llm.words.PIECE_CHARACTERS", 1000)
+    monkeypatch.setattr(probminhash, "_ARRIVALS_AT_ONCE", 333)
+    assert (signatures(shingle(texts, 5), 64) == whole).all()
+
+
 def test_a_signature_does_not_depend_on_the_other_texts():
     texts = [prose(1, 200), "", "two words", prose(2, 3000)]
     together = signatures(shingle(texts, 5), 192)

@@ -30,6 +30,7 @@ FEATURE_BITS = 5
 _FILTER_WORDS = FILTER_BITS // 64
 _FIXED_POINT = 2**16
 _FILTER_PAIRS_AT_ONCE = 2**15
+_STRETCH_BYTES = 2**19
 
 
 def rarity_ranks(docs: DataFrame) -> np.ndarray:
@@ -51,13 +52,17 @@ def fingerprint(text: Column | str, ranks: np.ndarray) -> Column:
     """The digest of a whole text, as 256 bytes per filter.
 
     A null or empty text has an empty digest, and a text shorter than a window is a single feature.
-    Of equally rare windows the leftmost wins.
+    Of equally rare windows the leftmost wins. A very long text is searched in overlapping stretches. Each row is judged
+    by its text alone, so repeated rows agree, other columns play no part and an empty table stays empty.
     """
     return map_texts(text, lambda texts: digests(pa.array(texts, pa.string()), ranks), "binary")
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """From 0 for unrelated texts to 1 for equal ones. Null is the empty digest, which is like itself only."""
+    """From 0 for unrelated texts to 1 for equal ones. Null is the empty digest, which is like itself only.
+
+    A passage may have moved anywhere, so every filter meets every other, and time grows with both texts' lengths.
+    """
 
     def compare_all(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
         return pa.array(map(compare, firsts.fill_null(b"").to_pylist(), seconds.fill_null(b"").to_pylist()), "double")
@@ -84,10 +89,23 @@ def entropy_scores(data: np.ndarray) -> np.ndarray:
 
 
 def feature_starts(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Where the features of the texts between ``offsets`` start.
+    """Where the features of the texts between ``offsets`` start."""
+    found = [np.zeros(0, np.int64)]
+    for low, stretch, edges, own in _stretches(data, offsets):
+        starts = _popular_windows(stretch, edges, ranks)
+        found.append(low + starts[(starts >= own.start) & (starts < own.stop)])
+    return np.concatenate(found)
 
-    Windows that would reach past their text rank behind all others, and so keep neighbourhoods within one text.
-    """
+
+def _stretches(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, slice]]:
+    """Overlapping parts of the data: the start, bytes and text offsets of each, and the places that it alone judges."""
+    for first in range(0, len(data), _STRETCH_BYTES):
+        low, high = max(first - 2 * WINDOW, 0), first + _STRETCH_BYTES + 2 * WINDOW
+        yield low, data[low:high], offsets.clip(low, high) - low, slice(first - low, first - low + _STRETCH_BYTES)
+
+
+def _popular_windows(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Windows that would reach past their text rank behind all others, and so keep neighbourhoods within one text."""
     ranked = ranks.take(entropy_scores(data))
     ranked[_unfinished_windows(offsets)] = len(ranks)
     best = np.pad(ranked << 32 | np.arange(len(data)), WINDOW - 1, constant_values=len(ranks) << 32)
@@ -148,8 +166,8 @@ def _unfinished_windows(offsets: np.ndarray) -> np.ndarray:
 def _count_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(TOP_SCORE + 1, np.int64)
     for chunk in chunks(batches, "text"):
-        data, offsets = byte_runs(chunk["text"])
-        scores = entropy_scores(data)
-        counts += np.bincount(scores, minlength=len(counts))
-        counts -= np.bincount(scores[_unfinished_windows(offsets)], minlength=len(counts))
+        for _, stretch, edges, own in _stretches(*byte_runs(chunk["text"])):
+            scores = entropy_scores(stretch)
+            scores[_unfinished_windows(edges)] = len(counts)
+            counts += np.bincount(scores[own], minlength=len(counts))[: len(counts)]
     yield pa.record_batch({"score": np.flatnonzero(counts), "windows": counts[counts > 0]})

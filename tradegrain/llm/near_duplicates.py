@@ -66,8 +66,9 @@ def duplicate_classes(docs: DataFrame, settings: DuplicateSettings = DuplicateSe
     """One row per id of ``docs`` (``doc_id``, ``text``): ``class_id``, the smallest id in its class, and ``keep``.
 
     Case and the kind of white space do not matter. Null, empty and blank texts are copies of each other, and long
-    texts count in full. Rows with the same id are one document, linked through any of its texts. Rows without an id
-    cannot be named and are not reported. Other columns are ignored, and an empty table gives an empty result.
+    texts count in full, at about 40 bytes of memory per word. Rows with the same id are one document, linked through
+    any of its texts. Rows without an id cannot be named and are not reported. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     classes = _classes(docs, settings)
     return classes.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("keep"))

@@ -8,10 +8,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tradegrain.llm.batches import offsets_of, ragged
-from tradegrain.llm.words import GOLDEN, RunHasher, Words, is_visible, scramble
+from tradegrain.llm.batches import offsets_of
+from tradegrain.llm.words import GOLDEN, RunHasher, is_visible, scramble, words_in_pieces
 
-# The most arrivals that are drawn at once, unless there are more elements than that.
+# The most shingles that are hashed, and the most arrivals that are drawn, at once.
 _ARRIVALS_AT_ONCE = 2**18
 
 
@@ -33,12 +33,7 @@ def shingle(texts: Sequence[str], width: int) -> Shingles:
 
     A shingle that occurs ``n`` times weighs ``1 + ln(n)``, so a refrain counts without drowning the rest.
     """
-    words = Words(texts, is_visible)
-    counts = np.maximum(words.counts - width + 1, 1)
-    owners, places = ragged(counts)
-    starts = words.offsets[owners] + places
-    hashes = RunHasher(words.hashes())(starts, np.minimum(starts + width, words.offsets[owners + 1]))
-    offsets = offsets_of(counts)
+    hashes, offsets = _shingle_hashes(texts, width)
     for start, stop in pairwise(offsets.tolist()):
         hashes[start:stop].sort()
     is_first = np.concatenate([[True], hashes[1:] != hashes[:-1], [True]])
@@ -47,6 +42,27 @@ def shingle(texts: Sequence[str], width: int) -> Shingles:
     return Shingles(hashes[firsts[:-1]], 1 + np.log(np.diff(firsts)), np.searchsorted(firsts, offsets))
 
 
+def _shingle_hashes(texts: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    words, lengths = [], np.zeros(len(texts), np.int64)
+    for numbers, piece in words_in_pieces(texts, is_visible):
+        words.append(piece.hashes())
+        lengths[numbers] += piece.counts
+    words, word_offsets = np.concatenate(words), offsets_of(lengths)
+    offsets = offsets_of(np.maximum(lengths - width + 1, 1))
+    hashes = np.empty(offsets[-1], np.uint64)
+    for first in range(0, len(hashes), _ARRIVALS_AT_ONCE):
+        owners = _owners(offsets, first, _ARRIVALS_AT_ONCE)
+        starts = (word_offsets - offsets)[owners] + np.arange(first, first + len(owners))
+        ends, low = np.minimum(starts + width, word_offsets[owners + 1]), starts[0]
+        hashes[first : first + len(owners)] = RunHasher(words[low : ends[-1]])(starts - low, ends - low)
+    return hashes, offsets
+
+
+def _owners(offsets: np.ndarray, first: int, most: int) -> np.ndarray:
+    """The texts of up to ``most`` shingles from ``first`` on."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets.clip(first, first + most)))
+
+
 def signatures(shingles: Shingles, size: int) -> np.ndarray:
     """``size`` registers per text. Two texts agree in a register with their probability Jaccard similarity.
 
@@ -56,7 +72,16 @@ def signatures(shingles: Shingles, size: int) -> np.ndarray:
     """
     texts = len(shingles.offsets) - 1
     earliest, winners = np.full(texts * size, np.inf), np.zeros(texts * size, np.uint64)
-    hashes, weights, owners = shingles.hashes, shingles.weights, np.repeat(np.arange(texts), np.diff(shingles.offsets))
+    for first in range(0, len(shingles.hashes), _ARRIVALS_AT_ONCE):
+        some, owners = slice(first, first + _ARRIVALS_AT_ONCE), _owners(shingles.offsets, first, _ARRIVALS_AT_ONCE)
+        _race(shingles.hashes[some], shingles.weights[some], owners, earliest, winners, size)
+    return winners.reshape(texts, size)
+
+
+def _race(
+    hashes: np.ndarray, weights: np.ndarray, owners: np.ndarray, earliest: np.ndarray, winners: np.ndarray, size: int
+) -> None:
+    """Let some shingles compete for the registers, whose ``earliest`` arrivals and ``winners`` are updated."""
     clocks, drawn = np.zeros(len(hashes)), 0
     while len(hashes):
         count = max(min(drawn // 2, _ARRIVALS_AT_ONCE // len(hashes)), 1)
@@ -67,10 +92,9 @@ def signatures(shingles: Shingles, size: int) -> np.ndarray:
         np.minimum.at(earliest, registers.ravel(), times.ravel())
         won = times == earliest[registers]
         winners[registers[won]] = np.broadcast_to(hashes, won.shape)[won]
-        alive = np.flatnonzero(times[-1] < earliest.reshape(texts, size).max(axis=1)[owners])
+        alive = np.flatnonzero(times[-1] < earliest.reshape(-1, size).max(axis=1)[owners])
         hashes, weights, owners, clocks = hashes[alive], weights[alive], owners[alive], times[-1, alive]
         drawn += count
-    return winners.reshape(texts, size)
 
 
 def probability_jaccard(first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray]) -> float:

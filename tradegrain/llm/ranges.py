@@ -6,6 +6,7 @@ slice is a plain function of the table: reruns and recomputed tasks agree, and t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -52,7 +53,7 @@ class Slices:
         if total <= step:
             return cls(F.array(), 1)
         sample = rows.where(unit_hash(F.lit("slice"), key) * step < weight * _SAMPLES_PER_SLICE)
-        return cls.at(sample.select(key.alias("key")).distinct(), _SAMPLES_PER_SLICE)
+        return cls.at(sample.select(key.alias("key")).distinct(), min(_SAMPLES_PER_SLICE, math.ceil(step)))
 
     @classmethod
     def of_texts(cls, rows: DataFrame, key: Column, text: str, slice_bytes: int) -> Slices:
@@ -102,3 +103,20 @@ def with_running_totals(
     before = F.struct(*[F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in totals])
     carried = summed.join(parts.select("_part", before.alias("_before")), "_part")
     return carried.withColumns({name: F.col(name) + F.col("_before")[name] for name in totals}).drop("_part", "_before")
+
+
+def with_next_document(docs: DataFrame, slice_bytes: int = 2**24) -> DataFrame:
+    """Add ``next``: the row with the next smaller id, or with the largest for the smallest, as a struct.
+
+    The texts are shuffled once. The last row of each slice is also sent to the following slice, as a guest that goes
+    first. A null id is the smallest, and rows with equal ids are ordered by their texts.
+    """
+    slices = Slices.of_texts(docs, F.col("doc_id"), "text", slice_bytes)
+    home, onward = slices.number(F.col("doc_id")), slices.number(F.col("doc_id"), past_equal=True)
+    is_last = F.col("doc_id").eqNullSafe(F.lit(docs.agg(F.max("doc_id")).first()[0]))
+    host = F.when(is_last, 0).when(onward > home, onward)
+    dealt = docs.select("*", F.posexplode(F.array_compact(F.array(home, host))).alias("_guest", "_slice"))
+    in_order = Window.partitionBy("_slice").orderBy(F.desc("_guest"), "doc_id", "text")
+    previous = F.lag(F.struct(*docs.columns)).over(in_order)
+    paired = dealt.repartitionById(slices.count, "_slice").withColumn("next", previous)
+    return paired.where("_guest = 0").drop("_guest", "_slice")

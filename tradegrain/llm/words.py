@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,11 @@ from tradegrain.llm.batches import offsets_of
 # The increment of the SplitMix64 generator, which also serves as the base of the polynomial hashes.
 GOLDEN = 0x9E3779B97F4A7C15
 
+# A longer text is split into words piece by piece.
+PIECE_CHARACTERS = 2**18
+
 _SPACE = ord(" ")
+_PIECE_END = re.compile(r"\s|\Z")
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -111,3 +116,19 @@ class Words:
         """The chosen words as strings."""
         joined = self._points.tobytes().decode("utf-32-le")
         return [joined[start:end] for start, end in zip(self.starts[chosen].tolist(), self.ends[chosen].tolist())]
+
+
+def words_in_pieces(texts: Sequence[str], in_word: Callable[[str], bool]) -> Iterator[tuple[np.ndarray, Words]]:
+    """``Words`` of the texts in order, with the numbers of those texts. A long text is spread over several of them.
+
+    Texts are cut at white space only, so no word is divided, and memory does not grow with their length.
+    """
+    numbers, pieces = [], []
+    for number, text in enumerate(texts):
+        start = 0
+        while (end := _PIECE_END.search(text, start + PIECE_CHARACTERS).start()) < len(text):
+            yield np.array([*numbers, number]), Words([*pieces, text[start:end]], in_word)
+            numbers, pieces, start = [], [], end
+        numbers.append(number)
+        pieces.append(text[start:])
+    yield np.array(numbers, np.intp), Words(pieces, in_word)
