@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -12,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, with_clashing_columns, words
 from tests.support import frame
-from tradegrain.llm import jobs
+from tradegrain.llm import jobs, toxicity
 from tradegrain.llm.corpus import is_held_out, toxicity_model
 from tradegrain.llm.toxicity import CueDensities, ToxicitySettings, drop_toxic, fit_toxicity, minimise_pu_risk
+from tradegrain.llm.words import Words, is_letter
 from tradegrain.sources.literals import literal_table
 
 # Nonsense words that stand for insults, made up for the test.
@@ -51,12 +54,48 @@ def test_odd_texts_are_scored_whole(spark, model):
     assert 0 <= scores[0] == scores[1] == scores[2] <= scores[3] < 0.5 <= min(scores[4:]) <= max(scores) <= 1
 
 
+def test_a_toxic_passage_is_found_among_thousands_of_clean_words(spark, model):
+    clean = [" ".join(random.Random(n).choices(VOCABULARY, k=2500 + 37 * n)) for n in range(20)]
+    texts = [f"{before} {text_of(1000 + 4 * n)} {before}" for n, before in enumerate(clean)]
+    scores = [score for (score,) in documents(spark, enumerate(texts + clean)).select(model.score("text")).collect()]
+    assert max(scores[20:]) < 0.5 <= min(scores[:20])
+
+
+def test_a_score_is_that_of_the_most_toxic_view():
+    spelled = Words(["zorgax"], is_letter)
+    cues = spelled.hash(spelled.starts, spelled.starts + [4, 7])
+    model = toxicity.ToxicityModel(np.sort(cues), np.array([0.3, 0.5])[np.argsort(cues)], -2.0)
+
+    def plain_score(said):
+        def margin(view, size):
+            evidence = sum(0.3 * word.startswith("zorg") + 0.5 * (word == "zorgax") for word in view)
+            return evidence / (1 + size / 100) ** 0.75 - 2
+
+        passages = [margin(said[start : start + 256], 256) for start in range(0, len(said) - 128, 128)]
+        return 1 / (1 + math.exp(-max([margin(said, len(said)), *passages])))
+
+    chance = random.Random(2)
+    sizes = [0, 1, 200, 256, 257, 384, 385, 5000, 120_000]
+    texts = [chance.choices(["zorgax", "zorgaxen", "zor", "calm"], [1, 1, 1, 20 + size / 50], k=size) for size in sizes]
+    assert model._scores(list(map(" ".join, texts))).to_pylist() == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_there_is_no_limit_on_the_number_of_cues(spark):
+    insults = list(map("".join, product("jqvwxyzäö", repeat=3)))[:700]
+    rows = [(n, f"{text_of(4 * n + 1)} {f'{insults[n // 4 % 700]} ' * 3 * (n % 4 == 0)}") for n in range(11_200)]
+    docs = documents(spark, rows)
+    model = fit_toxicity(docs, docs.where("doc_id % 4 = 0"), 0.25)
+    unseen = documents(spark, enumerate(f"{text_of(1)} {insult} {insult} {insult}" for insult in insults))
+    assert len(model.cues) >= 700 and drop_toxic(unseen, model).isEmpty()
+
+
 def test_the_risk_on_clean_text_is_kept_from_going_negative():
     """With a cue of its own for every example, an uncorrected fit would call no unlabelled text toxic."""
     positive = np.arange(400) < 40
     toxic = np.flatnonzero(positive | (np.arange(400) % 4 == 0))
     rows, columns = np.append(toxic, np.arange(40)), np.append(np.full(len(toxic), 40), np.arange(40))
-    weights, bias = minimise_pu_risk(CueDensities(rows, columns, np.ones(len(rows))), 41, positive, ~positive, 0.25)
+    densities = CueDensities(rows, columns, np.ones(len(rows)), views=np.ones(400, int))
+    weights, bias = minimise_pu_risk(densities, 41, positive, ~positive, 0.25)
     assert bias < 0 < bias + weights[40]
 
 

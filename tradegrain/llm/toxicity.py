@@ -6,7 +6,8 @@ minus the prior times the loss on toxic text. A model that overfits drives that
 steps back instead.
 
 Spark counts words and word stems in the training sample and picks the cues that are over-represented among the
-toxic examples. A linear numpy classifier is fitted on the cues' densities, and scoring is one pass without a shuffle.
+toxic examples. A linear numpy classifier is fitted on the cues' densities. It views a text as a whole and passage by
+passage, and the most toxic view counts, in training as in scoring. Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradegrain.llm.batches import chunks, limit_batches, map_texts, ragged, sigmoid, strings
-from tradegrain.llm.words import Words, distinct, find, is_letter
+from tradegrain.llm.batches import chunks, limit_batches, map_texts, offsets_of, ragged, sigmoid, strings
+from tradegrain.llm.words import Words, distinct, find, is_letter, words_in_pieces
 from tradegrain.operators.grouping import task_count
 from tradegrain.scratch import materialize_measuring
 
@@ -34,17 +35,24 @@ _MAX_VOUCHES = 3
 # Densities are taken per hundred words, as if every text were that much longer, so that short ones are not extreme.
 _DENSITY_WORDS = 100
 
-# Length counts less than in full, so that a toxic passage is not lost in a long text.
+# Length counts less than in full, so that cues that are spread over a long text still add up.
 _DILUTION = 0.75
 
+# A passage starts after every so many words, and is twice as long.
+PASSAGE_STEP = 128
+
+_EXAMPLES = (
+    "doc_id long, positive boolean, unlabelled boolean, views long, "
+    "cells array<struct<view: int, cue: int, density: float>>"
+)
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The first three bound the training sample, and with it the table of cue counts that is fitted."""
+    """The first two bound the training sample, and with it the table of cue counts that is fitted."""
 
     max_positives: int = 4_000
     max_unlabelled: int = 16_000
-    max_cues: int = 500
     min_evidence: float = 15.0  # the likelihood-ratio statistic that a cue must reach
     sparsity: float = 0.005  # the L1 penalty, before it is divided by the square root of the number of positives
     steps: int = 300
@@ -52,11 +60,17 @@ class ToxicitySettings:
 
 
 class CueDensities(NamedTuple):
-    """A sparse matrix with one row per training text and one column per cue."""
+    """A sparse matrix with a column per cue and, for each text in turn, as many rows as it has ``views``."""
 
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
+    views: np.ndarray
+
+    def evidence(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weighted sum of every view, and the highest of each text."""
+        sums = np.bincount(self.rows, weights[self.columns] * self.values, self.views.sum())
+        return sums, np.maximum.reduceat(sums, offsets_of(self.views)[:-1])
 
 
 @dataclass(frozen=True)
@@ -68,13 +82,15 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, how likely a whole text is toxic. Null and empty texts score as texts without any cue."""
+        """From 0 to 1, how likely a text is toxic as a whole or in any passage.
+
+        Null and empty texts score as texts without any cue. A very long text is read in pieces.
+        """
         return map_texts(text, self._scores, "double")
 
     def _scores(self, texts: list[str]) -> pa.Array:
-        found = _cue_densities(self.cues, texts)
-        margins = self.bias + np.bincount(found.rows, self.weights[found.columns] * found.values, len(texts))
-        return pa.array(sigmoid(margins))
+        _, highest = _cue_densities(self.cues, texts).evidence(self.weights)
+        return pa.array(sigmoid(self.bias + highest))
 
 
 def fit_toxicity(
@@ -92,15 +108,15 @@ def fit_toxicity(
     if not found["positives"] or not prior:
         return ToxicityModel(np.array([], np.uint64), np.array([]), -np.inf)
     cues = _select_cues(sample, settings)
-    texts = sample.select("doc_id", "positive", "unlabelled").toArrow().sort_by("doc_id")
-    cells = sample.mapInArrow(partial(_cue_rows, cues), "doc_id long, cue int, density float").toArrow()
-    cells = cells.sort_by([("doc_id", "ascending"), ("cue", "ascending")])
-    rows = np.searchsorted(texts["doc_id"].to_numpy(), cells["doc_id"].to_numpy())
-    densities = CueDensities(rows, cells["cue"].to_numpy(), cells["density"].to_numpy())
+    texts = sample.mapInArrow(partial(_cue_rows, cues), _EXAMPLES).toArrow().sort_by("doc_id")
+    views, cells = texts["views"].to_numpy(), texts["cells"].combine_chunks()
+    view, cue, density = (values.to_numpy() for values in cells.flatten().flatten())
+    densities = CueDensities(offsets_of(views)[cells.value_parent_indices()] + view, cue, density, views)
     roles = texts["positive"].to_numpy(), texts["unlabelled"].to_numpy()
     # Too low a prior costs far more than too high a one, so allow for a sample that is more toxic than the corpus.
     prior = min(prior + 2 * np.sqrt(prior * (1 - prior) / roles[1].sum()), 1.0)
-    return ToxicityModel(cues, *minimise_pu_risk(densities, len(cues), *roles, prior, settings))
+    weights, bias = minimise_pu_risk(densities, len(cues), *roles, prior, settings)
+    return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -117,7 +133,8 @@ def minimise_pu_risk(
     settings: ToxicitySettings = ToxicitySettings(),
 ) -> tuple[np.ndarray, float]:
     """Non-negative weights and a bias that minimise the non-negative PU risk under the sigmoid loss, by Adam."""
-    rows, columns, values = densities
+    rows, columns, values, views = densities
+    texts, _ = ragged(views)
     toxic_mass = prior * positive / positive.sum()
     clean_mass = unlabelled / unlabelled.sum() - toxic_mass
     penalty = settings.sparsity * prior / np.sqrt(positive.sum())
@@ -125,9 +142,11 @@ def minimise_pu_risk(
     parameters = np.append(np.ones(cue_count), -1.0)
     momentum, energy = np.zeros((2, cue_count + 1))
     for step in range(1, settings.steps + 1):
-        toxic = sigmoid(parameters[-1] + np.bincount(rows, parameters[columns] * values, len(positive)))
+        sums, highest = densities.evidence(parameters)
+        toxic, decides = sigmoid(parameters[-1] + highest), sums == highest[texts]
         overfitted = clean_mass @ toxic < 0
         slopes = (-clean_mass if overfitted else clean_mass - toxic_mass) * toxic * (1 - toxic)
+        slopes = (slopes / np.bincount(texts, decides))[texts] * decides
         gradient = np.append(np.bincount(columns, slopes[rows] * values, cue_count) + penalty, slopes.sum())
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)
@@ -163,40 +182,44 @@ def _select_cues(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
     evidence = sum(2 * F.col(side) * F.zeroifnull(F.log(F.col(side) / (rate * totals[side]))) for side in totals)
     enriched = F.col("toxic") / totals["toxic"] >= 2 * F.col("other") / totals["other"]
     cues = counts.where(enriched & (F.col("examples") >= 3) & (evidence >= settings.min_evidence))
-    strongest = cues.orderBy(evidence.desc(), "feature").limit(settings.max_cues)
-    return np.sort(strongest.toArrow()["feature"].to_numpy().view(np.uint64))
+    return np.sort(cues.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
 
 
-def _word_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each distinct word, the hashes of its stems and of itself and which of them exist; and each word's row."""
+def _feature_uses(words: Words, cues: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For every stem and whole word, or only those among ``cues``: the number of its word, and its hash."""
     first, kinds = distinct(words.hashes())
     starts, ends = words.starts[first, None], words.ends[first, None]
     # The space after a whole word tells it from a stem with the same letters.
     stops = np.hstack([starts + _STEM_LENGTHS, ends + 1])
-    exists = stops <= ends
-    exists[:, -1] = True
-    return words.hash(starts, np.minimum(stops, ends + 1)), exists, kinds
-
-
-def _occurrences(words: Words, kinds: np.ndarray, wanted: np.ndarray, numbers: np.ndarray) -> CueDensities:
-    """How often each text holds each feature; ``numbers`` names the features where ``wanted`` is set."""
+    hashes, wanted = words.hash(starts, np.minimum(stops, ends + 1)), stops <= ends
+    wanted[:, -1] = True
+    if cues is not None:
+        wanted &= find(hashes, cues)[1]
     per_kind = wanted.sum(axis=1)
     word, place = ragged(per_kind[kinds])
-    features = numbers[(np.cumsum(per_kind) - per_kind)[kinds[word]] + place]
-    cells, counts = np.unique(words.owners()[word] << 32 | features, return_counts=True)
-    return CueDensities(cells >> 32, cells & 0xFFFFFFFF, counts)
+    return word, hashes[wanted][offsets_of(per_kind)[kinds[word]] + place]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summed(counts: pa.Table) -> pa.Table:
+        sums = counts.group_by(["text", "feature"], use_threads=False).aggregate([("uses", "sum")])
+        return sums.rename_columns({"uses_sum": "uses"})
+
     for chunk in chunks(batches, "text", size=2**20):
-        words = Words(strings(chunk["text"]), is_letter)
-        hashes, exists, kinds = _word_features(words)
-        first, numbers = distinct(hashes[exists])
-        texts, features, counts = _occurrences(words, kinds, exists, numbers)
-        toxic, vouches = chunk["positive"].to_numpy(False)[texts], counts.clip(max=_MAX_VOUCHES)
+        parts = []
+        for numbers, words in words_in_pieces(strings(chunk["text"]), is_letter):
+            word, hashes = _feature_uses(words)
+            uses = {"text": numbers[words.owners()[word]], "feature": hashes, "uses": np.ones(len(word), np.int8)}
+            parts.append(summed(pa.table(uses)))
+            if sum(map(len, parts[1:])) > len(parts[0]):
+                parts = [summed(pa.concat_tables(parts))]
+        counts = summed(pa.concat_tables(parts)) if len(parts) > 1 else parts[0]
+        texts, hashes, uses = (counts[name].to_numpy() for name in ("text", "feature", "uses"))
+        first, features = distinct(hashes)
+        toxic, vouches = chunk["positive"].to_numpy(False)[texts], uses.clip(max=_MAX_VOUCHES)
         yield pa.record_batch(
             {
-                "feature": hashes[exists][first].view(np.int64),
+                "feature": hashes[first].view(np.int64),
                 "examples": np.bincount(features[toxic], minlength=len(first)),
                 "toxic": np.bincount(features, vouches * toxic, len(first)).astype(float),
                 "other": np.bincount(features, vouches * ~toxic, len(first)).astype(float),
@@ -205,15 +228,31 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _cue_densities(cues: np.ndarray, texts: list[str]) -> CueDensities:
-    words = Words(texts, is_letter)
-    hashes, exists, kinds = _word_features(words)
-    numbers, known = find(hashes, cues)
-    rows, columns, counts = _occurrences(words, kinds, exists & known, numbers[exists & known])
-    return CueDensities(rows, columns, counts / (1 + words.counts[rows] / _DENSITY_WORDS) ** _DILUTION)
+    """A text's first view is the whole of it. If it is longer than a passage, each passage is a further one."""
+    lengths, found = np.zeros(len(texts), np.int64), []
+    for numbers, words in words_in_pieces(texts, is_letter):
+        word, hashes = _feature_uses(words, cues)
+        pieces = words.owners()[word]
+        steps = (lengths[numbers[pieces]] + word - words.offsets[pieces]) // PASSAGE_STEP
+        found.append([numbers[pieces], steps, np.searchsorted(cues, hashes)])
+        lengths[numbers] += words.counts
+    owners, steps, columns = np.hstack(found)
+    views = np.where(lengths > 2 * PASSAGE_STEP, -(-lengths // PASSAGE_STEP), 1)
+    wholes = offsets_of(views)[:-1]
+    cells = [wholes[owners] << 32 | columns]
+    for view in (steps, steps + 1):
+        cells.append((cells[0] + (view << 32))[(view > 0) & (view < views[owners])])
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    sizes = np.full(views.sum(), 2 * PASSAGE_STEP)
+    sizes[wholes] = lengths
+    rows = cells >> 32
+    return CueDensities(rows, cells & 0xFFFFFFFF, counts / (1 + sizes[rows] / _DENSITY_WORDS) ** _DILUTION, views)
 
 
 def _cue_rows(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text"):
-        rows, columns, values = _cue_densities(cues, strings(chunk["text"]))
-        arrays = [chunk["doc_id"].take(rows), columns.astype(np.int32), values.astype(np.float32)]
-        yield pa.record_batch(arrays, ["doc_id", "cue", "density"])
+        rows, columns, values, views = _cue_densities(cues, strings(chunk["text"]))
+        arrays = [ragged(views)[1][rows].astype(np.int32), columns.astype(np.int32), values.astype(np.float32)]
+        cells = pa.StructArray.from_arrays(arrays, ["view", "cue", "density"])
+        per_text = pa.ListArray.from_arrays(np.searchsorted(rows, offsets_of(views)), cells)
+        yield chunk.drop_columns("text").append_column("views", pa.array(views)).append_column("cells", per_text)
