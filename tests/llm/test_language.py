@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ import pytest
 from tests.llm.texts import documents, with_clashing_columns, words
 from tests.support import assert_same_rows, frame
 from tradegrain.llm import jobs
-from tradegrain.llm.language import fit_languages
+from tradegrain.llm.language import BROADCAST_ENTRIES, fit_languages
 
 ALPHABETS = {"aa": "abcdeio", "bb": "cdefgouü", "cc": "абвгдеo"}
 TRAINING = [(" ".join(words(n, 80, letters)), lang) for lang, letters in ALPHABETS.items() for n in (1, 2, 2)]
@@ -62,10 +63,27 @@ def test_odd_texts(spark, model):
     assert found[:4] == [("und", 0)] * 4 and [lang for lang, _ in found[4:]] == ["cc", "bb"]
 
 
-def test_a_tie_goes_to_the_first_language_and_the_model_stays_within_its_bound(spark):
+@pytest.mark.parametrize("broadcast_entries", [BROADCAST_ENTRIES, 0])
+def test_a_tie_goes_to_the_first_language(spark, broadcast_entries):
     twins = documents(spark, [(1, TRAINING[0][0], "y"), (2, TRAINING[0][0], "x")], "lang string")
-    model = fit_languages(twins, max_entries=300)
-    assert 0 < len(model.entry_gains) <= 300 and predictions(spark, model, ["abc"]) == [("x", 0.5)]
+    model = fit_languages(twins, broadcast_entries=broadcast_entries)
+    assert model.identify(documents(spark, [(1, "abc")])).first().language == ("x", 0.5)
+
+
+def test_a_language_keeps_its_entries_among_a_hundred_others(spark):
+    def entries(others):
+        rows = [(0, " ".join(words("rich", 30_000)), "rich"), *[(n, "few words", f"l{n}") for n in range(others)]]
+        return fit_languages(documents(spark, rows, "lang string")).entries.where("lang = 'rich'").toArrow()
+
+    assert entries(3).sort_by("feature") == entries(99).sort_by("feature")
+
+
+def test_a_model_that_is_too_large_to_broadcast_predicts_the_same(spark, model):
+    texts = [None, "", "12", chr(0x301), "zzz", "zzz", *words("new", 40, "abcdefgвгz"), *(text for text, _ in TRAINING)]
+    docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
+    joined = replace(model, table=None).identify(docs)
+    assert joined.columns == [*docs.columns, "language"]
+    assert_same_rows(joined.select("text", "language.*"), model.identify(docs).select("text", "language.*"), 1e-5)
 
 
 def test_an_empty_table_teaches_no_language(spark):

@@ -119,7 +119,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language under a model that has not seen the held-out ones."""
     docs = read_corpus_table(spark, data_dir, "documents")
     model = fit_languages(docs.where(~is_held_out()))
-    predicted = docs.select("doc_id", is_held_out().alias("held_out"), model.predict("text").alias("best"))
+    predicted = model.identify(docs.select("doc_id", is_held_out().alias("held_out"), "text"), "best")
     return predicted.select("doc_id", "held_out", F.col("best.lang").alias("lang_pred"), "best.score")
 
 

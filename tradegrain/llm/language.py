@@ -10,104 +10,171 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradegrain.llm.batches import chunks, limit_batches, map_texts, ragged, strings
-from tradegrain.llm.words import Words, distinct, find, is_letter
+from tradegrain.llm.words import Words, distinct, find, is_letter, words_in_pieces
+from tradegrain.operators.joins import inner_join
 from tradegrain.scratch import materialize, materialize_measuring
 
 UNDETERMINED = "und"
 
-_PREDICTION = "lang string, score double"
+# The largest model that is sent to every executor. An entry takes about 24 bytes.
+BROADCAST_ENTRIES = 2_500_000
+
+
+class GainTable(NamedTuple):
+    """A model as a sparse table: the entries of ``features[i]`` lie between ``offsets[i]`` and ``offsets[i + 1]``."""
+
+    features: np.ndarray
+    offsets: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A sparse table: the entries of ``features[i]`` lie between ``offsets[i]`` and ``offsets[i + 1]``.
+    """``entries`` of ``feature``, ``lang`` and ``gain``, and the same as a broadcast ``table`` if they are few enough.
 
     An entry's gain is its log frequency in its language, less the log frequency that unseen features are given.
     """
 
     languages: tuple[str, ...]
     max_ngram: int
-    features: np.ndarray
-    offsets: np.ndarray
-    entry_languages: np.ndarray
-    entry_gains: np.ndarray
+    entries: DataFrame
+    table: Broadcast | None
 
-    def predict(self, text: Column | str) -> Column:
-        """A struct of a whole text's ``lang`` and a confidence ``score`` from 0 to 1.
+    def identify(self, docs: DataFrame, name: str = "language") -> DataFrame:
+        """Add, as the column ``name``, a struct of each whole ``text``'s ``lang`` and a ``score`` from 0 to 1.
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if nothing was learned.
-        A tie goes to the language that comes first by code point.
+        A tie goes to the language that comes first by code point. Long texts are read in pieces, repeated rows agree,
+        and other columns are kept. A model that is too large to broadcast is joined to the words, with the same result.
         """
-        return map_texts(text, self._predict, _PREDICTION)
-
-    def _predict(self, texts: list[str]) -> pa.Array:
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        legible = [row for row, text in enumerate(texts) if any(map(str.isalpha, text))]
-        if self.languages and legible:
-            words = Words([texts[row] for row in legible], is_letter)
-            first, kinds = distinct(words.hashes())
-            totals = [np.add.reduceat(gains[kinds], words.offsets[:-1]) for gains in self._word_gains(words, first).T]
-            # Words are far from independent, so confidence grows only with the square root of their number.
-            evidence = np.array(totals) / np.sqrt(words.counts)
-            names[legible] = np.array(self.languages, object)[evidence.argmax(axis=0)]
-            scores[legible] = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
-
-    def _word_gains(self, words: Words, chosen: np.ndarray) -> np.ndarray:
-        """For each chosen word and each language, the mean gain at the first level that knows any of the word."""
-        gains, pending = np.zeros((len(chosen), len(self.languages))), np.arange(len(chosen))
-        for level in (0, *range(self.max_ngram, 0, -1)):
-            owners, hashes = _features(words, chosen[pending], level)
-            places, known = find(hashes, self.features)
-            owners, places = pending[owners[known]], places[known]
-            hits = np.bincount(owners, minlength=len(chosen))
-            feature, step = ragged(self.offsets[places + 1] - self.offsets[places])
-            entries, rows = self.offsets[places[feature]] + step, owners[feature]
-            cells = rows * len(self.languages) + self.entry_languages[entries]
-            gains += np.bincount(cells, self.entry_gains[entries] / hits[rows], gains.size).reshape(gains.shape)
-            pending = pending[hits[pending] == 0]
-        return gains
+        if self.table:
+            return docs.withColumn(name, self.predict("text"))
+        rows = materialize(docs.select(F.monotonically_increasing_id().alias("label"), F.struct("*").alias("row")))
+        unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+        judged = rows.join(self._predict_by_joins(rows.select("label", "row.text")), "label", "left")
+        return judged.select(F.col("row").withField(name, F.coalesce("best", unknown)).alias("row")).select("row.*")
+
+    def predict(self, text: Column | str) -> Column:
+        """``identify`` as a column expression, which only a broadcast model can offer."""
+        if not self.table:
+            raise ValueError("the model is too large to broadcast; use identify")
+        kernel = partial(_predict, self.table, self.languages, self.max_ngram)
+        return map_texts(text, kernel, "lang string, score double")
+
+    def _gains_by_joins(self, words: DataFrame) -> DataFrame:
+        """The ``gain`` per ``lang`` of each ``word``, which is known by its ``key``."""
+        features = words.mapInArrow(partial(_list_features, self.max_ngram), "key long, turn long, feature long")
+        known = self.entries.groupBy("feature").agg(F.collect_list(F.struct("lang", "gain")).alias("gains"))
+        hits = materialize(inner_join(materialize(features), materialize(known), ["feature"]))
+        first = F.min("turn").alias("turn"), F.min_by("count", "turn").alias("hits")
+        deciding = hits.join(hits.groupBy("key", "turn").count().groupBy("key").agg(*first), ["key", "turn"])
+        gains = deciding.select("key", "hits", F.inline("gains")).groupBy("key", "lang")
+        return materialize(gains.agg(F.sum(F.col("gain") / F.col("hits")).alias("gain")))
+
+    def _predict_by_joins(self, texts: DataFrame) -> DataFrame:
+        """Each distinct word is scored once. The joins spread very common features and words over many tasks."""
+        uses = texts.mapInArrow(_count_words, "label long, word string, count long")
+        uses = materialize(uses.withColumn("key", F.xxhash64("word")))
+        scored = inner_join(uses.drop("word"), self._gains_by_joins(uses.select("key", "word").distinct()), ["key"])
+        # Decimals add up alike in any order, so a tie stays one.
+        total = F.sum(F.col("count") * F.col("gain").cast("decimal(14,10)")).cast("double")
+        totals = scored.groupBy("label", "lang").agg(F.struct("lang", total).alias("total"))
+        totals = totals.groupBy("label").agg(F.map_from_entries(F.collect_list("total")).alias("totals"))
+        has_letter = F.bool_or(F.col("word").rlike(r"\p{L}")).alias("legible")
+        lengths = uses.groupBy("label").agg(F.sum("count").alias("words"), has_letter)
+        legible = lengths.where("legible").join(totals, "label", "left")
+
+        names = F.lit(list(self.languages))
+        evidence = F.transform(names, lambda lang: F.zeroifnull(F.try_element_at("totals", lang)) / F.sqrt("words"))
+        weighed = legible.withColumn("evidence", evidence).withColumn("most", F.array_max("evidence"))
+        odds = F.aggregate("evidence", F.lit(0.0), lambda so_far, own: so_far + F.exp(own - F.col("most")))
+        winner = F.element_at(names, F.array_position("evidence", F.col("most")).cast("int"))
+        return weighed.select("label", F.struct(winner.alias("lang"), (1 / odds).alias("score")).alias("best"))
 
 
 def fit_languages(
-    docs: DataFrame, max_ngram: int = 5, min_frequency: float = 2e-6, max_entries: int = 2_000_000
+    docs: DataFrame, max_ngram: int = 5, min_frequency: float = 2e-6, broadcast_entries: int = BROADCAST_ENTRIES
 ) -> LanguageModel:
     """Count the words and n-grams of all rows of ``docs`` (``text``, ``lang``) in which neither is null.
 
-    A language knows the features that reach ``min_frequency`` among those of their length; rarer ones count as
-    unseen. With many languages the threshold rises so that the model cannot exceed ``max_entries``. Repeated rows
-    count each time, other columns are ignored, and an empty table gives a model that knows no language.
+    A language knows the features that reach ``min_frequency`` among its own of their length, however many other
+    languages there are; rarer ones count as unseen. Repeated rows count each time, other columns are ignored, and an
+    empty table gives a model that knows no language.
     """
     limit_batches(docs.sparkSession)
-    labelled = docs.select("lang", "text").dropna()
-    words = labelled.mapInArrow(_count_words, "lang string, word string, count long")
-    words = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))
+    labelled = docs.select(F.col("lang").alias("label"), "text").dropna()
+    words = labelled.mapInArrow(_count_words, "label string, word string, count long")
+    words = words.groupBy("label", "word").agg(F.sum("count").alias("count"))
     counts = words.mapInArrow(partial(_count_features, max_ngram), "lang string, level long, feature long, count long")
     counts = materialize(counts.groupBy("lang", "level", "feature").agg(F.sum("count").alias("count")))
     totals = counts.groupBy("lang", "level").agg(F.sum("count").alias("total"))
-    totals, found = materialize_measuring(totals, tables=F.count("*"))
 
-    # Frequencies add up to 1 in each table, so no more than 1 / threshold of them can reach the threshold.
-    threshold = max(min_frequency, found["tables"] / max_entries)
     frequency = F.col("count") / F.col("total")
-    known = counts.join(totals, ["lang", "level"]).where(frequency >= threshold)
-    entries = known.select("feature", "lang", F.log(frequency / (threshold / 4)).alias("gain")).toArrow()
-    languages = entries["lang"].unique().sort()
+    known = counts.join(materialize(totals), ["lang", "level"]).where(frequency >= min_frequency)
+    entries = known.select("feature", "lang", F.log(frequency / (min_frequency / 4)).alias("gain"))
+    entries, found = materialize_measuring(entries, rows=F.count("*"), languages=F.collect_set("lang"))
+    languages, table = tuple(sorted(found["languages"])), None
+    if found["rows"] <= broadcast_entries:
+        table = docs.sparkSession.sparkContext.broadcast(_gain_table(entries.toArrow(), languages))
+    return LanguageModel(languages, max_ngram, entries, table)
+
+
+def _gain_table(entries: pa.Table, languages: tuple[str, ...]) -> GainTable:
     hashes = entries["feature"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     features, firsts = np.unique(hashes[order], return_index=True)
-    numbers = pc.index_in(entries["lang"], languages).to_numpy()[order]
+    numbers = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()[order]
     gains = entries["gain"].to_numpy()[order].astype(np.float32)
-    offsets = np.append(firsts, len(order))
-    return LanguageModel(tuple(languages.to_pylist()), max_ngram, features, offsets, numbers, gains)
+    return GainTable(features, np.append(firsts, len(order)), numbers, gains)
+
+
+def _predict(table: Broadcast, languages: tuple[str, ...], max_ngram: int, texts: list[str]) -> pa.Array:
+    names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    legible = [row for row, text in enumerate(texts) if any(map(str.isalpha, text))]
+    if languages and legible:
+        totals, lengths = np.zeros((len(languages), len(legible))), np.zeros(len(legible))
+        for rows, words in words_in_pieces([texts[row] for row in legible], is_letter):
+            (first, kinds), owners = distinct(words.hashes()), words.owners()
+            for total, gains in zip(totals, _word_gains(table.value, len(languages), max_ngram, words, first).T):
+                total[rows] += np.bincount(owners, gains[kinds], len(rows))
+            lengths[rows] += words.counts
+        # Words are far from independent, so confidence grows only with the square root of their number.
+        evidence = totals / np.sqrt(lengths)
+        names[legible] = np.array(languages, object)[evidence.argmax(axis=0)]
+        scores[legible] = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+    return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
+
+
+def _word_gains(table: GainTable, languages: int, max_ngram: int, words: Words, chosen: np.ndarray) -> np.ndarray:
+    """For each chosen word and each language, the mean gain at the first level that knows any of the word."""
+    gains, pending = np.zeros((len(chosen), languages)), np.arange(len(chosen))
+    for level in _levels(max_ngram):
+        owners, hashes = _features(words, chosen[pending], level)
+        places, known = find(hashes, table.features)
+        owners, places = pending[owners[known]], places[known]
+        hits = np.bincount(owners, minlength=len(chosen))
+        feature, step = ragged(table.offsets[places + 1] - table.offsets[places])
+        entries, rows = table.offsets[places[feature]] + step, owners[feature]
+        cells = rows * languages + table.languages[entries]
+        gains += np.bincount(cells, table.gains[entries] / hits[rows], gains.size).reshape(gains.shape)
+        pending = pending[hits[pending] == 0]
+    return gains
+
+
+def _levels(max_ngram: int) -> tuple[int, ...]:
+    """The lengths of features in the order in which they are tried; 0 stands for the whole word."""
+    return 0, *range(max_ngram, 0, -1)
 
 
 def _features(words: Words, chosen: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,28 +187,38 @@ def _features(words: Words, chosen: np.ndarray, level: int) -> tuple[np.ndarray,
     return owners, words.hash(begins, begins + level)
 
 
-def _language_numbers(chunk: pa.RecordBatch) -> np.ndarray:
-    return chunk["lang"].dictionary_encode().indices.to_numpy().astype(np.uint64)
+def _label_numbers(chunk: pa.RecordBatch) -> np.ndarray:
+    return chunk["label"].dictionary_encode().indices.to_numpy().astype(np.uint64)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text", size=2**20):
-        words = Words(strings(chunk["text"]), is_letter)
-        owners = words.owners()
-        first, kinds = distinct(words.hashes() + _language_numbers(chunk)[owners])
-        arrays = [chunk["lang"].take(owners[first]), pa.array(words.spelled(first), pa.string()), np.bincount(kinds)]
-        yield pa.record_batch(arrays, ["lang", "word", "count"])
+        for rows, words in words_in_pieces(strings(chunk["text"]), is_letter):
+            owners = rows[words.owners()]
+            first, kinds = distinct(words.hashes() + _label_numbers(chunk)[owners])
+            spelled = pa.array(words.spelled(first), pa.string())
+            arrays = [chunk["label"].take(owners[first]), spelled, np.bincount(kinds)]
+            yield pa.record_batch(arrays, ["label", "word", "count"])
+
+
+def _list_features(max_ngram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "word"):
+        words = Words(strings(chunk["word"]), is_letter)
+        for turn, level in enumerate(_levels(max_ngram)):
+            owners, hashes = _features(words, np.arange(len(chunk)), level)
+            arrays = [chunk["key"].take(owners), np.full(len(owners), turn), hashes.view(np.int64)]
+            yield pa.record_batch(arrays, ["key", "turn", "feature"])
 
 
 def _count_features(max_ngram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "word", size=2**22):
-        words, languages = Words(strings(chunk["word"]), is_letter), _language_numbers(chunk)
-        for level in range(max_ngram + 1):
+        words, languages = Words(strings(chunk["word"]), is_letter), _label_numbers(chunk)
+        for level in _levels(max_ngram):
             owners, hashes = _features(words, np.arange(len(chunk)), level)
             first, kinds = distinct(hashes + languages[owners])
             yield pa.record_batch(
                 {
-                    "lang": chunk["lang"].take(owners[first]),
+                    "lang": chunk["label"].take(owners[first]),
                     "level": np.full(len(first), level),
                     "feature": hashes[first].view(np.int64),
                     "count": np.bincount(kinds, chunk["count"].to_numpy()[owners]).astype(np.int64),
