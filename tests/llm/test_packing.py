@@ -79,6 +79,18 @@ def test_odd_rows_come_back_whole_and_in_order(spark, encode):
     assert_same_rows(pack_documents(docs.repartition(3), settings=small), pieces)
 
 
+def test_the_cuts_do_not_depend_on_the_size_of_a_task(spark):
+    docs = documents(spark, [(n, prose(n, n * 7 % 300)) for n in range(300)])
+
+    def layout(slice_bytes):
+        settings = PackingSettings(window=256, run_bytes=20_000, slice_bytes=slice_bytes)
+        pieces = in_order(pack_documents(docs, settings=settings))
+        return len({piece.sequence_id >> 32 for piece in pieces}), [(p.doc_id, p.start, p.offset) for p in pieces]
+
+    (many, cuts), (one, same_cuts) = layout(15_000), layout(10**8)
+    assert many > 5 and one == 1 and cuts == same_cuts
+
+
 def test_cuts_fall_between_sentences_and_follow_a_given_order(spark, encode):
     docs = documents(spark, [(n, " ".join([f"This is sentence {n} of 3.5 words."] * 30)) for n in range(9)])
     pieces = in_order(pack_documents(docs, -F.col("doc_id"), settings=PackingSettings(window=100)))

@@ -1,8 +1,9 @@
 """Packing documents into training sequences without changing their order.
 
 The documents' token ids form one stream. Dynamic programming chooses where to cut it into windows so that the
-padding plus the penalties for truncating documents is least. The order is range-partitioned, and each task solves
-runs of a few megabytes exactly; closing a window after each run costs about 0.03% in padding.
+padding plus the penalties for truncating documents is least. The stream is divided into runs of about a megabyte,
+which are solved exactly; closing a window after each costs about 0.1% in padding. Whether a run ends after a document
+follows from that document alone, and tasks take whole runs, so no cut depends on how the work is shared.
 """
 
 from __future__ import annotations
@@ -11,15 +12,19 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradegrain.llm.batches import binary_array, chunks, limit_batches, ragged, release_memory
+from tradegrain.functions.hashing import unit_hash
+from tradegrain.llm.batches import ROW_BYTES, binary_array, chunks, limit_batches, ragged, release_memory
 from tradegrain.llm.ranges import Slices
 from tradegrain.llm.tokens import Encoder, read_vocabulary
+from tradegrain.scratch import materialize_measuring
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -36,8 +41,8 @@ class PackingSettings:
     sentence_penalty: int = 8  # for cutting a document between two sentences
     run_on_penalty: int = 64  # for cutting inside a run-on: a list, table or other stretch without a sentence end
     run_on_tokens: int = 128  # stretches up to this length count as sentences and are never cut
-    run_bytes: int = 2**22  # the text that one dynamic programme covers
-    slice_bytes: int = 2**25  # the text that one task packs
+    run_bytes: int = 2**22  # the most text in one dynamic programme, plus one document; a quarter is usual
+    slice_bytes: int = 2**25  # the text that one task packs; this changes only the gaps between sequence ids
 
 
 def pack_documents(
@@ -58,8 +63,12 @@ def pack_documents(
     """
     limit_batches(docs.sparkSession)
     key = F.struct((F.col("doc_id") if order is None else order).alias("order"), F.xxhash64("text").alias("content"))
+    usual_run, draw = settings.run_bytes / 4, unit_hash(F.lit("run"), "key")
+    closes_run = draw * usual_run < F.zeroifnull(F.octet_length("text")) + ROW_BYTES
     keyed = docs.select(key.alias("key"), F.col("doc_id").cast("long"), "text")
-    slices = Slices.of_texts(keyed, F.col("key"), "text", settings.slice_bytes)
+    keyed = keyed.withColumn("closing", F.when(closes_run, draw).otherwise(-1))
+    closers, found = materialize_measuring(keyed.where("closing >= 0").select("key"), runs=F.count("*"))
+    slices = Slices.of(closers, F.col("key"), F.lit(1), settings.slice_bytes / usual_run, found["runs"])
     sliced = keyed.withColumn("slice", slices.number(F.col("key"))).repartitionById(slices.count, "slice")
     ordered = sliced.sortWithinPartitions("key.order", "key.content", "doc_id").drop("key")
     return ordered.mapInArrow(partial(_pack_slice, read_vocabulary(tokenizer_path), settings), PIECES)
@@ -93,7 +102,7 @@ def _pack_slice(
     vocabulary: str, settings: PackingSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder, sequences = Encoder(vocabulary), 0
-    for run in chunks(batches, "text", size=settings.run_bytes):
+    for run in _runs(batches, settings.run_bytes):
         ids, offsets = encoder.encode(run["text"])
         release_memory()
         sentence_ends = encoder.sentence_ends(ids)
@@ -121,6 +130,22 @@ def _pack_slice(
         sequences += len(cuts) - 1
 
 
+def _runs(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A run ends after the last of the equal rows that are ``closing``, and whenever it has grown too long."""
+
+    def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
+        number, last = 0, -1.0
+        for batch in batches:
+            marks = np.append(last, batch["closing"])
+            starts = np.flatnonzero((marks[:-1] >= 0) & (marks[:-1] != marks[1:]))
+            for place, (start, stop) in enumerate(pairwise([0, *starts.tolist(), len(batch)])):
+                yield number + place, batch[start:stop]
+            number, last = number + len(starts), marks[-1]
+
+    for _, parts in groupby(numbered(), itemgetter(0)):
+        yield from chunks((part for _, part in parts), "text", size=most_bytes)
+
+
 def _possible_cuts(doc_edges: np.ndarray, sentence_ends: np.ndarray, settings: PackingSettings) -> tuple[list, list]:
     """Positions and their penalties. A run-on may be cut after every 64th of a window."""
     natural = _merged(doc_edges, sentence_ends)
