@@ -49,6 +49,12 @@ def test_odd_rows(spark):
     assert top_matches(vectors, vectors.limit(0), 3).isEmpty() and top_matches(vectors.limit(0), vectors, 3).isEmpty()
 
 
+def test_scores_that_cannot_be_exact_are_refused(spark):
+    vectors = literal_table(spark, [(1, [2**32]), (2, [2**32])], VECTORS)
+    with pytest.raises(Exception, match="too large for 64-bit"):
+        top_matches(vectors, vectors, 1).collect()
+
+
 def test_quantising_floors_and_rejects_what_is_not_finite(spark):
     rows = literal_table(spark, zip([[0.5, -0.0001], [1.0, math.nan], [-math.inf], [None], None]), "v array<float>")
     assert [vector for (vector,) in rows.select(quantize("v")).collect()] == [[512, -1], None, None, None, None]

@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tradegrain.functions.hashing import hash_bucket
@@ -62,26 +62,27 @@ def top_matches(
     queries, asked = _usable(queries)
     busy_cores = min(vectors.sparkSession.sparkContext.defaultParallelism, stored["rows"] // settings.leaf_size)
     shards = max(math.ceil(stored["rows"] / settings.shard_rows), busy_cores, 1)
-    blocks = max(math.ceil(asked["rows"] / settings.block_queries), 1)
     home = hash_bucket(shards, F.lit("shard"), "vec_id")
 
-    def in_cells(rows: DataFrame) -> DataFrame:
-        return rows.repartition(min(2 * shards * blocks, _MAX_TASKS), "shard", "block").groupBy("shard", "block")
+    def searched(routed: DataFrame, queries_per_shard: float) -> DataFrame:
+        blocks = max(math.ceil(queries_per_shard / settings.block_queries), 1)
+
+        def in_cells(rows: DataFrame) -> GroupedData:
+            return rows.repartition(min(2 * shards * blocks, _MAX_TASKS), "shard", "block").groupBy("shard", "block")
 
-    def searched(routed: DataFrame) -> DataFrame:
         routed = routed.withColumn("block", hash_bucket(blocks, F.lit("block"), "vec_id"))
         dealt = vectors.select("*", home.alias("shard"), _each_of(blocks).alias("block"))
         kernel = partial(_search_cell, k, skip_own_id, settings.leaf_size)
         schema = ", ".join(f"{name} long" for name in _MATCHES)
         return in_cells(routed).cogroup(in_cells(dealt)).applyInArrow(lambda left, right: kernel(left, right), schema)
 
-    matches = searched(queries.withColumns({"shard": home, "floor": F.lit(kdtree.NO_SCORE)}))
+    matches = searched(queries.withColumns({"shard": home, "floor": F.lit(kdtree.NO_SCORE)}), asked["rows"] / shards)
     if shards > 1:
         matches = materialize(matches)
         kth = F.when(F.count("*") == k, F.min("score")).alias("floor")
         floors = matches.groupBy(F.col("query_id").alias("vec_id")).agg(kth)
         onward = queries.join(floors, "vec_id", "left").withColumn("shard", _each_of(shards))
-        matches = matches.union(searched(onward.where(F.col("shard") != home)))
+        matches = matches.union(searched(onward.where(F.col("shard") != home), asked["rows"]))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
