@@ -74,6 +74,19 @@ def test_a_lookup_reads_the_directory_and_at_most_two_blocks(folder, monkeypatch
     assert len(reads) <= 3
 
 
+def test_reading_a_whole_archive_takes_one_request_per_file(spark, folder, monkeypatch):
+    requests, fetch = [], warc.MemberStore._fetch
+    monkeypatch.setattr(warc.MemberStore, "_fetch", lambda *place: requests.append(place[1]) or fetch(*place))
+    captures = archive.find_captures(literal_table(spark, ROWS, PAGES), str(folder)).collect()
+    members = list(warc.MemberStore(folder.as_uri()).read_all(sorted(capture.record for capture in captures)))
+    assert len(members) == len(ROWS) and len(requests) == len(set(requests)) < len(ROWS) / 3
+
+
+def test_an_archive_below_a_mount_that_only_hadoop_knows(spark, mounted):
+    archive.write_archive(literal_table(spark, ROWS[:3], PAGES), f"{mounted}/archive")
+    assert [page.page_id for page in fetched(spark, f"{mounted}/archive", [ROWS[1][1]])] == [1]
+
+
 def test_url_keys(spark):
     keys = {"https://www.Example.org/a?z=1&b#c": "org,example)/a?b&z=1", "ftp://u@a.b:21": "b,a:21)/", None: ")/"}
     assert dict(literal_table(spark, zip(keys), "url string").select("url", archive.url_key("url")).collect()) == keys

@@ -29,19 +29,23 @@ from pyspark.sql.types import StructType
 
 from tradegrain.llm import warc
 from tradegrain.llm.ranges import Slices
+from tradegrain.operators.grouping import task_count
 from tradegrain.operators.joins import lookup
-from tradegrain.scratch import materialize_measuring
+from tradegrain.scratch import materialize, materialize_measuring
 from tradegrain.sources import files
 
 _PLACE = "struct<file: string, offset: long, length: long>"
 _WRITTEN = f"page_id long, url string, digest string, revisit boolean, revisited boolean, record {_PLACE}"
 _MANIFEST = f"first_key string, last_key string, directory {_PLACE}"
 _CAPTURE = f"page_id long, url string, digest string, record {_PLACE}, original {_PLACE}"
-_PAGE = "page_id long, url string, record_type string, refers_to long, payload binary"
+_RECORD = f"url string, original {_PLACE}, revisitor long, page_id long, record_type string, payload binary"
 
 _BATCH_ROWS = 256
 _BATCH_BYTES = 2**22
 
+# About how many compressed bytes one task reads.
+_TASK_BYTES = 2**25
+
 
 @dataclass(frozen=True)
 class ArchiveSettings:
@@ -76,12 +80,14 @@ def write_archive(
 
     Of pages with the same large payload, that with the largest id is the response and the others revisit it.
     Null html is an empty payload, a null URL is filed under the empty one, and a null id is the smallest. Equal ids are
-    ordered by URL, and a repeated row gets the same record again. Other columns are ignored, and an empty table gives
-    an empty archive.
+    ordered by URL, and a repeated row gets the same record again. A very long payload is one record, which a task
+    holds a few times over. Other columns are ignored, and an empty table gives an empty archive.
     """
     spark = pages.sparkSession
     if files.exists(spark, path):
         raise FileExistsError(f"{path} exists; an archive is never overwritten")
+    system, location = files.locate(spark, path)
+    system.mkdirs(location)
     uri = _uri(spark, path)
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     written = _map_rows(_with_originals(pages, settings), partial(_write_records, uri, date, settings), _WRITTEN)
@@ -102,7 +108,8 @@ def write_archive(
 def find_captures(urls: DataFrame, path: str) -> DataFrame:
     """The index entries of all captures whose ``url_key`` is that of any ``url`` in ``urls``, each once.
 
-    ``record`` is where a capture lies, and ``original`` where a revisit's payload does.
+    ``record`` is where a capture lies, and ``original`` where a revisit's payload does. A null URL finds the
+    captures of the empty one. Other columns are ignored, and an empty table or archive gives no entries.
     """
     spark = urls.sparkSession
     manifest = spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
@@ -119,9 +126,28 @@ def find_captures(urls: DataFrame, path: str) -> DataFrame:
 
 
 def read_captures(captures: DataFrame, path: str) -> DataFrame:
-    """Read the found captures: ``page_id``, ``url``, ``record_type``, ``refers_to`` and the full ``payload``."""
-    reader = partial(_read_records, _uri(captures.sparkSession, path))
-    return _map_rows(captures.select("url", "record", "original"), reader, _PAGE)
+    """Read the found captures: ``page_id``, ``url``, ``record_type``, ``refers_to`` and the full ``payload``.
+
+    Records are read in the order in which they are stored, and then so are the originals of the revisits. A capture
+    that is listed twice is returned twice, and no captures give no rows.
+    """
+    uri, captures = _uri(captures.sparkSession, path), materialize(captures.select("url", "original", "record"))
+    captures = captures.withColumn("revisitor", F.lit(None).cast("long"))
+    responses = _read_in_order(captures.where(F.isnull("original")), uri)
+    responses = responses.select("page_id", "url", "record_type", F.col("revisitor").alias("refers_to"), "payload")
+    revisits = captures.where(F.isnotnull("original"))
+    if revisits.isEmpty():
+        return responses
+    onward = _read_in_order(revisits, uri).select("url", "original", F.col("page_id").alias("revisitor"))
+    revisited = _read_in_order(materialize(onward).withColumn("record", F.col("original")), uri)
+    return responses.union(revisited.select("revisitor", "url", F.lit("revisit"), "page_id", "payload"))
+
+
+def _read_in_order(wanted: DataFrame, uri: str) -> DataFrame:
+    """Each task reads a range of neighbouring records. The readers of a much revisited one are divided by URL."""
+    tasks = task_count(wanted.sparkSession, wanted.agg(F.sum("record.length")).first()[0] or 0, _TASK_BYTES)
+    ordered = wanted.repartitionByRange(tasks, "record", F.xxhash64("url", "revisitor")).sortWithinPartitions("record")
+    return _map_rows(ordered, partial(_read_records, uri), _RECORD)
 
 
 def _with_originals(pages: DataFrame, settings: ArchiveSettings) -> DataFrame:
@@ -186,20 +212,13 @@ def _search_index(uri: str, directories: list[dict], requests: Iterator[dict]) -
             yield from zip(captures[bisect_left(keys, key) : bisect_right(keys, key)])
 
 
-def _read_records(uri: str, captures: Iterator[dict]) -> Iterator[tuple]:
+def _read_records(uri: str, wanted: Iterator[dict]) -> Iterator[tuple]:
     store = warc.MemberStore(uri)
-
-    def read(file: str, offset: int, length: int) -> tuple[int | None, str, bytes]:
-        headers, payload = warc.parse_record(store.read(file, offset, length))
-        return int(headers["Page-ID"]) if "Page-ID" in headers else None, headers["WARC-Type"], payload
-
-    read_original = lru_cache(8)(read)
-    for capture in captures:
-        page_id, record_type, payload = read(**capture["record"])
-        refers_to = None
-        if record_type == "revisit":
-            refers_to, _, payload = read_original(**capture["original"])
-        yield page_id, capture["url"], record_type, refers_to, payload
+    while some := list(islice(wanted, 16 * _BATCH_ROWS)):
+        for row, data in zip(some, store.read_all([tuple(row["record"].values()) for row in some])):
+            headers, payload = warc.parse_record(data)
+            page_id = int(headers["Page-ID"]) if "Page-ID" in headers else None
+            yield row["url"], row["original"], row["revisitor"], page_id, headers["WARC-Type"], payload
 
 
 def _map_rows(rows: DataFrame, step: partial, schema: str) -> DataFrame:
@@ -221,5 +240,6 @@ def _map_rows(rows: DataFrame, step: partial, schema: str) -> DataFrame:
 
 
 def _uri(spark: SparkSession, path: str) -> str:
+    """Where an existing folder really lies, since the executors' Python knows nothing of Hadoop's mount tables."""
     system, location = files.locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return system.resolvePath(location).toUri().toASCIIString()

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import base64
+import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import quote
@@ -19,6 +20,10 @@ _GZIP = 16 + zlib.MAX_WBITS
 _END = b"\r\n\r\n"
 _VISIBLE_ASCII = "".join(map(chr, range(0x21, 0x7F)))
 
+# Neighbouring members are fetched in one request of up to this size, if no more than the gap lies between them.
+_REQUEST_BYTES = 2**23
+_GAP_BYTES = 2**16
+
 
 class Record(NamedTuple):
     """The named fields of a record, and the body of the HTTP response in it."""
@@ -91,7 +96,8 @@ class MemberStore:
     """Files of gzip members below a folder that every executor can reach."""
 
     def __init__(self, uri: str):
-        self._system, self._root = FileSystem.from_uri(uri)
+        # Hadoop has schemes of its own for what PyArrow knows as s3.
+        self._system, self._root = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
         self._name, self._file = None, None
 
     @contextmanager
@@ -104,10 +110,28 @@ class MemberStore:
         self._system.move(f"{folder}/.{last}", f"{folder}/{last}")
 
     def read(self, file: str, offset: int, length: int) -> bytes:
-        """One member, by a range read. The latest file stays open."""
+        """One member, by a range read."""
+        return zlib.decompress(self._fetch(file, offset, length), _GZIP)
+
+    def read_all(self, places: Sequence[tuple[str, int, int]]) -> Iterator[bytes]:
+        """The members at some sorted places, each a file, offset and length, in as few requests as is worthwhile."""
+        requests: list[list] = []
+        for file, offset, length in places:
+            name, start, end, members = requests[-1] if requests else (None, 0, 0, [])
+            if file == name and start <= offset <= min(end + _GAP_BYTES, start + _REQUEST_BYTES):
+                requests[-1][2] = max(end, offset + length)
+                members.append((offset - start, length))
+            else:
+                requests.append([file, offset, offset + length, [(0, length)]])
+        for file, start, end, members in requests:
+            data = memoryview(self._fetch(file, start, end - start))
+            yield from (zlib.decompress(data[offset : offset + length], _GZIP) for offset, length in members)
+
+    def _fetch(self, file: str, offset: int, length: int) -> bytes:
+        """The latest file stays open."""
         if file != self._name:
             self._name, self._file = file, self._system.open_input_file(f"{self._root}/{file}")
-        return zlib.decompress(self._file.read_at(length, offset), _GZIP)
+        return self._file.read_at(length, offset)
 
 
 def _record(headers: dict[str, object], block: bytes) -> bytes:
