@@ -2,13 +2,14 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
 the columns that they were given, so further columns pass through untouched whatever their names. An empty table
-stays empty.
+stays empty. No stage shortens a very long text or judges it by a part.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradegrain.llm.corpus import SOURCE_WEIGHTS, read_corpus_table, toxicity_model
@@ -17,7 +18,7 @@ from tradegrain.llm.near_duplicates import drop_near_duplicates
 from tradegrain.llm.packing import pack_documents
 from tradegrain.llm.pii import fit_pii, mask_pii
 from tradegrain.llm.toxicity import drop_toxic
-from tradegrain.scratch import LoopState
+from tradegrain.scratch import LoopState, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +46,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, in the order in which it is stored. A null text is an empty document."""
-    return pack_documents(docs, _stored_order(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    """Pack every row, repeats included, in the order in which it comes. A null text is an empty document."""
+    return pack_documents(_with_position(docs), F.col("position")).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -62,14 +63,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result as Parquet in the shared scratch folder."""
     docs, latest = read_corpus_table(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
-        docs, _ = latest.advance(stage(spark, docs, sf_dir))
+        docs = latest.advance_by(partial(stage, spark, docs, sf_dir))
     return docs
 
 
-def _stored_order(docs: DataFrame) -> Column:
-    """By file and row for a table that is read from Parquet, and by id for any other."""
-    try:
-        docs.select("_metadata.row_index")
-    except AnalysisException:
-        return F.col("doc_id")
-    return F.struct("_metadata.file_name", "_metadata.row_index")
+def _with_position(docs: DataFrame) -> DataFrame:
+    """Spark reads files by size, so a stored table's order is taken from the numbers in their names."""
+    plan = docs._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return materialize(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("position")))
+    file = docs.metadataColumn("_metadata")
+    numbers = [F.regexp_extract(file["file_name"], part, 1).try_cast("long") for part in (r"^part-(\d+)", r"c(\d+)\.")]
+    position = F.struct(F.array(*numbers).alias("part"), file["row_index"].alias("row"))
+    return docs.select("doc_id", "text", position.alias("position"))
