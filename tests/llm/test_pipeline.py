@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.texts import documents, with_clashing_columns, words
+from tradegrain import scratch
 from tradegrain.sources.literals import literal_table
 
 VOCABULARY = words("vocabulary", 500)
@@ -69,7 +70,27 @@ def test_the_mixture_is_packed_with_its_repeats_and_in_its_order(results):
     assert list(pieces[pieces["start"] == 0]["doc_id"]) == list(mixed["doc_id"])
 
 
-def test_an_empty_corpus_stays_empty(spark, tmp_path):
+def packing_order(spark, docs):
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").where("start = 0").orderBy("sequence_id", "offset")
+    return [piece.doc_id for piece in pieces.collect()]
+
+
+def test_the_order_of_the_mixture_survives_without_files_in_between(spark):
+    docs = documents(spark, [(n, text_of(n), "abc"[n % 3]) for n in range(90)], "source string")
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    assert packing_order(spark, mixed) == [row.doc_id for row in mixed.collect()]
+
+
+def test_files_are_packed_in_the_order_of_their_numbers(spark, tmp_path):
+    names = {7: "20000-x-c999", 5: "20000-x-c1000", 3: "100000-x-c000"}
+    for doc_id, name in names.items():
+        pd.DataFrame({"doc_id": [doc_id, doc_id - 1], "text": "x"}).to_parquet(tmp_path / f"part-{name}.parquet")
+    assert packing_order(spark, spark.read.parquet(str(tmp_path)).where("doc_id > 2")) == [7, 6, 5, 4, 3]
+
+
+def test_an_empty_corpus_stays_empty_and_only_the_result_is_left(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda session: str(tmp_path / "scratch"))
     documents(spark, [], "lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
     literal_table(spark, [], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert len(list(tmp_path.glob("scratch/*/table-*"))) == 1
