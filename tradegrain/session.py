@@ -1,4 +1,4 @@
-"""A Spark session with the settings this library prefers. No job's result depends on them."""
+"""A Spark session with the settings this library prefers. Jobs give the same results in any other session."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs that need these two turn them on in any session that has not chosen a value itself.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression doubles the time it takes to declare a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -24,3 +27,9 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tradegrain").config(map={**PREFERRED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def prefer(spark: SparkSession, setting: str) -> None:
+    """Apply one of the preferred settings to a session that was made elsewhere, unless that has its own value."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, PREFERRED_SETTINGS[setting])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradegrain.functions.names import in_snake_case, made_unique
 from tradegrain.operators.columns import snake_case_columns
 from tradegrain.operators.joins import lookup
+from tradegrain.session import prefer
 
 # The declared fields of a record. Measures stay JSON values, because quoted digits are not numbers.
 RECORD_TYPE = """struct<
@@ -31,9 +32,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by ``records`` and by ``reason``, which says why an answer is unusable and is null otherwise.
 
     An answer is usable if its status is 200 and its body is one complete JSON object with a list named ``data``.
-    Of a repeated key the last value counts. Spark has that as a setting of the session only, which is turned on here.
+    Of a repeated key the last value counts, unless the session forbids such keys.
     """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    prefer(responses.sparkSession, "spark.sql.variant.allowDuplicateKeys")
     # Spark stops reading after the first JSON value. Parsing [body, digest] exposes anything that follows it.
     digest = F.crc32("body").cast("string")
     wrapped = F.concat(F.lit("["), "body", F.lit(","), digest, F.lit("]"))
