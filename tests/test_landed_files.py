@@ -78,6 +78,12 @@ def test_a_column_without_any_value_does_not_widen_the_others(spark, tmp_path):
     assert_same_rows(read_batches(spark, str(tmp_path)), [(1, None), (2, 2.5)])
 
 
+def test_an_empty_batch_does_not_widen_the_others(spark, tmp_path):
+    land(tmp_path / "filled", {"kg": 2.5})
+    pq.write_table(pa.table({"kg": pa.array([], pa.string())}), tmp_path / "empty")
+    assert_same_rows(read_batches(spark, str(tmp_path)).where("kg > 1"), [(2.5,)])
+
+
 @pytest.mark.parametrize("kept", [slice(None, -3), slice(None, 2), slice(-20, None)])
 def test_a_batch_that_is_cut_off_is_named(spark, tmp_path, kept):
     land(tmp_path / "whole", RECORD)

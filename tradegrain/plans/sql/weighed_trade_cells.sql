@@ -1,7 +1,8 @@
 -- uses: reconciled_flows, item_correspondence, domestic_flows
 WITH prices AS (SELECT cmd_code, year, trade_value / net_wgt AS price FROM reconciled_flows WHERE net_wgt IS NOT NULL),
 yearly AS (
-    SELECT cmd_code, year, list_sort(list(price))[1 + count(*) // 2] AS price FROM prices GROUP BY ALL HAVING count(*) >= 5
+    SELECT cmd_code, year, list_sort(list(price))[1 + count(*) // 2] AS price FROM prices
+    GROUP BY ALL HAVING count(*) >= 5
 ),
 overall AS (SELECT cmd_code, list_sort(list(price))[1 + count(*) // 2] AS price FROM prices GROUP BY ALL),
 shipments AS (

@@ -30,26 +30,29 @@ def read_batches(
     """
     root = files.qualified(spark, folder)
     groups = group_by_schema(spark, folder, small_file_bytes)
-    scans = [scan for group in groups for scan in _scans(spark, root.toString(), group)]
-    if not scans:
+    parts, scans = [part for group in groups for part in _by_layout(root.toString(), group)], []
+    if not parts:
         raise FileNotFoundError(f"no batch has landed in {folder}")
+    for (schema, paths), options in parts:
+        # Where all files agree, listing their folder is much cheaper than looking each of them up.
+        paths = paths if len(parts) > 1 else [options.get("basePath", folder)]
+        scans.append(spark.read.schema(schema).options(**options).parquet(*map(files.literal_pattern, paths)))
     if delivery:
         scans = [scan.withColumn(delivery, _path_step(root.depth() + 1)) for scan in scans]
     return union_relaxed(list(map(merge_spellings, scans)))
 
 
-def _scans(spark: SparkSession, root: str, group: FileGroup) -> Iterator[DataFrame]:
-    """One scan per layout of partition folders, so that a filter on such a column still skips whole folders."""
+def _by_layout(root: str, group: FileGroup) -> Iterator[tuple[FileGroup, dict]]:
+    """One scan and its options per layout of partition folders, so that a filter on such a column skips folders."""
     layouts = defaultdict(list)
     for path in group.paths:
         folders = _PARTITION_FOLDERS.search(path, len(root))
         names = tuple(partition_columns(folders[0]))
-        layouts[names, path[: folders.start()] if names else None].append(files.literal_pattern(path))
+        layouts[names, path[: folders.start()] if names else None].append(path)
     for (names, base), paths in layouts.items():
         stored = [column for column in group.schema if column.name not in names]
         schema = StructType([*stored, *(StructField(name, StringType()) for name in names)])
-        options = {"basePath": base} if names else {"recursiveFileLookup": True}
-        yield spark.read.schema(schema).options(**options).parquet(*paths)
+        yield FileGroup(schema, paths), {"basePath": base} if names else {"recursiveFileLookup": True}
 
 
 def _path_step(depth: int) -> Column:
