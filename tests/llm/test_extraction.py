@@ -84,6 +84,8 @@ def test_depth_changes_nothing(layout):
         ("<div class='callout'><p>Mind the bark.</p></div>", ["Mind the bark."]),
         ("<ul><li>plain<li><a href=x>a linked item</a></ul>", ["plain", "a linked item"]),
         ("<p><span class='legal'>Section 3</span> says so.</p>", ["Section 3 says so."]),
+        ("<h2><span id='Navigation'>Navigation</span></h2>", ["Navigation"]),
+        ("<pre><span class='comment'># a</span> <span class='comment'># b</span></pre>", ["# a # b"]),
         ("<ins class='ad'>Buy logs.</ins> <span class='advert'><span>Buy</span> more.</span>", []),
         ("<p><a class='sponsored' href=x>Buy logs.</a></p><ins class='ad'><div>Buy more.</div></ins>", []),
         (f"<div id='related-posts'><p>{NOTICE}</p></div><div id='disqus_thread'><p>{NOTICE}</p></div>", []),

@@ -177,7 +177,7 @@ class _BlockReader(HTMLParser):
 
     def _start_wrapper(self, tag: str, values: dict[str, str]) -> None:
         """A block belongs to the element that is open at its last word, so text after a wrapper takes it back."""
-        may_hold_all = values and not self._unseen and self._holder is not self._open[-1]
+        may_hold_all = values and not (self._unseen or self._depths["pre"]) and self._holder is not self._open[-1]
         if may_hold_all and self._stands_out(wrapper := self._element(tag, values, hidden=False)):
             self.end_block()
             self._push(wrapper)

@@ -88,8 +88,8 @@ def marks_article(element: Element) -> bool:
 
 
 def has_telling_name(element: Element) -> bool:
-    """Whether an element's name may say that it is furniture."""
-    return not _TELLING_WORDS.isdisjoint(words(element))
+    """Whether an element's name says that it is furniture, in words that no anchor would use."""
+    return bool(_words_of(*element.names) & _TELLING_WORDS or _words_of(element.id) & FURNITURE_WORDS)
 
 
 def _name_weight(box: Element, opening: Block) -> float:
