@@ -79,7 +79,8 @@ def test_a_language_keeps_its_entries_among_a_hundred_others(spark):
 
 
 def test_a_model_that_is_too_large_to_broadcast_predicts_the_same(spark, model):
-    texts = [None, "", "12", chr(0x301), "zzz", "zzz", *words("new", 40, "abcdefgвгz"), *(text for text, _ in TRAINING)]
+    texts = [None, "", "12", chr(0x301), "zzz", "zzz", *words("new", 40, "abcdefgвгz")]
+    texts += [text for text, _ in TRAINING]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     joined = replace(model, table=None).identify(docs)
     assert joined.columns == [*docs.columns, "language"]

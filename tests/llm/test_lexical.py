@@ -62,8 +62,8 @@ def test_sums_beyond_the_precision_of_doubles_stay_exact():
 def test_odd_rows(spark):
     docs = [(1, None), (2, ""), (3, "?! _"), (None, "Oak, ÉLM"), (4, "oak élm"), (4, "oak élm"), (4, "OAK_ÉLM 7")]
     docs += [(5, "oak\xa0ash \U0001f332"), (6, prose("long", 300_000) + " ash"), (7, "oak ÉLM")]
-    items = [(1, None), (2, "..."), (None, "oak oak OAK"), (3, "Élm"), (3, "Élm"), (3, "ash 7 \U0001f332"), (4, "zzz")]
-    check(spark, [*items, (5, prose("long", 50_000))], docs, 5)
+    items = [(1, None), (2, "..."), (None, "oak oak OAK"), (3, "Élm"), (3, "Élm"), (3, "ash 7 \U0001f332")]
+    check(spark, [*items, (4, "zzz"), (5, prose("long", 50_000))], docs, 5)
 
 
 @pytest.mark.parametrize("items, docs", [([], [(1, "oak")]), ([(1, "oak")], []), ([(1, None)], [(1, None)])])

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, with_clashing_columns
 from tests.support import assert_same_rows, frame, physical_plan
@@ -57,6 +59,18 @@ def test_the_stream_is_in_finish_order_and_every_prefix_is_mixed(mixture):
         assert abs(sent["a"] - sent[None]) <= 40
 
 
+def test_each_document_is_taken_as_often_as_a_plain_fair_queue_serves_it(mixture):
+    rows, queued, sent = mixture.sizes.orderBy(F.xxhash64(F.lit(0), "row")).collect(), [], Counter()
+    for _, (turn, row) in product(range(3), enumerate(rows)):
+        sent[row.source] += row.size
+        queued.append((sent[row.source] / {"B": 5, "a": 2, "b": 1, "é": 5, None: 2}[row.source], turn))
+    left, taken = sum(row.size for row in rows), Counter()
+    for _, turn in sorted(queued):
+        left -= rows[turn].size
+        taken[rows[turn].doc_id] += rows[turn].size * (left >= 0)
+    assert_same_rows(mixture.report().select("doc_id", "taken"), taken.items())
+
+
 def test_reruns_agree_whatever_the_partitions_and_slices(docs, mixture):
     assert_same_rows(mix_sources(docs.repartition(5), (5, 2, 1)).stream, mixture.stream)
 

@@ -79,6 +79,20 @@ def test_reliabilities_are_recovered_without_labels():
     assert found == pytest.approx(true_reliabilities, abs=0.02)
 
 
+def test_the_classifier_is_the_ridge_regression_on_the_soft_labels():
+    chance = np.random.default_rng(2)
+    votes, traits = chance.integers(-1, 2, (60, 3)), chance.integers(0, 2, (60, 4)) + [0, 2, 4, 6]
+    log_odds, importance = np.array([2.0, 1.0, 0.5]), chance.uniform(0.5, 2, 60)
+    labels = (votes > 0).any(axis=1) / (1 + np.exp(-votes @ log_odds))
+    design, centre = np.hstack([votes, np.eye(8)[traits].sum(axis=1)]), np.append(log_odds, np.zeros(8))
+    weights = centre.copy()
+    for _ in range(5000):
+        errors = importance * (1 / (1 + np.exp(-design @ weights)) - labels)
+        weights -= 0.01 * (errors @ design + weights - centre)
+    vote_weights, trait_weights = pii._fit_classifier(votes, traits, importance, log_odds)
+    assert [*vote_weights, *trait_weights[:8]] == pytest.approx(weights, abs=1e-4)
+
+
 def test_personal_data_is_masked_and_the_rest_left_alone(spark, model):
     expected = [*MASKED.items(), *((text, text) for text in [*CLEAN, None, "", ""])]
     docs = with_clashing_columns(documents(spark, [(None, text, text) for text, _ in expected], "original string"))
@@ -106,4 +120,4 @@ def test_the_report_digests_the_base_spans_of_every_document(spark, medium_dir):
         spans = plain_spans(doc.text)
         digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
         expected.append((doc.doc_id, *(sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS), digest))
-    assert_same_rows(jobs.personal_data_report(spark, medium_dir).drop("spans"), expected)
+    assert_same_rows(jobs.personal_data_report(spark, medium_dir).drop("spans", "n_spans"), expected)

@@ -12,19 +12,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tradegrain.session import prefer
+
 # Kernels hold a few dozen bytes for every byte of text, and run fastest while that fits the processor's cache.
 CHUNK_BYTES = 2**18
 
 # What a row counts for beyond its texts, so that rows with little or no text cannot pile up without limit.
 ROW_BYTES = 64
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def limit_batches(spark: SparkSession) -> None:
     """Have Spark send texts to Python a few megabytes at a time, unless the session has chosen a size itself."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, "4m")
+    prefer(spark, "spark.sql.execution.arrow.maxBytesPerBatch")
 
 
 def release_memory() -> None:
