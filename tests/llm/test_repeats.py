@@ -73,8 +73,10 @@ def test_texts_full_of_chance_repeats(spark, length, bucket_bytes):
     assert 0.05 < sum(len(kept) for *_, kept in found) / sum(size for _, size, *_ in found) < 0.95
 
 
-def test_repeats_just_at_the_length_are_found_around_a_very_common_passage(spark):
+@pytest.mark.parametrize("tasks", [repeats.MAX_TASKS, 3], ids=["a task per bucket", "many buckets per task"])
+def test_repeats_just_at_the_length_are_found_around_a_very_common_passage(spark, monkeypatch, tasks):
     """Only the right pair of opening and ending makes the passage a repeat, and all of it spans many buckets."""
+    monkeypatch.setattr(repeats, "MAX_TASKS", tasks)
     chance, passage = random.Random(3), prose("passage", 100)[:392]
     ends = [["".join(chance.choices("xy", k=chance.randint(3, 7))) for _ in "ab"] for _ in range(150)]
     rows = [(n, f"{prose(n, 5)}{left}{passage}{right}{prose(-n, 5)}") for n, (left, right) in enumerate(ends)]

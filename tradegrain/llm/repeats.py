@@ -13,7 +13,7 @@ are compared across the boundaries. Matches are always decided on the bytes them
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -29,9 +29,12 @@ from tradegrain.operators.grouping import task_count
 from tradegrain.operators.joins import lookup
 from tradegrain.scratch import LoopState, materialize_measuring
 
-# About how many bytes of suffixes one task sorts. It needs some ten times as much memory.
+# About how many bytes of suffixes are sorted at once. That takes some ten times as much memory.
 BUCKET_BYTES = 2**24
 
+# This bounds the sample from which the splitters are drawn. Beyond it, a task takes several buckets in turn.
+MAX_TASKS = 5000
+
 # The search for anchors walks through texts of any length in overlapping windows of this size.
 WINDOW_BYTES = 2**17
 
@@ -96,9 +99,11 @@ def _matches(suffixes: DataFrame, size: int, length: int, bucket_bytes: int) ->
     columns, found = ["row", "position", "echo", "ahead_match", "behind_match"], []
     for lead, other in (("ahead", "behind"), ("behind", "ahead")):
         count = task_count(suffixes.sparkSession, size, bucket_bytes)
-        buckets = suffixes.repartitionByRange(count, lead, F.xxhash64("row", "position"))
-        schema = f"{_SUFFIXES}, {lead}_match int, {other}_match int"
-        judged = buckets.mapInArrow(partial(_sort_bucket, length, lead, other), schema)
+        buckets = suffixes.repartitionByRange(min(count, MAX_TASKS), lead, F.xxhash64("row", "position"))
+        sort = partial(_sort_bucket, length, lead, other)
+        if count > MAX_TASKS:
+            buckets, sort = buckets.sortWithinPartitions(lead), partial(_bucket_by_bucket, sort, bucket_bytes)
+        judged = buckets.mapInArrow(sort, f"{_SUFFIXES}, {lead}_match int, {other}_match int")
         judged, left = materialize_measuring(judged, size=F.sum(F.length("ahead") + F.length("behind")))
         found.append(judged.where("ahead_match > 0").select(*columns))
         suffixes, size = judged.where(F.isnotnull(lead)).drop("ahead_match", "behind_match"), left["size"] or 0
@@ -144,6 +149,11 @@ def _cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
+def _bucket_by_bucket(sort: Callable, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for bucket in chunks(batches, "ahead", "behind", size=size):
+        yield from sort([bucket])
+
+
 def _sort_bucket(length: int, lead: str, other: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The suffixes with a match in this bucket or a part on its boundary. Only such parts keep their bytes."""
     if not (batches := list(batches)):
