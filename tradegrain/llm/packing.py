@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradegrain.functions.hashing import unit_hash
-from tradegrain.llm.batches import ROW_BYTES, binary_array, chunks, limit_batches, ragged, release_memory
+from tradegrain.llm.batches import ROW_BYTES, binary_array, byte_runs, chunks, limit_batches, ragged, release_memory
 from tradegrain.llm.ranges import Slices
 from tradegrain.llm.tokens import Encoder, read_vocabulary
 from tradegrain.scratch import materialize_measuring
@@ -31,6 +31,9 @@ PIECES = (
     "sequence_tokens long, ids binary"
 )
 
+# Every call of the encoder goes over all the words that it knows, so it is given several runs' bytes at a time.
+_ENCODED_AT_ONCE = 2**22
+
 
 @dataclass(frozen=True)
 class PackingSettings:
@@ -102,9 +105,10 @@ def _pack_slice(
     vocabulary: str, settings: PackingSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder, sequences = Encoder(vocabulary), 0
-    for run in _runs(batches, settings.run_bytes):
-        ids, offsets = encoder.encode(run["text"])
-        release_memory()
+    encoded = (_with_ids(encoder, chunk) for chunk in chunks(batches, "text", size=_ENCODED_AT_ONCE))
+    for run in _runs(encoded, settings.run_bytes):
+        id_bytes, offsets = byte_runs(run["ids"])
+        ids, offsets = id_bytes.view("<u4"), offsets // 4
         sentence_ends = encoder.sentence_ends(ids)
         owners = np.searchsorted(offsets, sentence_ends, side="right") - 1
         ids = np.insert(ids, offsets[1:], settings.separator_id)
@@ -130,6 +134,12 @@ def _pack_slice(
         sequences += len(cuts) - 1
 
 
+def _with_ids(encoder: Encoder, rows: pa.RecordBatch) -> pa.RecordBatch:
+    ids = binary_array(*encoder.encode(rows["text"]))
+    release_memory()
+    return rows.append_column("ids", ids)
+
+
 def _runs(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
     """A run ends after the last of the equal rows that are ``closing``, and whenever it has grown too long."""
 
