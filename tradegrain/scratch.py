@@ -9,7 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from threading import get_ident
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,11 +18,9 @@ from tradegrain.sources import files
 
 Measured = tuple[DataFrame, dict[str, Any]]
 
-# The tables that this process has written, each under a new random name. Nothing else is ever removed.
-_WRITTEN: list[str] = []
-
-# Those of them that belong to the step which the current thread is taking.
-_WRITTEN_IN_STEP: ContextVar[list[str]] = ContextVar("written_in_step")
+# The tables that this process has written, each under a new random name, and by which thread.
+# Nothing else is ever removed.
+_WRITTEN: list[tuple[str, int]] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,8 +65,7 @@ class LoopState:
         if aggregates:
             rows = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
         previous, self._path = self._path, scratch_path(spark, "table")
-        _WRITTEN.append(self._path)
-        _WRITTEN_IN_STEP.get([]).append(self._path)
+        _WRITTEN.append((self._path, get_ident()))
         rows.write.parquet(self._path)
         if previous:
             _remove(spark, previous)
@@ -76,11 +73,8 @@ class LoopState:
 
     def advance_by(self, step: Callable[[], DataFrame]) -> DataFrame:
         """Make what ``step`` returns the next state, and remove the tables that it wrote on the way there."""
-        outer = _WRITTEN_IN_STEP.set(by_products := [])
-        try:
-            rows = step()
-        finally:
-            _WRITTEN_IN_STEP.reset(outer)
+        first, rows = len(_WRITTEN), step()
+        by_products = [path for path, thread in _WRITTEN[first:] if thread == get_ident()]
         state, _ = self.advance(rows)
         for path in by_products:
             _remove(rows.sparkSession, path)
@@ -101,7 +95,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         while len(_WRITTEN) > first:
-            _remove(spark, _WRITTEN.pop())
+            _remove(spark, _WRITTEN.pop()[0])
 
 
 def _remove(spark: SparkSession, written: str) -> None:
