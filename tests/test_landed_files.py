@@ -168,7 +168,8 @@ def test_a_json_field_counts_wherever_it_occurs_even_as_null(spark, tmp_path):
 
 @pytest.mark.parametrize("indent", [None, 2], ids=["one line", "laid out"])
 def test_json_may_hold_records_lists_or_saved_answers(spark, tmp_path, indent):
-    values = [RECORD, [RECORD, None, RECORD | {"freqCode": "M"}], {"count": 2, "data": [RECORD, RECORD]}]
+    values = [RECORD | {"data": []}, [RECORD, None, RECORD | {"freqCode": "M"}]]
+    values += [{"count": 2, "data": [RECORD, RECORD]}, {"count": 0, "data": None}]
     (tmp_path / "trade_reports.json").mkdir()
     for number, value in enumerate(values):
         text = f"\n{json.dumps(value, indent=indent)}\r\n\n"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ _PADDING = " \t\r\n\ufeff"
 _SEPARATORS = "[^a-z0-9]"
 
 
-def read_json_records(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
+def read_json_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The fields that resemble one of ``columns`` and occur in any record, as text and under their own names.
 
     A line holds a record, a list of records, or a saved answer with such a list named ``data``. Files that are laid out
@@ -24,16 +24,19 @@ def read_json_records(spark: SparkSession, path: str, columns: Iterable[str]) ->
 
     Finding the names takes one pass, in which each task passes on only its distinct ones.
     """
-    records, columns = _records(spark, path), list(columns)
-    wanted = [re.sub(_SEPARATORS, "", column.lower()) for column in columns]
-    resembles = F.regexp_replace(F.lower("name"), _SEPARATORS, "").isin(wanted)
+    records, resembles = _records(spark, path, columns), _resembles(F.col("name"), columns)
     names = records.select(F.explode_outer(F.map_keys("record")).alias("name")).distinct()
     found, count = names.agg(F.collect_list(F.when(resembles, F.col("name"))), F.count("*")).first()
     found = sorted(found) if count else columns
     return records.select(*[F.try_element_at("record", F.lit(name)) for name in found]).toDF(*found)
 
 
-def _records(spark: SparkSession, path: str) -> DataFrame:
+def _resembles(name: Column, columns: Sequence[str]) -> Column:
+    wanted = [re.sub(_SEPARATORS, "", column.lower()) for column in columns]
+    return F.regexp_replace(F.lower(name), _SEPARATORS, "").isin(wanted)
+
+
+def _records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     def lists(whole_files: bool) -> DataFrame:
         text = F.btrim("value", F.lit(_PADDING))
         as_list = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
@@ -45,6 +48,6 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
 
     first_line = lists(whole_files=False).select(F.json_array_length("list")).first()
     objects = lists(whole_files=first_line == (None,)).select(F.explode(parsed("list")).alias("object"))
-    data = F.try_element_at("object", F.lit("data"))
-    unwrapped = F.when(data.startswith("["), parsed(data)).otherwise(F.array("object"))
+    is_record = ~F.map_contains_key("object", "data") | F.exists(F.map_keys("object"), lambda n: _resembles(n, columns))
+    unwrapped = F.when(is_record, F.array("object")).otherwise(parsed(F.col("object")["data"]))
     return objects.select(F.explode(unwrapped).alias("record")).where(F.isnotnull("record"))

@@ -54,7 +54,7 @@ def read_table(
             return rows
         rows = spark.read.parquet(path)
     elif path.endswith(".json"):
-        rows = read_json_records(spark, path, dict.fromkeys([*schema.names, *required, *ANNUAL_GOODS]))
+        rows = read_json_records(spark, path, [*schema.names, *required, *ANNUAL_GOODS])
     elif path.endswith(".csv"):
         rows = read_csv_as_text(spark, path, ",", csv_line_breaks)
         rows = rows if len(rows.columns) > 1 else read_csv_as_text(spark, path, ";", csv_line_breaks)
