@@ -126,7 +126,7 @@ def fit_languages(
     entries, found = materialize_measuring(entries, rows=F.count("*"), languages=F.collect_set("lang"))
     languages, table = tuple(sorted(found["languages"])), None
     if found["rows"] <= broadcast_entries:
-        table = docs.sparkSession.sparkContext.broadcast(_gain_table(entries.toArrow(), languages))
+        table = docs.sparkSession.sparkContext.broadcast(tuple(_gain_table(entries.toArrow(), languages)))
     return LanguageModel(languages, max_ngram, entries, table)
 
 
@@ -146,7 +146,8 @@ def _predict(table: Broadcast, languages: tuple[str, ...], max_ngram: int, texts
         totals, lengths = np.zeros((len(languages), len(legible))), np.zeros(len(legible))
         for rows, words in words_in_pieces([texts[row] for row in legible], is_letter):
             (first, kinds), owners = distinct(words.hashes()), words.owners()
-            for total, gains in zip(totals, _word_gains(table.value, len(languages), max_ngram, words, first).T):
+            by_word = _word_gains(GainTable(*table.value), len(languages), max_ngram, words, first)
+            for total, gains in zip(totals, by_word.T):
                 total[rows] += np.bincount(owners, gains[kinds], len(rows))
             lengths[rows] += words.counts
         # Words are far from independent, so confidence grows only with the square root of their number.

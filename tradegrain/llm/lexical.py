@@ -131,7 +131,7 @@ def _rank_block(items: DataFrame, docs: DataFrame, k: int, settings: SearchSetti
     for first in range(0, len(block), settings.tile_items):
         own = slice(*np.searchsorted(rows, [first, first + settings.tile_items]))
         tiles = weight_tiles(rows[own] - first, terms[own], weights[terms[own]], settings.tile_terms)
-        groups.append((block["item"].slice(first, settings.tile_items).to_numpy(), tiles))
+        groups.append((block["item"].slice(first, settings.tile_items).to_numpy(), list(map(tuple, tiles))))
     item_tiles = context.broadcast(groups)
 
     stretched = F.col("length").cast("decimal(19,0)") * (settings.length_percent * corpus["documents"])
@@ -176,14 +176,15 @@ def _count_terms(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> It
 def _best_of_task(
     item_tiles: Broadcast, k: int, settings: SearchSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    leaders = [_Leaders(items, k) for items, _ in item_tiles.value]
+    groups = [(items, [WeightTile(*tile) for tile in tiles]) for items, tiles in item_tiles.value]
+    leaders = [_Leaders(items, k) for items, _ in groups]
     for batch in batches:
         for first in range(0, len(batch), settings.tile_documents):
             some = batch.slice(first, settings.tile_documents)
             documents = np.repeat(np.arange(len(some)), some["terms"].value_lengths().to_numpy())
             terms, counts = (some[name].flatten().to_numpy().astype(np.int64) for name in ("terms", "counts"))
             impacts = 1000 * IMPACT_SCALE * counts // (1000 * counts + some["damping"].to_numpy()[documents])
-            for best, (items, tiles) in zip(leaders, item_tiles.value):
+            for best, (items, tiles) in zip(leaders, groups):
                 best.offer(tile_scores(tiles, documents, terms, impacts, (len(items), len(some))), some["doc_id"])
     yield from (best.result() for best in leaders)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Mapping
-from functools import lru_cache
 
 from tradegrain.llm.html_blocks import HEADINGS, Block, Element, Page
 
@@ -150,7 +149,8 @@ def _misnamed(page: Page, named: set[Element], certain: set[Element]) -> set[Ele
     return named.intersection(best.lineage()) if prose[best] >= prose[None] + BYLINE else set()
 
 
-@lru_cache(4096)
 def _words_of(*names: str) -> frozenset[str]:
+    if not any(names):
+        return frozenset()
     joined = " ".join(name for name in names if not _DESCRIPTIVE.match(name))
     return frozenset(word.lower() for word in _NAME_BREAK.split(joined) if word)
