@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradegrain.llm.anchors import GRAM_BYTES, find_anchors
@@ -63,7 +63,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BU
     row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("content"))
     texts = docs.select(row.alias("row"), text.alias("text"))
     matches = _matches(*_suffixes(texts, min_bytes), min_bytes, bucket_bytes)
-    span = F.array(F.col("position") - F.col("behind_match"), F.col("position") + F.col("ahead_match") + F.col("echo"))
+    start, end = F.col("position") - F.col("behind_match"), F.col("position") + F.col("ahead_match") + F.col("echo")
+    span = F.shiftleft(start.cast("long"), 32) + end
     covered = texts.join(lookup(matches.groupBy("row").agg(F.collect_set(span).alias("spans"))), "row", "left")
     cut = F.arrow_udf(_cut_spans, "spans array<struct<start: long, end: long>>, kept binary")
     touched = F.isnotnull("spans")
@@ -207,15 +208,15 @@ def _boundary_parts(leads: pa.Array, others: pa.Array, leading: SortedStrings, l
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     merged, kept = [], []
     for text, overlapping in zip(texts, spans):
-        starts, ends = _merged(overlapping.values.flatten().to_numpy()) if overlapping.is_valid else ([], [])
+        starts, ends = _merged(overlapping.values.to_numpy()) if overlapping.is_valid else ([], [])
         text = text.as_py() or b""
         merged.append(list(zip(starts, ends)))
         kept.append(b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)])))
     return pa.StructArray.from_arrays([pa.array(merged, _SPANS), pa.array(kept, pa.binary())], ["spans", "kept"])
 
 
-def _merged(edges: np.ndarray) -> tuple[list[int], list[int]]:
-    """The starts and ends of the union of spans that are given as start, end, start, end and so on."""
-    starts, ends = np.sort(edges[::2]), np.sort(edges[1::2])
+def _merged(spans: np.ndarray) -> tuple[list[int], list[int]]:
+    """The starts and ends of the union of spans, each of which has its start in the upper 32 bits."""
+    starts, ends = np.sort(spans >> 32), np.sort(spans & 0xFFFFFFFF)
     apart = starts[1:] > ends[:-1]
     return starts[np.append(True, apart)].tolist(), ends[np.append(apart, True)].tolist()
