@@ -39,6 +39,7 @@ MAX_TASKS = 5000
 WINDOW_BYTES = 2**17
 
 _SUFFIXES_PER_BATCH = 4096
+_REMEMBERED_ROWS = 2**16
 
 _ROW = "row struct<doc_id: long, content: long>"
 _ANCHORS = f"{_ROW}, position int, behind int, ahead int, echo int, core long"
@@ -128,6 +129,8 @@ def _anchor_texts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def _cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     copies: Counter[tuple] = Counter()
     for chunk in chunks(batches, "text", size=2**20):
+        if len(copies) > _REMEMBERED_ROWS:
+            copies.clear()
         # Two copies of a repeated row show all that any number of them could.
         needed = []
         for row in chunk["row"].to_pylist():
