@@ -19,11 +19,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tradegrain.llm.batches import map_texts
-from tradegrain.llm.words import RunHasher, is_repeated, scramble, spaced_words
+from tradegrain.llm.words import RunHasher, find, scramble, spaced_words
 
 # Up to this many positions are inserted into a class one by one; more are merged with it in one sweep.
 _FEW_POSITIONS = 64
 
+_HASHES_AT_ONCE = 2**16
+
 
 def periodic_runs(text: Column | str, min_words: int = 24, min_repeats: int = 3) -> Column:
     """A struct of a whole text's ``runs`` (``start``, ``length``, ``period``, in words) and the text ``collapsed``.
@@ -136,12 +138,22 @@ def _recurring(symbols: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
     Other suffixes have no LCP of that size and would stay alone, so they need not be sorted.
     """
-    starts = np.arange(len(symbols) - size + 1)
-    starts = starts[is_repeated(RunHasher(scramble(symbols.view(np.uint64)))(starts, starts + size))]
+    starts = _repeated_starts(symbols.view(np.uint64), size)
     covered = _covered(starts, starts + size, len(symbols) + 1)
     places = np.flatnonzero(covered | np.roll(covered, 1))
     return places, np.where(covered[places], np.append(symbols, 0)[places], ~places)
 
 
+def _repeated_starts(symbols: np.ndarray, size: int) -> np.ndarray:
+    """Hashes may name too many, which costs time but changes no result."""
+    hashes = np.empty(max(len(symbols) - size + 1, 0), np.uint64)
+    for first in range(0, len(hashes), _HASHES_AT_ONCE):
+        stretch = scramble(symbols[first : first + _HASHES_AT_ONCE + size - 1])
+        starts = np.arange(len(stretch) - size + 1)
+        hashes[first : first + len(starts)] = RunHasher(stretch)(starts, starts + size)
+    ordered = np.sort(hashes)
+    return np.flatnonzero(find(hashes, ordered[1:][ordered[1:] == ordered[:-1]])[1])
+
+
 def _covered(starts: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=count + 1) - np.bincount(ends, minlength=count + 1))[:-1] > 0
