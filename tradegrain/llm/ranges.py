@@ -91,9 +91,10 @@ def with_running_totals(
     """
     key = F.struct(*per, *order)
     slices = Slices.of(rows, key, F.lit(1), slice_rows, row_count)
-    sliced = rows.withColumn("_part", F.struct(*per, slices.number(key).alias("_slice")))
-    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = sliced.withColumns({name: F.sum(value).over(within) for name, value in totals.items()})
+    sliced = rows.withColumn("_slice", slices.number(key)).withColumn("_part", F.struct(*per, "_slice"))
+    within = Window.partitionBy("_slice", *per).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    dealt = sliced.repartitionById(slices.count, "_slice")
+    summed = dealt.withColumns({name: F.sum(value).over(within) for name, value in totals.items()}).drop("_slice")
     if slices.count == 1:
         return summed.drop("_part")
 
