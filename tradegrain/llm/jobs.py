@@ -93,6 +93,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_PATTERNS],
         F.sha2(joined(of_kinds(*BASE_PATTERNS)), 256).alias("base_sha256"),
         joined(F.col("found")).alias("spans"),
+        F.size("found").cast("long").alias("n_spans"),
     )
 
 
