@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, frame
 from tradegrain.llm import jobs, tokens
 from tradegrain.llm.packing import PackingSettings, cheapest_cuts, pack_documents
 
-AWKWARD = [*" \n\t\r\x1c\x85\xa0 　'.1aé語…\U0001f332\0", "  ", "the", "'ll", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x1c\x85\xa0 　'.1aé語…\U0001f332\0", "  ", "the", "'ll", "<|endoftext|>", ",", "!", "Z"]
 
 
 @pytest.fixture(scope="module")

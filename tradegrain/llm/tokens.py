@@ -9,9 +9,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tradegrain.llm.batches import binary_array, byte_runs, offsets_of, release_memory
+from tradegrain.llm.batches import binary_array, byte_runs, offsets_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -33,6 +34,7 @@ def read_vocabulary(path: str | None = None) -> str:
     splitter = parts["pre_tokenizer"] or {}
     by_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     spanning = any(t["lstrip"] or t["rstrip"] or t["content"].split() != [t["content"]] for t in parts["added_tokens"])
+    spanning |= any(_may_cut_before(np.frombuffer(t["content"].encode(), "u1")).any() for t in parts["added_tokens"])
     if not by_words or splitter["add_prefix_space"] or parts["normalizer"] or spanning:
         raise ValueError("the tokenizer must be a byte-level BPE that splits before white space and alters no text")
     return definition
@@ -41,8 +43,8 @@ def read_vocabulary(path: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts.
 
-    A byte-level BPE never merges a visible character with white space that follows it. Texts are cut at such places,
-    and since most of the resulting words recur, few of them have to be encoded.
+    A byte-level BPE never merges a visible character with white space that follows it, or a letter with punctuation.
+    Texts are cut at such places, and since most of the resulting words recur, few of them have to be encoded.
     """
 
     def __init__(self, definition: str):
@@ -67,12 +69,8 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         if len(self._words) > CACHE_WORDS or self._words.nbytes > 32 * CACHE_WORDS:
             self._words = self._word_ids = pa.array([], pa.binary())
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
-        self._words = numbered.dictionary
-        release_memory()
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(self._words[known:])])
-        id_bytes, word_offsets = byte_runs(self._word_ids.take(numbered.indices[known:]))
+        numbered = binary_array(data, cuts).dictionary_encode()
+        id_bytes, word_offsets = byte_runs(self._ids_of(numbered.dictionary).take(numbered.indices))
         return id_bytes.view("<u4"), word_offsets[np.searchsorted(cuts, text_offsets)] // 4
 
     def sentence_ends(self, ids: np.ndarray) -> np.ndarray:
@@ -80,6 +78,16 @@ class Encoder:
         marks = np.flatnonzero((self._is_stop | self._is_break)[ids[:-1]])
         return marks[self._is_break[ids[marks]] | self._opens_with_space[ids[marks + 1]]] + 1
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of some distinct words. The known words are looked up among these, which are far fewer."""
+        found, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new)])
+        return self._word_ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids as bytes. Words are joined for the tokenizer wherever it will part them again."""
         data, offsets = byte_runs(words)
@@ -92,11 +100,13 @@ class Encoder:
 
 
 def _may_cut_before(data: np.ndarray) -> np.ndarray:
-    """For each byte of UTF-8, whether it is a space or line feed after a character that is surely visible.
+    """For each byte of UTF-8: is it a space or line feed after a surely visible character, or a mark after a letter?
 
     All white space beyond ASCII has two bytes and starts with C2, or has three and starts with E1, E2 or E3.
     """
     padded = np.concatenate([np.zeros(3, np.uint8), data])
     third_last, second_last, last = padded[:-3], padded[1:-2], padded[2:-1]
     visible = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
-    return visible & ((data == 0x20) | (data == 0x0A))
+    letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
+    mark = ((data >= ord("!")) & (data <= ord(","))) | (data == ord("."))
+    return (visible & ((data == 0x20) | (data == 0x0A))) | (letter & mark)
