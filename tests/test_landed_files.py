@@ -127,6 +127,13 @@ def test_the_configuration_can_require_further_columns(spark, tmp_path, suffix):
         records.clean_trade(spark, str(tmp_path), StudyConfig(kept_columns=(*COLUMNS, "cmdDesc")))
 
 
+def test_a_file_without_any_bytes_is_not_asked_for_its_columns(spark, tmp_path):
+    land(tmp_path / "trade_reports.parquet" / "5", dict(zip(COLUMNS, ROW)))
+    for name in "012346789":
+        (tmp_path / "trade_reports.parquet" / name).touch()
+    assert_same_rows(steps.scan_parquet(spark, str(tmp_path)).select(*COLUMNS), [ROW])
+
+
 def test_csv_files_with_other_headers_are_not_read_by_position(spark, tmp_path):
     land(tmp_path / "trade_reports.csv" / "first.csv", RECORD)
     land(tmp_path / "trade_reports.csv" / "second.csv", without(RECORD, "netWgt") | {"netWgt": 1.5})

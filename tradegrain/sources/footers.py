@@ -62,14 +62,17 @@ def group_by_schema(spark: SparkSession, folder: str, small_file_bytes: int = SM
 def require_stored_columns(scan: DataFrame, required: Sequence[str]) -> None:
     """Check a scan that was given its schema, under which Spark would fill absent columns with nulls.
 
-    Like Spark's own inference this trusts the first file, but it starts no job. A scan without files passes.
+    Like Spark's own inference this trusts the first file, but it starts no job. A scan without any bytes passes.
     """
-    spark, uri = scan.sparkSession, next(iter(scan._jdf.inputFiles()), None)
-    if uri:
-        _, location = files.locate(spark, unquote(uri))
-        footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(files.settings(spark), location)
-        stored = [column.getName() for column in footer.getFileMetaData().getSchema().getFields().toArray()]
-        require_columns([name.lower() for name in stored + partition_columns(uri)], required, unquote(uri))
+    spark = scan.sparkSession
+    for path in map(unquote, scan._jdf.inputFiles()):
+        system, location = files.locate(spark, path)
+        if (status := system.getFileStatus(location)).getLen():
+            reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+            columns = reader.readFooter(files.settings(spark), status).getFileMetaData().getSchema()
+            stored = [*map(columns.getFieldName, range(columns.getFieldCount())), *partition_columns(path)]
+            require_columns([name.lower() for name in stored], required, path)
+            break
 
 
 def partition_columns(path: str) -> list[str]:
