@@ -50,9 +50,9 @@ class History:
         stored = replace(self._table, spark=batch.sparkSession).read(before)
         if len(listed) > MAX_LANES:
             return stored.where(_one_of("slot", places.agg(F.sort_array(F.collect_set("slot"))).first()[0]))
-        for column in places.columns:
-            stored = stored.where(_one_of(column, sorted({place[column] for place in listed})))
-        return stored
+        slots, lanes = (_one_of(column, sorted({place[column] for place in listed})) for column in places.columns)
+        # Files that were stored without lanes are read whole.
+        return stored.where(slots).where(f"lane IS NULL OR {lanes}")
 
     def remember(self, touched: DataFrame, number: int) -> None:
         """Store the records that ``with_earlier`` found to be new."""
