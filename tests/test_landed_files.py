@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, physical_plan
 from tradegrain import DEFAULT_CONFIG, StudyConfig
 from tradegrain.operators.columns import MissingColumnsError
 from tradegrain.plans import records, steps, streams
 from tradegrain.sources.batches import read_batches
+from tradegrain.sources.declared import read_declared
 from tradegrain.sources.footers import SMALL_FILE_BYTES
 from tradegrain.sources.tables import read_extract, read_landed_reports, read_table
 
@@ -134,6 +137,59 @@ def test_a_file_without_any_bytes_is_not_asked_for_its_columns(spark, tmp_path):
     assert_same_rows(steps.scan_parquet(spark, str(tmp_path)).select(*COLUMNS), [ROW])
 
 
+@pytest.mark.parametrize(
+    ("kind", "value"),
+    [
+        ("string", "\U0010ffff"),
+        ("double", float("nan")),
+        ("bigint", 1 - 2**63),
+        ("boolean", False),
+        ("timestamp", datetime(2020, 1, 1, tzinfo=timezone.utc)),
+        ("array<string>", ["a"]),
+    ],
+)
+def test_a_column_of_any_type_is_absent_only_where_it_is_not_stored(spark, tmp_path, mounted, kind, value):
+    schema, stored = StructType.fromDDL(f"id bigint, other {kind}"), pa.table({"id": [1, 2], "other": [value, None]})
+    for number in range(2):
+        pq.write_table(stored.slice(number, 1), tmp_path / str(number))
+    assert read_declared(spark, [mounted], schema, schema.names).count() == 2
+    land(tmp_path / "100% + late", {"id": 3})
+    paths = [f"{mounted}/{name}" for name in ("0", "1", "100% + late")]
+    with pytest.raises(MissingColumnsError, match=r"100% \+ late lacks the columns \['other'\]"):
+        read_declared(spark, paths, schema, schema.names)
+
+
+@pytest.mark.parametrize("incomplete", ["2012", "2013"])
+def test_every_file_of_a_table_must_have_the_columns(spark, tmp_path, incomplete):
+    for period in ("2012", "2013"):
+        record = without(dict(zip(COLUMNS, ROW)), "period", *["primary_value"] * (period == incomplete))
+        land(tmp_path / "trade_reports.parquet" / f"period={period}" / "part", record)
+    with pytest.raises(MissingColumnsError, match=rf"{incomplete}/part lacks the columns \['primary_value'\]"):
+        steps.scan_parquet(spark, str(tmp_path))
+
+
+def test_checking_complete_files_reads_only_their_footers(spark, tmp_path):
+    for name in "abc":
+        land(path := tmp_path / "trade_reports.parquet" / name, dict(zip(COLUMNS, ROW)))
+        # The pages are wiped for the test; only the first four bytes and the footer stay.
+        whole, tail = path.read_bytes(), pq.read_metadata(path).serialized_size + 8
+        path.write_bytes(whole[:4].ljust(len(whole) - tail, b"\0") + whole[-tail:])
+    reports = steps.scan_parquet(spark, str(tmp_path))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        reports.collect()
+
+
+@any_file_size
+@pytest.mark.parametrize("incomplete", ["a", "z"])
+def test_a_required_column_must_be_in_every_batch_in_some_spelling(spark, tmp_path, limit, incomplete):
+    land(tmp_path / "m", RECORD)
+    land(tmp_path / "n", without(RECORD, "netWgt") | {"Net Wgt": 1.5})
+    assert read_batches(spark, str(tmp_path), None, limit, COLUMNS).where("net_wgt = 1.5").count() == 2
+    land(tmp_path / incomplete, without(RECORD, "netWgt"))
+    with pytest.raises(MissingColumnsError, match=rf"/{incomplete} lacks the columns \['net_wgt'\]"):
+        read_batches(spark, str(tmp_path), None, limit, COLUMNS)
+
+
 def test_csv_files_with_other_headers_are_not_read_by_position(spark, tmp_path):
     land(tmp_path / "trade_reports.csv" / "first.csv", RECORD)
     land(tmp_path / "trade_reports.csv" / "second.csv", without(RECORD, "netWgt") | {"netWgt": 1.5})
@@ -147,6 +203,21 @@ def test_a_stream_does_not_start_on_an_inbox_that_lacks_a_column(spark, tmp_path
         streams.stream_clean_trade(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("incomplete", ["monday", "tuesday"])
+def test_one_incomplete_delivery_holds_a_stream_back(spark, tmp_path, incomplete):
+    for day in ("monday", "tuesday"):
+        record = without(dict(zip(COLUMNS, ROW)), *["net_wgt"] * (day == incomplete))
+        land(tmp_path / "trade_reports.inbox" / day / "part", record)
+    with pytest.raises(MissingColumnsError, match=f"{incomplete}/part lacks"):
+        streams.stream_clean_trade(spark, str(tmp_path))
+
+
+def test_folders_in_an_inbox_supply_no_column(spark, tmp_path):
+    land(tmp_path / "trade_reports.inbox" / "period=2013" / "part", without(dict(zip(COLUMNS, ROW)), "period"))
+    with pytest.raises(MissingColumnsError, match=r"\['period'\]"):
+        streams.stream_clean_trade(spark, str(tmp_path))
+
+
 def test_a_stored_extract_must_have_the_required_columns(spark, tmp_path, mounted):
     land(tmp_path / "extract.parquet.gzip" / "period=2013" / "part", {"note": "x"} | without(RECORD, "period"))
     assert_same_rows(read_extract(spark, f"{mounted}/extract.parquet.gzip", COLUMNS), [(*ROW, "x")])

@@ -11,13 +11,14 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tradegrain.config import DEFAULT_CONFIG, StudyConfig
 from tradegrain.operators.columns import keep_columns
 from tradegrain.plans.study import Study
 from tradegrain.scratch import materialize
 from tradegrain.sources import files
-from tradegrain.sources.footers import require_stored_columns
+from tradegrain.sources.declared import read_declared
 from tradegrain.sources.schemas import SCHEMAS
 from tradegrain.streaming import reports, revisions
 from tradegrain.streaming.backfill import Backfill
@@ -87,8 +88,8 @@ def _follow(
     spark, folder = study.spark, study.output(name)
     inbox = f"{study.data_dir}/{table}.inbox"
     if files.exists(spark, inbox):
-        landed = spark.read.schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
-        require_stored_columns(landed, columns or landed.columns)
+        schema = StructType.fromDDL(SCHEMAS[table])
+        read_declared(spark, [inbox], schema, columns or schema.names, recursiveFileLookup=True)
         return job(read_inbox(spark, inbox, table), folder)
     history, inbox = study.table(table), f"{folder}/backfill"
     backfill = Backfill(keep_columns(history, [*columns, "landed_at"]) if columns else history)

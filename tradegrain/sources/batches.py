@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tradegrain.functions.names import snake_case
 from tradegrain.operators.columns import merge_spellings, union_relaxed
 from tradegrain.sources import files
+from tradegrain.sources.declared import read_declared
 from tradegrain.sources.footers import SMALL_FILE_BYTES, FileGroup, group_by_schema, partition_columns
 
 # The folders named column=value that lie directly above a file.
@@ -19,14 +21,18 @@ _PARTITION_FOLDERS = re.compile(r"(/[^/=]+=[^/]+)*(?=/[^/]*$)|$")
 
 
 def read_batches(
-    spark: SparkSession, folder: str, delivery: str | None = None, small_file_bytes: int = SMALL_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    delivery: str | None = None,
+    small_file_bytes: int = SMALL_FILE_BYTES,
+    required: Sequence[str] = (),
 ) -> DataFrame:
     """All files at or below ``folder`` as one table with snake-case names and widened types.
 
-    A column that a batch lacks is null there, and folders such as ``period=2013`` give text columns. If asked for,
-    the column ``delivery`` names the entry of the folder that brought a row. Files with the same types share a scan,
-    so the plan grows only with the kinds of batches and with those that have partition folders of their own. Empty
-    files add nothing, not even their types.
+    A column that a batch lacks is null there, or a ``MissingColumnsError`` if it is ``required``. Folders such as
+    ``period=2013`` give text columns. If asked for, the column ``delivery`` names the entry of the folder that brought
+    a row. Files with the same types share a scan, so the plan grows only with the kinds of batches and with those that
+    have partition folders of their own. Empty files add nothing, not even their types.
     """
     root = files.qualified(spark, folder)
     groups = group_by_schema(spark, folder, small_file_bytes)
@@ -36,7 +42,8 @@ def read_batches(
     for (schema, paths), options in parts:
         # Where all files agree, listing their folder is much cheaper than looking each of them up.
         paths = paths if len(parts) > 1 else [options.get("basePath", folder)]
-        scans.append(spark.read.schema(schema).options(**options).parquet(*map(files.literal_pattern, paths)))
+        patterns = list(map(files.literal_pattern, paths))
+        scans.append(read_declared(spark, patterns, schema, required, snake_case, **options))
     if delivery:
         scans = [scan.withColumn(delivery, _path_step(root.depth() + 1)) for scan in scans]
     return union_relaxed(list(map(merge_spellings, scans)))

@@ -46,6 +46,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def status(spark: SparkSession, path: str) -> JavaObject:
+    """Hadoop's description of a file."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location)
+
+
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder is missing."""
     system, location = locate(spark, f"{folder}/{pattern}")

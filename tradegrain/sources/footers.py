@@ -13,7 +13,6 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
-from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradegrain.concurrency import map_concurrently
-from tradegrain.operators.columns import require_columns
 from tradegrain.sources import files
 
 # Reading a file of this size costs about as much as opening it, by Spark's own default estimate.
@@ -59,22 +57,6 @@ def group_by_schema(spark: SparkSession, folder: str, small_file_bytes: int = SM
     return list(groups.values())
 
 
-def require_stored_columns(scan: DataFrame, required: Sequence[str]) -> None:
-    """Check a scan that was given its schema, under which Spark would fill absent columns with nulls.
-
-    Like Spark's own inference this trusts the first file, but it starts no job. A scan without any bytes passes.
-    """
-    spark = scan.sparkSession
-    for path in map(unquote, scan._jdf.inputFiles()):
-        system, location = files.locate(spark, path)
-        if (status := system.getFileStatus(location)).getLen():
-            reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-            columns = reader.readFooter(files.settings(spark), status).getFileMetaData().getSchema()
-            stored = [*map(columns.getFieldName, range(columns.getFieldCount())), *partition_columns(path)]
-            require_columns([name.lower() for name in stored], required, path)
-            break
-
-
 def partition_columns(path: str) -> list[str]:
     """The columns that folders such as ``period=2013`` name in a path."""
     return re.findall("/([^/=]+)=", path)

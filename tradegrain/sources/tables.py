@@ -12,7 +12,7 @@ from tradegrain.functions.names import quoted, snake_case
 from tradegrain.operators.columns import merge_spellings, require_columns
 from tradegrain.sources import files
 from tradegrain.sources.batches import read_batches
-from tradegrain.sources.footers import require_stored_columns
+from tradegrain.sources.declared import read_declared
 from tradegrain.sources.formats import read_csv_as_text
 from tradegrain.sources.json_records import read_json_records
 from tradegrain.sources.responses import ANNUAL_GOODS
@@ -40,19 +40,17 @@ def read_table(
 ) -> DataFrame:
     """An input table with its declared schema, followed by any other ``required`` columns as they are stored.
 
-    ``<name>.parquet`` must have the declared columns. The other formats are taken as a publisher
-    or an editor saved them, so their headers may read ``reporterISO`` or ``Area Code (ISO3)``, and the Parquet files
-    in ``<name>.parquet.gzip`` or ``<name>.batches`` may differ in their types. In every format, a column that is
-    needed and occurs nowhere raises a ``MissingColumnsError``; it is never made up of nulls.
+    Every file of ``<name>.parquet`` must have the declared columns. The other formats are taken as a publisher or an
+    editor saved them, so their headers may read ``reporterISO`` or ``Area Code (ISO3)``, and the Parquet files in
+    ``<name>.parquet.gzip`` or ``<name>.batches`` may differ in their types. In every format, a column that is needed
+    and occurs nowhere raises a ``MissingColumnsError``; it is never made up of nulls.
     """
     path, schema = table_path(spark, data_dir, name), StructType.fromDDL(SCHEMAS[name])
     required = list(map(snake_case, required))
     if path.endswith(".parquet"):
-        rows = spark.read.schema(schema).parquet(path)
-        require_stored_columns(rows, _needed(schema, required))
         if set(required) <= set(schema.names):
-            return rows
-        rows = spark.read.parquet(path)
+            return read_declared(spark, [path], schema, _needed(schema, required))
+        rows = read_declared(spark, [path], spark.read.parquet(path).schema, _needed(schema, required))
     elif path.endswith(".json"):
         rows = read_json_records(spark, path, [*schema.names, *required, *ANNUAL_GOODS])
     elif path.endswith(".csv"):
@@ -78,10 +76,10 @@ def read_extract(spark: SparkSession, path: str, required: Sequence[str]) -> Dat
     """A stored extract of trade reports, ready for the panels and mirror flows, without knowing who wrote it.
 
     It may be one Parquet file or a folder, with or without a folder per period. The ``required`` columns come first,
-    and those of trade reports have their declared types. A ``MissingColumnsError`` names any that the extract lacks.
+    and those of trade reports have their declared types. A ``MissingColumnsError`` names any that one file lacks.
     """
-    rows, required = read_batches(spark, path), list(map(snake_case, required))
-    require_columns(rows.columns, required, path)
+    required = list(map(snake_case, required))
+    rows = read_batches(spark, path, required=required)
     declared = [column for column in StructType.fromDDL(SCHEMAS["trade_reports"]) if column.name in rows.columns]
     typed = rows.withColumns({column.name: F.col(column.name).cast(column.dataType) for column in declared})
     return typed.select(*map(quoted, dict.fromkeys([*required, *rows.columns])))
