@@ -216,6 +216,20 @@ def test_three_sets_of_effects_are_removed_in_one_shard_and_across_several(spark
     assert len(found) == len(cells) and list(found["explained"]) == pytest.approx(expected, abs=1e-7)
 
 
+def test_later_fits_of_one_layout_follow_the_new_weights(spark):
+    cells = [("large", a, b, 1.0 + a * b, float((a + 2 * b) ** 2)) for a, b in product(range(2), repeat=2)]
+    cells += [("small", 0, 0, weight, weight) for weight in (1.0, 3.0)]
+    model = CrossedEffects(["block"], {"a": ["a"], "b": ["b"]}, ["y", "zero"], "weight", task_rows=2)
+    rows = literal_table(spark, cells, "block string, a int, b int, weight double, y double")
+    sharded = model.shard(rows.withColumn("zero", F.lit(0.0)))
+    for power in (1, 3):
+        fitted = sharded.fit(sharded.rows.withColumn("weight", F.col("weight") ** power), tolerance=1e-8)
+        found = frame(fitted.withColumns({f"{name}_fit": model.explained(name) for name in model.variables}))
+        design, root = dummies(found, ["block", "a"], ["block", "b"]), np.sqrt(found["weight"].to_numpy())
+        expected = design @ np.linalg.lstsq(design * root[:, None], found["y"] * root, rcond=None)[0]
+        assert list(found["y_fit"]) == pytest.approx(expected, abs=1e-6) and list(found["zero_fit"]) == [0] * len(cells)
+
+
 def ridge_biases(flows: pd.DataFrame) -> list[tuple]:
     exports, imports = (pd.get_dummies(flows[side]) for side in ("exporter_iso", "importer_iso"))
     design = np.column_stack([np.ones(len(flows)), -exports.to_numpy(float), imports])
