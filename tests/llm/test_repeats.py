@@ -16,11 +16,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.texts import documents, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 from tradegrain.llm import jobs, repeats
 from tradegrain.llm.anchors import find_anchors
 from tradegrain.llm.multikey import sort_strings
 from tradegrain.llm.repeats import remove_repeats
+from tradegrain.operators import joins
 
 
 def brute_force(rows, length):
@@ -98,6 +99,16 @@ def test_copies_and_a_common_passage_are_spread_over_the_buckets(spark, monkeypa
     assert sizes.value == 0
 
 
+def test_spans_too_many_to_broadcast_reach_their_texts_by_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(n % 5 or None, f"{prose(n, 30)} {prose(f'passage {n // 2}', 90)}") for n in range(21)]
+    rows += [(7, prose("copy", 100))] * 3 + [(8, None), (None, None)]
+    assert "Broadcast" not in physical_plan(remove_repeats(documents(session, rows)))
+    assert sum(bool(spans) for _, _, spans, _ in check(session, rows, 400)) == 23
+
+
 def test_odd_rows(spark):
     twice, long_text = prose("twice", 100), prose("long", 60_000)
     rows = [(1, None), (2, ""), (3, "short"), (4, "short"), (5, "-" * 400), (6, "=" * 401), (7, "ha " * 100_000)]
