@@ -6,6 +6,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward_data import write_awkward_copy, write_empty_copy
 from tradegrain.scratch import scratch_scope
@@ -39,6 +40,19 @@ def mounted(spark, tmp_path):
     return f"viewfs://{table}/shared"
 
 
+@pytest.fixture
+def stored_tables(monkeypatch):
+    """The Parquet tables that are written during a test, as they were before writing."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        tables.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return tables
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

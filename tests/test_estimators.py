@@ -13,10 +13,11 @@ from tests.rows import SHIPMENTS, isos
 from tests.support import assert_same_rows, frame, sql_frame
 from tradegrain import DEFAULT_CONFIG
 from tradegrain.analyses import links, quality
-from tradegrain.models import bias, bootstrap, counterfactual, gravity, poisson, regression, synthetic
+from tradegrain.models import bias, bootstrap, counterfactual, gravity, poisson, regression, shards, synthetic
 from tradegrain.models.crossed import CrossedEffects
 from tradegrain.plans import discrepancies, policy
 from tradegrain.plans.study import Study
+from tradegrain.scratch import materialize
 from tradegrain.sources.literals import literal_table
 
 YEARS = range(2000, 2008)
@@ -202,6 +203,27 @@ def test_gravity_equals_a_fit_with_dummies(spark):
     assert list(found["std_error"]) == pytest.approx(errors[: len(gravity.TERMS)], abs=1e-5)
 
 
+def test_a_gravity_fit_across_shards_is_the_same_and_stores_nothing_per_pass(spark, stored_tables):
+    prepared = materialize(gravity_rows(spark, unreported=[("C", "A", 2001)]))
+    stored_tables.clear()
+    across = gravity.fit_gravity(prepared, task_rows=60)
+    assert len(stored_tables) == 3
+    assert stored_tables[-1].where("_shared").count() > 1
+    assert_same_rows(across, gravity.fit_gravity(prepared), 1e-4)
+
+
+def test_effects_are_the_same_when_their_sums_come_back_in_several_jobs(spark, monkeypatch):
+    cells = [("large", a, b, 1.0 + a * b, float((a + 2 * b) ** 2)) for a, b in product(range(3), repeat=2)]
+    cells += [(block, a, 0, 1.0, float(a + len(block))) for block in ("x", "yy", "zzz") for a in range(3)]
+    rows = literal_table(spark, cells, "block string, a int, b int, weight double, y double")
+    model = CrossedEffects(["block"], {"a": ["a"], "b": ["b"]}, ["y"], "weight", tolerance=1e-8, task_rows=3)
+    monkeypatch.setattr(shards, "JOB_SUMS", 8)
+    found = frame(model.fit(rows).withColumn("explained", model.explained("y")))
+    design, root = dummies(found, ["block", "a"], ["block", "b"]), np.sqrt(found["weight"].to_numpy())
+    expected = design @ np.linalg.lstsq(design * root[:, None], found["y"] * root, rcond=None)[0]
+    assert len(found) == len(cells) and list(found["explained"]) == pytest.approx(expected, abs=1e-6)
+
+
 @pytest.mark.parametrize("within", [None, "a"])
 def test_three_sets_of_effects_are_removed_in_one_shard_and_across_several(spark, within):
     chance = np.random.default_rng(14)
