@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import day, report, table
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 from tradegrain import DEFAULT_CONFIG, StudyConfig
+from tradegrain.operators.cleaning import filter_reports
 from tradegrain.plans.catalog import JOBS
 from tradegrain.sources.schemas import SCHEMAS
+from tradegrain.sources.versioned import AppendTable
 from tradegrain.streaming import reports, revisions
 from tradegrain.streaming.backfill import Backfill
 from tradegrain.streaming.history import PERIOD_SLOTS, History
@@ -109,6 +111,29 @@ def test_the_other_side_is_awaited_for_exactly_a_year(spark, tmp_path):
     assert_same_rows(matches.select("primary_value_exp", "primary_value_imp"), [(1.0, 2.0)])
 
 
+def test_one_shuffle_removes_a_batchs_repeats_and_lays_out_its_history(spark, tmp_path, monkeypatch, stored_tables):
+    batch = table(spark, "trade_reports", [report("AAA", "X", partner, 1.0) for partner in "BCDD"])
+    monkeypatch.setattr(AppendTable, "_write", lambda _, rows, *place, **options: stored_tables.append(rows))
+    history = History(batch, str(tmp_path))
+    history.remember(history.with_earlier(batch, 0), 0)
+    assert stored_tables[-1].count() == 3
+    assert sum(physical_plan(rows).count("Exchange ") for rows in stored_tables) == 1
+
+
+def test_only_the_reports_of_a_crowded_key_are_copied_for_pairing(spark):
+    days = (0, 300, 700, 1100)
+    rows = [report("AAA", "X", "BBB", float(n), landed_at=day(n)) for n in days]
+    rows += [report("BBB", "M", "AAA", float(n), landed_at=day(n)) for n in days]
+    rows += [report("CCC", "X", "DDD", 1.0, landed_at=day(1)), report("DDD", "M", "CCC", 600.0, landed_at=day(2))]
+    touched = filter_reports(table(spark, "trade_reports", rows), extra=["landed_at"])
+    touched = touched.withColumn("known", F.col("primary_value") < 500)
+    expected = [(1.0, 600.0), (700.0, 700.0), (1100.0, 1100.0)]
+    for crowded_side, is_copied in ((2, True), (10, False)):
+        pairs = reports._new_pairs(touched, 365 * 86_400 * 10**6, crowded_side)
+        assert ("Generate" in physical_plan(pairs)) == is_copied
+        assert_same_rows(pairs.select("primary_value_exp", "primary_value_imp"), expected)
+
+
 def test_only_a_newer_revision_revives_a_withdrawn_record(spark, tmp_path):
     def after(*rows):
         stream = deliver(spark, tmp_path, "trade_revisions", rows)

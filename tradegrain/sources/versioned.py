@@ -79,8 +79,8 @@ class AppendTable(_CommitFolder):
     fan_in: int = 8
     page_rows: int = 20_000
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add rows, by default under the next free number."""
+    def append(self, rows: DataFrame, number: int | None = None, in_ranges: bool = False) -> None:
+        """Add rows, by default under the next free number. Rows that lie ``in_ranges`` already are not shuffled."""
         number = self._next_number() if number is None else number
         span = 1
         while number and number % (span * self.fan_in) == 0:
@@ -89,7 +89,7 @@ class AppendTable(_CommitFolder):
         recent = [commit for commit in self._live(number) if commit.number >= number - span]
         if len(recent) > 1:
             self._store(self._read_all(recent), f"{_MERGED}{number - span}", number - 1)
-        self._store(rows, "rows", number)
+        self._store(rows, "rows", number, in_ranges)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood before a commit number."""
@@ -107,10 +107,11 @@ class AppendTable(_CommitFolder):
         scans = [self._read([commit], self.schema) for commit in commits] or [self._read([], self.schema)]
         return reduce(DataFrame.unionByName, scans).select(*self.schema.names)
 
-    def _store(self, rows: DataFrame, kind: str, number: int) -> None:
+    def _store(self, rows: DataFrame, kind: str, number: int, in_ranges: bool = False) -> None:
         rows, layout = rows.select(*self.schema.names), [*self.partition_by, *self.sort_by]
         if layout:
-            rows = rows.repartitionByRange(*layout, F.hash(*rows.columns)).sortWithinPartitions(*layout)
+            rows = rows if in_ranges else rows.repartitionByRange(*layout, F.hash(*rows.columns))
+            rows = rows.sortWithinPartitions(*layout)
         self._write(rows, kind, number, *self.partition_by, **{"parquet.page.row.count.limit": self.page_rows})
 
 

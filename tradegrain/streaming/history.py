@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradegrain.operators.grouping import DISTINCT_ROWS, task_count, without_mass_copies
 from tradegrain.scratch import LoopState
 from tradegrain.sources.versioned import AppendTable
 from tradegrain.streaming.runner import PUSHED_LIST_VALUES
@@ -37,11 +38,20 @@ class History:
         self._batch, self._touched = LoopState(), LoopState()
 
     def with_earlier(self, batch: DataFrame, number: int) -> DataFrame:
-        """The distinct records of every corridor in a batch, and whether each was ``known`` before it."""
-        batch, _ = self._batch.advance(_placed(batch))
-        earlier = self.beside(batch, number).join(batch.select("corridor").distinct(), "corridor", "left_semi")
-        both = earlier.withColumn("known", F.lit(True)).unionByName(batch.withColumn("known", F.lit(False)))
-        return self._touched.advance(both.groupBy(*self._columns).agg(F.bool_or("known").alias("known")))[0]
+        """The distinct records of every corridor in a batch, and whether each was ``known`` before it.
+
+        One shuffle both removes repeats and brings the records into the ranges of lanes in which they are stored.
+        """
+        batch, _ = self._batch.advance(batch.select(*self._columns))
+        stored = self.beside(batch, number).withColumn("corridor", _corridor())
+        earlier = stored.join(batch.select(_corridor().alias("corridor")).distinct(), "corridor", "left_semi")
+        arrived, size = without_mass_copies(batch)
+        both = arrived.withColumn("known", F.lit(False)).union(earlier.select(*self._columns, F.lit(True)))
+        place = {"lane": _lane(), "_spread": F.hash(*self._columns)}
+        tasks = [task_count(batch.sparkSession, size, DISTINCT_ROWS)] if size > DISTINCT_ROWS else []
+        ranged = both.repartitionByRange(*tasks, *place.values()).withColumns(place)
+        touched = ranged.groupBy(*place, *self._columns).agg(F.bool_or("known").alias("known"))
+        return self._touched.advance(touched.sortWithinPartitions("lane").drop(*place))[0]
 
     def beside(self, batch: DataFrame, before: int | None = None) -> DataFrame:
         """At least the stored records in a batch's lanes. Other periods are not opened, and other pages skipped."""
@@ -56,14 +66,27 @@ class History:
 
     def remember(self, touched: DataFrame, number: int) -> None:
         """Store the records that ``with_earlier`` found to be new."""
-        self._table.append(_placed(touched.where(~F.col("known"))), number)
+        self._table.append(_placed(touched.where(~F.col("known"))), number, in_ranges=True)
 
 
 def _placed(records: DataFrame) -> DataFrame:
-    pair = F.least("reporter_iso", "partner_iso"), F.greatest("reporter_iso", "partner_iso")
-    slot = F.pmod(F.zeroifnull(F.col("period").try_cast("int")), F.lit(PERIOD_SLOTS))
-    lane = F.shiftleft(slot.cast("long"), _PAIR_BITS) + F.shiftrightunsigned(F.xxhash64(*pair), 64 - _PAIR_BITS)
-    return records.withColumns({"corridor": F.xxhash64("period", "cmd_code", *pair), "lane": lane, "slot": slot})
+    return records.withColumns({"lane": _lane(), "slot": _slot()})
+
+
+def _pair() -> tuple[Column, Column]:
+    return F.least("reporter_iso", "partner_iso"), F.greatest("reporter_iso", "partner_iso")
+
+
+def _slot() -> Column:
+    return F.pmod(F.zeroifnull(F.col("period").try_cast("int")), F.lit(PERIOD_SLOTS))
+
+
+def _lane() -> Column:
+    return F.shiftleft(_slot().cast("long"), _PAIR_BITS) + F.shiftrightunsigned(F.xxhash64(*_pair()), 64 - _PAIR_BITS)
+
+
+def _corridor() -> Column:
+    return F.xxhash64("period", "cmd_code", *_pair())
 
 
 def _one_of(column: str, ascending: Sequence[int]) -> str:

@@ -11,7 +11,7 @@ from tradegrain.functions.measures import is_finite
 from tradegrain.operators import mirror
 from tradegrain.operators.cleaning import filter_reports
 from tradegrain.operators.extracts import in_requested_periods_and_flows, select_trade
-from tradegrain.operators.joins import inner_join
+from tradegrain.operators.joins import hot_keys, inner_join, lookup
 from tradegrain.operators.panels import MEASURES
 from tradegrain.sources.versioned import AppendTable, KeyedTable
 from tradegrain.streaming.history import History
@@ -19,6 +19,9 @@ from tradegrain.streaming.runner import catch_up
 
 _HOUR_MICROS = 3_600_000_000
 
+# A key is crowded if its exports and imports could form more pairs than the square of this.
+_CROWDED_SIDE = 1_000
+
 # Gaps are summed as decimals, so taking a flow's earlier contribution back leaves no trace.
 _GAP_TYPE = "decimal(38, 18)"
 _GAP_TOTALS = f"exporter_iso string, flow_rows bigint, undefined_rows bigint, gap_sum {_GAP_TYPE}"
@@ -70,10 +73,11 @@ def _sides(records: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
     return exports, imports, [column for column in exports.columns if column in imports.columns]
 
 
-def _new_pairs(touched: DataFrame, wait_micros: int) -> DataFrame:
+def _new_pairs(touched: DataFrame, wait_micros: int, crowded_side: int = _CROWDED_SIDE) -> DataFrame:
     """The pairs that landed in time and of which at least one side was not yet ``known``.
 
-    Both conditions are part of the join key, so old pairs and reports that are years apart are never compared.
+    For a crowded key both conditions are part of the join key, so its old pairs and reports that are years apart are
+    never compared. That takes two copies of each report, which all other keys are spared.
     """
 
     def era(micros: Column) -> Column:
@@ -81,10 +85,17 @@ def _new_pairs(touched: DataFrame, wait_micros: int) -> DataFrame:
 
     exports, imports, keys = _sides(touched.dropna(subset=["landed_at", "cmd_code"]))
     exported, imported = F.unix_micros("landed_at_exp"), F.unix_micros("landed_at_imp")
+    is_due = (F.abs(exported - imported) <= wait_micros) & ~(F.col("known_exp") & F.col("known_imp"))
+    crowded = hot_keys(exports, imports, keys, crowded_side)
+    if crowded.isEmpty():
+        return exports.join(imports, keys).where(is_due)
+    crowded = lookup(crowded)
+    calm = exports.join(crowded, keys, "left_anti").join(imports.join(crowded, keys, "left_anti"), keys)
+    exports, imports = (side.join(crowded, keys, "left_semi") for side in (exports, imports))
     exports = exports.withColumn("era", F.explode(F.sequence(era(exported - wait_micros), era(exported + wait_micros))))
     wanted = F.when(F.col("known_imp"), F.lit([False])).otherwise(F.lit([False, True]))
     imports = imports.withColumn("era", era(imported)).withColumn("known_exp", F.explode(wanted))
-    return inner_join(exports, imports, [*keys, "era", "known_exp"]).where(F.abs(exported - imported) <= wait_micros)
+    return calm.unionByName(inner_join(exports, imports, [*keys, "era", "known_exp"]).drop("era")).where(is_due)
 
 
 def maintain_gap_totals(reports: DataFrame, folder: str, products: DataFrame, config: StudyConfig) -> DataFrame:
