@@ -13,7 +13,7 @@ from tradegrain.config import DEFAULT_CONFIG, StudyConfig
 from tradegrain.functions.codes import is_country
 from tradegrain.functions.names import snake_case
 from tradegrain.operators.columns import keep_columns
-from tradegrain.operators.grouping import with_repeated_key
+from tradegrain.operators.grouping import distinct_rows, with_repeated_key
 from tradegrain.scratch import materialize
 from tradegrain.sources.literals import literal_table
 
@@ -40,7 +40,7 @@ def filter_reports(reports: DataFrame, config: StudyConfig = DEFAULT_CONFIG, ext
 
 def clean_reports(reports: DataFrame, config: StudyConfig = DEFAULT_CONFIG, extra: Sequence[str] = ()) -> DataFrame:
     """``filter_reports`` without duplicates. Rows that differ only in a measure both stay."""
-    return filter_reports(reports, config, extra).distinct()
+    return distinct_rows(filter_reports(reports, config, extra))
 
 
 def rejected_reports(reports: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
