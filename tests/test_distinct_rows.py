@@ -17,6 +17,7 @@ from tradegrain.sources.literals import literal_table
 WITHOUT_REPEATS = [
     "clean_trade",
     "conditional_literal",
+    "sink_csv",
 ]
 
 
