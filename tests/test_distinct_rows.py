@@ -18,6 +18,7 @@ WITHOUT_REPEATS = [
     "clean_trade",
     "conditional_literal",
     "sink_csv",
+    "table_shape",
 ]
 
 
