@@ -68,6 +68,7 @@ class StudyConfig:
         bloc_group: The country group that is a trading bloc.
         risky_group: The country group of origins with a risk of illegal logging.
         csv_line_breaks: Whether fields of CSV inputs may hold line breaks. If not, many tasks can share one file.
+        export_compression: How the files of the semicolon export are packed: ``gzip``, or ``none`` for bare text.
         stream_partitions: Over how many partitions a new stream spreads its state, which is fixed for its life.
             By default the session's ``spark.sql.shuffle.partitions`` if that is set, and otherwise 32.
     """
@@ -97,6 +98,7 @@ class StudyConfig:
     risky_group: str = "risky"
     csv_line_breaks: bool = True
     stream_partitions: int | None = None
+    export_compression: str = "gzip"
 
     def __post_init__(self) -> None:
         for setting in fields(self):

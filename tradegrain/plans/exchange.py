@@ -11,7 +11,7 @@ from tradegrain.plans.gate import publish_complete_answers, publish_extracts
 from tradegrain.plans.study import Study
 from tradegrain.scratch import materialize
 from tradegrain.sources import responses
-from tradegrain.sources.formats import CSV, PARQUET, SEMICOLON_CSV, read_csv_as_text
+from tradegrain.sources.formats import CSV, PARQUET, csv_format, read_csv_as_text
 from tradegrain.sources.inference import infer_column_kinds
 
 
@@ -64,9 +64,12 @@ def pending_requests(spark: SparkSession, data_dir: str, config: StudyConfig = D
 def export_semicolon_csv(
     spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
-    """Export all reports as semicolon-separated text for statistics tools, and return them as read back."""
+    """Export all reports as semicolon-separated text for statistics tools, and return them as read back.
+
+    The text repeats names and descriptions in every line, so its files are gzipped unless the study says otherwise.
+    """
     study = Study(spark, data_dir, config, out_dir)
-    return SEMICOLON_CSV.store(study.reports, study.output("trade_reports_export"))
+    return csv_format(";", config.export_compression).store(study.reports, study.output("trade_reports_export"))
 
 
 def csv_type_inference(

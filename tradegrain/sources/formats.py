@@ -48,13 +48,14 @@ class FileFormat:
         return self.read(rows.sparkSession, path, rows.schema)
 
 
-def csv_format(separator: str) -> FileFormat:
+def csv_format(separator: str, compression: str = "none") -> FileFormat:
     """Headed CSV in which a null is an empty field and empty text is ``""``."""
     return FileFormat(
         "csv",
         {
             **_CSV_DIALECT,
             "sep": separator,
+            "compression": compression,
             "lineSep": "\n",
             "timeZone": "UTC",
             "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
