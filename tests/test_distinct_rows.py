@@ -19,6 +19,7 @@ WITHOUT_REPEATS = [
     "conditional_literal",
     "sink_csv",
     "table_shape",
+    "dedup_rows",
 ]
 
 

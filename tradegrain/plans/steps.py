@@ -9,6 +9,7 @@ from tradegrain.analyses.links import REGULATED
 from tradegrain.config import DEFAULT_CONFIG, StudyConfig
 from tradegrain.functions import codes, measures
 from tradegrain.operators import cleaning, columns, coverage, extracts, groups, hierarchy, mirror, panels, profile
+from tradegrain.operators.grouping import distinct_rows
 from tradegrain.operators.quantiles import exact_quantiles, measures_as_rows
 from tradegrain.plans import build
 from tradegrain.plans.study import DATA_SETS, Study
@@ -225,7 +226,7 @@ def mirror_join(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAUL
 
 def dedup_rows(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The configured columns of all reports, without repeats."""
-    return _records(Study(spark, data_dir, config)).distinct()
+    return distinct_rows(_records(Study(spark, data_dir, config)))
 
 
 def distinct_keys(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
