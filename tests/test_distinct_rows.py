@@ -20,6 +20,7 @@ WITHOUT_REPEATS = [
     "sink_csv",
     "table_shape",
     "dedup_rows",
+    "attach_parent_code",
 ]
 
 
